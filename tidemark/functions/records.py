@@ -4,9 +4,12 @@ A resource has up to a hundred fields but only a few typing rules. While a recor
 page it is therefore *packed*: a struct with one array of values per rule, plus `bad_fields`, the
 names of the fields that broke theirs. Each rule then occurs once in the plan instead of once per
 field, which keeps planning and code generation quick. `unpacked` gives the fields their columns.
+
+Packed records of several resources have one type, so a single scan can serve them all; the
+expressions then choose by the row's `resource` column.
 """
 
-from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,88 +17,115 @@ from pyspark.sql import functions as F
 from tidemark.functions.strict import csv_cells, is_bad, json_cells
 from tidemark.schema import Field, Resource
 
+type Resources = Collection[Resource]
+
+
+def by_resource(resources: Resources, sql_for: Callable[[Resource], str]) -> Column:
+    """The value of the SQL expression that `sql_for` gives for the row's resource."""
+    cases = (f"WHEN '{resource.name}' THEN {sql_for(resource)}" for resource in resources)
+    return F.expr(f"CASE resource {' '.join(cases)} END")
+
 
-def field_groups(resource: Resource) -> dict[str, list[Field]]:
-    """The fields that share a typing rule, by the name of their array in a packed record."""
-    groups = defaultdict(list)
-    for field in resource.fields:
-        groups[f"quoted_{field.type}s" if field.quoted else f"{field.type}s"].append(field)
-    return dict(groups)
+def field_names(resources: Resources, rule: str | None = None) -> Column:
+    """The names of the row's fields in declared order; optionally only those of one typing rule."""
 
+    def names(resource: Resource) -> str:
+        fields = resource.fields if rule is None else resource.fields_with(rule)
+        return _array((f"'{field.name}'" for field in fields), "string")
 
-def raw_items(document: str, path: str, resource: Resource) -> Column:
-    """The JSON objects at `path` of a variant column, each as arrays of variants by field group.
+    return by_resource(resources, names)
+
+
+def raw_items(document: str, path: str, resources: Resources) -> Column:
+    """The JSON objects at `path` of a variant column, each as arrays of variants by typing rule.
 
     A field is read from its wire name or, if that key is absent, from its declared name. Other
     keys are dropped.
     """
-    keys = {name: dict.fromkeys((resource.wire_name(name), name)) for name in resource.columns}
-    members = ", ".join(f"`{key}`: variant" for names in keys.values() for key in names)
 
-    def lookup(field: Field) -> str:
-        return f"coalesce({', '.join(f'item.`{key}`' for key in keys[field.name])})"
+    def items(resource: Resource) -> str:
+        keys = {name: dict.fromkeys((resource.wire_name(name), name)) for name in resource.columns}
+        members = ", ".join(f"`{key}`: variant" for names in keys.values() for key in names)
+        objects = f"try_variant_get({document}, '{path}', 'array<struct<{members}>>')"
 
-    arrays = ", ".join(
-        f"array({', '.join(map(lookup, fields))}) AS {group}"
-        for group, fields in field_groups(resource).items()
-    )
-    items = f"try_variant_get({document}, '{path}', 'array<struct<{members}>>')"
-    return F.expr(f"transform({items}, item -> struct({arrays}))")
+        def lookup(field: Field) -> str:
+            return f"coalesce({', '.join(f'item.`{key}`' for key in keys[field.name])})"
 
+        return f"transform({objects}, item -> {_by_rule(resource, resources, lookup, 'variant')})"
 
-def pack_json_items(items: Column, resource: Resource) -> Column:
-    """Type the result of `raw_items` into an array of packed records."""
-
-    def cells(item: Column) -> Column:
-        return F.struct(
-            *(
-                json_cells(item[group], fields[0].type, fields[0].blank_is_null).alias(group)
-                for group, fields in field_groups(resource).items()
-            )
-        )
+    return by_resource(resources, items)
 
-    return F.transform(F.transform(items, cells), lambda typed: pack(typed, resource))
 
+def pack_json_items(items: Column, resources: Resources) -> Column:
+    """Type the result of `raw_items` into an array of packed records."""
+    return _pack(items, resources, json_cells)
 
-def csv_record_cells(texts: str, resource: Resource) -> Column:
-    """Type the array column `texts`, one CSV record in declared order, into input for `pack`."""
-    place = {name: index for index, name in enumerate(resource.columns)}
 
-    def cells(fields: list[Field]) -> Column:
-        picked = ", ".join(f"get({texts}, {place[field.name]})" for field in fields)
-        return csv_cells(F.expr(f"array({picked})"), fields[0].type)
+def pack_csv_record(texts: str, resources: Resources) -> Column:
+    """Type the array column `texts`, the cells of a CSV record in declared order, and pack it."""
 
-    return F.struct(*(cells(fields).alias(name) for name, fields in field_groups(resource).items()))
+    def record(resource: Resource) -> str:
+        def cell(field: Field) -> str:
+            return f"get({texts}, {resource.fields.index(field)})"
 
+        return _by_rule(resource, resources, cell, "string")
 
-def pack(cells: Column, resource: Resource) -> Column:
-    """Turn arrays of typed cells, by field group, into a packed record."""
-    groups = field_groups(resource)
-    values = [cells[group]["value"].alias(group) for group in groups]
-    bad_fields = [_bad_names(cells[group], fields) for group, fields in groups.items()]
-    return F.struct(*values, F.concat(*bad_fields).alias("bad_fields"))
+    return _pack(F.array(by_resource(resources, record)), resources, csv_cells)[0]
 
 
 def packed_field(record: Column, resource: Resource, name: str) -> Column:
     """One field of a packed record."""
-    group, index = _places(resource)[name]
-    return record[group][index]
+    rule, index = _places(resource)[name]
+    return record[rule][index]
 
 
 def unpacked(record: str, resource: Resource) -> list[str]:
     """`selectExpr` arguments that spread the packed column `record` into the declared columns."""
-    places = _places(resource)
-    return [f"{record}.{places[name][0]}[{places[name][1]}] AS {name}" for name in resource.columns]
+    places = _places(resource).items()
+    return [f"{record}.{rule}[{index}] AS {name}" for name, (rule, index) in places]
+
+
+def _pack(
+    raw_records: Column, resources: Resources, typed: Callable[[Column, Field], Column]
+) -> Column:
+    rules = _rules(resources)
+
+    def cells(raw: Column) -> Column:
+        return F.struct(*(typed(raw[rule], field).alias(rule) for rule, field in rules.items()))
+
+    def bad_names(cells: Column, rule: str) -> Column:
+        return F.filter(field_names(resources, rule), lambda _, index: is_bad(cells[rule][index]))
+
+    def packed(cells: Column) -> Column:
+        values = (cells[rule]["value"].alias(rule) for rule in rules)
+        bad_fields = F.concat(*(bad_names(cells, rule) for rule in rules))
+        return F.struct(*values, bad_fields.alias("bad_fields"))
+
+    return F.transform(F.transform(raw_records, cells), packed)
+
+
+def _rules(resources: Resources) -> dict[str, Field]:
+    """The typing rules in use, each with one of its fields."""
+    return {field.rule: field for resource in resources for field in resource.fields}
+
+
+def _by_rule(
+    resource: Resource, resources: Resources, value: Callable[[Field], str], value_type: str
+) -> str:
+    arrays = (
+        f"{_array(map(value, resource.fields_with(rule)), value_type)} AS {rule}"
+        for rule in _rules(resources)
+    )
+    return f"struct({', '.join(arrays)})"
+
+
+def _array(elements: Iterable[str], element_type: str) -> str:
+    listed = ", ".join(elements)
+    return f"array({listed})" if listed else f"CAST(array() AS array<{element_type}>)"
 
 
 def _places(resource: Resource) -> dict[str, tuple[str, int]]:
     return {
-        field.name: (group, index)
-        for group, fields in field_groups(resource).items()
-        for index, field in enumerate(fields)
+        field.name: (field.rule, resource.fields_with(field.rule).index(field))
+        for field in resource.fields
     }
-
-
-def _bad_names(cells: Column, fields: list[Field]) -> Column:
-    names = F.expr(f"array({', '.join(repr(field.name) for field in fields)})")
-    return F.filter(names, lambda _, index: is_bad(cells[index]))

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import matches_whole, strip
+from tidemark.schema import Field
 
 # The text forms that numbers and timestamps may take. A timestamp without a zone is in UTC.
 TEXT_FORMS = {
@@ -24,8 +25,8 @@ def parse_text(text: Column, type_name: str) -> Column:
     return F.when(matches_whole(text, TEXT_FORMS[type_name]), text.try_cast(type_name))
 
 
-def json_cells(values: Column, type_name: str, blank_is_null: bool) -> Column:
-    """Type an array of variants, in which null stands for an absent key. Text is stripped first."""
+def json_cells(values: Column, like: Field) -> Column:
+    """Type an array of variants like the given field. Null is an absent key; text is stripped."""
 
     def token(value: Column) -> Column:
         kind, text = F.schema_of_variant(value), strip(value.cast("string"))
@@ -33,15 +34,15 @@ def json_cells(values: Column, type_name: str, blank_is_null: bool) -> Column:
 
     def cell(token: Column) -> Column:
         text = token["text"]
-        given = text != "" if blank_is_null else text.isNotNull()
-        return _cell(_json_value(token["kind"], text, type_name), given)
+        given = text != "" if like.blank_is_null else text.isNotNull()
+        return _cell(_json_value(token["kind"], text, like.type), given)
 
     return F.transform(F.transform(values, token), cell)
 
 
-def csv_cells(texts: Column, type_name: str) -> Column:
-    """Type an array of CSV cells. An empty cell is null, and text is taken as it stands."""
-    return F.transform(texts, lambda text: _cell(_csv_value(text, type_name), text != ""))
+def csv_cells(texts: Column, like: Field) -> Column:
+    """Type an array of CSV cells like the given field. Empty is null; text stays as it is."""
+    return F.transform(texts, lambda text: _cell(_csv_value(text, like.type), text != ""))
 
 
 def is_bad(cell: Column) -> Column:

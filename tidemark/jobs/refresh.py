@@ -14,20 +14,19 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.rules import first_that_applies
 from tidemark.operators.dedup import distinct_records, repeat_counts, with_repeat_rate
-from tidemark.operators.merge import outside_window, replace_window
+from tidemark.operators.merge import outside_window, replace_window, watermark_of
 from tidemark.plans.filters import wanted_records
 from tidemark.plans.fingerprint import conflict_message
 from tidemark.plans.settings import checked_accounts, configured_feeds
 from tidemark.plans.windows import STEADY, can_merge, has_gap, in_mode, is_feed_of, plan_feeds
 from tidemark.reporting import log_findings
-from tidemark.resources import RESOURCES
+from tidemark.resources import ALL_RESOURCES, RESOURCES
 from tidemark.schema import Resource
 from tidemark.session import checkpoint, concurrently, stage
 from tidemark.sources.csv_state import fault
 from tidemark.sources.pulls import Pulls, of_latest_pulls, read_pulls
-from tidemark.storage.formats import WRITABLE_CODECS
-from tidemark.storage.segments import is_written_whole, kept_segments, no_segments
-from tidemark.storage.warehouse import PLACEMENT, Run, Warehouse, formats_of
+from tidemark.storage.segments import first_row_id, is_written_whole, kept_segments, no_segments
+from tidemark.storage.warehouse import PLACEMENT, Run, Warehouse, can_write, formats_of
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +57,7 @@ def refresh_all(
     run = warehouse.begin()
     plan = plan_run(configured_feeds(accounts, resource_configs), warehouse)
     resources = [RESOURCES[row.resource] for row in plan.select("resource").distinct().collect()]
-    report = refresh(plan, resources or list(RESOURCES.values())[:1], responses, run)
+    report = refresh(plan, resources or ALL_RESOURCES, responses, run)
 
     entries = resource_configs.select("config_id", "account_id", "resource")
     rules = checked_accounts(accounts, resource_configs).select("account_id", "broken_rules")
@@ -88,31 +87,31 @@ def refresh(
     plan: DataFrame, resources: Sequence[Resource], responses: DataFrame, run: Run
 ) -> DataFrame:
     """Refresh the planned feeds of some resources from their latest pulls; returns the report."""
+    pulls = read_latest_pulls(plan, resources, responses)
 
     def draft(resource: Resource) -> Draft:
-        return draft_from_latest(plan.where(is_feed_of(resource)), resource, responses, run.warehouse)
+        return draft_tables(plan.where(is_feed_of(resource)), resource, pulls, run.warehouse)
 
     return publish(concurrently(plan.sparkSession, draft, resources), run)
 
 
-def draft_from_latest(
-    plan: DataFrame, resource: Resource, responses: DataFrame, warehouse: Warehouse
-) -> Draft:
-    """Draft planned feeds from their latest pulls. Pages of refused accounts are not even read."""
-    latest = of_latest_pulls(responses, resource, plan.where(~F.col("refused")))
-    return draft_tables(plan, read_pulls(latest, resource), warehouse)
+def read_latest_pulls(
+    plan: DataFrame, resources: Sequence[Resource], responses: DataFrame
+) -> Pulls:
+    """The planned feeds' latest pulls. Pages of refused accounts are not even parsed."""
+    latest = of_latest_pulls(responses, resources, plan.where(~F.col("refused")))
+    return read_pulls(latest, *resources)
 
 
-def draft_tables(plan: DataFrame, pulls: Pulls, warehouse: Warehouse) -> Draft:
-    """Work out what `pulls`, at most one per account, would make of the planned feeds' tables."""
-    resource = pulls.resource
-    wanted = wanted_records(pulls.records, resource, plan)
+def draft_tables(plan: DataFrame, resource: Resource, pulls: Pulls, warehouse: Warehouse) -> Draft:
+    """Work out what `pulls`, at most one per feed, would make of one resource's planned tables."""
+    wanted = wanted_records(pulls.records(resource), resource, plan)
     fresh = checkpoint(distinct_records(wanted, resource, ["account_id"]))
     pulled = fresh.groupBy("account_id").agg(
-        *repeat_counts(), F.max(_watermark(resource)).alias("fresh_watermark")
+        *repeat_counts(), F.max(watermark_of(resource)).alias("fresh_watermark")
     )
     feeds = (
-        plan.join(pulls.ends.drop("resource"), "account_id", "left")
+        plan.join(pulls.ends, ["account_id", "resource"], "left")
         .join(pulled, "account_id", "left")
         .join(measure_stored(plan, resource, warehouse), "account_id", "left")
     )
@@ -123,7 +122,7 @@ def draft_tables(plan: DataFrame, pulls: Pulls, warehouse: Warehouse) -> Draft:
             "pull_failed": ~F.col("accepted").eqNullSafe(True),
             "bad_state": in_mode(STEADY) & (F.isnull("kept_rows") | F.isnotnull("fault")),
             "empty": record_count == 0 if resource.is_snapshot else watermark.isNull(),
-            "unsupported_codec": ~F.col("compression").isin(*WRITABLE_CODECS),
+            "unsupported_codec": ~can_write(),
         }
     )
     results = {"record_count": record_count, "most_recent_record_utc": watermark, "failure": failure}
@@ -137,20 +136,21 @@ def measure_stored(plan: DataFrame, resource: Resource, warehouse: Warehouse) ->
     as its row is about to be replaced.
     """
     stored = warehouse.inspect_feeds(resource, plan.where(can_merge()), "window_start")
-    stays = outside_window(_watermark(resource), F.col("window_start"))
+    stays = outside_window(watermark_of(resource), F.col("window_start"))
     return stored.groupBy("account_id").agg(
         F.count_if(stays).alias("kept_rows"),
-        F.max(F.when(stays, _watermark(resource))).alias("kept_watermark"),
+        F.max(F.when(stays, watermark_of(resource))).alias("kept_watermark"),
         F.max("row_id").alias("last_row_id"),
         F.min(F.when(stays, fault())).alias("fault"),
     )
 
 
-def publish(drafts: Sequence[Draft], run: Run) -> DataFrame:
+def publish(drafts: Sequence[Draft], run: Run, restored: DataFrame | None = None) -> DataFrame:
     """Decide each feed's outcome, write the tables of the successful ones, then their run records.
 
     Returns the report, which is also kept with the run: one row per feed with its window and the
     inputs to it, `has_gap`, the rows before and after removing repeats, `outcome` and `reason`.
+    `restored` tables, which go back to earlier segments, are part of the same commit.
     """
     feeds = reduce(DataFrame.unionByName, (draft.feeds for draft in drafts))
     report = run.save_report(_with_outcomes(feeds, run.warehouse))
@@ -162,7 +162,8 @@ def publish(drafts: Sequence[Draft], run: Run) -> DataFrame:
         write_tables(draft.resource, own, fresh, run)
 
     concurrently(report.sparkSession, write, drafts)
-    run.commit(published)
+    tables = run.written(published)
+    run.commit(tables if restored is None else tables.unionByName(restored, allowMissingColumns=True))
     _log(report)
     return report
 
@@ -172,8 +173,7 @@ def write_tables(resource: Resource, feeds: DataFrame, fresh: DataFrame, run: Ru
 
     `fresh` has the stored schema, with any `row_id` that gives tied rows their order.
     """
-    first_row_id = F.when(is_written_whole(), 1).otherwise(F.col("last_row_id") + 1)
-    feeds, carried = feeds.withColumn("first_row_id", first_row_id), (*PLACEMENT, "first_row_id")
+    feeds, carried = feeds.withColumn("first_row_id", first_row_id()), (*PLACEMENT, "first_row_id")
     rows = fresh.join(feeds.select("account_id", *carried), "account_id")
     if not resource.is_snapshot:
         rewritten = feeds.where(in_mode(STEADY) & is_written_whole())
@@ -186,7 +186,7 @@ def rows_held(report: DataFrame, resource: Resource, warehouse: Warehouse) -> Da
     """Read back what the feeds of a report hold, with `origin` telling `fresh` rows from `stored`."""
     feeds = stage(warehouse.locate(report))
     rows = warehouse.read_feeds(resource, feeds, "outcome", "mode", "window_start", "pull_id")
-    stayed = in_mode(STEADY) & outside_window(_watermark(resource), F.col("window_start"))
+    stayed = in_mode(STEADY) & outside_window(watermark_of(resource), F.col("window_start"))
     return rows.withColumn("origin", F.when(is_published() & ~stayed, "fresh").otherwise("stored"))
 
 
@@ -195,10 +195,6 @@ def is_published() -> Column:
     return F.col("outcome") == PUBLISHED
 
 
-def _watermark(resource: Resource) -> Column:
-    return F.lit(None).cast("timestamp") if resource.is_snapshot else F.col(resource.watermark)
-
-
 def _feeds_of_account() -> Window:
     """At most one row per resource, since only valid accounts have feeds."""
     return Window.partitionBy("account_id")

@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.errors import ConfigurationError, SchemaMismatchError
+from tidemark.schema import Resource
+
+
+def watermark_of(resource: Resource) -> Column:
+    """The watermark column of a resource's rows; null for a snapshot, which has none."""
+    return F.lit(None).cast("timestamp") if resource.is_snapshot else F.col(resource.watermark)
 
 
 def outside_window(watermark: Column, window_start: Column) -> Column:

@@ -4,8 +4,7 @@ A plain window sends a whole group to one task. Here the rows are range-partitio
 order, which cuts a large group into *slices*. Each slice is worked on by itself, and a summary with
 one row per group and slice tells it what came before and after.
 
-In all functions `order` is ascending with nulls first and must be unique within a group, and the
-`keys` must not be null.
+In all functions `order` is ascending with nulls first and must be unique within a group.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,14 +22,19 @@ def watermark_order(watermark: str, *tie_breakers: Column | str) -> list[Column
     return [F.isnull(watermark), watermark, *tie_breakers]
 
 
-def arrange(rows: DataFrame, order: Order) -> DataFrame:
+def sorted_with_numbers(rows: DataFrame, order: Order) -> DataFrame:
     """Sort rows across the cluster, and add `slice` and `sequence`, which both rise in that order.
 
-    The result is checkpointed, so the numbers stay the same if a later task is retried.
+    The numbers depend on a sample of the rows, so write the result before using it twice.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbers = ("spark_partition_id() AS slice", "monotonically_increasing_id() AS sequence")
-    return checkpoint(ranged.selectExpr("*", *numbers))
+    return ranged.selectExpr("*", *numbers)
+
+
+def arrange(rows: DataFrame, order: Order) -> DataFrame:
+    """`sorted_with_numbers`, checkpointed so that every later task sees the same numbers."""
+    return checkpoint(sorted_with_numbers(rows, order))
 
 
 def number_arranged(arranged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,7 +44,7 @@ def number_arranged(arranged: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     last_position = F.sum("size").over(Window.partitionBy(*keys).orderBy("slice"))
     shifts = slices.select(*keys, "slice", (last_position - F.col("last_sequence")).alias("shift"))
-    shifted = arranged.join(stage(shifts), [*keys, "slice"])
+    shifted = _join_slices(arranged, stage(shifts), keys)
     numbered = shifted.selectExpr("*", "sequence + shift AS position")
     return numbered.drop("slice", "sequence", "shift")
 
@@ -98,9 +102,16 @@ def along_groups(
     for name in running:
         parts = (F.col(name), inside[name], F.col(f"outside.{name}"))
         combined[name] = sum(F.coalesce(part, F.lit(0)) for part in parts)
-    joined = arranged.join(split_groups, [*keys, "slice"], "left")
+    joined = _join_slices(arranged, split_groups, keys)
     return joined.withColumns(combined).drop("slice", "sequence", "outside")
 
 
+def _join_slices(arranged: DataFrame, slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Look up each row's group and slice. As parts of a struct, null keys match each other."""
+    group = {"group": F.struct(*keys)}
+    lookup = slices.withColumns(group).drop(*keys)
+    return arranged.withColumns(group).join(lookup, ["group", "slice"], "left").drop("group")
+
+
 def _preceding(partition: Sequence[str], order: Column) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

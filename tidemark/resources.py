@@ -194,9 +194,8 @@ ENGINE_HOURS = Resource(
     ),
 )
 
-RESOURCES = {
-    resource.name: resource for resource in (VEHICLES, PO_LINES, CONTACTS, ODOMETER, ENGINE_HOURS)
-}
+ALL_RESOURCES = (VEHICLES, PO_LINES, CONTACTS, ODOMETER, ENGINE_HOURS)
+RESOURCES = {resource.name: resource for resource in ALL_RESOURCES}
 SNAPSHOT_NAMES = [name for name, resource in RESOURCES.items() if resource.is_snapshot]
 WATERMARKED_NAMES = [name for name in RESOURCES if name not in SNAPSHOT_NAMES]
 

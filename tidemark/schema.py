@@ -55,6 +55,11 @@ class Field:
         """Whether a blank on the wire is a missing value, as opposed to a bad one."""
         return self.quoted or self.type == "string"
 
+    @property
+    def rule(self) -> str:
+        """A name that fields share exactly if they are typed alike."""
+        return f"quoted_{self.type}s" if self.quoted else f"{self.type}s"
+
 
 @dataclass(frozen=True)
 class Resource:
@@ -91,6 +96,10 @@ class Resource:
         """The field names in declared order."""
         return [field.name for field in self.fields]
 
+    def fields_with(self, rule: str) -> list[Field]:
+        """The fields of one typing rule, in declared order."""
+        return [field for field in self.fields if field.rule == rule]
+
     @property
     def stored_schema(self) -> StructType:
         """The stored table: `row_id`, which rises in stored order, `account_id`, the fields."""

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.barrier import computed_once
-from tidemark.functions.records import csv_record_cells, pack, unpacked
+from tidemark.functions.records import by_resource, field_names, pack_csv_record, unpacked
 from tidemark.functions.rules import first_that_applies
 from tidemark.functions.text import matches_whole
 from tidemark.schema import Resource
+from tidemark.sources.tables import of_resources
 
 # A quoted cell, in which a quote is doubled, or a bare one. Nothing backtracks.
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
@@ -34,39 +35,36 @@ def header_names(header_line: Column) -> Column:
     return F.coalesce(split_record(header_line), F.split(header_line, ","))
 
 
-def declared_names(resource: Resource) -> Column:
-    """The names that a header of this resource must have, as an array."""
-    return F.split(F.lit(",".join(resource.columns)), ",")
-
-
-def check_csv_rows(csv_rows: DataFrame, resource: Resource) -> DataFrame:
-    """Check and type one resource's rows: `row_id`, `account_id`, `damage` and a packed `record`.
+def check_csv_rows(csv_rows: DataFrame, *resources: Resource) -> DataFrame:
+    """Replace `record_line` in some resources' rows with its `damage` and its packed `record`.
 
     `damage` is `wrong_columns` unless the header names exactly the fields, in any order, and
     `ragged` unless the line is one valid record of as many cells. A damaged row has no record.
+    `header` lists the header's names, but is null if they are just the declared ones.
     """
-    declared, width = declared_names(resource), len(resource.fields)
-    in_declared_order = F.col("header_line") == ",".join(resource.columns)
-    header, cells = F.col("header"), F.col("cells")
-    split = csv_rows.where(F.col("resource") == resource.name).withColumns(
-        {
-            "header": F.when(~in_declared_order, header_names(F.col("header_line"))),
-            "cells": split_record(F.col("record_line")),
-        }
-    )
+    declared, header, cells = field_names(resources), F.col("header"), F.col("cells")
+    declared_line = by_resource(resources, lambda resource: f"'{','.join(resource.columns)}'")
+    header_line = F.col("header_line")
+    parts = {
+        "header": F.when(header_line != declared_line, header_names(header_line)),
+        "cells": split_record(F.col("record_line")),
+    }
     damage = first_that_applies(
         {
             "wrong_columns": F.sort_array(header) != F.sort_array(declared),
-            "ragged": ~F.array_size(cells).eqNullSafe(width),
+            "ragged": ~F.array_size(cells).eqNullSafe(F.array_size(declared)),
         }
     )
     reordered = F.transform(declared, lambda name: cells[F.array_position(header, name) - 1])
-    texts = F.when(damage.isNull(), F.when(in_declared_order, cells).otherwise(reordered))
-    ids = ("row_id", "account_id")
-    ordered = split.select(*ids, computed_once({"damage": damage, "texts": texts}))
-    typed = ordered.select(*ids, "damage", computed_once({"typed": csv_record_cells("texts", resource)}))
-    record = F.when(F.isnull("damage"), pack(F.col("typed"), resource))
-    return typed.select(*ids, "damage", computed_once({"record": record}))
+    texts = F.when(damage.isNull(), F.when(header.isNull(), cells).otherwise(reordered))
+    record = F.when(F.isnull("damage"), pack_csv_record("texts", resources))
+    ids = ("row_id", "account_id", "resource")
+    return (
+        of_resources(csv_rows, resources)
+        .select(*ids, computed_once(parts))
+        .select(*ids, "header", computed_once({"damage": damage, "texts": texts}))
+        .select(*ids, "header", "damage", computed_once({"record": record}))
+    )
 
 
 def typed_csv_rows(csv_rows: DataFrame, resource: Resource) -> DataFrame:

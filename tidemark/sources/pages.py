@@ -9,17 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.barrier import computed_once
-from tidemark.functions.records import pack_json_items, raw_items, unpacked
+from tidemark.functions.records import Resources, pack_json_items, raw_items, unpacked
 from tidemark.functions.rules import first_that_applies
 from tidemark.functions.text import blank_to_null
-from tidemark.resources import RESOURCES
 from tidemark.schema import Resource
+from tidemark.sources.tables import of_resources
 
 # The parser stops after the first JSON value and ignores the rest. A body is therefore parsed as
 # `[body, "end"]`: text after the envelope breaks that array, or keeps its last element out.
 _END_MARK = "end"
 _ENVELOPE_PATH = "$[0]"
-ITEMS_PATH = f"{_ENVELOPE_PATH}.items"
 
 
 def is_success(http_status: Column) -> Column:
@@ -27,6 +26,11 @@ def is_success(http_status: Column) -> Column:
     return http_status.isNotNull() & http_status.between(200, 299)
 
 
+def is_good() -> Column:
+    """Selects the decoded pages that are well-formed 2xx responses without a bad value."""
+    return F.col("verdict") == "good"
+
+
 def without_copies(responses: DataFrame) -> DataFrame:
     """Keep one row of a response that was landed several times."""
     return responses.dropDuplicates(["response_id"])
@@ -62,46 +66,35 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     return parsed.select(*kept, computed_once({"verdict": verdict, **columns}))
 
 
-def decode_pages(responses: DataFrame, resource: Resource) -> DataFrame:
-    """Open the envelopes of one resource's responses and add `items`, their packed records.
+def decode_pages(responses: DataFrame, *resources: Resource) -> DataFrame:
+    """Open the envelopes of the given resources' responses and add `items`, their packed records.
 
     A page with a bad value in any item gets the verdict `bad_value`.
     """
-    pages = open_envelopes(responses).select("*", computed_once({"items": _items(resource)}))
-    return pages.withColumn("verdict", _verdict(F.col("items.bad_fields"))).drop("document")
+    items = pack_json_items(untyped_items(resources), resources)
+    pages = open_envelopes(of_resources(responses, resources))
+    has_bad_value = F.exists("items", lambda item: F.array_size(item["bad_fields"]) > 0)
+    verdict = F.when(has_bad_value, "bad_value").otherwise(F.col("verdict"))
+    return pages.select("*", computed_once({"items": items})).withColumn("verdict", verdict)
 
 
-def check_pages(responses: DataFrame) -> DataFrame:
-    """Give responses of all resources their final verdict in a single pass.
+def untyped_items(resources: Resources) -> Column:
+    """The `raw_items` in the `document` of an opened envelope."""
+    return raw_items("document", f"{_ENVELOPE_PATH}.items", resources)
 
-    Instead of the typed records the result has the `document` and `bad_fields`, for each item the
-    names of its fields with a bad value.
-    """
-    bad_fields = F.coalesce(
-        *(
-            F.when(F.col("resource") == name, _items(resource)["bad_fields"])
-            for name, resource in RESOURCES.items()
-        )
-    )
-    pages = open_envelopes(responses).select("*", computed_once({"bad_fields": bad_fields}))
-    return pages.withColumn("verdict", _verdict(F.col("bad_fields")))
+
+def item_members() -> Column:
+    """The items in the `document` of an opened envelope, each as a map from key to variant."""
+    return _member("items", "array<map<string, variant>>")
 
 
 def page_records(pages: DataFrame, resource: Resource, *carried: str) -> DataFrame:
-    """One row per item of decoded pages: the `carried` columns, `item_index` and the fields."""
-    items = pages.select(*carried, F.posexplode("items").alias("item_index", "item"))
+    """One row per item of a resource's decoded pages: `carried` columns, `item_index`, fields."""
+    own = of_resources(pages, [resource])
+    items = own.select(*carried, F.posexplode("items").alias("item_index", "item"))
     return items.selectExpr(*carried, "item_index", *unpacked("item", resource))
 
 
-def _items(resource: Resource) -> Column:
-    return pack_json_items(raw_items("document", ITEMS_PATH, resource), resource)
-
-
-def _verdict(bad_fields: Column) -> Column:
-    has_bad_value = F.exists(bad_fields, lambda names: F.array_size(names) > 0)
-    return F.when(has_bad_value, "bad_value").otherwise(F.col("verdict"))
-
-
 def _is_well_formed(objects: Column) -> Column:
     """`objects` is `items` cast to structs: null if no array, with nulls for all but objects."""
     page_info = (

@@ -7,14 +7,16 @@ keyed by page, so a pull of any length is spread over the cluster.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.records import Resources
 from tidemark.functions.rules import first_that_applies
 from tidemark.operators.latest import least_per_key
 from tidemark.schema import Resource
 from tidemark.session import checkpoint, stage
-from tidemark.sources.pages import decode_pages, is_success, page_records
+from tidemark.sources.pages import decode_pages, is_good, is_success, page_records
+from tidemark.sources.tables import of_resources
 
 PULL_KEY = ("account_id", "resource", "pull_id")
 PAGE_KEY = (*PULL_KEY, "page_number")
@@ -23,62 +25,75 @@ ACCEPTED_ENDS = ("empty_page", "no_page_info", "last_page")
 
 @dataclass(frozen=True)
 class Pulls:
-    """Decoded `pages` of one resource, and in `ends` what `walk` found for each pull."""
+    """Chosen and decoded `pages`, and in `ends` what `walk` found for each of their pulls."""
 
-    resource: Resource
     pages: DataFrame
     ends: DataFrame
 
-    @property
     def rejected(self) -> DataFrame:
         """The pulls that cannot be used, with the page at fault and the reason."""
         return self.ends.where(~F.col("accepted")).drop("accepted")
 
-    @property
     def walked_pages(self) -> DataFrame:
         """The pages that count: those of accepted pulls, from the first to the end page."""
         accepted = self.ends.where("accepted").select(*PULL_KEY, "end_page")
         pages = self.pages.join(accepted, list(PULL_KEY))
         return pages.where(F.col("page_number").between(1, F.col("end_page")))
 
-    @property
-    def records(self) -> DataFrame:
-        """The typed items of the walked pages, with account, pull, page and item index."""
-        carried = ("account_id", "pull_id", "page_number")
-        return page_records(self.walked_pages, self.resource, *carried)
+    def records(self, resource: Resource) -> DataFrame:
+        """A resource's typed items in the walked pages, with account, pull, page and item index."""
+        return page_records(self.walked_pages(), resource, "account_id", "pull_id", "page_number")
 
 
-def read_pulls(responses: DataFrame, resource: Resource) -> Pulls:
-    """Decode and walk all pulls of a resource. Each page is parsed once."""
-    own = responses.where(F.col("resource") == resource.name)
-    pages = checkpoint(decode_pages(choose_pages(own), resource))
-    return Pulls(resource, pages, stage(walk(pages)))
+def read_pulls(responses: DataFrame, *resources: Resource) -> Pulls:
+    """Decode and walk all pulls of some resources. Each page is parsed once."""
+    pages = checkpoint(chosen_pages(responses, *resources))
+    return Pulls(pages, stage(walk(pages)))
 
 
 def of_latest_pulls(
     responses: DataFrame,
-    resource: Resource,
-    accounts: DataFrame,
+    resources: Resources,
+    feeds: DataFrame | None = None,
     hold: Callable[[DataFrame], DataFrame] = stage,
 ) -> DataFrame:
-    """The responses that belong to the latest pull of a resource for each of `accounts`.
+    """The responses of the latest pull per account and resource, optionally only of some `feeds`.
 
     The pull ids come from a scan without bodies and are materialised by `hold`, so that the bodies
     of other pulls can be dropped as they are read.
     """
-    own = responses.where(F.col("resource") == resource.name)
-    latest = own.groupBy("account_id").agg(F.max("pull_id").alias("pull_id"))
-    wanted = hold(latest.join(accounts, "account_id", "left_semi"))
-    return own.join(wanted, ["account_id", "pull_id"], "left_semi")
+    own, feed_key = of_resources(responses, resources), ["account_id", "resource"]
+    latest = own.groupBy(*feed_key).agg(F.max("pull_id").alias("pull_id"))
+    if feeds is not None:
+        latest = latest.join(feeds, feed_key, "left_semi")
+    return own.join(hold(latest), list(PULL_KEY), "left_semi")
 
 
-def choose_pages(responses: DataFrame) -> DataFrame:
-    """One row per requested page: its first 2xx response or, if there is none, a failed one.
+def of_unapplied_pulls(responses: DataFrame, plan: DataFrame) -> DataFrame:
+    """The planned feeds' responses from pulls later than the one that their prior run applied."""
+    applied = plan.select("account_id", "resource", "prior_pull_id")
+    is_later = F.isnull("prior_pull_id") | (F.col("pull_id") > F.col("prior_pull_id"))
+    return responses.join(applied, ["account_id", "resource"]).where(is_later).drop("prior_pull_id")
 
-    This also removes rows that were landed twice, and spreads the bodies evenly for decoding.
+
+def response_preference() -> list[Column | str]:
+    """Orders the responses for one page: 2xx before failed ones, then the earlier first."""
+    return [~is_success(F.col("http_status")), "response_id"]
+
+
+def one_per_page(responses: DataFrame) -> DataFrame:
+    """For each requested page its first 2xx response or, if there is none, a failed one."""
+    return least_per_key(responses, PAGE_KEY, response_preference())
+
+
+def chosen_pages(responses: DataFrame, *resources: Resource) -> DataFrame:
+    """Decode `one_per_page` of some resources.
+
+    Choosing first shuffles the compressed bodies once, which costs far less than parsing them. In
+    return no retry or copy is parsed, and the parsing is spread evenly whatever the input files.
     """
-    failed = ~is_success(F.col("http_status"))
-    return least_per_key(responses, PAGE_KEY, [failed, "response_id"])
+    chosen = one_per_page(of_resources(responses, resources))
+    return decode_pages(chosen, *resources).drop("document")
 
 
 def walk(pages: DataFrame) -> DataFrame:
@@ -89,7 +104,7 @@ def walk(pages: DataFrame) -> DataFrame:
     at the lowest candidate with a reason.
     """
     number = F.col("page_number").cast("bigint")
-    own_reason = F.when(F.col("verdict") != "good", F.col("verdict")).otherwise(
+    own_reason = F.when(~is_good(), F.col("verdict")).otherwise(
         first_that_applies(
             {
                 "empty_page": F.col("item_count") == 0,

@@ -1,12 +1,13 @@
 """A data folder: settings, landed pages and stored state, each as `<name>.parquet`."""
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.resources import RESOURCES
+from tidemark.resources import ALL_RESOURCES
 from tidemark.schema import Resource
 from tidemark.session import configure
 from tidemark.storage.formats import CSV
@@ -58,12 +59,12 @@ class Tables:
     @cached_property
     def responses(self) -> DataFrame:
         """One row per landed HTTP response for a known resource."""
-        return _known_resources(self._read("api_pages", RESPONSE_SCHEMA))
+        return of_resources(self._read("api_pages", RESPONSE_SCHEMA))
 
     @cached_property
     def csv_rows(self) -> DataFrame:
         """One row per record of the stored CSV files of known resources, with its file's header."""
-        return _known_resources(self._read("csv_rows", CSV_ROW_SCHEMA))
+        return of_resources(self._read("csv_rows", CSV_ROW_SCHEMA))
 
     def stored(self, resource: Resource) -> DataFrame:
         """A resource's stored Parquet table with the files' own schema, so that drift shows."""
@@ -71,7 +72,7 @@ class Tables:
 
     def response_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """`responses` as a stream of the files that land."""
-        return _known_resources(self._stream("api_pages", RESPONSE_SCHEMA, files_per_batch))
+        return of_resources(self._stream("api_pages", RESPONSE_SCHEMA, files_per_batch))
 
     def stored_stream(self, resource: Resource, files_per_batch: int | None = None) -> DataFrame:
         """A resource's stored table as a stream of the files that are added to it."""
@@ -84,8 +85,8 @@ class Tables:
     def stored_location(self) -> Column:
         """The path that holds a feed's stored rows, by its `resource` and `output_format`."""
         location = F.when(F.col("output_format") == CSV, self.path("csv_rows"))
-        for name, resource in RESOURCES.items():
-            location = location.when(F.col("resource") == name, self.path(resource.table))
+        for resource in ALL_RESOURCES:
+            location = location.when(F.col("resource") == resource.name, self.path(resource.table))
         return location
 
     def _read(self, table: str, schema: str) -> DataFrame:
@@ -101,5 +102,6 @@ class Tables:
         return reader.parquet(self.path(f"{{{table}}}"))
 
 
-def _known_resources(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("resource").isin(*RESOURCES))
+def of_resources(rows: DataFrame, resources: Iterable[Resource] = ALL_RESOURCES) -> DataFrame:
+    """The rows whose `resource` column names one of `resources`."""
+    return rows.where(F.col("resource").isin([resource.name for resource in resources]))

@@ -44,6 +44,11 @@ def is_written_whole() -> Column:
     return F.array_size("kept_segments") == 0
 
 
+def first_row_id() -> Column:
+    """The id of the first row to write for a feed: above `last_row_id` if old segments stay."""
+    return F.when(is_written_whole(), 1).otherwise(F.col("last_row_id") + 1)
+
+
 def extended_segments(version: Version) -> Column:
     """A feed's `kept_segments` followed by the files that `version` wrote for it."""
     written = F.struct(

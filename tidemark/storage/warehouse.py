@@ -10,6 +10,7 @@ Accounts share files, so the number of files follows the volume of data and not
 accounts. A table that a run does not publish keeps its earlier entry and so stays as it was.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
@@ -23,15 +24,18 @@ from tidemark.operators.latest import greatest_per_key
 from tidemark.operators.merge import conform, outside_window
 from tidemark.operators.ordering import arrange, watermark_order
 from tidemark.plans.run_records import TABLE_KEY
+from tidemark.reporting import log_findings
 from tidemark.schema import Resource
 from tidemark.session import concurrently, empty_table, scratch_folder, stage
 from tidemark.sources.csv_state import fault, typed_csv_rows
 from tidemark.sources.tables import RUN_LOG_SCHEMA, Tables
-from tidemark.storage.formats import CSV, NO_CODEC, PARQUET, FileFormat, reader
+from tidemark.storage.formats import CSV, NO_CODEC, PARQUET, WRITABLE_CODECS, FileFormat, reader
 from tidemark.storage.segments import SEGMENTS_TYPE, extended_segments
 from tidemark.storage.versions import Version, Versions
 from tidemark.version import __version__
 
+logger = logging.getLogger(__name__)
+
 _ENTRY_SCHEMA = f"{RUN_LOG_SCHEMA}, pull_id bigint, commit_number bigint, segments {SEGMENTS_TYPE}"
 _NO_FAULTS = ("CAST(NULL AS string) AS damage", "CAST(NULL AS array<string>) AS bad_fields")
 # The columns that tell `Run.write` which files a row goes to.
@@ -154,7 +158,7 @@ class Warehouse:
 
 
 class Run:
-    """One version in the making: first `write` the data, then commit it in one of three ways."""
+    """One version in the making: first `write` the data, then commit it."""
 
     def __init__(self, warehouse: Warehouse, version: Version):
         self.warehouse = warehouse
@@ -166,24 +170,18 @@ class Run:
         """Keep the run's report beside its data, and return it as written."""
         return stage(report, f"{self.folder}/report")
 
-    def write(
-        self,
-        resource: Resource,
-        rows: DataFrame,
-        formats: Sequence[FileFormat],
-        ties: Sequence[Column | str] = ("row_id",),
-        row_id: str = "first_row_id + sequence",
-    ) -> None:
-        """Write rows by account, watermark and `ties`, each in the format of its `PLACEMENT`.
+    def write(self, resource: Resource, rows: DataFrame, formats: Sequence[FileFormat]) -> None:
+        """Write rows by account, watermark and `row_id`, each in the format of its `PLACEMENT`.
 
         The rows are range-partitioned once for all formats, so a large account is spread over many
-        files that cover consecutive periods. `row_id` is SQL for the stored id; `sequence` in it
-        rises in stored order.
+        files that cover consecutive periods. Rows that come with a `first_row_id` get new ids,
+        which rise from there in stored order.
         """
         if not formats:
             return
-        order = ties if resource.is_snapshot else watermark_order(resource.watermark, *ties)
+        order = ["row_id"] if resource.is_snapshot else watermark_order(resource.watermark, "row_id")
         arranged = arrange(rows, [*PLACEMENT, "account_id", *order])
+        row_id = "first_row_id + sequence" if "first_row_id" in rows.columns else "row_id"
         columns = (f"{row_id} AS row_id", "account_id", *resource.columns)
 
         def write_files(files: FileFormat) -> None:
@@ -193,34 +191,44 @@ class Run:
 
         concurrently(self.warehouse.spark, write_files, formats)
 
-    def commit(self, records: DataFrame) -> None:
-        """Publish the written tables and add one run record for each row of `records`.
+    def written(self, feeds: DataFrame) -> DataFrame:
+        """Set the `segments` of written feeds to their `kept_segments` plus this run's files."""
+        return feeds.withColumn("segments", extended_segments(self.version))
+
+    def commit(self, tables: DataFrame) -> None:
+        """Point each of `tables` to its new `segments`, and add the run records, all at once.
 
-        It names the table, its `compression` and `kept_segments`, and gives `run_mode`, `pull_id`,
-        `record_count`, `most_recent_record_utc` and `filters_hash`.
+        A row with a `run_mode` is also a run record, and gives `compression`, `record_count`,
+        `most_recent_record_utc`, `filters_hash` and `pull_id`. A table may have several of those.
         """
-        last_run_id = self.warehouse.run_log().agg(F.max("run_id")).scalar()
+        blank = empty_table(self.warehouse.spark, _ENTRY_SCHEMA)
+        known = tables.select(*(name for name in blank.columns if name in tables.columns))
+        entries = blank.unionByName(known, allowMissingColumns=True)
+        last_run_id = F.coalesce(self.warehouse.run_log().agg(F.max("run_id")).scalar(), F.lit(0))
+        run_id = last_run_id + 1 + F.monotonically_increasing_id()
         stamps = {
-            "run_id": F.coalesce(last_run_id, F.lit(0)) + 1 + F.monotonically_increasing_id(),
+            "run_id": F.when(F.isnotnull("run_mode"), run_id),
             "engine_version": F.lit(__version__),
             "run_started_utc": F.lit(self.started),
             "run_completed_utc": F.lit(max(self.started, datetime.now(UTC))),
-            "segments": extended_segments(self.version),
             "compression": F.nullif("compression", F.lit(NO_CODEC)),
+            "commit_number": F.lit(self.version.number).cast("bigint"),
         }
-        in_pull_order = records.repartition(*TABLE_KEY).sortWithinPartitions("pull_id")
-        self._commit(in_pull_order.withColumns(stamps))
+        in_pull_order = entries.repartition(*TABLE_KEY).sortWithinPartitions("pull_id")
+        in_pull_order.withColumns(stamps).write.parquet(f"{self.folder}/entries")
+        self.warehouse.versions.commit(self.version)
 
-    def commit_files(self, tables: DataFrame) -> None:
-        """Publish the written tables without run records, as their content has not changed."""
-        self._commit(tables.select(*TABLE_KEY, extended_segments(self.version).alias("segments")))
 
-    def _commit(self, entries: DataFrame) -> None:
-        blank = empty_table(self.warehouse.spark, _ENTRY_SCHEMA)
-        numbered = entries.withColumn("commit_number", F.lit(self.version.number))
-        known = numbered.select(*(name for name in blank.columns if name in numbered.columns))
-        blank.unionByName(known, allowMissingColumns=True).write.parquet(f"{self.folder}/entries")
-        self.warehouse.versions.commit(self.version)
+def can_write() -> Column:
+    """Whether Spark has the codec that a feed's `compression` names."""
+    return F.col("compression").isin(*WRITABLE_CODECS)
+
+
+def writable(feeds: DataFrame) -> DataFrame:
+    """The feeds that `can_write`; the others are reported."""
+    refused = feeds.where(~can_write()).select("account_id", "resource", "compression")
+    log_findings(logger, "Codec not available, feed refused", refused)
+    return feeds.where(can_write())
 
 
 def formats_of(feeds: DataFrame) -> list[FileFormat]:

@@ -1,0 +1,76 @@
+"""Tables that take each micro-batch exactly once, at a cost that follows the size of the batch."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tidemark.operators.latest import greatest_per_key
+from tidemark.session import empty_table
+from tidemark.storage.versions import Version, Versions
+
+# After this many batches of changes a keyed table is written whole again.
+COMPACT_AFTER = 16
+_WHOLE = "-whole"
+
+
+class AppendTable:
+    """An append-only table with one version per micro-batch."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        self.versions = Versions(spark, folder)
+        self.schema = schema
+
+    def write(self, rows: DataFrame, batch_id: int, label: str = "") -> None:
+        """Add a batch, unless an earlier attempt has."""
+        if any(version.number == batch_id for version in self.versions.committed()):
+            # A stateful stream saves its state only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        version = self.versions.begin(batch_id, label)
+        rows.write.parquet(self.versions.path(version))
+        self.versions.commit(version)
+
+    def read(self, versions: list[Version] | None = None) -> DataFrame:
+        """The rows of the given versions, by default of all."""
+        chosen = self.versions.committed() if versions is None else versions
+        if not chosen:
+            return empty_table(self.versions.spark, self.schema)
+        return self.versions.spark.read.schema(self.schema).parquet(*map(self.versions.path, chosen))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self.read([found for found in self.versions.committed() if found.number == batch_id])
+
+
+class KeyedTable:
+    """A table with one row per key, kept as its last whole version plus the changes since."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: list[str]):
+        stamped = StructType([*schema, StructField("batch_id", LongType())])
+        self.changes = AppendTable(spark, folder, stamped)
+        self.keys = keys
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert or replace the rows of a batch, at most one per key."""
+        label = ""
+        if len(self._live_versions(batch_id)) >= COMPACT_AFTER:
+            rows, label = self._latest(self._stamped(rows, batch_id), before=batch_id), _WHOLE
+        self.changes.write(self._stamped(rows, batch_id), batch_id, label)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was before the given batch."""
+        return self._latest(self.changes.read([]), before)
+
+    def _latest(self, pending: DataFrame, before: int | None) -> DataFrame:
+        rows = pending.unionByName(self.changes.read(self._live_versions(before)))
+        return greatest_per_key(rows, self.keys, ["batch_id"]).drop("batch_id")
+
+    def _live_versions(self, before: int | None) -> list[Version]:
+        committed = self.changes.versions.committed()
+        earlier = [version for version in committed if before is None or version.number < before]
+        whole = [index for index, version in enumerate(earlier) if version.token.endswith(_WHOLE)]
+        return earlier[max(whole, default=0) :]
+
+    @staticmethod
+    def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
