@@ -7,20 +7,18 @@ from pyspark.sql import SparkSession
 from tests.folders import Folder
 from tests.model.state import State
 from tests.odd_folder import OddFolder
-from tidemark.session import configure
+from tidemark.session import STARTUP_SETTINGS, configure
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.ui.enabled": "false",
+        **STARTUP_SETTINGS,
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return configure(SparkSession.builder.master("local[*]").config(map=settings).getOrCreate())
 

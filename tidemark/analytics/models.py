@@ -123,15 +123,16 @@ def vehicle_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(spend, VEHICLE_KEY, "left")
         .select(*VEHICLE_KEY, *(value.alias(name) for name, value in measures.items()))
     )
-    if vehicles.isEmpty():
-        return vehicles.withColumn("cluster_id", F.lit(0))
     logarithms = {f"log_{name}": F.log1p(name) for name in measures}
+    points = vehicles.withColumns(logarithms)
+    # K-means fails unless there are at least two different points.
+    if not any(points.agg(*(F.min(name) < F.max(name) for name in logarithms)).first()):
+        return vehicles.withColumn("cluster_id", F.lit(0))
     stages = [
         VectorAssembler(inputCols=list(logarithms), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
         KMeans(k=USAGE_CLUSTERS, predictionCol="cluster_id", maxIter=50, tol=0.02, seed=1),
     ]
-    points = vehicles.withColumns(logarithms)
     clustered = Pipeline(stages=stages).fit(points).transform(points)
     return clustered.select(*vehicles.columns, "cluster_id")
 

@@ -27,6 +27,17 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Worth having, but they can only be chosen when a session is created.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Let Spark remove its checkpoints once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh generates more classes than the default of 100, and would compile them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python line of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply `REQUIRED_SETTINGS` to a session that the caller owns, and return it."""
