@@ -60,7 +60,8 @@ class Folder:
         self.ids = count(1)
 
     def account(self, account_id, **settings):
-        self.rows["accounts"].append({"account_id": account_id, "lessee_codes": [SCOPE_CODE]} | settings)
+        row = {"account_id": account_id, "lessee_codes": [SCOPE_CODE]}
+        self.rows["accounts"].append(row | settings)
 
     def entry(self, account_id, resource_name, **options):
         row = {"config_id": next(self.ids), "account_id": account_id, "resource": resource_name}
@@ -97,7 +98,8 @@ class Folder:
     def store_csv(self, account_id, resource, records, header=None):
         header = header or resource.columns
         for record in records:
-            self.csv_row(account_id, resource.name, csv_line(header), csv_line(map(record.get, header)))
+            cells = map(record.get, header)
+            self.csv_row(account_id, resource.name, csv_line(header), csv_line(cells))
 
     def csv_row(self, account_id, resource_name, header_line, record_line):
         row = {"row_id": next(self.ids), "account_id": account_id, "resource": resource_name}
@@ -129,6 +131,7 @@ class Folder:
             if rows or not folder.exists():
                 folder.mkdir(parents=True, exist_ok=True)
                 schema = to_arrow_schema(StructType.fromDDL(_SCHEMAS[name]))
-                pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{next(self.ids)}.parquet")
+                file = folder / f"{next(self.ids)}.parquet"
+                pq.write_table(pa.Table.from_pylist(rows, schema), file)
             rows.clear()
         return self.path

@@ -161,7 +161,7 @@ def from_csv(text, declared):
 
 
 def checked_csv_row(row):
-    """The row with its `header`, its `damage`, its typed `record` and that record's `bad` fields."""
+    """The row with its `header`, `damage`, typed `record` and that record's `bad` fields."""
     resource = RESOURCES[row["resource"]]
     header = csv_cells(row["header_line"]) or row["header_line"].split(",")
     cells = csv_cells(row["record_line"])

@@ -106,7 +106,8 @@ def refresh_twice(state):
         if first := state.refresh(feed)[1]:
             start = _next_window(feed, newest(first))
             second = state.refresh(dict(feed, window_start=start), first)[1] or first
-            old, new = (Counter(values(row, "contacts") for row in rows) for rows in (first, second))
+            old = Counter(values(row, "contacts") for row in first)
+            new = Counter(values(row, "contacts") for row in second)
             yield dict(
                 feed,
                 first_window_start=feed["window_start"],
@@ -309,9 +310,12 @@ def refresh_change_feed(state):
             gone, come = _only_in(old, new, LINES), _only_in(new, old, LINES)
             old_ids, new_ids = ({row["po_details_id"] for row in rows} for rows in (gone, come))
             updated = old_ids & new_ids - {None}
-            for rows, alone, paired in (gone, "delete", "update_before"), (come, "insert", "update_after"):
-                for row in rows:
-                    yield dict(row, change_type=paired if row["po_details_id"] in updated else alone)
+            for row in gone:
+                paired = row["po_details_id"] in updated
+                yield dict(row, change_type="update_before" if paired else "delete")
+            for row in come:
+                paired = row["po_details_id"] in updated
+                yield dict(row, change_type="update_after" if paired else "insert")
 
 
 def lookback_misses(state):
@@ -360,9 +364,9 @@ def refresh_backlog_replay(state):
             start = _next_window(feed, watermark)
             fresh = marked(since(state.in_scope(pull), start), account_id=pull.account_id)
             candidate = before(table, start) + fresh
-            outcome = "rejected" if not pull.accepted else "applied" if newest(candidate) else "empty"
-            if outcome == "applied":
-                table, watermark = candidate, newest(candidate)
+            outcome = "empty" if pull.accepted else "rejected"
+            if pull.accepted and newest(candidate):
+                outcome, table, watermark = "applied", candidate, newest(candidate)
             after = {"record_count": len(table), "watermark": watermark, "table": table}
             yield dict(vars(pull), window_start=start, outcome=outcome, **after)
 

@@ -104,7 +104,7 @@ class State:
         """The pull's distinct records within its account's scope."""
         scope = self.scopes[pull.account_id]
         records = distinct(pull.records, pull.resource)
-        return [row for row in records if pull.resource == "contacts" or row["lessee_code"] in scope]
+        return [row for row in records if "lessee_code" not in row or row["lessee_code"] in scope]
 
     def refresh(self, feed, stored=None):
         """The feed's outcome and, if it is published, its new table."""
@@ -117,8 +117,9 @@ class State:
         if kept is None:
             return "bad_state", None
         start = feed["window_start"] if feed["incremental"] else latest_of(feed["cursor_date"])
-        codes = feed["status_codes"]
-        fresh = [r for r in since(self.in_scope(pull), start) if not codes or r["status_code"] in codes]
+        fresh = since(self.in_scope(pull), start)
+        if feed["status_codes"]:
+            fresh = [row for row in fresh if row["status_code"] in feed["status_codes"]]
         table = marked(kept, origin="stored") + marked(fresh, origin="fresh")
         if not (table if RESOURCES[feed["resource"]].is_snapshot else newest(table)):
             return "empty", None

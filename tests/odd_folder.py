@@ -7,12 +7,13 @@ import json
 import random
 from datetime import timedelta, timezone
 
-from tests.folders import SCOPE_CODE, Folder, csv_line, day, page_body
+from tests.folders import SCOPE_CODE, Folder, day, page_body
 from tidemark.resources import ALL_RESOURCES, PO_LINES, VEHICLES
 
 TEXTS = ["05", "NULL", "NA", 'a "b", c', "x\ny", "x\r\ny", "x\ry", "back\\", '\\"', "é😀", "#1", '"']
 EMAILS = [f"{name}@example.com" for name in ("a", "A", "b", "c", "d", "e", "f")]
 COSTS = [0.0, 1.005, -2.675, 0.125, 10.0, 12.0, 11.5, 99.99, 1e-7, 1e12, 999999999999.999]
+BY_TYPE = {"string": TEXTS, "bigint": [-1, 0, 1, 2, 3], "double": COSTS, "boolean": [True, False]}
 POOLS = {
     "lessee_code": [SCOPE_CODE] * 8 + ["WXYZ", "abcd", "0042"],
     "vehicle_number": ["00000000", "01", "1", "2", "3", "é", "😀", "Ａ"],
@@ -169,14 +170,12 @@ class OddFolder(Folder):
         return day(self.pick([1, 8, 15, 22, 29, 30, 36, 37, 43, 44, 45, 75]), microseconds=offset)
 
     def _record(self, resource):
-        by_type = {"string": TEXTS, "bigint": [-1, 0, 1, 2, 3], "double": COSTS, "boolean": [True, False]}
-
         def value(field):
             if self.chance(0.1 if field.name in POOLS or field.type != "string" else 0.7):
                 return None
             if field.type == "timestamp":
                 return self._instant()
-            return self.pick(POOLS.get(field.name, by_type[field.type]))
+            return self.pick(POOLS.get(field.name, BY_TYPE[field.type]))
 
         return {field.name: value(field) for field in resource.fields}
 
@@ -198,10 +197,10 @@ class OddFolder(Folder):
             header = self.pick([columns[1:], [*columns, "a,b"], [*columns, columns[0]]])
             self.store_csv(account_id, resource, some, header)
         elif edit == "line":
-            line = self.pick(["", blank + ",", '"' + blank, 'a"b' + blank, '"a"b' + blank, "\n" + blank])
+            line = self.pick(["", *(start + blank for start in (",", '"', 'a"b', '"a"b', "\n"))])
             self.csv_row(account_id, resource.name, ",".join(columns), line)
         else:
-            field = self.pick(["last_change_date", "last_change_record_id", "last_change_record_id"])
+            field = self.pick(["last_change_date", *["last_change_record_id"] * 2])
             self.store_csv(account_id, resource, [some[0] | {field: "#REF!"}])
 
     def _pull(self, account_id, resource, pull_id, records):
@@ -238,10 +237,11 @@ class OddFolder(Folder):
 
     def _spelling(self, field, value):
         if value is None:
-            return self.pick([None, "", " 　"]) if field.blank_is_null else None
+            return self.pick([None, "", " \u3000"]) if field.blank_is_null else None
         if field.type == "timestamp":
             shifted = value.astimezone(timezone(-timedelta(hours=5, minutes=30)))
             forms = [shifted.isoformat(), f"{value:%Y-%m-%d %H:%M:%S.%f}", f"{value:%FT%T.%f}999Z"]
             return self.pick(forms)
-        text = {"boolean": "Y" if value else "N", "string": value}.get(field.type, json.dumps(value))
+        texts = {"boolean": "Y" if value else "N", "string": value}
+        text = texts.get(field.type, json.dumps(value))
         return self.pick([value, text, f"\xa0\t{text}\x1c\r\n"])

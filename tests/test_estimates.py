@@ -41,8 +41,8 @@ def test_field_profile(spark, state):
 
 
 def test_cost_quantiles(spark, state):
-    lines = state.query(f"SELECT ata_code[:2] AS part, type_, cost FROM {LINES} WHERE isfinite(cost)")
-    groups = grouped(lines, "part", "type_")
+    lines = f"SELECT ata_code[:2] AS part, type_, cost FROM {LINES} WHERE isfinite(cost)"
+    groups = grouped(state.query(lines), "part", "type_")
     found = rows_of(spend.approx_cost_quantiles(spark, state.folder))
     assert len(found) == len(groups)
     for row in found:
@@ -51,7 +51,8 @@ def test_cost_quantiles(spark, state):
         assert row["p50"] <= row["p90"] <= row["p99"]
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             assert row[name] in costs
-            assert np.mean(costs < row[name]) - 0.005 <= share <= np.mean(costs <= row[name]) + 0.005
+            assert np.mean(costs < row[name]) <= share + 0.005
+            assert np.mean(costs <= row[name]) >= share - 0.005
 
 
 def test_vendor_reach(spark, state):
@@ -115,8 +116,9 @@ def test_usage_measures(spark, state):
             odometer / months_in_service AS miles_per_month,
             greatest(spend, 0)::DOUBLE AS total_amount
         FROM {CURRENT_VEHICLES}
-        LEFT JOIN (SELECT account_id, vehicle_number, sum(amount) AS spend FROM {LINES} GROUP BY ALL)
-            USING (account_id, vehicle_number)
+        LEFT JOIN (
+            SELECT account_id, vehicle_number, sum(amount) AS spend FROM {LINES} GROUP BY ALL
+        ) USING (account_id, vehicle_number)
         WHERE months_in_service > 0 AND odometer > 0
     """)
     result = models.vehicle_usage_clusters(spark, state.folder)

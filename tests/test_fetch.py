@@ -25,6 +25,7 @@ from tidemark import (
 from tidemark.jobs.fetch import request_plan
 from tidemark.resources import CONTACTS, ODOMETER
 from tidemark.sources import transport
+from tidemark.sources.landing import land
 from tidemark.sources.transport import Reply
 
 
@@ -66,15 +67,17 @@ def test_fetched_pages_land_and_can_be_refreshed_from(spark, folder, tmp_path):
     for account_id in (1, 2, 3):
         folder.account(account_id)
         folder.entry(account_id, ODOMETER.name)
+    folder.page(1, ODOMETER, 6, [], response_id=99)
     tables, landing = Tables(spark, folder.write()), str(tmp_path / "landing")
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     plan = plan_run(configured_feeds(tables.accounts, tables.resource_configs), warehouse)
     retry = RetryPolicy(max_attempts=4, max_backoff_seconds=0)
+    land(tables.responses, landing)
 
-    fetch_pulls(plan, source, landing, pull_id=7, first_response_id=100, retry=retry, connections=2)
+    fetch_pulls(plan, source, landing, retry, connections=2)
 
     landed = read_landing(spark, landing)
-    responses = landed.sort("response_id").collect()
+    responses = landed.where("pull_id = 7").sort("response_id").collect()
     assert Counter(row.account_id for row in responses) == {1: 6, 2: 4, 3: 1}
     assert [row.http_status for row in responses if row.page_number == 2] == [429, None, 200]
     assert len({row.response_id for row in responses if row.response_id >= 100}) == len(responses)

@@ -129,7 +129,9 @@ def test_an_episode_of_repairs_ends_after_thirty_days(spark, folder):
     orders = [1, 2, 3, 4, 5, 5]
     repair = {"vehicle_number": "1", "ata_code": "01", "po_total_line_cost": 1.005}
     for line, (date, order) in enumerate(zip(dates, orders, strict=True)):
-        folder.store(1, PO_LINES, [dict(repair, po_details_id=line, po_number=order, repair_date=date)])
+        record = dict(repair, po_details_id=line, po_number=order, repair_date=date)
+        folder.store(1, PO_LINES, [record])
     (episode,) = rows_of(repeat_repairs(spark, folder.write()))
     assert (episode["first_repair_date"], episode["last_repair_date"]) == (day(1), day(31))
-    assert (episode["order_count"], episode["vendor_count"], episode["total_amount"]) == (2, 0, 2.02)
+    assert (episode["order_count"], episode["vendor_count"]) == (2, 0)
+    assert episode["total_amount"] == 2.02

@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.asof import join_as_of
 from tidemark.operators.graphs import connected_components, follow_to_roots
 from tidemark.operators.median import exact_medians
-from tidemark.operators.ordering import along_groups, arrange, with_position
+from tidemark.operators.ordering import along_groups, arrange, with_position, with_streak
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -32,7 +32,8 @@ def groups_of(rows):
 
 def test_a_large_group_is_spread_over_tasks(spark, rows):
     arranged = arrange(spark.createDataFrame(rows, SCHEMA), ["key", "step"])
-    assert arranged.groupBy("slice").count().agg(F.max("count")).first()[0] < len(rows) / 4
+    task_sizes = arranged.groupBy(F.spark_partition_id()).count()
+    assert task_sizes.agg(F.max("count")).first()[0] < len(rows) / 4
 
 
 def test_positions(spark, rows):
@@ -60,6 +61,21 @@ def test_running_sums_and_neighbours(spark, rows):
     assert result.sort("step").select("sum", "before", "after").collect() == expected
 
 
+def test_streaks(spark, rows):
+    filled = [row for row in rows if row[2] is not None]
+    numbered = with_streak(
+        spark.createDataFrame(filled, SCHEMA),
+        ["key"],
+        ["step"],
+        F.col("value"),
+        breaks=lambda previous, value: value < previous,
+    )
+    expected = []
+    for group in groups_of(filled):
+        expected += accumulate((later[2] < row[2] for row, later in pairwise(group)), initial=0)
+    assert [row.streak for row in numbered.sort("step").collect()] == expected
+
+
 def test_medians(spark):
     draw = random.Random(2)
     groups = {f"size {n}": [float(draw.randrange(n * 2)) for _ in range(n)] for n in (1, 2, 5, 400)}

@@ -41,7 +41,10 @@ GOOD_ITEMS = [
     ({"aBoolean": " Y"}, {"a_boolean": True}),
     ({"aBoolean": False}, {"a_boolean": False}),
     ({"aTimestamp": "2024-02-29"}, {"a_timestamp": datetime(2024, 2, 29, tzinfo=UTC)}),
-    ({"aTimestamp": "2025-03-09 02:30:00"}, {"a_timestamp": datetime(2025, 3, 9, 2, 30, tzinfo=UTC)}),
+    (
+        {"aTimestamp": "2025-03-09 02:30:00"},
+        {"a_timestamp": datetime(2025, 3, 9, 2, 30, tzinfo=UTC)},
+    ),
     (
         {"aTimestamp": "2025-01-01T05:30:00.9999999+05:30"},
         {"a_timestamp": datetime(2025, 1, 1, microsecond=999_999, tzinfo=UTC)},
@@ -121,12 +124,12 @@ def test_where_pulls_end(spark, folder):
 
 
 def test_quarantine_keeps_the_whole_item(spark, folder, tmp_path):
-    item = {"cost": "$5", "po_number": 1.5, "unknown": {"kept": None}, "vin": " x "}
+    item = {"cost": "$5", "po_number": 12.0, "unknown": {"kept": None}, "vin": " x "}
     folder.response(1, PO_LINES.name, 1, 1, page_body([{}, item]))
     values = bad_value_quarantine(spark, folder.write(), str(tmp_path / "quarantine"))
     assert sorted(values.select("item_index", "field", "raw_value").collect()) == [
-        (1, "cost", '"$5"'),
-        (1, "po_number", "1.5"),
+        (1, "cost", "$5"),
+        (1, "po_number", "12.0"),
     ]
     (kept,) = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert json.loads(kept.item_json) == item

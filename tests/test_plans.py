@@ -29,7 +29,7 @@ WINDOWS = [
 def test_the_latest_input_sets_the_window(spark, folder):
     for account_id, (floor, cursor, anchor, _, _) in enumerate(WINDOWS):
         folder.account(account_id, earliest_date=floor and day(floor).date())
-        folder.entry(account_id, CONTACTS.name, incremental=True, cursor_date=cursor and day(cursor))
+        folder.entry(account_id, "contacts", incremental=True, cursor_date=cursor and day(cursor))
     guard = filter_change_guard(spark, folder.write())
     for account_id, fingerprint in guard.select("account_id", "new_hash").collect():
         if anchor := WINDOWS[account_id][2]:

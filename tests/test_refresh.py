@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.folders import day, hash_of_no_filters
-from tidemark import MissingTableError, SchemaMismatchError, Tables, Warehouse, refresh_all
+from tidemark import (
+    MissingTableError,
+    SchemaMismatchError,
+    Tables,
+    Warehouse,
+    export_state,
+    refresh_all,
+)
 from tidemark.jobs.convert import csv_to_parquet_migration, parquet_republish
 from tidemark.jobs.repair import rebootstrap_after_filter_change
 from tidemark.plans.run_records import is_sound
@@ -61,21 +68,25 @@ def test_tables_are_written_in_order_and_recorded(folder, deployment):
     folder.account(1, compression="zstd")
     stored = [change("undated", None), change("b", 5), change("deleted", 20), change("c", 5)]
     folder.steady_feed(1, VEHICLES, [*stored, change("a", 1)])
-    folder.page(1, VEHICLES, 9, [change("f", 30), change("e", 13), change("d", 13), change("e", 13)])
+    pulled = [change("f", 30), change("e", 13), change("d", 13), change("e", 13)]
+    folder.page(1, VEHICLES, 9, pulled)
     folder.entry(1, ODOMETER.name)
     folder.page(1, ODOMETER, 4, [change("reading", 3)])
 
     vehicles, _ = deployment.refresh()
 
-    assert (vehicles["input_rows"], vehicles["output_rows"], vehicles["duplicate_rate"]) == (4, 3, 25)
+    assert (vehicles["input_rows"], vehicles["output_rows"]) == (4, 3)
+    assert vehicles["duplicate_rate"] == 25
     rows = deployment.written(1, VEHICLES)
     assert [row["vin"] for row in rows] == ["a", "b", "c", "e", "d", "f", "undated"]
     assert [row["row_id"] for row in rows] == sorted({row["row_id"] for row in rows})
     assert list(Path(deployment.work_dir).glob("*/vehicles/parquet-zstd/*.zstd.parquet"))
-    facts = ("run_mode", "record_count", "most_recent_record_utc", "pull_id", "filters_hash", "sound")
-    assert [[record[name] for name in facts] for record in deployment.new_records()] == [
-        ["full_refresh", 1, None, 4, hash_of_no_filters(ODOMETER), True],
-        ["incremental", 7, day(30), 9, hash_of_no_filters(VEHICLES), True],
+    facts = ("run_mode", "record_count", "most_recent_record_utc", "pull_id", "filters_hash")
+    records = deployment.new_records()
+    assert all(record["sound"] for record in records)
+    assert [[record[name] for name in facts] for record in records] == [
+        ["full_refresh", 1, None, 4, hash_of_no_filters(ODOMETER)],
+        ["incremental", 7, day(30), 9, hash_of_no_filters(VEHICLES)],
     ]
 
 
@@ -98,6 +109,8 @@ def test_later_runs_write_only_their_window_until_the_table_is_compacted(
         rows = deployment.warehouse().read(VEHICLES).collect()
         assert sorted(row.vin for row in rows) == held.split()
         assert len({row.row_id for row in rows}) == len(rows) == feed["record_count"]
+        superseded = deployment.warehouse().superseded_folders(VEHICLES)
+        assert len(superseded) == (3 if number == 4 else 0)
 
 
 def test_an_account_stops_at_its_first_failure_and_others_go_on(folder, deployment, caplog):
@@ -116,6 +129,12 @@ def test_an_account_stops_at_its_first_failure_and_others_go_on(folder, deployme
     assert deployment.vins(ODOMETER) == ["new 2", "old 1"]
     assert "Pull 2 breaks at page 1: bad_value" in caplog.text
     assert "contacts failed first" in caplog.text
+    assert deployment.warehouse().last_report().count() == len(report)
+
+    exported = Tables(deployment.spark, f"{deployment.work_dir}-export")
+    export_state(deployment.warehouse(), exported.folder)
+    assert sorted(row.vin for row in exported.stored(ODOMETER).collect()) == ["new 2", "old 1"]
+    assert exported.run_log.count() == 4
 
 
 def test_failures_are_explained(folder, deployment):
@@ -157,6 +176,24 @@ def test_a_csv_feed_goes_on_from_the_files_it_wrote(folder, deployment):
     assert deployment.vins(PO_LINES, "csv") == ["007", 'NULL,\n"', "z"]
 
 
+def test_edits_to_a_published_csv_file_stop_only_the_edited_feeds(folder, deployment):
+    for account_id in (1, 2, 3):
+        folder.account(account_id, output_format="csv")
+        folder.entry(account_id, PO_LINES.name, incremental=True)
+        folder.page(account_id, PO_LINES, 1, [change(f"vin{account_id}", account_id)])
+    deployment.refresh()
+    # Hand edits, made up for the test. The local file system's checksum would give them away.
+    (file,) = Path(deployment.work_dir).rglob("part-*.csv")
+    file.write_text(file.read_text().replace("2025-01-01", "1/1/25").replace("vin2", "vin,2"))
+    file.with_name(f".{file.name}.crc").unlink()
+
+    assert [(feed["outcome"], feed["fault"]) for feed in deployment.refresh()] == [
+        ("bad_state", "bad value in last_change_date"),
+        ("bad_state", "ragged"),
+        ("published", None),
+    ]
+
+
 def test_a_stored_table_with_other_columns_is_refused(spark, folder, deployment):
     folder.account(1)
     folder.steady_feed(1, VEHICLES, [change("a", 1)])
@@ -195,9 +232,10 @@ def test_a_migrated_table_is_refreshed_without_a_new_bootstrap(folder, deploymen
 
 
 def test_republishing_adds_no_run_record_and_reports_missing_codecs(folder, deployment, caplog):
+    stored = [change("c", None), change("b", 2), change("a", 1)]
     for account_id, codec in enumerate(["gzip", "brotli"]):
         folder.account(account_id, compression=codec)
-        folder.steady_feed(account_id, PO_LINES, [change("c", None), change("b", 2), change("a", 1)])
+        folder.steady_feed(account_id, PO_LINES, stored)
     assert {row.compression for row in deployment.run(parquet_republish).collect()} == {"gzip"}
     assert [row["vin"] for row in deployment.written(1, PO_LINES)] == ["a", "b", "c"]
     assert deployment.new_records() == []

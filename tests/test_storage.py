@@ -18,7 +18,8 @@ PLAIN_CSV = FileFormat("csv", "none")
 
 @pytest.fixture
 def rows(spark):
-    texts = [*TEXTS, " padded ", "\t", "\r", "end\r", "\n", '""', "nul\x00", "﻿mark", "x" * 50_000]
+    texts = [*TEXTS, " padded ", "\t", "\r", "end\r", "\n", '""', "nul\x00", "\ufeffmark"]
+    texts.append("x" * 50_000)
     numbers = [0.1 + 0.2, 5e-324, 1.7e308, float("nan"), float("inf"), -float("inf")]
     instants = [day(68, hours=2, microseconds=1), day(-700_000), day(2_900_000)]
     values = [(2**63 - 1, None, None, None, None)]

@@ -8,16 +8,18 @@ from tidemark.errors import (
     SchemaMismatchError,
     TidemarkError,
 )
+from tidemark.jobs.convert import export_state
 from tidemark.jobs.fetch import fetch_pulls
 from tidemark.jobs.load import load_landing_folder, load_latest
 from tidemark.jobs.refresh import plan_run, refresh_all
 from tidemark.operators.merge import replace_window
 from tidemark.plans.settings import configured_feeds, valid_accounts
 from tidemark.resources import CONTACTS, ENGINE_HOURS, ODOMETER, PO_LINES, VEHICLES
-from tidemark.sources.landing import read_landing
+from tidemark.sources.landing import read_landing, stream_landing
 from tidemark.sources.tables import Tables
 from tidemark.sources.transport import HttpTransport, RetryPolicy
 from tidemark.storage.warehouse import Warehouse
+from tidemark.streaming.refresh import StreamingRefresh
 from tidemark.streaming.runner import StreamJob
 from tidemark.version import __version__
 
@@ -35,11 +37,13 @@ __all__ = [
     "RetryPolicy",
     "SchemaMismatchError",
     "StreamJob",
+    "StreamingRefresh",
     "Tables",
     "TidemarkError",
     "Warehouse",
     "__version__",
     "configured_feeds",
+    "export_state",
     "fetch_pulls",
     "load_landing_folder",
     "load_latest",
@@ -47,5 +51,6 @@ __all__ = [
     "read_landing",
     "refresh_all",
     "replace_window",
+    "stream_landing",
     "valid_accounts",
 ]

@@ -13,8 +13,9 @@ VEHICLE_KEY = ["account_id", "vehicle_number"]
 
 def current_lines(tables: Tables, *columns: str) -> DataFrame:
     """The newest version of each order line, with the given columns and its exact `amount`."""
-    lines = current_rows(tables.stored(PO_LINES), PO_LINES, *columns, "po_total_line_cost")
-    return lines.withColumn("amount", amount(F.col("po_total_line_cost"))).drop("po_total_line_cost")
+    cost = "po_total_line_cost"
+    lines = current_rows(tables.stored(PO_LINES), PO_LINES, *columns, cost)
+    return lines.withColumn("amount", amount(F.col(cost))).drop(cost)
 
 
 def current_vehicles(tables: Tables, *columns: str) -> DataFrame:

@@ -49,7 +49,8 @@ def resale_value_model(
     """
     columns = ("status_code", "sold_date", "sold_amount", "asset_type", "make_vin", *_PLAUSIBLE)
     price = F.col("sold_amount")
-    sold = (F.col("status_code") == SOLD) & F.isnotnull("sold_date") & is_finite(price) & (price > 0)
+    has_price = is_finite(price) & (price > 0)
+    sold = (F.col("status_code") == SOLD) & F.isnotnull("sold_date") & has_price
     splits = {"train": sold & (F.col("sold_date") < train_until), "test": sold}
     features = _resale_features()
     vehicles = checkpoint(
@@ -67,7 +68,9 @@ def resale_value_model(
         pipeline = Pipeline(stages=[hasher, LinearRegression(solver="normal", regParam=1e-3)])
         model = pipeline.fit(train.withColumn("label", _bounded(F.log("actual_amount"))))
         vehicles, predicted = model.transform(vehicles), F.exp(_bounded(F.col("prediction")))
-    return vehicles.select(*VEHICLE_KEY, "split", "actual_amount", predicted.alias("predicted_amount"))
+    return vehicles.select(
+        *VEHICLE_KEY, "split", "actual_amount", predicted.alias("predicted_amount")
+    )
 
 
 def repair_system_classifier(
@@ -97,7 +100,9 @@ def repair_system_classifier(
         stages = [
             HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 15),
             NaiveBayes(smoothing=0.1),
-            IndexToString(inputCol="prediction", outputCol="predicted_system", labels=systems.labels),
+            IndexToString(
+                inputCol="prediction", outputCol="predicted_system", labels=systems.labels
+            ),
         ]
         predicted = Pipeline(stages=stages).fit(systems.transform(train)).transform(others)
     return predicted.select("account_id", "po_details_id", "actual_system", "predicted_system")

@@ -12,16 +12,17 @@ from tidemark.sources.tables import Tables
 
 
 def vehicle_driver_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each active vehicle with the newest contact of its email, and whether that person has left."""
+    """Each active vehicle with the newest contact of its email, and whether they have left."""
     tables = Tables(spark, data_dir)
     details = ("employee_id", "cell_phone", "cell_accepts_text")
     left_on, recency = ("termination_date", "deactivation_date"), ("last_change_date", "row_id")
     email = email_key("email").alias("driver_email")
     contact = F.struct(*details, F.coalesce(*left_on).isNotNull().alias("driver_left"))
+    newest = F.max_by(contact, F.struct(*recency))
     contacts = (
         current_contacts(tables, "email", *details, *left_on, *recency)
         .groupBy("account_id", email)
-        .agg(F.count("*").alias("match_count"), F.max_by(contact, F.struct(*recency)).alias("newest"))
+        .agg(F.count("*").alias("match_count"), newest.alias("newest"))
     )
     active = current_vehicles(tables, "status_code", "email").where(F.col("status_code") == ACTIVE)
     return (

@@ -34,7 +34,8 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         complete = stored.dropna(subset=reading)
         return greatest_per_key(complete, VEHICLE_KEY, [date, *recorded]).drop(*recorded)
 
-    return latest(ODOMETER, "odometer").join(latest(ENGINE_HOURS, "hour_meter"), VEHICLE_KEY, "full")
+    miles, hours = latest(ODOMETER, "odometer"), latest(ENGINE_HOURS, "hour_meter")
+    return miles.join(hours, VEHICLE_KEY, "full")
 
 
 def odometer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Order lines that deserve a second look: repeated repairs, doubled invoices and high prices."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.analytics.inputs import VEHICLE_KEY, current_lines
 from tidemark.functions.money import is_finite, total
 from tidemark.functions.time import MICROS_PER_DAY, micros_between
 from tidemark.operators.median import exact_medians
-from tidemark.operators.ordering import along_groups
+from tidemark.operators.ordering import with_streak
 from tidemark.session import checkpoint, stage
 from tidemark.sources.tables import Tables
 
@@ -24,11 +24,13 @@ def repeat_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = current_lines(Tables(spark, data_dir), *needed, "vendor_id").dropna(subset=needed)
     repair, order = [*VEHICLE_KEY, "ata_code"], ["repair_date", "po_details_id"]
     known = lines.where(F.col("vehicle_number") != FILLER_VEHICLE)
-    compared = along_groups(known, repair, order, before={"previous_date": F.col("repair_date")})
-    after_pause = micros_between("previous_date", "repair_date") > REPEAT_WITHIN_DAYS * MICROS_PER_DAY
+
+    def is_long_pause(previous: Column, date: Column) -> Column:
+        return micros_between(previous, date) > REPEAT_WITHIN_DAYS * MICROS_PER_DAY
+
     episodes = (
-        along_groups(compared, repair, order, running={"episode": after_pause.cast("int")})
-        .groupBy(*repair, "episode")
+        with_streak(known, repair, order, F.col("repair_date"), breaks=is_long_pause)
+        .groupBy(*repair, "streak")
         .agg(
             F.min("repair_date").alias("first_repair_date"),
             F.max("repair_date").alias("last_repair_date"),
@@ -38,7 +40,7 @@ def repeat_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     came_back = F.col("first_repair_date") < F.col("last_repair_date")
-    return episodes.where(came_back & (F.col("order_count") > 1)).drop("episode")
+    return episodes.where(came_back & (F.col("order_count") > 1)).drop("streak")
 
 
 def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +48,9 @@ def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = ["vendor_id", "po_number", "invoice_number"]
     lines = current_lines(Tables(spark, data_dir), *needed).dropna(subset=needed)
     invoice = ("account_id", "vendor_id", "invoice_key")
+    invoice_key = F.upper(F.regexp_replace("invoice_number", "[^A-Za-z0-9]", ""))
     orders = (
-        lines.withColumn("invoice_key", F.upper(F.regexp_replace("invoice_number", "[^A-Za-z0-9]", "")))
+        lines.withColumn("invoice_key", invoice_key)
         .where(F.col("invoice_key") != "")
         .groupBy(*invoice, "po_number")
         .agg(F.sum("amount").alias("amount"))

@@ -36,12 +36,11 @@ def po_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def maintenance_spend_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend by account, month and repair system, with a subtotal per `level` and a grand total."""
     lines = current_lines(Tables(spark, data_dir), "repair_date", "ata_code", "po_number")
-    order = F.when(F.isnotnull("po_number"), F.struct("account_id", "po_number"))
     classified = lines.withColumns(
         {
             "repair_month": F.trunc("repair_date", "month"),
             "repair_system": repair_system(),
-            "order": order,
+            "order_account": F.col("account_id"),
         }
     )
     groups = {"total": "account_id", "account": "repair_month", "month": "repair_system"}
@@ -49,7 +48,7 @@ def maintenance_spend_subtotals(spark: SparkSession, data_dir: str) -> DataFrame
     totals = classified.rollup(*groups.values()).agg(
         first_that_applies(left_out, "system").alias("level"),
         F.count("*").alias("line_count"),
-        F.count_distinct("order").alias("order_count"),
+        F.count_distinct("order_account", "po_number").alias("order_count"),
         total("amount").alias("total_amount"),
     )
     return totals.select("level", *groups.values(), "line_count", "order_count", "total_amount")
@@ -104,11 +103,11 @@ def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_vendor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the vehicles that each vendor served per quarter and, with a null quarter, ever."""
     lines = Tables(spark, data_dir).stored(PO_LINES)
-    vehicle = F.xxhash64("account_id", "vehicle_number")
+    vehicles = F.hll_sketch_agg(F.xxhash64("account_id", "vehicle_number"), REACH_SKETCH_BITS)
     quarters = (
         lines.dropna(subset=["vendor_id", "vehicle_number", "repair_date"])
         .groupBy("vendor_id", F.trunc("repair_date", "quarter").alias("quarter"))
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(vehicle, REACH_SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("rows"), vehicles.alias("sketch"))
     )
     # The all-time figure merges the quarters' sketches instead of reading the lines again.
     periods = quarters.withColumn("quarter_start", F.explode(F.array("quarter", F.lit(None))))

@@ -3,7 +3,8 @@ SELECT *,
         regexp_replace(email, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')
     ), '') AS email_key,
     nullif(lower(
-        regexp_replace(supervisor_email, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')
+        regexp_replace(supervisor_email,
+            '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')
     ), '') AS supervisor_key
 FROM contacts
 WHERE employee_id IS NOT NULL

@@ -1,6 +1,6 @@
 SELECT *,
-    if(abs(po_total_line_cost) < 1e12, po_total_line_cost, 0)::VARCHAR::DECIMAL(38, 22)::DECIMAL(15, 2)
-        AS amount
+    if(abs(po_total_line_cost) < 1e12, po_total_line_cost, 0)
+        ::VARCHAR::DECIMAL(38, 22)::DECIMAL(15, 2) AS amount
 FROM po_lines
 WHERE po_details_id IS NOT NULL
 QUALIFY row_number() OVER (

@@ -8,7 +8,7 @@ from tidemark.functions.text import blank_to_null
 from tidemark.operators.asof import join_as_of
 from tidemark.operators.graphs import connected_components
 from tidemark.operators.latest import VERSION_ORDER, greatest_per_key
-from tidemark.operators.ordering import along_groups
+from tidemark.operators.ordering import with_streak
 from tidemark.resources import PO_LINES, VEHICLES
 from tidemark.session import stage
 from tidemark.sources.tables import Tables
@@ -60,22 +60,18 @@ def vehicle_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense each vehicle's versions into periods of unchanged status, lessee and email."""
     state = F.struct("status_code", "lessee_code", F.lower("email").alias("driver_email"))
     versions = _dated_versions(Tables(spark, data_dir))
-    compared = along_groups(
+    numbered = with_streak(
         versions.select(*VEHICLE_KEY, "version_date", state.alias("state")),
         VEHICLE_KEY,
         ["version_date"],
-        before={"previous_state": F.col("state")},
+        F.col("state"),
+        breaks=lambda previous, current: previous != current,
         after={"next_date": F.col("version_date")},
     )
-    changed = (F.col("state") != F.col("previous_state")).cast("int")
-    periods = (
-        along_groups(compared, VEHICLE_KEY, ["version_date"], running={"period": changed})
-        .groupBy(*VEHICLE_KEY, "period", "state")
-        .agg(
-            F.min("version_date").alias("valid_from"),
-            F.max_by("next_date", "version_date").alias("valid_to"),
-            F.count("*").alias("version_count"),
-        )
+    periods = numbered.groupBy(*VEHICLE_KEY, "streak", "state").agg(
+        F.min("version_date").alias("valid_from"),
+        F.max_by("next_date", "version_date").alias("valid_to"),
+        F.count("*").alias("version_count"),
     )
     return periods.select(*VEHICLE_KEY, "valid_from", "valid_to", "state.*", "version_count")
 

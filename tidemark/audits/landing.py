@@ -40,7 +40,7 @@ def page_envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every pull where and why its pages end, and whether it delivered what it announced."""
+    """Say for every pull where and why its pages end, and how much of its total it delivered."""
     responses = Tables(spark, data_dir).responses
     pages = checkpoint(chosen_pages(responses, *ALL_RESOURCES).drop("items"))
     ends = stage(walk(pages))
@@ -67,35 +67,29 @@ def bad_value_quarantine(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Publish every item with a bad value, whole, to a quarantine table; returns the bad values."""
-    source = ("account_id", "resource", "pull_id")
-    items = F.arrays_zip(item_members().alias("members"), F.col("items.bad_fields").alias("bad"))
+    item, source = ("response_id", "item_index"), ("account_id", "resource", "pull_id")
+    texts = F.from_json("body", "items array<string>")["items"].alias("item_json")
+    items = F.arrays_zip(texts, F.col("items.bad_fields").alias("bad_fields"))
     offenders = (
         _all_responses(spark, data_dir)
         .where(F.col("verdict") == "bad_value")
-        .select("response_id", *source, F.posexplode(items).alias("item_index", "offender"))
-        .where(F.array_size("offender.bad") > 0)
+        .select("response_id", *source, F.posexplode(items).alias("item_index", "item"))
+        .select(*item, *source, "item.*")
+        .where(F.array_size("bad_fields") > 0)
     )
-
-    def bad_value(name: Column) -> Column:
-        members, place = F.col("offender.members"), F.array_position(field_names(ALL_RESOURCES), name) - 1
-        raw_value = F.coalesce(members[_wire_names()[place]], members[name])
-        return F.struct(
-            name.alias("field"),
-            _declared_types()[place].alias("declared_type"),
-            F.to_json(raw_value).alias("raw_value"),
-        )
-
-    quarantined = offenders.select(
-        "response_id",
-        "item_index",
+    table = VersionedTable(spark, work_dir or scratch_folder(spark, "quarantine"), offenders.schema)
+    table.publish(offenders, allow_empty=True)
+
+    field, members = F.col("field"), F.from_json("item_json", "map<string, string>")
+    place = F.array_position(field_names(ALL_RESOURCES), field) - 1
+    values = table.read().withColumn("field", F.explode("bad_fields"))
+    return values.select(
+        *item,
+        field,
         *source,
-        F.to_json("offender.members").alias("item_json"),
-        F.transform("offender.bad", bad_value).alias("bad_values"),
+        _declared_types()[place].alias("declared_type"),
+        F.coalesce(members[_wire_names()[place]], members[field]).alias("raw_value"),
     )
-    table = VersionedTable(spark, work_dir or scratch_folder(spark, "quarantine"), quarantined.schema)
-    table.publish(quarantined, allow_empty=True)
-    values = table.read().select("response_id", "item_index", *source, F.inline("bad_values"))
-    return values.select("response_id", "item_index", "field", *source, "declared_type", "raw_value")
 
 
 def wire_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,11 +130,12 @@ def wire_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_cleanup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per text field how many values of good pages are missing, blank, padded or clean."""
     pages = _all_responses(spark, data_dir).where(is_good())
-    items = pages.select("resource", F.explode(untyped_items(ALL_RESOURCES)["strings"]).alias("item"))
-    text = F.col("text")
-    lengths = items.select(
-        "resource", F.posexplode(F.col("item").cast("array<string>")).alias("place", "text")
-    ).select("resource", "place", F.length(text).alias("raw"), F.length(strip(text)).alias("kept"))
+    texts = untyped_items(ALL_RESOURCES)["strings"].cast("array<array<string>>")
+    lengths = (
+        pages.select("resource", F.explode(texts).alias("texts"))
+        .select("resource", F.posexplode("texts").alias("place", "text"))
+        .withColumns({"raw": F.length("text"), "kept": F.length(strip("text"))})
+    )
     raw, kept = F.col("raw"), F.col("kept")
     report = lengths.groupBy("resource", "place").agg(
         field_names(ALL_RESOURCES, "strings")[F.col("place")].alias("field"),

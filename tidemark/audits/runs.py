@@ -40,6 +40,7 @@ def run_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         after={"next_run_id": F.col("run_id")},
     )
     old_watermark = F.col("previous.most_recent_record_utc")
+    idle_seconds = whole_seconds_between("previous.run_completed_utc", "run_started_utc")
     moves = {
         "forward": watermark > old_watermark,
         "backward": watermark < old_watermark,
@@ -50,7 +51,7 @@ def run_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         *TABLE_KEY,
         F.col("previous.run_id").alias("previous_run_id"),
         (F.col("record_count") - F.col("previous.record_count")).alias("count_change"),
-        whole_seconds_between("previous.run_completed_utc", "run_started_utc").alias("idle_seconds"),
+        idle_seconds.alias("idle_seconds"),
         first_that_applies(moves).alias("watermark_move"),
         F.isnull("next_run_id").alias("is_latest"),
     )

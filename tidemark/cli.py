@@ -18,7 +18,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description, takes = inspect.getdoc(job), inspect.signature(job).parameters
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder with the settings, pages and stored tables")
         command.add_argument("--output", help="write the result as Parquet to this new folder")
         if "work_dir" in takes or "job" in takes:
@@ -37,9 +38,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     options = {}
     if "interval" in arguments:
+        pace = (arguments.interval, arguments.files_per_batch)
         if arguments.work_dir:
-            options["job"] = StreamJob(arguments.work_dir, arguments.interval, arguments.files_per_batch)
-        elif arguments.interval or arguments.files_per_batch:
+            options["job"] = StreamJob(arguments.work_dir, *pace)
+        elif any(pace):
             parser.error("--interval and --files-per-batch need --work-dir")
     elif "work_dir" in arguments:
         options["work_dir"] = arguments.work_dir

@@ -14,7 +14,7 @@ from collections.abc import Callable, Collection, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.functions.strict import csv_cells, is_bad, json_cells
+from tidemark.functions.strict import CSV_TYPING, JSON_TYPING, Typing
 from tidemark.schema import Field, Resource
 
 type Resources = Collection[Resource]
@@ -58,7 +58,7 @@ def raw_items(document: str, path: str, resources: Resources) -> Column:
 
 def pack_json_items(items: Column, resources: Resources) -> Column:
     """Type the result of `raw_items` into an array of packed records."""
-    return _pack(items, resources, json_cells)
+    return _pack(items, resources, JSON_TYPING)
 
 
 def pack_csv_record(texts: str, resources: Resources) -> Column:
@@ -70,7 +70,7 @@ def pack_csv_record(texts: str, resources: Resources) -> Column:
 
         return _by_rule(resource, resources, cell, "string")
 
-    return _pack(F.array(by_resource(resources, record)), resources, csv_cells)[0]
+    return _pack(F.array(by_resource(resources, record)), resources, CSV_TYPING)[0]
 
 
 def packed_field(record: Column, resource: Resource, name: str) -> Column:
@@ -85,23 +85,27 @@ def unpacked(record: str, resource: Resource) -> list[str]:
     return [f"{record}.{rule}[{index}] AS {name}" for name, (rule, index) in places]
 
 
-def _pack(
-    raw_records: Column, resources: Resources, typed: Callable[[Column, Field], Column]
-) -> Column:
+def _pack(raw_records: Column, resources: Resources, typing: Typing) -> Column:
     rules = _rules(resources)
 
-    def cells(raw: Column) -> Column:
-        return F.struct(*(typed(raw[rule], field).alias(rule) for rule, field in rules.items()))
+    def values(raw: Column, rule: str) -> Column:
+        return F.transform(raw[rule], lambda value: typing.value(value, rules[rule])).alias(rule)
 
-    def bad_names(cells: Column, rule: str) -> Column:
-        return F.filter(field_names(resources, rule), lambda _, index: is_bad(cells[rule][index]))
+    def typed(raw: Column) -> Column:
+        return F.struct(raw.alias("raw"), *(values(raw, rule) for rule in rules))
 
-    def packed(cells: Column) -> Column:
-        values = (cells[rule]["value"].alias(rule) for rule in rules)
-        bad_fields = F.concat(*(bad_names(cells, rule) for rule in rules))
-        return F.struct(*values, bad_fields.alias("bad_fields"))
+    def bad_names(record: Column, rule: str) -> Column:
+        def is_bad(_: Column, index: Column) -> Column:
+            given = typing.is_given(record["raw"][rule][index], rules[rule])
+            return record[rule][index].isNull() & given
 
-    return F.transform(F.transform(raw_records, cells), packed)
+        return F.filter(field_names(resources, rule), is_bad)
+
+    def packed(record: Column) -> Column:
+        bad_fields = F.concat(*(bad_names(record, rule) for rule in rules)).alias("bad_fields")
+        return F.struct(*(record[rule].alias(rule) for rule in rules), bad_fields)
+
+    return F.transform(F.transform(raw_records, typed), packed)
 
 
 def _rules(resources: Resources) -> dict[str, Field]:

@@ -1,15 +1,17 @@
 """Strict typing of single values from JSON pages and CSV files.
 
 Spark's own casts are lenient (`'1.5d'` is a double, `'2025'` a timestamp) and either fail the
-whole job or hide a bad value as null. Here a value becomes a *cell*, `struct<value, given>`, and
-is bad if something was given but no value came of it. One bad value thus rejects one pull or file,
-and the other accounts carry on.
+whole job or hide a bad value as null. Here a value is *bad* if something was given but typing made
+null of it. One bad value thus rejects one pull or file, and the other accounts carry on.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import matches_whole, strip
+from tidemark.functions.text import WHITE_SPACE, blank_to_null, strip
 from tidemark.schema import Field
 
 # The text forms that numbers and timestamps may take. A timestamp without a zone is in UTC.
@@ -20,62 +22,55 @@ TEXT_FORMS = {
 }
 
 
-def parse_text(text: Column, type_name: str) -> Column:
-    """The number or timestamp that `text` spells; null if it has another form or does not exist."""
-    return F.when(matches_whole(text, TEXT_FORMS[type_name]), text.try_cast(type_name))
-
-
-def json_cells(values: Column, like: Field) -> Column:
-    """Type an array of variants like the given field. Null is an absent key; text is stripped."""
-
-    def token(value: Column) -> Column:
-        kind, text = F.schema_of_variant(value), strip(value.cast("string"))
-        return F.when(~F.is_variant_null(value), F.struct(kind.alias("kind"), text.alias("text")))
-
-    def cell(token: Column) -> Column:
-        text = token["text"]
-        given = text != "" if like.blank_is_null else text.isNotNull()
-        return _cell(_json_value(token["kind"], text, like.type), given)
-
-    return F.transform(F.transform(values, token), cell)
-
+class Typing(NamedTuple):
+    """How the raw values of one format are read for a field, and which of them count as given."""
 
-def csv_cells(texts: Column, like: Field) -> Column:
-    """Type an array of CSV cells like the given field. Empty is null; text stays as it is."""
-    return F.transform(texts, lambda text: _cell(_csv_value(text, like.type), text != ""))
+    value: Callable[[Column, Field], Column]
+    is_given: Callable[[Column, Field], Column]
 
 
-def is_bad(cell: Column) -> Column:
-    """True if the cell was given something that its type does not allow."""
-    return cell["value"].isNull() & cell["given"]
-
-
-def _cell(value: Column, given: Column) -> Column:
-    return F.struct(value.alias("value"), given.alias("given"))
+def parse_text(text: Column, type_name: str, padding: str = "") -> Column:
+    """The number or timestamp that `text` spells; null if it has another form or does not exist."""
+    margin = f"[{padding}]*+" if padding else ""
+    pattern = rf"\A{margin}({TEXT_FORMS[type_name]}){margin}\z"
+    return F.regexp_extract(text, pattern, 1).try_cast(type_name)
 
 
-def _json_value(kind: Column, text: Column, type_name: str) -> Column:
-    match type_name:
+def _json_value(raw: Column, field: Field) -> Column:
+    kind, text = F.schema_of_variant(raw), raw.cast("string")
+    match field.type:
         case "string":
-            return F.when((kind == "STRING") & (text != ""), text)
+            return F.when(kind == "STRING", blank_to_null(text))
         case "boolean":
-            return F.when(kind == "BOOLEAN", text == "true").otherwise(_flag(text, "Y", "N"))
+            return F.when(kind == "BOOLEAN", text == "true").otherwise(_flag(strip(text), "Y", "N"))
         case "bigint":
             # The JSON number 12.0 prints as 12, so only its kind gives it away.
-            return F.when(kind.isin("BIGINT", "STRING"), parse_text(text, type_name))
+            quoted = F.when(kind == "STRING", parse_text(text, "bigint", WHITE_SPACE))
+            return F.when(kind == "BIGINT", raw.cast("bigint")).otherwise(quoted)
         case _:
-            return parse_text(text, type_name)
+            return parse_text(text, field.type, WHITE_SPACE)
+
 
+def _json_is_given(raw: Column, field: Field) -> Column:
+    given = raw.isNotNull() & ~F.is_variant_null(raw)
+    return given & (strip(raw.cast("string")) != "") if field.blank_is_null else given
 
-def _csv_value(text: Column, type_name: str) -> Column:
-    match type_name:
+
+def _csv_value(text: Column, field: Field) -> Column:
+    match field.type:
         case "string":
             return F.when(text != "", text)
         case "boolean":
             return _flag(text, "True", "False")
         case _:
-            return parse_text(text, type_name)
+            return parse_text(text, field.type)
 
 
 def _flag(text: Column, yes: str, no: str) -> Column:
     return F.when(text == yes, True).when(text == no, False)
+
+
+# Raw values are variants, or null for an absent key. Text is stripped first.
+JSON_TYPING = Typing(_json_value, _json_is_given)
+# Raw values are cells. An empty one is null, and text is taken as it stands.
+CSV_TYPING = Typing(_csv_value, lambda text, _: text != "")

@@ -18,7 +18,8 @@ def strip(text: Column | str) -> Column:
 
 def blank_to_null(text: Column | str) -> Column:
     """Strip the text; what is then empty becomes null."""
-    return F.nullif(strip(text), F.lit(""))
+    # Inside a lambda function `nullif` would compute its argument twice.
+    return F.get(F.array_remove(F.array(strip(text)), ""), 0)
 
 
 def email_key(email: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.refresh import write_tables
+from tidemark.jobs.refresh import measure_stored, write_tables
 from tidemark.jobs.scheduled import plan_selected
 from tidemark.operators.dedup import distinct_records
 from tidemark.operators.replay import replay_windows
@@ -22,16 +22,16 @@ from tidemark.storage.warehouse import Run, Warehouse, writable
 def replay_backlog(
     plan: DataFrame, resource: Resource, responses: DataFrame, run: Run
 ) -> DataFrame:
-    """Apply the waiting pulls of the planned feeds that can merge and have stored rows.
+    """Apply the waiting pulls of the planned feeds that can merge and have intact stored rows.
 
     Every applied pull gets a run record with its `pull_id`, and all are committed together with the
     final tables, so a restarted job applies none twice. Returns one row per waiting pull with its
     window, its outcome and the table's size and watermark after it.
     """
     merging = writable(plan.where(can_merge()))
-    stored = run.warehouse.read_feeds(resource, merging)
-    last_row_ids = stored.groupBy("account_id").agg(F.max("row_id").alias("last_row_id"))
-    feeds = stage(merging.join(last_row_ids, "account_id").drop("window_start"))
+    intact = measure_stored(merging, resource, run.warehouse).where(F.isnull("fault"))
+    feeds = stage(merging.join(intact, "account_id").drop("window_start"))
+    stored = run.warehouse.read_feeds(resource, feeds)
 
     pulls = read_pulls(of_unapplied_pulls(responses, feeds), resource)
     any_date = feeds.withColumn("pull_start", F.lit(None).cast("timestamp"))
@@ -79,4 +79,4 @@ def _publish(
 
     watermark = F.col("watermark").alias("most_recent_record_utc")
     results = applied.select("account_id", "pull_id", "record_count", watermark)
-    run.commit(run.written(changed).join(results, "account_id"))
+    run.commit(run.written(changed).join(results, "account_id").sort("account_id", "pull_id"))

@@ -75,7 +75,9 @@ def lookback_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     older = pulls.records(PO_LINES).join(bounds, "account_id").where(is_older & in_scope(PO_LINES))
     pulled = checkpoint(older.selectExpr("account_id", *PO_LINES.columns))
     # Equal rows have equal dates, so only the period that a pull reaches back to is compared.
-    periods = pulled.groupBy("account_id").agg(F.min(date).alias("since"), F.max(date).alias("until"))
+    periods = pulled.groupBy("account_id").agg(
+        F.min(date).alias("since"), F.max(date).alias("until")
+    )
     stored = tables.stored(PO_LINES).join(stage(periods), "account_id")
     nearby = stored.where(date.between(F.col("since"), F.col("until")))
 

@@ -5,16 +5,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.errors import MissingTableError
 from tidemark.layout import compact
 from tidemark.operators.merge import conform, watermark_of
 from tidemark.plans.run_records import prior_runs
 from tidemark.plans.settings import configured_feeds
 from tidemark.plans.windows import FULL_REFRESH, is_feed_of
 from tidemark.reporting import log_findings
-from tidemark.resources import PO_LINES, VEHICLES
+from tidemark.resources import ALL_RESOURCES, PO_LINES, VEHICLES
 from tidemark.schema import Resource
-from tidemark.session import checkpoint, scratch_folder, stage
-from tidemark.sources.csv_state import fault, typed_csv_rows
+from tidemark.session import checkpoint, empty_table, scratch_folder, stage
+from tidemark.sources.csv_state import typed_csv_rows
 from tidemark.sources.tables import Tables
 from tidemark.storage.formats import CSV, DEFAULT_CODEC, NO_CODEC, PARQUET, FileFormat
 from tidemark.storage.segments import no_segments
@@ -40,7 +41,9 @@ def republish(feeds: DataFrame, resource: Resource, warehouse: Warehouse) -> Dat
     return republished
 
 
-def export_csv(stored: DataFrame, resource: Resource, folder: str, codec: str = NO_CODEC) -> DataFrame:
+def export_csv(
+    stored: DataFrame, resource: Resource, folder: str, codec: str = NO_CODEC
+) -> DataFrame:
     """Publish a stored table to `folder` as CSV, and return it as read back from the files."""
     schema = resource.stored_schema
     table = VersionedTable(stored.sparkSession, folder, schema, FileFormat(CSV, codec))
@@ -48,6 +51,21 @@ def export_csv(stored: DataFrame, resource: Resource, folder: str, codec: str =
     return table.read()
 
 
+def export_state(warehouse: Warehouse, folder: str) -> None:
+    """Write the current Parquet tables and the run log to `folder`, laid out like a data folder.
+
+    That gives plain files to other tools, and the refreshed state to the analyses.
+    """
+    target = Tables(warehouse.spark, folder)
+    for resource in ALL_RESOURCES:
+        try:
+            rows = warehouse.read(resource)
+        except MissingTableError:
+            rows = empty_table(warehouse.spark, resource.stored_schema)
+        FileFormat().write(rows, target.path(resource.table))
+    FileFormat().write(warehouse.run_log(), target.path("run_log"))
+
+
 def migrate_to_parquet(
     csv_rows: DataFrame, resource: Resource, warehouse: Warehouse, codec: str = DEFAULT_CODEC
 ) -> DataFrame:
@@ -64,11 +82,11 @@ def migrate_to_parquet(
     measured = rows.groupBy("account_id").agg(
         F.count("*").alias("record_count"),
         F.max(watermark_of(resource)).alias("most_recent_record_utc"),
-        F.min(fault()).alias("fault"),
+        F.min("fault").alias("fault"),
     )
-    csv_runs = prior_runs(warehouse.run_log()).where(is_feed_of(resource, CSV) & F.col("prior_sound"))
+    csv_runs = prior_runs(warehouse.run_log()).where(is_feed_of(resource, CSV))
     run_mode = FULL_REFRESH if resource.is_snapshot else "incremental"
-    inherited = csv_runs.select(
+    inherited = csv_runs.where("prior_sound").select(
         "account_id",
         F.lit(run_mode).alias("run_mode"),
         F.col("prior_hash").alias("filters_hash"),
@@ -78,7 +96,7 @@ def migrate_to_parquet(
     files = stage(run.written(measured.join(inherited, "account_id", "left").withColumns(table)))
 
     refused = files.where(F.isnotnull("fault")).select("account_id", "resource", "fault")
-    log_findings(logger, "CSV file not migrated", run.save_report(refused))
+    log_findings(logger, "CSV file not migrated", run.save_report(refused), run.report_path)
     moved = files.where(F.isnull("fault"))
     moved_rows = rows.join(moved, "account_id", "left_semi").withColumns(placement)
     run.write(resource, moved_rows, formats_of(moved))
@@ -87,7 +105,7 @@ def migrate_to_parquet(
 
 
 def parquet_republish(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rewrite purchase-order lines in each account's codec; returns them with their files' codec."""
+    """Rewrite purchase-order lines in each account's codec; returns them as read back."""
     tables = Tables(spark, data_dir)
     warehouse = Warehouse.on_top_of(tables, work_dir)
     feeds = configured_feeds(tables.accounts, tables.resource_configs)

@@ -6,7 +6,8 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.refresh import is_published, refresh, rows_held
+from tidemark.jobs.outcomes import is_published
+from tidemark.jobs.refresh import refresh, rows_held
 from tidemark.jobs.scheduled import plan_selected, refresh_selected
 from tidemark.plans.windows import STEADY, in_mode, is_feed_of
 from tidemark.resources import CONTACTS, PO_LINES

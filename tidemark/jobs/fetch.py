@@ -16,7 +16,7 @@ from tidemark.jobs.refresh import plan_run
 from tidemark.plans.fingerprint import sold_date_code
 from tidemark.plans.settings import configured_feeds
 from tidemark.session import checkpoint, ship_package, stage
-from tidemark.sources.landing import land
+from tidemark.sources.landing import land, last_landed_ids
 from tidemark.sources.pages import open_envelopes
 from tidemark.sources.pulls import PULL_KEY, one_per_page, walk
 from tidemark.sources.tables import Tables
@@ -61,9 +61,6 @@ def fetch_pulls(
     plan: DataFrame,
     transport: Transport,
     landing_folder: str,
-    *,
-    pull_id: int,
-    first_response_id: int,
     retry: RetryPolicy | None = None,
     connections: int = 8,
 ) -> None:
@@ -71,24 +68,25 @@ def fetch_pulls(
 
     Pages are fetched in waves: first page 1 of every feed, then the pages that the replies call
     for, until every pull has ended. A large feed's pages are so spread over all `connections`.
-    Both ids must be above those already landed.
+    Pull and response ids continue from those already in the folder.
     """
     ship_package(plan.sparkSession)
     send = partial(_send_requests, transport=transport, retry=retry or RetryPolicy())
     requests = stage(feed_requests(plan))
+    last_pull_id, last_response_id = last_landed_ids(plan.sparkSession, landing_folder)
     wave, pages = requests.withColumn("page_number", F.lit(1)), None
     while not wave.isEmpty():
         spread = wave.repartition(connections, "account_id", "resource", "page_number")
         ids = {
-            "pull_id": F.lit(pull_id).cast("bigint"),
-            "response_id": first_response_id + F.monotonically_increasing_id(),
+            "pull_id": F.lit(last_pull_id + 1).cast("bigint"),
+            "response_id": last_response_id + 1 + F.monotonically_increasing_id(),
         }
         attempts = spread.mapInArrow(send, from_arrow_schema(_ATTEMPT_SCHEMA))
         responses = checkpoint(attempts.withColumns(ids))
         land(responses, landing_folder)
-        first_response_id = responses.agg(F.max("response_id")).first()[0] + 1
+        last_response_id = responses.agg(F.max("response_id")).first()[0]
 
-        opened = stage(open_envelopes(one_per_page(responses)).drop("document"))
+        opened = stage(open_envelopes(one_per_page(responses)).drop("body", "document"))
         pages = opened if pages is None else pages.unionByName(opened)
         wave = stage(_pages_called_for(pages).join(requests, ["account_id", "resource"]))
 

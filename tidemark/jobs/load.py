@@ -40,16 +40,17 @@ def load_latest(responses: DataFrame, resource_name: str, accounts: DataFrame) -
     """
     resource = resource_named(resource_name)
     configure(responses.sparkSession)
-    scopes = _cached(accounts.select("account_id", F.lit(resource.name).alias("resource"), "scope"))
-    latest = of_latest_pulls(responses, [resource], scopes, hold=_cached)
+    feeds = accounts.select("account_id", F.lit(resource.name).alias("resource"), "scope")
+    scopes = _cached_lookup(feeds)
+    latest = of_latest_pulls(responses, [resource], scopes, hold=_cached_lookup)
     pages = _cached(chosen_pages(latest, resource))
-    pulls = Pulls(pages, _cached(walk(pages)))
+    pulls = Pulls(pages, _cached_lookup(walk(pages)))
     records = records_in_scope(pulls.records(resource), resource, scopes)
     return _loaded(records.drop("pull_id", "page_number", "item_index").distinct(), pulls)
 
 
 def load_landing_folder(spark: SparkSession, folder: str, resource_name: str) -> Loaded:
-    """Every record of a resource's accepted pulls, with its `position` in the pull. Repeats stay."""
+    """Every record of a resource's accepted pulls, repeats too, with its `position` in the pull."""
     resource = resource_named(resource_name)
     pulls = read_pulls(read_landing(spark, folder), resource)
     numbered = with_position(pulls.records(resource), _PULL, ["page_number", "item_index"])
@@ -80,10 +81,17 @@ def contacts_dedup_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded(records: DataFrame, pulls: Pulls) -> Loaded:
-    log_findings(logger, "Pull rejected", pulls.rejected())
+    log_findings(logger, "Pull rejected", pulls.rejected(), "the `rejected` table of the load")
     return Loaded(records, pulls.rejected())
 
 
 def _cached(rows: DataFrame) -> DataFrame:
     """Cache rows anew: Spark would answer an equal plan from an older cache and miss new files."""
     return rows.unpersist().persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _cached_lookup(rows: DataFrame) -> DataFrame:
+    """Like `stage`, without files: a join sees the true size and no partitioning to rely on."""
+    cached = _cached(rows.hint("rebalance"))
+    cached.count()
+    return cached

@@ -9,29 +9,26 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.rules import first_that_applies
+from tidemark.jobs.outcomes import is_published, log_report, with_outcomes
 from tidemark.operators.dedup import distinct_records, repeat_counts, with_repeat_rate
 from tidemark.operators.merge import outside_window, replace_window, watermark_of
 from tidemark.plans.filters import wanted_records
-from tidemark.plans.fingerprint import conflict_message
-from tidemark.plans.settings import checked_accounts, configured_feeds
-from tidemark.plans.windows import STEADY, can_merge, has_gap, in_mode, is_feed_of, plan_feeds
+from tidemark.plans.settings import checked_accounts, configured_feeds, feeds_of_account
+from tidemark.plans.windows import STEADY, can_merge, in_mode, is_feed_of, plan_feeds
 from tidemark.reporting import log_findings
 from tidemark.resources import ALL_RESOURCES, RESOURCES
 from tidemark.schema import Resource
 from tidemark.session import checkpoint, concurrently, stage
-from tidemark.sources.csv_state import fault
 from tidemark.sources.pulls import Pulls, of_latest_pulls, read_pulls
 from tidemark.storage.segments import first_row_id, is_written_whole, kept_segments, no_segments
 from tidemark.storage.warehouse import PLACEMENT, Run, Warehouse, can_write, formats_of
 
 logger = logging.getLogger(__name__)
 
-PUBLISHED = "published"
-
 
 @dataclass(frozen=True)
 class Draft:
@@ -79,7 +76,7 @@ def plan_run(feeds: DataFrame, warehouse: Warehouse, only: Column | None = None)
     """
     plan = plan_feeds(feeds, warehouse.run_log())
     located = warehouse.locate(plan if only is None else plan.where(only))
-    refused = F.bool_or(F.isnotnull("blocked")).over(_feeds_of_account())
+    refused = F.bool_or(F.isnotnull("blocked")).over(feeds_of_account())
     return stage(located.withColumn("refused", refused))
 
 
@@ -125,15 +122,21 @@ def draft_tables(plan: DataFrame, resource: Resource, pulls: Pulls, warehouse: W
             "unsupported_codec": ~can_write(),
         }
     )
-    results = {"record_count": record_count, "most_recent_record_utc": watermark, "failure": failure}
+    kept = F.when(in_mode(STEADY), kept_segments(F.col("window_start"))).otherwise(no_segments())
+    results = {
+        "record_count": record_count,
+        "most_recent_record_utc": watermark,
+        "kept_segments": kept,
+        "failure": failure,
+    }
     return Draft(resource, with_repeat_rate(feeds).withColumns(results), fresh)
 
 
 def measure_stored(plan: DataFrame, resource: Resource, warehouse: Warehouse) -> DataFrame:
     """Per merging feed with stored rows: what would stay of them, and a `fault` if it is corrupt.
 
-    Of Parquet state this reads three narrow columns. A bad CSV cell inside the window is no fault,
-    as its row is about to be replaced.
+    Of Parquet state this reads three narrow columns. A bad CSV cell inside the window does no harm,
+    as its row is about to be replaced; a row whose date cannot be read would stay for ever.
     """
     stored = warehouse.inspect_feeds(resource, plan.where(can_merge()), "window_start")
     stays = outside_window(watermark_of(resource), F.col("window_start"))
@@ -141,7 +144,7 @@ def measure_stored(plan: DataFrame, resource: Resource, warehouse: Warehouse) ->
         F.count_if(stays).alias("kept_rows"),
         F.max(F.when(stays, watermark_of(resource))).alias("kept_watermark"),
         F.max("row_id").alias("last_row_id"),
-        F.min(F.when(stays, fault())).alias("fault"),
+        F.min(F.when(stays, F.col("fault"))).alias("fault"),
     )
 
 
@@ -153,7 +156,7 @@ def publish(drafts: Sequence[Draft], run: Run, restored: DataFrame | None = None
     `restored` tables, which go back to earlier segments, are part of the same commit.
     """
     feeds = reduce(DataFrame.unionByName, (draft.feeds for draft in drafts))
-    report = run.save_report(_with_outcomes(feeds, run.warehouse))
+    report = run.save_report(with_outcomes(feeds, run.warehouse.versions.folder))
     published = report.where(is_published())
 
     def write(draft: Draft) -> None:
@@ -163,8 +166,10 @@ def publish(drafts: Sequence[Draft], run: Run, restored: DataFrame | None = None
 
     concurrently(report.sparkSession, write, drafts)
     tables = run.written(published)
-    run.commit(tables if restored is None else tables.unionByName(restored, allowMissingColumns=True))
-    _log(report)
+    if restored is not None:
+        tables = tables.unionByName(restored, allowMissingColumns=True)
+    run.commit(tables)
+    log_report(report, run.report_path)
     return report
 
 
@@ -183,79 +188,13 @@ def write_tables(resource: Resource, feeds: DataFrame, fresh: DataFrame, run: Ru
 
 
 def rows_held(report: DataFrame, resource: Resource, warehouse: Warehouse) -> DataFrame:
-    """Read back what the feeds of a report hold, with `origin` telling `fresh` rows from `stored`."""
+    """Read back what the feeds of a report now hold, each row with its `origin`."""
     feeds = stage(warehouse.locate(report))
-    rows = warehouse.read_feeds(resource, feeds, "outcome", "mode", "window_start", "pull_id")
-    stayed = in_mode(STEADY) & outside_window(watermark_of(resource), F.col("window_start"))
-    return rows.withColumn("origin", F.when(is_published() & ~stayed, "fresh").otherwise("stored"))
-
-
-def is_published() -> Column:
-    """Selects the feeds of a report whose new table was published."""
-    return F.col("outcome") == PUBLISHED
+    rows = warehouse.read_feeds(resource, feeds, "outcome", "mode", "window_start")
+    return rows.withColumn("origin", origin(resource, refreshed=is_published()))
 
 
-def _feeds_of_account() -> Window:
-    """At most one row per resource, since only valid accounts have feeds."""
-    return Window.partitionBy("account_id")
-
-
-def _with_outcomes(feeds: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """An account's feeds count in declared order, and its first failure stops the rest."""
-    failed = F.when(F.isnotnull("failure"), F.struct("config_id", "resource"))
-    first_failed = F.min(failed).over(_feeds_of_account())
-    stopped = first_that_applies(
-        {"blocked": F.col("refused"), "skipped": F.col("config_id") > F.col("first_failed.config_id")}
-    )
-    kept = F.when(in_mode(STEADY), kept_segments(F.col("window_start"))).otherwise(no_segments())
-    results = ("run_mode", "record_count", "most_recent_record_utc")
-    return (
-        feeds.withColumn("first_failed", first_failed)
-        .withColumn("outcome", F.coalesce(stopped, "failure", F.lit(PUBLISHED)))
-        .withColumns(
-            {
-                "reason": _reason(warehouse),
-                "has_gap": has_gap(),
-                "kept_segments": kept,
-                **{name: F.when(is_published(), F.col(name)) for name in results},
-            }
-        )
-        .drop("first_failed", "failure")
-    )
-
-
-def _reason(warehouse: Warehouse) -> Column:
-    """Why a feed was not published and what to do about it."""
-    outcome, blocked = F.col("outcome"), F.col("blocked")
-    corrupt = "The stored CSV file is corrupt (%s). Restore it, or bootstrap the feed again."
-    return (
-        F.when(blocked == "filter_changed", conflict_message(F.lit(warehouse.versions.folder)))
-        .when(
-            blocked.isNotNull(),
-            F.format_string("Run %d cannot be resumed: %s.", "prior_run_id", blocked),
-        )
-        .when(outcome == "blocked", "Another feed of the account is blocked.")
-        .when(outcome == "skipped", F.format_string("%s failed first.", "first_failed.resource"))
-        .when(F.isnull("pull_id"), "No pull has landed.")
-        .when(
-            outcome == "pull_failed",
-            F.format_string("Pull %d breaks at page %d: %s.", "pull_id", "end_page", "end_reason"),
-        )
-        .when(F.isnotnull("fault"), F.format_string(corrupt, "fault"))
-        .when(outcome == "bad_state", "The prior run's table is gone. Bootstrap the feed again.")
-        .when(outcome == "empty", "The new table would have no rows or no change date.")
-        .when(outcome == "unsupported_codec", F.format_string("Cannot write %s.", "compression"))
-    )
-
-
-def _log(report: DataFrame) -> None:
-    totals = report.groupBy("resource", "outcome").agg(
-        F.count("*"), F.sum("input_rows"), F.sum("output_rows")
-    )
-    for row in sorted(totals.collect()):
-        logger.info("%s, %s: %d feeds; %d rows pulled, %d after removing repeats", *row)
-    feed = ("account_id", "resource")
-    failures = report.where(~is_published()).select(*feed, "outcome", "reason")
-    log_findings(logger, "Feed not refreshed", failures)
-    gaps = report.where("has_gap").select(*feed, "floor_utc", "prior_watermark", "window_start")
-    log_findings(logger, "The floor cuts into the lookback", gaps)
+def origin(resource: Resource, refreshed: Column) -> Column:
+    """`fresh` for a row that came with its planned feed's pull, `stored` for one that stayed."""
+    stayed = in_mode(STEADY) & outside_window(watermark_of(resource), F.col("window_start"))
+    return F.when(refreshed & ~stayed, "fresh").otherwise("stored")

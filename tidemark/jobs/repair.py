@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.refresh import is_published, refresh, rows_held
+from tidemark.jobs.outcomes import is_published
+from tidemark.jobs.refresh import refresh, rows_held
 from tidemark.jobs.scheduled import plan_selected
 from tidemark.layout import compact
 from tidemark.operators.dedup import distinct_records
 from tidemark.operators.merge import replace_window
-from tidemark.operators.ordering import number_arranged, sorted_with_numbers, watermark_order
+from tidemark.operators.ordering import number_arranged, sorted_with_sequence, watermark_order
 from tidemark.plans.windows import is_feed_of, resolve_windows
 from tidemark.resources import PO_LINES, VEHICLES
 from tidemark.schema import Resource
@@ -64,8 +65,9 @@ def backfill(stored: DataFrame, responses: DataFrame, resource: Resource, folder
     merged = replace_window(windowed, fresh, resource.watermark, "window_start")
 
     # The window lies between the stored and the fresh rows, so a tie is always within one side.
-    order = ["account_id", *watermark_order(resource.watermark, "row_id")]
-    ordered = sorted_with_numbers(merged, order).drop("row_id").withColumnRenamed("sequence", "row_id")
+    order = ["account_id", *watermark_order(resource.watermark), "row_id"]
+    columns = ("sequence AS row_id", "account_id", *resource.columns, "origin")
+    ordered = sorted_with_sequence(merged, order).selectExpr(*columns)
     table = VersionedTable(stored.sparkSession, folder, ordered.schema)
     table.publish(ordered, allow_empty=True)
     return number_arranged(table.read().withColumnRenamed("row_id", "sequence"), ["account_id"])
@@ -74,7 +76,7 @@ def backfill(stored: DataFrame, responses: DataFrame, resource: Resource, folder
 def replace_window_sorted(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Backfill the purchase-order lines of all accounts, whatever their settings; see `backfill`."""
+    """Replace all purchase-order history that the latest pulls cover, whatever the settings."""
     tables = Tables(spark, data_dir)
     folder = work_dir or scratch_folder(spark, "backfill")
     rows = backfill(tables.stored(PO_LINES), tables.responses, PO_LINES, folder)

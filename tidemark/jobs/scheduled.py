@@ -6,7 +6,8 @@ run: it publishes to a new scratch folder and so always starts from the data fol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tidemark.jobs.refresh import is_published, plan_run, refresh, refresh_all, rows_held
+from tidemark.jobs.outcomes import is_published
+from tidemark.jobs.refresh import plan_run, refresh, refresh_all, rows_held
 from tidemark.layout import compact
 from tidemark.plans.settings import configured_feeds
 from tidemark.plans.windows import BOOTSTRAP, FULL_REFRESH, STEADY, in_mode, is_feed_of

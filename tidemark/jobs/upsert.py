@@ -22,8 +22,9 @@ class CurrentTable:
 
     def __init__(self, spark: SparkSession, folder: str, resource: Resource):
         self.resource = resource
-        columns = {"account_id": "bigint", **{field.name: field.type for field in resource.fields}}
-        ddl = ", ".join(f"{name} {type_name}" for name, type_name in (columns | _PROVENANCE).items())
+        fields = {field.name: field.type for field in resource.fields}
+        columns = {"account_id": "bigint", **fields, **_PROVENANCE}
+        ddl = ", ".join(f"{name} {type_name}" for name, type_name in columns.items())
         self.table = VersionedTable(spark, folder, StructType.fromDDL(ddl))
 
     def start_from(self, stored: DataFrame) -> None:

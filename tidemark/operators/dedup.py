@@ -26,7 +26,7 @@ def repeat_counts() -> list[Column]:
 
 
 def with_repeat_rate(counts: DataFrame) -> DataFrame:
-    """Add `removed_rows` and `duplicate_rate`, in percent, to `repeat_counts`; null counts are 0."""
+    """Add `removed_rows` and `duplicate_rate`, in percent, to `repeat_counts`; nulls count as 0."""
     removed = F.col("input_rows") - F.col("output_rows")
     rate = F.coalesce(F.try_divide(removed * 100.0, "input_rows"), F.lit(0.0))
     filled = counts.fillna(0, ["input_rows", "output_rows"])

@@ -20,4 +20,5 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
     at_or_below, size = F.col("at_or_below"), F.col("size")
     is_middle = (2 * at_or_below >= size) & (2 * (at_or_below - F.col("count")) <= size)
     middle = ranked.join(sizes, list(keys)).where(is_middle)
-    return middle.groupBy(*keys, "size").agg((F.min(column) / 2 + F.max(column) / 2).alias("median"))
+    median = F.min(column) / 2 + F.max(column) / 2
+    return middle.groupBy(*keys, "size").agg(median.alias("median"))

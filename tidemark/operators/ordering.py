@@ -7,7 +7,7 @@ one row per group and slice tells it what came before and after.
 In all functions `order` is ascending with nulls first and must be unique within a group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,38 +15,42 @@ from pyspark.sql import functions as F
 from tidemark.session import checkpoint, stage
 
 type Order = Sequence[Column | str]
+type Values = Mapping[str, Column]
 
+# `monotonically_increasing_id` keeps the partition number above this many bits.
+_ROW_BITS = 33
 
-def watermark_order(watermark: str, *tie_breakers: Column | str) -> list[Column | str]:
+
+def watermark_order(watermark: str) -> list[Column | str]:
     """The order in which tables are stored: by watermark, with undated rows last."""
-    return [F.isnull(watermark), watermark, *tie_breakers]
+    return [F.isnull(watermark), watermark]
 
 
-def sorted_with_numbers(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort rows across the cluster, and add `slice` and `sequence`, which both rise in that order.
+def sorted_with_sequence(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort rows across the cluster, and add `sequence`, which rises in that order but has gaps.
 
     The numbers depend on a sample of the rows, so write the result before using it twice.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbers = ("spark_partition_id() AS slice", "monotonically_increasing_id() AS sequence")
-    return ranged.selectExpr("*", *numbers)
+    return ranged.selectExpr("*", "monotonically_increasing_id() AS sequence")
 
 
 def arrange(rows: DataFrame, order: Order) -> DataFrame:
-    """`sorted_with_numbers`, checkpointed so that every later task sees the same numbers."""
-    return checkpoint(sorted_with_numbers(rows, order))
+    """`sorted_with_sequence`, checkpointed so that every later task sees the same numbers."""
+    return checkpoint(sorted_with_sequence(rows, order))
 
 
 def number_arranged(arranged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the numbers of `arrange`, whose order began with `keys`, by a gapless `position`."""
-    slices = arranged.groupBy(*keys, "slice").agg(
+    """Replace the `sequence` of rows whose order began with `keys` by a gapless `position`."""
+    sliced = _with_slices(arranged, keys)
+    slices = sliced.groupBy("group", "slice").agg(
         F.count("*").alias("size"), F.max("sequence").alias("last_sequence")
     )
-    last_position = F.sum("size").over(Window.partitionBy(*keys).orderBy("slice"))
-    shifts = slices.select(*keys, "slice", (last_position - F.col("last_sequence")).alias("shift"))
-    shifted = _join_slices(arranged, stage(shifts), keys)
+    last_position = F.sum("size").over(Window.partitionBy("group").orderBy("slice"))
+    shift = (last_position - F.col("last_sequence")).alias("shift")
+    shifted = sliced.join(stage(slices.select("group", "slice", shift)), ["group", "slice"])
     numbered = shifted.selectExpr("*", "sequence + shift AS position")
-    return numbered.drop("slice", "sequence", "shift")
+    return numbered.drop("group", "slice", "sequence", "shift")
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -59,9 +63,9 @@ def along_groups(
     keys: Sequence[str],
     order: Order,
     *,
-    running: Mapping[str, Column] | None = None,
-    before: Mapping[str, Column] | None = None,
-    after: Mapping[str, Column] | None = None,
+    running: Values | None = None,
+    before: Values | None = None,
+    after: Values | None = None,
 ) -> DataFrame:
     """Add columns that depend on a row's place in its group. The mappings are name to value.
 
@@ -69,11 +73,38 @@ def along_groups(
     * `before`: the nearest non-null value on an earlier row.
     * `after`: the nearest non-null value on a later row.
     """
-    running, before, after = running or {}, before or {}, after or {}
-    values = {**running, **before, **after}
-    arranged = arrange(rows, [*keys, *order]).withColumns(values)
+    sliced = _with_slices(arrange(rows, [*keys, *order]), keys)
+    scanned = _along_slices(sliced, running or {}, before or {}, after or {})
+    return scanned.drop("group", "slice", "sequence")
+
+
+def with_streak(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    value: Column,
+    breaks: Callable[[Column, Column], Column],
+    after: Values | None = None,
+) -> DataFrame:
+    """Add `streak`, a number that rises within a group wherever `breaks(previous, value)` holds.
+
+    `previous` is the non-null `value` of the row before. `after` is as in `along_groups`.
+    """
+    sliced = _with_slices(arrange(rows, [*keys, *order]), keys)
+    compared = checkpoint(_along_slices(sliced, {}, {"previous": value}, after or {}))
+    is_break = breaks(F.col("previous"), value).cast("int")
+    numbered = _along_slices(compared, {"streak": is_break}, {}, {})
+    return numbered.drop("group", "slice", "sequence", "previous")
+
+
+def _with_slices(arranged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `slice`, and the keys as the struct `group`, in which nulls match in a join."""
+    slice_number = F.shiftright("sequence", _ROW_BITS)
+    return arranged.withColumns({"group": F.struct(*keys), "slice": slice_number})
 
-    def look(partition: Sequence[str], step: str) -> dict[str, Column]:
+
+def _along_slices(sliced: DataFrame, running: Values, before: Values, after: Values) -> DataFrame:
+    def around(partition: Sequence[str], step: str) -> dict[str, Column]:
         """For each value what lies strictly before or after a row, within `partition`."""
         earlier, later = _preceding(partition, F.asc(step)), _preceding(partition, F.desc(step))
         return {
@@ -85,32 +116,25 @@ def along_groups(
     def if_set(name: str) -> Column:
         return F.when(F.isnotnull(name), F.col("sequence"))
 
-    slices = arranged.groupBy(*keys, "slice").agg(
+    rows = sliced.withColumns({**running, **before, **after})
+    slices = rows.groupBy("group", "slice").agg(
         *(F.sum(name).alias(name) for name in running),
         *(F.max_by(name, if_set(name)).alias(name) for name in before),
         *(F.min_by(name, if_set(name)).alias(name) for name in after),
     )
-    outside = F.struct(*(value.alias(name) for name, value in look(keys, "slice").items()))
-    is_split = F.count("*").over(Window.partitionBy(*keys)) > 1
-    carried = slices.select(*keys, "slice", F.when(is_split, outside).alias("outside"))
+    outside = F.struct(*(value.alias(name) for name, value in around(["group"], "slice").items()))
+    is_split = F.count("*").over(Window.partitionBy("group")) > 1
+    carried = slices.select("group", "slice", F.when(is_split, outside).alias("outside"))
     # Only the first and the last group of a slice can reach into another one, so this table has
     # at most two rows per shuffle partition, however large the data.
     split_groups = F.broadcast(carried.where(F.isnotnull("outside")))
 
-    inside = look([*keys, "slice"], "sequence")
+    inside = around(["slice", "group"], "sequence")
     combined = {name: F.coalesce(inside[name], f"outside.{name}") for name in (*before, *after)}
     for name in running:
         parts = (F.col(name), inside[name], F.col(f"outside.{name}"))
         combined[name] = sum(F.coalesce(part, F.lit(0)) for part in parts)
-    joined = _join_slices(arranged, split_groups, keys)
-    return joined.withColumns(combined).drop("slice", "sequence", "outside")
-
-
-def _join_slices(arranged: DataFrame, slices: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Look up each row's group and slice. As parts of a struct, null keys match each other."""
-    group = {"group": F.struct(*keys)}
-    lookup = slices.withColumns(group).drop(*keys)
-    return arranged.withColumns(group).join(lookup, ["group", "slice"], "left").drop("group")
+    return rows.join(split_groups, ["group", "slice"], "left").withColumns(combined).drop("outside")
 
 
 def _preceding(partition: Sequence[str], order: Column) -> WindowSpec:

@@ -1,4 +1,4 @@
-"""Run records: the rules that make one trustworthy, and the record a feed's next run starts from."""
+"""Run records: the rules that make one trustworthy, and the one that the next run starts from."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,11 +1,12 @@
 """Account settings: defaults, the rules they must keep, and the feeds of the valid accounts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.rules import all_that_apply
 from tidemark.functions.text import blank_to_null, strip
 from tidemark.resources import RESOURCES, SNAPSHOT_NAMES, VEHICLES
+from tidemark.session import configure
 from tidemark.sources.tables import Tables
 from tidemark.storage.formats import CODECS, CSV, DEFAULT_CODEC, FORMATS, NO_CODEC, PARQUET
 
@@ -23,6 +24,7 @@ def account_settings(accounts: DataFrame) -> DataFrame:
     The scope is the sorted set of lessee codes and parent code, stripped and in upper case. A null
     among the listed codes stays in it, so that the checks can see it.
     """
+    configure(accounts.sparkSession)
     parent = F.array_compact(F.array(blank_to_null("organization_id")))
     codes = F.concat(parent, F.coalesce("lessee_codes", F.array()))
     scope = F.array_distinct(F.transform(codes, lambda code: F.upper(strip(code))))
@@ -71,6 +73,11 @@ def configured_feeds(accounts: DataFrame, resource_configs: DataFrame) -> DataFr
     return entries.join(valid_accounts(accounts, resource_configs), "account_id")
 
 
+def feeds_of_account() -> WindowSpec:
+    """A window over an account's feeds. As the account is valid, it has one row per resource."""
+    return Window.partitionBy("account_id")
+
+
 def config_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every rule that an account's settings break, so that it can be fixed before a run."""
     tables = Tables(spark, data_dir)

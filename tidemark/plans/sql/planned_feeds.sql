@@ -7,7 +7,8 @@ SELECT *,
     CASE WHEN resource IN ('odometer', 'engine_hours') THEN '{}'
         WHEN resource = 'vehicles' THEN '{"last_change_date":' || cursor_json
             || ',"sold_date_code":' || if(list_contains(status_codes, 3), '5', 'null')
-            || ',"status_codes":' || coalesce(replace(status_codes::VARCHAR, ' ', ''), 'null') || '}'
+            || ',"status_codes":' || coalesce(replace(status_codes::VARCHAR, ' ', ''), 'null')
+            || '}'
         ELSE '{"last_change_date":' || cursor_json || '}'
     END AS canonical_filters,
     CASE WHEN incremental IS NOT TRUE THEN 'full_refresh'

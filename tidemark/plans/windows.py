@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.rules import first_that_applies
 from tidemark.functions.time import cursor_text, days_before, truncate_to_millis
 from tidemark.plans.fingerprint import canonical_filters, conflict_message, fingerprint
 from tidemark.plans.run_records import TABLE_KEY, prior_runs
-from tidemark.plans.settings import configured_feeds
+from tidemark.plans.settings import configured_feeds, feeds_of_account
 from tidemark.reporting import log_findings
 from tidemark.schema import Resource
 from tidemark.session import checkpoint
@@ -122,14 +122,12 @@ def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_change_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each feed's fingerprint with its prior run's; a conflict refuses the whole account."""
+    """Compare each feed's fingerprint with its prior run's; a conflict refuses the account."""
     tables = Tables(spark, data_dir)
     plan = checkpoint(plan_of(tables))
     conflict = F.col("blocked").eqNullSafe("filter_changed")
     message = conflict_message(tables.stored_location()).alias("message")
     log_findings(logger, "Filter conflict", plan.where(conflict).select("account_id", message))
-    # A valid account has at most one feed per resource.
-    account_feeds = Window.partitionBy("account_id")
     return plan.select(
         "account_id",
         "resource",
@@ -137,5 +135,5 @@ def filter_change_guard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("filters_hash").alias("new_hash"),
         F.col("prior_hash").alias("stored_hash"),
         conflict.alias("conflict"),
-        F.bool_or(conflict).over(account_feeds).alias("account_refused"),
+        F.bool_or(conflict).over(feeds_of_account()).alias("account_refused"),
     )

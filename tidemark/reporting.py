@@ -1,17 +1,27 @@
-"""Log lines about findings. The complete findings stay in a DataFrame or a report table."""
+"""Reporting findings, of which there may be millions, through the log."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
+from tidemark.session import scratch_folder
+
 LOGGED_EXAMPLES = 10
 
 
-def log_findings(logger: logging.Logger, title: str, findings: DataFrame) -> None:
-    """Warn about the first few rows of `findings`, and say so if there are more."""
+def log_findings(
+    logger: logging.Logger, title: str, findings: DataFrame, listed_in: str | None = None
+) -> None:
+    """Warn about the first few rows of `findings` and, if there are more, say where they all are.
+
+    Unless the caller has them `listed_in` some place, they are written to the shared folder.
+    """
     examples = findings.take(LOGGED_EXAMPLES + 1)
     for row in examples[:LOGGED_EXAMPLES]:
         facts = (f"{name}={value}" for name, value in row.asDict().items() if value is not None)
         logger.warning("%s: %s", title, ", ".join(facts))
     if len(examples) > LOGGED_EXAMPLES:
-        logger.warning("%s: there are more; the job's report lists them all", title)
+        if listed_in is None:
+            listed_in = scratch_folder(findings.sparkSession, "findings")
+            findings.write.parquet(listed_in)
+        logger.warning("%s: there are more; all are listed in %s", title, listed_in)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.errors import ConfigurationError
 
+# Results depend on these.
 REQUIRED_SETTINGS = {
     # Days, months and timestamps without a zone are all meant in UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -20,11 +21,23 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows a key to occur twice; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # One account may hold a large share of a table: split its join partitions even where that
-    # costs another shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+# These apply unless the session has a value of its own.
+DEFAULT_SETTINGS = {
+    # One account may hold a large share of a table. Split its join partitions early, and even
+    # where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # A page can be megabytes long, and the usual batch of 4096 of them would not fit in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # No row is too late for the streams, so their state is never evicted. Keep it off the heap,
+    # and save only its changes with each batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Worth having, but they can only be chosen when a session is created.
@@ -40,9 +53,12 @@ STARTUP_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `REQUIRED_SETTINGS` to a session that the caller owns, and return it."""
+    """Apply the required and default settings to a session that the caller owns, and return it."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
@@ -86,9 +102,16 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a scan with fewer splits than there are cores, ahead of costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A typed table without rows. The limit lets the optimizer drop it from joins and unions."""
-    return spark.createDataFrame([], schema).limit(0)
+    """A typed table without rows, which the optimizer drops from joins and unions."""
+    columns = schema if isinstance(schema, str) else schema.toDDL()
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{columns}>>)) LIMIT 0")
 
 
 def ship_package(spark: SparkSession) -> None:

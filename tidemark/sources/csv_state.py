@@ -12,6 +12,7 @@ from tidemark.functions.records import by_resource, field_names, pack_csv_record
 from tidemark.functions.rules import first_that_applies
 from tidemark.functions.text import matches_whole
 from tidemark.schema import Resource
+from tidemark.session import spread
 from tidemark.sources.tables import of_resources
 
 # A quoted cell, in which a quote is doubled, or a bare one. Nothing backtracks.
@@ -22,8 +23,8 @@ def split_record(line: Column) -> Column:
     """The cells of one CSV record, unquoted; null if the text is not one valid record."""
 
     def unquote(cell: Column) -> Column:
-        inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
 
     terminated = F.concat(line, F.lit(","))
     cells = F.transform(F.regexp_extract_all(terminated, F.lit(f"({_CELL}),"), 1), unquote)
@@ -60,7 +61,7 @@ def check_csv_rows(csv_rows: DataFrame, *resources: Resource) -> DataFrame:
     record = F.when(F.isnull("damage"), pack_csv_record("texts", resources))
     ids = ("row_id", "account_id", "resource")
     return (
-        of_resources(csv_rows, resources)
+        spread(of_resources(csv_rows, resources))
         .select(*ids, computed_once(parts))
         .select(*ids, "header", computed_once({"damage": damage, "texts": texts}))
         .select(*ids, "header", "damage", computed_once({"record": record}))
@@ -68,15 +69,21 @@ def check_csv_rows(csv_rows: DataFrame, *resources: Resource) -> DataFrame:
 
 
 def typed_csv_rows(csv_rows: DataFrame, resource: Resource) -> DataFrame:
-    """One resource's rows in the stored schema, plus `damage` and the names in `bad_fields`.
+    """One resource's rows in the stored schema, plus `fault`: what is wrong with the row, in words.
 
-    What could not be read is null here, so callers must look at those two before using a row.
+    What could not be read is null here, so callers must look at the fault before using a row.
     """
-    return check_csv_rows(csv_rows, resource).selectExpr(
-        "row_id", "account_id", *unpacked("record", resource), "damage", "record.bad_fields"
-    )
+    return _with_fault(check_csv_rows(csv_rows, resource), resource, "row_id", "account_id")
+
+
+def typed_csv_columns(texts: DataFrame, resource: Resource, *carried: str) -> DataFrame:
+    """Like `typed_csv_rows` for rows that have each field as a text column, and their `damage`."""
+    cells = f"array({', '.join(resource.columns)}) AS texts"
+    gathered = texts.selectExpr(*carried, "damage", f"'{resource.name}' AS resource", cells)
+    record = computed_once({"record": pack_csv_record("texts", [resource])})
+    return _with_fault(gathered.select(*carried, "damage", record), resource, *carried)
 
 
-def fault() -> Column:
-    """What is wrong with a row of `typed_csv_rows`, in words; null if nothing is."""
-    return F.coalesce("damage", F.concat(F.lit("bad value in "), F.get("bad_fields", 0)))
+def _with_fault(checked: DataFrame, resource: Resource, *carried: str) -> DataFrame:
+    fault = "coalesce(damage, 'bad value in ' || get(record.bad_fields, 0)) AS fault"
+    return checked.selectExpr(*carried, *unpacked("record", resource), fault)

@@ -5,9 +5,10 @@ sub-folder, and the files can be split between tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.session import configure
+from tidemark.session import configure, empty_table
 from tidemark.sources.tables import RESPONSE_SCHEMA
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "mode": "FAILFAST"}
@@ -28,3 +29,10 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The responses of a landing folder that already has some, as a stream."""
     return configure(spark).readStream.schema(RESPONSE_SCHEMA).options(**_JSON_OPTIONS).json(folder)
+
+
+def last_landed_ids(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The greatest pull id and response id in a landing folder, which is created if need be."""
+    land(empty_table(spark, RESPONSE_SCHEMA), folder)
+    last = read_landing(spark, folder).agg(F.max("pull_id"), F.max("response_id")).first()
+    return last[0] or 0, last[1] or 0

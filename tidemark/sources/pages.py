@@ -5,6 +5,8 @@ quoted and whether a key was absent or null. Decoding is a projection without st
 batch and streaming jobs alike.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def without_copies(responses: DataFrame) -> DataFrame:
 
 
 def open_envelopes(responses: DataFrame) -> DataFrame:
-    """Replace `body` with the parsed `document`, the envelope's values and a `verdict`.
+    """Add the parsed `document`, the envelope's values and a `verdict` to each response.
 
     The verdict is `http_error`, `malformed` or, as far as the envelope can tell, `good`. For the
     first two the other new columns are null.
@@ -62,8 +64,7 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     }
     verdict = first_that_applies({"http_error": ~succeeded, "malformed": ~well_formed}, "good")
     columns = {name: F.when(well_formed, value) for name, value in values.items()}
-    kept = [name for name in responses.columns if name != "body"]
-    return parsed.select(*kept, computed_once({"verdict": verdict, **columns}))
+    return parsed.select(*responses.columns, computed_once({"verdict": verdict, **columns}))
 
 
 def decode_pages(responses: DataFrame, *resources: Resource) -> DataFrame:
@@ -71,11 +72,10 @@ def decode_pages(responses: DataFrame, *resources: Resource) -> DataFrame:
 
     A page with a bad value in any item gets the verdict `bad_value`.
     """
-    items = pack_json_items(untyped_items(resources), resources)
-    pages = open_envelopes(of_resources(responses, resources))
+    pages = open_envelopes(of_resources(responses, resources)).select("*", _items(resources))
     has_bad_value = F.exists("items", lambda item: F.array_size(item["bad_fields"]) > 0)
     verdict = F.when(has_bad_value, "bad_value").otherwise(F.col("verdict"))
-    return pages.select("*", computed_once({"items": items})).withColumn("verdict", verdict)
+    return pages.withColumn("verdict", verdict)
 
 
 def untyped_items(resources: Resources) -> Column:
@@ -95,6 +95,12 @@ def page_records(pages: DataFrame, resource: Resource, *carried: str) -> DataFra
     return items.selectExpr(*carried, "item_index", *unpacked("item", resource))
 
 
+@cache
+def _items(resources: tuple[Resource, ...]) -> Column:
+    """The largest expression of a plan. It is built once, not again for every micro-batch."""
+    return computed_once({"items": pack_json_items(untyped_items(resources), resources)})
+
+
 def _is_well_formed(objects: Column) -> Column:
     """`objects` is `items` cast to structs: null if no array, with nulls for all but objects."""
     page_info = (

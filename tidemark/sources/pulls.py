@@ -92,8 +92,9 @@ def chosen_pages(responses: DataFrame, *resources: Resource) -> DataFrame:
     Choosing first shuffles the compressed bodies once, which costs far less than parsing them. In
     return no retry or copy is parsed, and the parsing is spread evenly whatever the input files.
     """
-    chosen = one_per_page(of_resources(responses, resources))
-    return decode_pages(chosen, *resources).drop("document")
+    # Spark skips this repartition unless an earlier join has left whole pulls in single tasks.
+    chosen = one_per_page(of_resources(responses, resources)).repartition(*PAGE_KEY)
+    return decode_pages(chosen, *resources).drop("body", "document")
 
 
 def walk(pages: DataFrame) -> DataFrame:

@@ -35,11 +35,12 @@ CSV_ROW_SCHEMA = """
 
 
 class Tables:
-    """The tables of one data folder. Each may be a single file or a folder of files."""
+    """The tables of one data folder. Each is a file or a folder of files, listed on first use."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+        self._stored: dict[str, DataFrame] = {}
 
     @cached_property
     def accounts(self) -> DataFrame:
@@ -68,7 +69,9 @@ class Tables:
 
     def stored(self, resource: Resource) -> DataFrame:
         """A resource's stored Parquet table with the files' own schema, so that drift shows."""
-        return self.spark.read.parquet(self.path(resource.table))
+        if resource.table not in self._stored:
+            self._stored[resource.table] = self.spark.read.parquet(self.path(resource.table))
+        return self._stored[resource.table]
 
     def response_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """`responses` as a stream of the files that land."""

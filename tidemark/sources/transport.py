@@ -66,7 +66,11 @@ class HttpTransport:
         token, usable_until = self._tokens.get(account_id, ("", 0.0))
         if time.time() >= usable_until:
             client_id, secret = self.credentials(account_id)
-            form = {"grant_type": "client_credentials", "client_id": client_id, "client_secret": secret}
+            form = {
+                "grant_type": "client_credentials",
+                "client_id": client_id,
+                "client_secret": secret,
+            }
             grant = _send(Request(self.token_url, urlencode(form).encode()))
             if grant.status != 200:
                 return grant

@@ -70,7 +70,7 @@ class FileFormat:
         writer.option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path)
 
 
-def reader(spark: SparkSession, format_name: str, schema: StructType) -> DataFrameReader:
+def reader(spark: SparkSession, format_name: str, schema: StructType | str) -> DataFrameReader:
     """A reader for written files. Types are declared, and a CSV record that breaks them fails."""
     declared = spark.read.format(format_name).schema(schema)
     if format_name == PARQUET:

@@ -9,6 +9,8 @@ old segments and adds one for the fresh rows. Null segments stand for the initia
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.operators.merge import outside_window, watermark_of
+from tidemark.schema import Resource
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.versions import Version
 
@@ -17,6 +19,11 @@ SEGMENTS_TYPE = "array<struct<version: string, codec: string, before: timestamp>
 MAX_SEGMENTS = 8
 
 
+def is_live(resource: Resource) -> Column:
+    """Whether a row, joined to its segment, is still part of the table."""
+    return F.isnull("before") | outside_window(watermark_of(resource), F.col("before"))
+
+
 def no_segments() -> Column:
     """The `kept_segments` of a table that is written whole."""
     return F.array().cast(SEGMENTS_TYPE)

@@ -39,12 +39,10 @@ class Versions:
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.folder).getFileSystem(hadoop_settings)
 
-    def committed(self) -> list[Version]:
-        """The visible versions, oldest first."""
-        markers = self._files.globStatus(self._hadoop_path(f"{self.path('*')}/{MARKER}")) or []
-        folders = (marker.getPath().getParent().getName() for marker in markers)
-        names = (folder.removeprefix("version=").split("-", 1) for folder in folders)
-        return sorted(Version(int(number), token) for number, token in names)
+    def committed(self, having: str | None = None) -> list[Version]:
+        """The visible versions, oldest first; optionally only those with the named sub-folder."""
+        visible = self._containing(MARKER)
+        return sorted(visible & self._containing(having) if having else visible)
 
     def begin(self, number: int | None = None, label: str = "") -> Version:
         """Name a new version, by default the next one. Its token ends with the `label`."""
@@ -62,6 +60,12 @@ class Versions:
         """The sub-folder of a version."""
         return f"{self.folder}/version={version}"
 
+    def _containing(self, name: str) -> set[Version]:
+        found = self._files.globStatus(self._hadoop_path(f"{self.path('*')}/{name}")) or []
+        folders = (status.getPath().getParent().getName() for status in found)
+        names = (folder.removeprefix("version=").split("-", 1) for folder in folders)
+        return {Version(int(number), token) for number, token in names}
+
 
 class VersionedTable:
     """A table that is replaced whole."""

@@ -17,27 +17,34 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.errors import MissingTableError
+from tidemark.functions.barrier import computed_once
 from tidemark.operators.latest import greatest_per_key
-from tidemark.operators.merge import conform, outside_window
+from tidemark.operators.merge import conform
 from tidemark.operators.ordering import arrange, watermark_order
 from tidemark.plans.run_records import TABLE_KEY
 from tidemark.reporting import log_findings
 from tidemark.schema import Resource
-from tidemark.session import concurrently, empty_table, scratch_folder, stage
-from tidemark.sources.csv_state import fault, typed_csv_rows
+from tidemark.session import checkpoint, concurrently, empty_table, scratch_folder, stage
+from tidemark.sources.csv_state import typed_csv_columns, typed_csv_rows
 from tidemark.sources.tables import RUN_LOG_SCHEMA, Tables
-from tidemark.storage.formats import CSV, NO_CODEC, PARQUET, WRITABLE_CODECS, FileFormat, reader
-from tidemark.storage.segments import SEGMENTS_TYPE, extended_segments
+from tidemark.storage.formats import (
+    CSV,
+    FORMATS,
+    NO_CODEC,
+    PARQUET,
+    WRITABLE_CODECS,
+    FileFormat,
+    reader,
+)
+from tidemark.storage.segments import SEGMENTS_TYPE, extended_segments, is_live
 from tidemark.storage.versions import Version, Versions
 from tidemark.version import __version__
 
 logger = logging.getLogger(__name__)
 
 _ENTRY_SCHEMA = f"{RUN_LOG_SCHEMA}, pull_id bigint, commit_number bigint, segments {SEGMENTS_TYPE}"
-_NO_FAULTS = ("CAST(NULL AS string) AS damage", "CAST(NULL AS array<string>) AS bad_fields")
 # The columns that tell `Run.write` which files a row goes to.
 PLACEMENT = ("output_format", "compression")
 
@@ -52,6 +59,7 @@ class Warehouse:
         self.spark = spark
         self.versions = Versions(spark, folder)
         self.initial = initial
+        self._typed_csv: dict[str, DataFrame] = {}
 
     @classmethod
     def on_top_of(cls, initial: Tables, folder: str | None = None) -> "Warehouse":
@@ -80,12 +88,11 @@ class Warehouse:
     def read(self, resource: Resource, output_format: str = PARQUET) -> DataFrame:
         """The current rows of all accounts' tables of one resource and format."""
         wanted = (F.col("resource") == resource.name) & (F.col("output_format") == output_format)
-        published = stage(self._locations().where(wanted & F.col("segments").isNotNull()))
+        published = stage(self._locations().where(wanted & F.isnotnull("segments")))
         rows = self.read_feeds(resource, published)
         if self.initial is not None:
             initial = self._initial_rows(resource, output_format)
-            untouched = initial.join(published, "account_id", "left_anti")
-            return rows.unionByName(_without_faults(untouched))
+            return rows.unionByName(_faultless(initial.join(published, "account_id", "left_anti")))
         if published.isEmpty():
             raise MissingTableError(
                 f"No {output_format} table of {resource.name} is in {self.versions.folder}."
@@ -95,18 +102,52 @@ class Warehouse:
     def read_feeds(self, resource: Resource, feeds: DataFrame, *carried: str) -> DataFrame:
         """The stored rows of located feeds of one resource, with the feeds' `carried` columns.
 
-        A corrupt row of an initial CSV file fails the job.
+        A corrupt CSV row fails the job.
         """
-        return _without_faults(self.inspect_feeds(resource, feeds, *carried))
+        columns = (*resource.stored_schema.names, *carried)
+        parts = self._parts(resource, feeds, carried)
+        return reduce(DataFrame.union, (_faultless(part).selectExpr(*columns) for part in parts))
 
     def inspect_feeds(self, resource: Resource, feeds: DataFrame, *carried: str) -> DataFrame:
-        """Like `read_feeds`, but corrupt rows are returned, marked by `damage` and `bad_fields`."""
+        """Like `read_feeds`, but corrupt CSV rows are returned, with their `fault`."""
+
+        def with_fault(part: DataFrame) -> DataFrame:
+            fault = "fault" if "fault" in part.columns else "CAST(NULL AS string) AS fault"
+            return part.selectExpr(*resource.stored_schema.names, *carried, fault)
+
+        parts = self._parts(resource, feeds, carried)
+        return reduce(DataFrame.union, map(with_fault, parts))
+
+    def last_report(self) -> DataFrame:
+        """The report of the latest run that kept one."""
+        reported = self.versions.committed(having="report")
+        if not reported:
+            raise MissingTableError(f"No run has left a report in {self.versions.folder}.")
+        return self.spark.read.parquet(Run(self, reported[-1]).report_path)
+
+    def superseded_folders(self, resource: Resource) -> list[str]:
+        """The folders of a resource that no current table needs. Deleting is up to the caller."""
+        own = self._locations().where(F.col("resource") == resource.name)
+        versions = own.select(F.explode("segments.version").alias("name")).distinct()
+        needed = {row.name for row in versions.collect()}
+        written = self.versions.committed(having=resource.name)
+        unneeded = (version for version in written if str(version) not in needed)
+        return [f"{self.versions.path(version)}/{resource.name}" for version in unneeded]
+
+    def data_path(self, version: Version | str, resource: Resource, files: FileFormat) -> str:
+        """The folder of a version's files of one resource, format and codec."""
+        return f"{self.versions.path(version)}/{resource.name}/{files.name}-{files.codec}"
+
+    def _parts(
+        self, resource: Resource, feeds: DataFrame, carried: Sequence[str]
+    ) -> list[DataFrame]:
+        """The feeds' rows in each place that has some: published or initial, Parquet or CSV."""
         facts = dict.fromkeys(["account_id", "output_format", *carried])
         segments = feeds.select(*facts, F.inline_outer("segments"))
         # One row per folder of files, whatever the number of accounts.
         folders = segments.select("output_format", "version", "codec").distinct().collect()
         parts = []
-        for name in (PARQUET, CSV):
+        for name in FORMATS:
             own = segments.where(F.col("output_format") == name)
             found = [folder for folder in folders if folder.output_format == name]
             paths = [
@@ -115,36 +156,35 @@ class Warehouse:
                 if folder.version is not None
             ]
             if paths:
-                parts.append(self._published_rows(resource, name, paths, own))
+                files = self._published_rows(resource, name, paths)
+                parts.append(files.join(own, ["account_id", "version"]).where(is_live(resource)))
             if len(paths) < len(found) and self.initial is not None:
                 initial = self._initial_rows(resource, name)
                 parts.append(initial.join(own.where(F.isnull("version")), "account_id"))
-        if not parts:
-            nothing = empty_table(self.spark, resource.stored_schema).selectExpr("*", *_NO_FAULTS)
-            parts.append(nothing.join(segments, "account_id"))
-        columns = (*resource.stored_schema.names, *carried, "damage", "bad_fields")
-        return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
-
-    def data_path(self, version: Version | str, resource: Resource, files: FileFormat) -> str:
-        """The folder of a version's files of one resource, format and codec."""
-        return f"{self.versions.path(version)}/{resource.name}/{files.name}-{files.codec}"
-
-    def _published_rows(
-        self, resource: Resource, format_name: str, paths: list[str], segments: DataFrame
-    ) -> DataFrame:
-        schema = StructType([*resource.stored_schema, StructField("version", StringType())])
-        files = reader(self.spark, format_name, schema).option("basePath", self.versions.folder)
-        rows = files.load(paths).join(segments, ["account_id", "version"])
-        if not resource.is_snapshot:
-            before = F.col("before")
-            rows = rows.where(before.isNull() | outside_window(F.col(resource.watermark), before))
-        return rows.selectExpr("*", *_NO_FAULTS)
+        return parts or [empty_table(self.spark, resource.stored_schema).join(feeds, "account_id")]
+
+    def _published_rows(self, resource: Resource, format_name: str, paths: list[str]) -> DataFrame:
+        """The rows in some folders, with the `version` that each folder's path names."""
+        root = self.versions.folder
+        if format_name == PARQUET:
+            schema = resource.stored_schema.add("version", "string")
+            return reader(self.spark, PARQUET, schema).load(paths, basePath=root)
+        # Cells are read as text and typed afterwards, so that a bad one is only its row's fault.
+        texts = ", ".join(f"{name} string" for name in (*resource.columns, "damage", "version"))
+        rows = reader(self.spark, CSV, f"row_id bigint, account_id bigint, {texts}").load(
+            paths, basePath=root, mode="PERMISSIVE", columnNameOfCorruptRecord="damage"
+        )
+        marked = rows.withColumn("damage", F.when(F.isnotnull("damage"), "ragged"))
+        return typed_csv_columns(marked, resource, "row_id", "account_id", "version")
 
     def _initial_rows(self, resource: Resource, format_name: str) -> DataFrame:
-        if format_name == CSV:
-            return typed_csv_rows(self.initial.csv_rows, resource)
-        rows = conform(self.initial.stored(resource), resource.stored_schema)
-        return rows.selectExpr("*", *_NO_FAULTS)
+        if format_name == PARQUET:
+            return conform(self.initial.stored(resource), resource.stored_schema)
+        # A run reads its state more than once, and parsing CSV costs far more than keeping it.
+        if resource.name not in self._typed_csv:
+            typed = typed_csv_rows(self.initial.csv_rows, resource)
+            self._typed_csv[resource.name] = checkpoint(typed)
+        return self._typed_csv[resource.name]
 
     def _entries(self) -> DataFrame:
         paths = [f"{self.versions.path(version)}/entries" for version in self.versions.committed()]
@@ -164,11 +204,12 @@ class Run:
         self.warehouse = warehouse
         self.version = version
         self.folder = warehouse.versions.path(version)
+        self.report_path = f"{self.folder}/report"
         self.started = datetime.now(UTC)
 
     def save_report(self, report: DataFrame) -> DataFrame:
         """Keep the run's report beside its data, and return it as written."""
-        return stage(report, f"{self.folder}/report")
+        return stage(report, self.report_path)
 
     def write(self, resource: Resource, rows: DataFrame, formats: Sequence[FileFormat]) -> None:
         """Write rows by account, watermark and `row_id`, each in the format of its `PLACEMENT`.
@@ -179,8 +220,8 @@ class Run:
         """
         if not formats:
             return
-        order = ["row_id"] if resource.is_snapshot else watermark_order(resource.watermark, "row_id")
-        arranged = arrange(rows, [*PLACEMENT, "account_id", *order])
+        by_date = [] if resource.is_snapshot else watermark_order(resource.watermark)
+        arranged = arrange(rows, [*PLACEMENT, "account_id", *by_date, "row_id"])
         row_id = "first_row_id + sequence" if "first_row_id" in rows.columns else "row_id"
         columns = (f"{row_id} AS row_id", "account_id", *resource.columns)
 
@@ -199,7 +240,7 @@ class Run:
         """Point each of `tables` to its new `segments`, and add the run records, all at once.
 
         A row with a `run_mode` is also a run record, and gives `compression`, `record_count`,
-        `most_recent_record_utc`, `filters_hash` and `pull_id`. A table may have several of those.
+        `most_recent_record_utc`, `filters_hash` and `pull_id`. Run ids rise in row order.
         """
         blank = empty_table(self.warehouse.spark, _ENTRY_SCHEMA)
         known = tables.select(*(name for name in blank.columns if name in tables.columns))
@@ -214,8 +255,7 @@ class Run:
             "compression": F.nullif("compression", F.lit(NO_CODEC)),
             "commit_number": F.lit(self.version.number).cast("bigint"),
         }
-        in_pull_order = entries.repartition(*TABLE_KEY).sortWithinPartitions("pull_id")
-        in_pull_order.withColumns(stamps).write.parquet(f"{self.folder}/entries")
+        entries.withColumns(stamps).write.parquet(f"{self.folder}/entries")
         self.warehouse.versions.commit(self.version)
 
 
@@ -236,7 +276,12 @@ def formats_of(feeds: DataFrame) -> list[FileFormat]:
     return [FileFormat(*pair) for pair in feeds.select(*PLACEMENT).distinct().collect()]
 
 
-def _without_faults(rows: DataFrame) -> DataFrame:
-    message = F.format_string("Stored CSV row %d is corrupt: %s", "row_id", fault())
-    account_id = F.when(fault().isNull(), F.col("account_id")).otherwise(F.raise_error(message))
-    return rows.withColumn("account_id", account_id).drop("damage", "bad_fields")
+def _faultless(rows: DataFrame) -> DataFrame:
+    """Drop the `fault` column, if there is one, failing the job on a row in which it is set."""
+    if "fault" not in rows.columns:
+        return rows
+    message = F.format_string("Stored CSV row %d is corrupt: %s", "row_id", "fault")
+    account_id = F.when(F.isnull("fault"), F.col("account_id")).otherwise(F.raise_error(message))
+    # The check must not be moved below a join, where it would see other accounts' rows.
+    others = F.expr("* EXCEPT (account_id, fault)")
+    return rows.select(others, computed_once({"account_id": account_id}))

@@ -6,19 +6,20 @@ on which pages have landed, not on their order or on the batches they came in.
 """
 
 import hashlib
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.records import packed_field
-from tidemark.jobs.refresh import draft_tables, measure_stored, publish
-from tidemark.jobs.scheduled import plan_selected
+from tidemark.jobs.refresh import draft_tables, origin, plan_run, publish
 from tidemark.layout import compact
 from tidemark.operators.latest import greatest_per_key, least_per_key
-from tidemark.operators.merge import outside_window, watermark_of
+from tidemark.operators.merge import watermark_of
 from tidemark.plans.filters import FILTER_COLUMNS, is_wanted
 from tidemark.plans.run_records import TABLE_KEY, prior_runs
-from tidemark.plans.windows import STEADY, can_merge, in_mode, is_feed_of
+from tidemark.plans.settings import configured_feeds
+from tidemark.plans.windows import can_merge, is_feed_of
 from tidemark.resources import ENGINE_HOURS, PO_LINES
 from tidemark.schema import Resource
 from tidemark.session import checkpoint, stage
@@ -34,26 +35,34 @@ from tidemark.sources.pulls import (
 from tidemark.sources.tables import Tables
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.versions import Versions
-from tidemark.storage.warehouse import Warehouse, writable
+from tidemark.storage.warehouse import Run, Warehouse, writable
 from tidemark.streaming.runner import StreamJob
 from tidemark.streaming.sinks import AppendTable
 
+# A response that lands again in a later batch is stored again.
+_STORED_PAGE = ["response_id", "batch_id"]
+
 
 class StreamingRefresh:
-    """Keeps the Parquet tables of one resource in step with the landing stream.
+    """Keeps the Parquet tables of one resource in step with a stream of landed responses.
 
-    It covers all feeds of a snapshot, and otherwise the unblocked steady feeds with stored rows.
-    The plan is made when the job first starts and is then kept, so every pull is applied with the
-    same window to the same original table. Use a new job folder to plan again.
+    Of `feeds` it covers all of a snapshot, and otherwise the unblocked steady ones with stored
+    rows. The plan is made when the job first starts and is then kept, so every pull is applied with
+    the same window to the same original table. Use a new job folder to plan again.
     """
 
-    def __init__(self, tables: Tables, resource: Resource, warehouse: Warehouse, job: StreamJob):
-        self.tables, self.resource, self.warehouse, self.job = tables, resource, warehouse, job
-        self.plan = self._kept_plan()
+    def __init__(self, feeds: DataFrame, resource: Resource, warehouse: Warehouse, job: StreamJob):
+        self.resource, self.warehouse, self.job = resource, warehouse, job
+        plans = Versions(warehouse.spark, job.path("plan"))
+        if not plans.committed():
+            version = plans.begin()
+            self._new_plan(feeds).write.parquet(plans.path(version))
+            plans.commit(version)
+        self.plan = warehouse.spark.read.parquet(plans.path(plans.committed()[0]))
 
-    def run(self) -> None:
-        """Apply the pages that land in the data folder."""
-        self.job.run(self.tables.response_stream(self.job.files_per_batch), self.apply_batch)
+    def run(self, responses: DataFrame) -> None:
+        """Apply the responses of a stream as they land."""
+        self.job.run(responses, self.apply_batch)
 
     def apply_batch(self, responses: DataFrame, batch_id: int) -> None:
         """Store a batch's pages and publish the tables that they change, in one commit."""
@@ -66,70 +75,54 @@ class StreamingRefresh:
         touched = stage(pages.where(F.col("batch_id") == batch_id).select("account_id").distinct())
         known = pages.drop("items").join(touched, "account_id", "left_semi")
         chosen = checkpoint(least_per_key(known, PAGE_KEY, [*response_preference(), "batch_id"]))
-        walked = Pulls(chosen, stage(walk(chosen)))
+        ends = stage(walk(chosen))
 
         feeds = self._with_applied_pull(self.plan.join(touched, "account_id", "left_semi"))
-        feeds = feeds.join(self._newest_usable(walked), ["account_id", "resource"], "left")
+        feeds = feeds.join(_newest_usable(Pulls(chosen, ends)), ["account_id", "resource"], "left")
         another_pull = ~F.col("pull_id").eqNullSafe(F.col("applied_pull_id"))
         due = stage(feeds.where(another_pull | (F.col("batch_id") == batch_id)))
-        if due.isEmpty():
-            return
-        due_pages = stage(chosen.join(due, list(PULL_KEY), "left_semi"))
-        pulls = Pulls(
-            pages.join(due_pages, ["response_id", "batch_id"], "left_semi"),
-            walked.ends.join(due, list(PULL_KEY), "left_semi"),
-        )
-        plan = due.where(F.isnotnull("pull_id")).drop("pull_id")
-        draft = draft_tables(plan, self.resource, pulls, self.warehouse)
-        # A late first attempt can spoil a pull that was applied from its retry. A feed that is left
-        # without any usable pull gets back the segments and counts that it was planned with.
-        restored = due.where(F.isnull("pull_id")).withColumns(
-            {
-                "record_count": F.coalesce("prior_count", F.lit(0)),
-                "most_recent_record_utc": F.col("prior_watermark"),
-                "pull_id": F.col("prior_pull_id"),
-            }
-        )
-        publish([draft], run, restored)
+        if not due.isEmpty():
+            page_ids = stage(chosen.join(due, list(PULL_KEY), "left_semi").select(*_STORED_PAGE))
+            pulls = Pulls(
+                pages.join(page_ids, _STORED_PAGE, "left_semi"),
+                ends.join(due, list(PULL_KEY), "left_semi"),
+            )
+            self._publish(due, pulls, run)
 
     def read(self) -> DataFrame:
         """What the covered feeds hold, with each row's `origin` and the applied `pull_id`."""
-        feeds = stage(self._with_applied_pull(self.warehouse.locate(self.plan)))
-        rows = self.warehouse.read_feeds(self.resource, feeds, "applied_pull_id", "mode", "window_start")
-        stayed = in_mode(STEADY) & outside_window(watermark_of(self.resource), F.col("window_start"))
-        origin = F.when(F.isnull("applied_pull_id") | stayed, "stored").otherwise("fresh")
-        return rows.withColumn("origin", origin).withColumnRenamed("applied_pull_id", "pull_id")
-
-    def _kept_plan(self) -> DataFrame:
-        versions = Versions(self.warehouse.spark, self.job.path("plan"))
-        if not versions.committed():
-            version = versions.begin()
-            self._new_plan().write.parquet(versions.path(version))
-            versions.commit(version)
-        return self.warehouse.spark.read.parquet(versions.path(versions.committed()[0]))
-
-    def _new_plan(self) -> DataFrame:
-        """The covered feeds, with `keeps_dated_rows` if even an empty pull leaves a usable table."""
-        covered = is_feed_of(self.resource, PARQUET)
-        if self.resource.is_snapshot:
-            plan = writable(plan_selected(self.tables, self.warehouse, covered))
-            return plan.withColumn("keeps_dated_rows", F.lit(False))
-        plan = writable(plan_selected(self.tables, self.warehouse, covered & can_merge()))
-        measured = measure_stored(plan, self.resource, self.warehouse)
-        keeps_dated_rows = F.isnotnull("kept_watermark").alias("keeps_dated_rows")
-        return plan.join(measured.select("account_id", keeps_dated_rows), "account_id")
+        located = self._with_applied_pull(self.warehouse.locate(self.plan))
+        feeds = stage(located.withColumnRenamed("applied_pull_id", "pull_id"))
+        rows = self.warehouse.read_feeds(self.resource, feeds, "pull_id", "mode", "window_start")
+        return rows.withColumn("origin", origin(self.resource, refreshed=F.isnotnull("pull_id")))
+
+    def _new_plan(self, feeds: DataFrame) -> DataFrame:
+        """The covered feeds with their original tables' size and watermark.
+
+        A feed `keeps_dated_rows` if even an empty pull would leave it a usable table.
+        """
+        resource, date = self.resource, watermark_of(self.resource)
+        covered = is_feed_of(resource, PARQUET) & (can_merge() | resource.is_snapshot)
+        plan = writable(plan_run(feeds, self.warehouse, covered))
+        stored = self.warehouse.read_feeds(resource, plan, "window_start")
+        originals = stored.groupBy("account_id").agg(
+            F.count("*").alias("original_count"),
+            F.max(date).alias("original_watermark"),
+            F.bool_or(date < F.col("window_start")).alias("keeps_dated_rows"),
+        )
+        return plan.join(originals, "account_id", "left" if resource.is_snapshot else "inner")
 
     def _store_pages(self, responses: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's decoded pages, marked `usable` if they make a table; returns all so far."""
-        resource = self.resource
-        decoded = chosen_pages(of_unapplied_pulls(responses, self.plan), resource)
-        has_wanted_record = F.exists(
-            "items", lambda item: is_wanted(resource, lambda name: packed_field(item, resource, name))
-        )
+
+        def is_wanted_item(item: Column) -> Column:
+            return is_wanted(self.resource, partial(packed_field, item, self.resource))
+
+        decoded = chosen_pages(of_unapplied_pulls(responses, self.plan), self.resource)
         filters = self.plan.select("account_id", "keeps_dated_rows", *FILTER_COLUMNS)
         pages = decoded.join(filters, "account_id").select(
             *decoded.columns,
-            (F.col("keeps_dated_rows") | has_wanted_record).alias("usable"),
+            (F.col("keeps_dated_rows") | F.exists("items", is_wanted_item)).alias("usable"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
         table = AppendTable(self.warehouse.spark, self.job.path("pages"), pages.schema)
@@ -143,29 +136,46 @@ class StreamingRefresh:
         joined = feeds.join(applied, list(TABLE_KEY), "left")
         return joined.withColumn("applied_pull_id", F.nullif("applied_pull_id", "prior_pull_id"))
 
-    @staticmethod
-    def _newest_usable(walked: Pulls) -> DataFrame:
-        """Per account the greatest usable `pull_id`, and the last batch that added a page to it."""
-        pulls = walked.walked_pages().groupBy(*PULL_KEY)
-        rated = pulls.agg(F.bool_or("usable").alias("usable"), F.max("batch_id").alias("batch_id"))
-        usable = rated.where("usable").drop("usable")
-        return greatest_per_key(usable, ["account_id", "resource"], ["pull_id"])
+    def _publish(self, due: DataFrame, pulls: Pulls, run: Run) -> None:
+        """Apply the due feeds' pulls. A feed without one gets its original table back.
+
+        That happens when a late first attempt spoils a pull that was applied from its retry.
+        """
+        plan = due.where(F.isnotnull("pull_id")).drop("pull_id")
+        original = {
+            "record_count": F.coalesce("original_count", F.lit(0)),
+            "most_recent_record_utc": F.col("original_watermark"),
+            "pull_id": F.col("prior_pull_id"),
+        }
+        restored = due.where(F.isnull("pull_id")).withColumns(original)
+        publish([draft_tables(plan, self.resource, pulls, self.warehouse)], run, restored)
 
 
 def stream_refresh(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
     """Replace the window of the purchase-order lines whenever a newer pull is complete."""
-    return compact(_follow(spark, data_dir, PO_LINES, job), PO_LINES, "account_id", "origin")
+    rows = _follow(Tables(spark, data_dir), PO_LINES, job or StreamJob.trial(spark))
+    return compact(rows, PO_LINES, "account_id", "origin")
 
 
 def stream_snapshot_refresh(
     spark: SparkSession, data_dir: str, job: StreamJob | None = None
 ) -> DataFrame:
     """Swap in an account's engine hours whenever a newer pull is complete and not empty."""
-    return compact(_follow(spark, data_dir, ENGINE_HOURS, job), ENGINE_HOURS, "account_id", "pull_id")
+    rows = _follow(Tables(spark, data_dir), ENGINE_HOURS, job or StreamJob.trial(spark))
+    return compact(rows, ENGINE_HOURS, "account_id", "pull_id")
 
 
-def _follow(spark: SparkSession, data_dir: str, resource: Resource, job: StreamJob | None) -> DataFrame:
-    tables, job = Tables(spark, data_dir), job or StreamJob.trial(spark)
-    refresh = StreamingRefresh(tables, resource, Warehouse.on_top_of(tables, job.path("warehouse")), job)
-    refresh.run()
+def _follow(tables: Tables, resource: Resource, job: StreamJob) -> DataFrame:
+    feeds = configured_feeds(tables.accounts, tables.resource_configs)
+    warehouse = Warehouse.on_top_of(tables, job.path("warehouse"))
+    refresh = StreamingRefresh(feeds, resource, warehouse, job)
+    refresh.run(tables.response_stream(job.files_per_batch))
     return refresh.read()
+
+
+def _newest_usable(pulls: Pulls) -> DataFrame:
+    """Per feed the greatest usable `pull_id`, and the last `batch_id` that added a page to it."""
+    per_pull = pulls.walked_pages().groupBy(*PULL_KEY)
+    rated = per_pull.agg(F.bool_or("usable").alias("usable"), F.max("batch_id").alias("batch_id"))
+    usable = rated.where("usable").drop("usable")
+    return greatest_per_key(usable, ["account_id", "resource"], ["pull_id"])

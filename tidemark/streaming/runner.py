@@ -5,11 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import scratch_folder
-
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-# No row is ever too late here, so state is never evicted and must not live on the heap.
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from tidemark.session import configure, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -37,9 +33,7 @@ class StreamJob:
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
         """Call `handle(rows, batch_id)` per micro-batch. After a stop the last may come again."""
-        settings = stream.sparkSession.conf
-        if settings.get(_STATE_STORE_SETTING, None) is None:
-            settings.set(_STATE_STORE_SETTING, _STATE_STORE)
+        configure(stream.sparkSession)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
         writer.option("checkpointLocation", self.path("progress")).start().awaitTermination()

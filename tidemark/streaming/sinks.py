@@ -33,13 +33,10 @@ class AppendTable:
     def read(self, versions: list[Version] | None = None) -> DataFrame:
         """The rows of the given versions, by default of all."""
         chosen = self.versions.committed() if versions is None else versions
-        if not chosen:
-            return empty_table(self.versions.spark, self.schema)
-        return self.versions.spark.read.schema(self.schema).parquet(*map(self.versions.path, chosen))
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self.read([found for found in self.versions.committed() if found.number == batch_id])
+        spark, paths = self.versions.spark, [self.versions.path(version) for version in chosen]
+        if not paths:
+            return empty_table(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
 
 
 class KeyedTable:

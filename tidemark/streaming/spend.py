@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidemark.functions.money import amount
 from tidemark.operators.latest import VERSION_ORDER, greatest_per_key
@@ -13,10 +12,11 @@ from tidemark.streaming.runner import StreamJob
 from tidemark.streaming.sinks import KeyedTable
 
 _LINE_KEY, _DAY_KEY = ["account_id", "po_details_id"], ["account_id", "repair_day"]
-_TOTALS_SCHEMA = "account_id bigint, repair_day date, line_count bigint, amount decimal(38,2)"
 
 
-def stream_daily_spend(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
+def stream_daily_spend(
+    spark: SparkSession, data_dir: str, job: StreamJob | None = None
+) -> DataFrame:
     """Keep each account's line count and spend per repair day; returns the days that have lines.
 
     A second table holds the current version of every line. For the lines that a batch touches, what
@@ -32,7 +32,8 @@ def stream_daily_spend(spark: SparkSession, data_dir: str, job: StreamJob | None
         amount(F.col("po_total_line_cost")).alias("amount"),
     )
     lines = KeyedTable(spark, job.path("current_lines"), versions.schema, _LINE_KEY)
-    totals = KeyedTable(spark, job.path("daily_spend"), StructType.fromDDL(_TOTALS_SCHEMA), _DAY_KEY)
+    day_schema = _per_day(_bookings(versions, 1)).schema
+    totals = KeyedTable(spark, job.path("daily_spend"), day_schema, _DAY_KEY)
 
     def book(batch: DataFrame, batch_id: int) -> None:
         arrived = stage(greatest_per_key(batch, _LINE_KEY, VERSION_ORDER))
@@ -46,8 +47,8 @@ def stream_daily_spend(spark: SparkSession, data_dir: str, job: StreamJob | None
         lines.upsert(newest, batch_id)
 
     job.run(versions, book)
-    days = totals.read().where(F.col("line_count") > 0)
-    return days.select(*_DAY_KEY, "line_count", F.col("amount").cast("double").alias("total_amount"))
+    total_amount = F.col("amount").cast("double").alias("total_amount")
+    return totals.read().where("line_count > 0").select(*_DAY_KEY, "line_count", total_amount)
 
 
 def _bookings(lines: DataFrame, sign: int) -> DataFrame:
@@ -57,5 +58,6 @@ def _bookings(lines: DataFrame, sign: int) -> DataFrame:
 
 def _per_day(bookings: DataFrame) -> DataFrame:
     return bookings.groupBy(*_DAY_KEY).agg(
-        F.sum("line_count").alias("line_count"), F.sum("amount").cast("decimal(38,2)").alias("amount")
+        F.sum("line_count").alias("line_count"),
+        F.sum("amount").cast("decimal(38,2)").alias("amount"),
     )

@@ -6,5 +6,6 @@ SELECT resource, date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AT TIME ZONE
     count(*) FILTER (http_status IS NULL OR http_status BETWEEN 500 AND 599) AS transient_errors,
     responses - succeeded - rate_limited - transient_errors AS fatal_errors
 FROM (SELECT DISTINCT response_id, resource, fetched_at, attempt, http_status FROM api_pages)
-WHERE resource IN ('vehicles', 'maintenance_purchase_orders', 'contacts', 'odometer', 'engine_hours')
+WHERE resource IN
+    ('vehicles', 'maintenance_purchase_orders', 'contacts', 'odometer', 'engine_hours')
 GROUP BY resource, hour_start

@@ -19,18 +19,21 @@ def stream_contacts_dedup(
 ) -> DataFrame:
     """Archive every distinct contact version that a good page has ever held; returns the archive.
 
-    The 2xx responses that are not good are listed in the job's `set_aside` table.
+    The 2xx responses that are not good are kept, whole, in the job's `set_aside` table.
     """
     job = job or StreamJob.trial(spark)
     responses = Tables(spark, data_dir).response_stream(job.files_per_batch)
     pages = decode_pages(responses.where(is_success(F.col("http_status"))), CONTACTS)
-    response = F.struct("response_id", "pull_id", "page_number", "fetched_at", "verdict")
+    response = F.struct("response_id", "pull_id", "page_number", "fetched_at", "verdict", "body")
     # Records and refused responses share one stream, so that each body is parsed once.
-    unseen = pages.select(
+    sorted_out = pages.select(
         "account_id",
-        F.explode_outer(F.when(is_good(), F.col("items"))).alias("record"),
+        F.when(is_good(), F.col("items")).alias("record"),
         F.when(~is_good(), response).alias("refused"),
-    ).dropDuplicates()
+        F.when(~is_good(), F.col("response_id")).alias("refused_id"),
+    )
+    entries = sorted_out.withColumn("record", F.explode_outer("record"))
+    unseen = entries.dropDuplicates(["account_id", "record", "refused_id"])
 
     def records(rows: DataFrame) -> DataFrame:
         found = rows.where(F.isnotnull("record"))
