@@ -11,7 +11,14 @@ from tests.compare import assert_same_rows, rows_of
 from tests.folders import day
 from tests.model import results
 from tests.model.state import State
-from tidemark import ConfigurationError, Tables, Warehouse, load_latest, valid_accounts
+from tidemark import (
+    ConfigurationError,
+    Tables,
+    Warehouse,
+    load_landing_folder,
+    load_latest,
+    valid_accounts,
+)
 from tidemark.analytics.repairs import repeat_repairs
 from tidemark.jobs.backlog import refresh_backlog_replay
 from tidemark.jobs.delta import append_changes, record_id_delta
@@ -20,6 +27,7 @@ from tidemark.jobs.scheduled import plan_selected
 from tidemark.jobs.upsert import vehicles_current_upsert
 from tidemark.resources import ALL_RESOURCES, ODOMETER, PO_LINES, VEHICLES
 from tidemark.session import shared_folder
+from tidemark.sources.landing import land
 
 
 def load(spark, folder, resource_name):
@@ -55,6 +63,14 @@ def test_loading_writes_nothing_and_sees_new_pages(spark, folder):
     assert loaded.rejected.collect() == [(1, ODOMETER.name, 2, 2, "missing_page")]
 
 
+def test_pulls_are_loaded_from_a_landing_folder(spark, odd_state, tmp_path):
+    land(Tables(spark, odd_state.folder).responses, str(tmp_path))
+    loaded = load_landing_folder(spark, str(tmp_path), ODOMETER.name)
+    assert_same_rows(loaded.records, results.landing_folder_load(odd_state))
+    pulls = (pull for pull in odd_state.pulls if pull.resource == ODOMETER.name)
+    assert assert_same_rows(loaded.rejected, [vars(pull) for pull in pulls if not pull.accepted])
+
+
 def test_changes_are_appended_exactly_once(spark, folder, tmp_path):
     def reading(number):
         return {"last_change_record_id": number}

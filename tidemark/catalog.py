@@ -30,7 +30,6 @@ _JOBS = (
     scheduled.vehicles_full_refresh,
     scheduled.csv_incremental_refresh,
     load.one_shot_load,
-    load.landing_folder_load,
     load.contacts_dedup_in_order,
     drills.refresh_restart_after_stop,
     drills.refresh_twice,

@@ -15,7 +15,7 @@ from tidemark.functions.time import cursor_text
 from tidemark.jobs.refresh import plan_run
 from tidemark.plans.fingerprint import sold_date_code
 from tidemark.plans.settings import configured_feeds
-from tidemark.session import checkpoint, ship_package, stage
+from tidemark.session import checkpoint, ship_code, stage
 from tidemark.sources.landing import land, last_landed_ids
 from tidemark.sources.pages import open_envelopes
 from tidemark.sources.pulls import PULL_KEY, one_per_page, walk
@@ -70,7 +70,7 @@ def fetch_pulls(
     for, until every pull has ended. A large feed's pages are so spread over all `connections`.
     Pull and response ids continue from those already in the folder.
     """
-    ship_package(plan.sparkSession)
+    ship_code()
     send = partial(_send_requests, transport=transport, retry=retry or RetryPolicy())
     requests = stage(feed_requests(plan))
     last_pull_id, last_response_id = last_landed_ids(plan.sparkSession, landing_folder)

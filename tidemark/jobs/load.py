@@ -13,9 +13,9 @@ from tidemark.operators.ordering import with_position
 from tidemark.plans.filters import records_in_scope
 from tidemark.plans.settings import valid_accounts
 from tidemark.reporting import log_findings
-from tidemark.resources import CONTACTS, ODOMETER, PO_LINES, resource_named
-from tidemark.session import configure, scratch_folder
-from tidemark.sources.landing import land, read_landing
+from tidemark.resources import CONTACTS, PO_LINES, resource_named
+from tidemark.session import configure
+from tidemark.sources.landing import read_landing
 from tidemark.sources.pulls import Pulls, chosen_pages, of_latest_pulls, read_pulls, walk
 from tidemark.sources.tables import Tables
 
@@ -66,13 +66,6 @@ def one_shot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact(records, PO_LINES, "account_id")
 
 
-def landing_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the odometer responses as JSON files, then load their pulls from those files alone."""
-    folder = scratch_folder(spark, "landing")
-    land(Tables(spark, data_dir).responses.where(F.col("resource") == ODOMETER.name), folder)
-    return load_landing_folder(spark, folder, ODOMETER.name).records
-
-
 def contacts_dedup_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact pull without its repeats, in order of first occurrence and with the `copies`."""
     records = read_pulls(Tables(spark, data_dir).responses, CONTACTS).records(CONTACTS)

@@ -67,7 +67,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         if found[field.name] != field.dataType
     }
     cast = rows.withColumns(casts) if casts else rows
-    return cast if rows.columns == schema.names else cast.select(*schema.names)
+    if list(found) == schema.names:
+        return cast
+    return cast.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 def _strict_cast(name: str, type_name: str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidemark.functions.time import MICROS_PER_DAY, MICROS_PER_MILLI
-from tidemark.session import checkpoint, ship_package, stage
+from tidemark.session import checkpoint, ship_code, stage
 
 # Instants are microseconds since the epoch here.
 _STEP_SCHEMA = pa.schema(
@@ -55,7 +55,7 @@ def replay_windows(pulls: DataFrame, dates: DataFrame) -> DataFrame:
     Per pull the result has `window_start`, `outcome`, `record_count`, `watermark` and
     `replaced_from`, the earliest window start of the pulls applied after it.
     """
-    ship_package(pulls.sparkSession)
+    ship_code()
     instants = ("prior_watermark", "earliest_start")
     pulls = pulls.withColumns({name: F.unix_micros(name) for name in instants})
     day, date = F.to_date("date").alias("day"), F.unix_micros("date").alias("date")

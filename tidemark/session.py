@@ -1,13 +1,12 @@
 """Session settings that the jobs rely on, and scratch space that survives the loss of executors."""
 
-import shutil
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
-from pyspark import SparkFiles, inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -114,13 +113,9 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{columns}>>)) LIMIT 0")
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, for the few steps that run Python there."""
-    context, package = spark.sparkContext, Path(__file__).parent
-    is_shipped = any(path.endswith(f"/{package.name}.zip") for path in context.listFiles)
-    if package.is_dir() and not is_shipped:
-        name = Path(SparkFiles.getRootDirectory(), f"package-{uuid.uuid4().hex}", package.name)
-        context.addPyFile(shutil.make_archive(str(name), "zip", package.parent, package.name))
+def ship_code() -> None:
+    """Send the library's few task functions along with their tasks, so executors need no copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -4,6 +4,8 @@ Types are never inferred, so codes keep their leading zeros. Spark's CSV parser
 quotes silently, so records are checked and split by the grammar of RFC 4180 instead.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,13 +60,12 @@ def check_csv_rows(csv_rows: DataFrame, *resources: Resource) -> DataFrame:
     )
     reordered = F.transform(declared, lambda name: cells[F.array_position(header, name) - 1])
     texts = F.when(damage.isNull(), F.when(header.isNull(), cells).otherwise(reordered))
-    record = F.when(F.isnull("damage"), pack_csv_record("texts", resources))
     ids = ("row_id", "account_id", "resource")
     return (
         spread(of_resources(csv_rows, resources))
         .select(*ids, computed_once(parts))
         .select(*ids, "header", computed_once({"damage": damage, "texts": texts}))
-        .select(*ids, "header", "damage", computed_once({"record": record}))
+        .select(*ids, "header", "damage", _record(resources))
     )
 
 
@@ -80,8 +81,14 @@ def typed_csv_columns(texts: DataFrame, resource: Resource, *carried: str) -> Da
     """Like `typed_csv_rows` for rows that have each field as a text column, and their `damage`."""
     cells = f"array({', '.join(resource.columns)}) AS texts"
     gathered = texts.selectExpr(*carried, "damage", f"'{resource.name}' AS resource", cells)
-    record = computed_once({"record": pack_csv_record("texts", [resource])})
-    return _with_fault(gathered.select(*carried, "damage", record), resource, *carried)
+    checked = gathered.select(*carried, "damage", _record((resource,)))
+    return _with_fault(checked, resource, *carried)
+
+
+@cache
+def _record(resources: tuple[Resource, ...]) -> Column:
+    record = F.when(F.isnull("damage"), pack_csv_record("texts", resources))
+    return computed_once({"record": record})
 
 
 def _with_fault(checked: DataFrame, resource: Resource, *carried: str) -> DataFrame:

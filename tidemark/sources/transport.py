@@ -28,7 +28,7 @@ class Reply(NamedTuple):
 
 
 # Sends one request for an account id and a resource name with the given query parameters.
-type Transport = Callable[[int, str, Mapping[str, str]], Reply]
+Transport = Callable[[int, str, Mapping[str, str]], Reply]
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.errors import ConfigurationError
@@ -62,11 +63,9 @@ class FileFormat:
         if self.name == PARQUET:
             rows.write.parquet(path, compression=WRITABLE_CODECS[self.codec])
             return
-        cells = [
-            f"initcap(string(`{name}`)) AS `{name}`" if type_name == "boolean" else f"`{name}`"
-            for name, type_name in rows.dtypes
-        ]
-        writer = rows.selectExpr(*cells).write.options(**_CSV_OPTIONS)
+        flags = [name for name, type_name in rows.dtypes if type_name == "boolean"]
+        spelled = {name: F.initcap(F.col(name).cast("string")) for name in flags}
+        writer = rows.withColumns(spelled).write.options(**_CSV_OPTIONS)
         writer.option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path)
 
 

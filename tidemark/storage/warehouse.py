@@ -224,11 +224,12 @@ class Run:
         arranged = arrange(rows, [*PLACEMENT, "account_id", *by_date, "row_id"])
         row_id = "first_row_id + sequence" if "first_row_id" in rows.columns else "row_id"
         columns = (f"{row_id} AS row_id", "account_id", *resource.columns)
+        placed = arranged.selectExpr(*columns, *PLACEMENT)
 
         def write_files(files: FileFormat) -> None:
             own = (F.col("output_format") == files.name) & (F.col("compression") == files.codec)
             path = self.warehouse.data_path(self.version, resource, files)
-            files.write(arranged.where(own).selectExpr(*columns), path)
+            files.write(placed.where(own).drop(*PLACEMENT), path)
 
         concurrently(self.warehouse.spark, write_files, formats)
 
