@@ -19,13 +19,11 @@ from tidemark import (
     configured_feeds,
     fetch_pulls,
     plan_run,
-    read_landing,
     refresh_all,
 )
 from tidemark.jobs.fetch import request_plan
 from tidemark.resources import CONTACTS, ODOMETER
 from tidemark.sources import transport
-from tidemark.sources.landing import land
 from tidemark.sources.transport import Reply
 
 
@@ -68,15 +66,14 @@ def test_fetched_pages_land_and_can_be_refreshed_from(spark, folder, tmp_path):
         folder.account(account_id)
         folder.entry(account_id, ODOMETER.name)
     folder.page(1, ODOMETER, 6, [], response_id=99)
-    tables, landing = Tables(spark, folder.write()), str(tmp_path / "landing")
+    tables = Tables(spark, folder.write())
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     plan = plan_run(configured_feeds(tables.accounts, tables.resource_configs), warehouse)
     retry = RetryPolicy(max_attempts=4, max_backoff_seconds=0)
-    land(tables.responses, landing)
 
-    fetch_pulls(plan, source, landing, retry, connections=2)
+    fetch_pulls(plan, source, tables.path("api_pages"), retry, connections=2)
 
-    landed = read_landing(spark, landing)
+    landed = Tables(spark, folder.path).responses
     responses = landed.where("pull_id = 7").sort("response_id").collect()
     assert Counter(row.account_id for row in responses) == {1: 6, 2: 4, 3: 1}
     assert [row.http_status for row in responses if row.page_number == 2] == [429, None, 200]

@@ -11,7 +11,10 @@ An account's task thus sees one row per pull and day, however many records there
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -85,21 +88,32 @@ def _replay(pulls: DataFrame, pieces: DataFrame) -> DataFrame:
     spans = pieces.groupBy("account_id", "pull_id", "day", "piece").agg(
         F.min("date").alias("first"), F.max("date").alias("last"), F.count("*").alias("rows")
     )
-    accounts = pulls.groupBy("account_id").cogroup(spans.drop("day", "piece").groupBy("account_id"))
-    steps = accounts.applyInArrow(_replay_account, from_arrow_schema(_STEP_SCHEMA))
+    rows = spans.drop("day", "piece").unionByName(pulls, allowMissingColumns=True)
+    ordered = rows.repartition("account_id").sortWithinPartitions("account_id", "pull_id", "first")
+    steps = ordered.mapInArrow(_replay_accounts, from_arrow_schema(_STEP_SCHEMA))
     instants = ("window_start", "watermark", "replaced_from")
     return steps.withColumns({name: F.timestamp_micros(name) for name in instants})
 
 
-def _replay_account(pulls: pa.Table, spans: pa.Table) -> pa.Table:
-    spans_of, count = defaultdict(list), 0
-    for span in spans.sort_by("first").to_pylist():
-        if span["pull_id"] is None:
-            count += span["rows"]
-        if span["first"] is not None:
-            spans_of[span["pull_id"]].append(Span(span["first"], span["last"], span["rows"]))
+def _replay_accounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    accounts = groupby(rows, key=itemgetter("account_id"))
+    steps = (step for _, own_rows in accounts for step in _replay_account(own_rows))
+    for some in batched(steps, 10_000):
+        yield pa.RecordBatch.from_pylist(list(some), _STEP_SCHEMA)
+
+
+def _replay_account(rows: Iterator[dict]) -> list[dict]:
+    """Run the recurrence over one account's pulls and spans, which come in order."""
+    steps, spans_of, count = [], defaultdict(list), 0
+    for row in rows:
+        if row["rows"] is None:
+            steps.append(row)
+        elif row["pull_id"] is None:
+            count += row["rows"]
+        if row["first"] is not None:
+            spans_of[row["pull_id"]].append(Span(row["first"], row["last"], row["rows"]))
 
-    steps = pulls.sort_by("pull_id").to_pylist()
     table, exact = spans_of[None], True
     watermark = steps[0]["prior_watermark"] if steps else None
     for step in steps:
@@ -115,12 +129,12 @@ def _replay_account(pulls: pa.Table, spans: pa.Table) -> pa.Table:
             count, exact = count + change, exact and cut_cleanly
         step.update(window_start=start, outcome=outcome, record_count=count, watermark=watermark)
 
-    later_starts = []
+    earliest = None
     for step in reversed(steps):
-        step.update(replaced_from=min(later_starts, default=None), exact=exact)
-        if step["outcome"] == "applied":
-            later_starts = [min([step["window_start"], *later_starts])]
-    return pa.Table.from_pylist(steps, _STEP_SCHEMA)
+        step.update(replaced_from=earliest, exact=exact)
+        if step["outcome"] == "applied" and (earliest is None or step["window_start"] < earliest):
+            earliest = step["window_start"]
+    return steps
 
 
 def _window_start(watermark: int, lookback_days: int, earliest_start: int | None) -> int:

@@ -1,7 +1,8 @@
-"""The landing folder: responses as JSON lines, with their request details and unchanged bodies.
+"""Landing folders: responses with their request details and unchanged bodies, broken ones too.
 
-A body is kept as a string, so a broken one is still a readable line. Each resource has its own
-sub-folder, and the files can be split between tasks.
+A folder named `*.parquet` holds Parquet, and so can be the `api_pages` table of a data folder. Any
+other holds JSON lines, with the body as a string and a sub-folder per resource, which fetchers
+outside Spark can write just as well.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +12,30 @@ from pyspark.sql.types import StructType
 from tidemark.session import configure, empty_table
 from tidemark.sources.tables import RESPONSE_SCHEMA
 
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "mode": "FAILFAST"}
+_JSON = {"format": "json", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_PARQUET = {"format": "parquet"}
 
 
 def land(responses: DataFrame, folder: str) -> None:
     """Add responses to a landing folder."""
-    columns = StructType.fromDDL(RESPONSE_SCHEMA).names
-    writer = responses.select(*columns).write.options(**_JSON_OPTIONS)
-    writer.partitionBy("resource").json(folder, mode="append")
+    configure(responses.sparkSession)
+    writer = responses.select(*StructType.fromDDL(RESPONSE_SCHEMA).names).write
+    options = _options(folder)
+    if options is _JSON:
+        writer = writer.partitionBy("resource")
+    writer.save(folder, mode="append", **options)
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """All responses in a landing folder."""
-    return configure(spark).read.schema(RESPONSE_SCHEMA).options(**_JSON_OPTIONS).json(folder)
+    """All responses in a landing folder. A line that is no response fails the job."""
+    reader = configure(spark).read.schema(RESPONSE_SCHEMA)
+    return reader.load(folder, mode="FAILFAST", **_options(folder))
 
 
 def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The responses of a landing folder that already has some, as a stream."""
-    return configure(spark).readStream.schema(RESPONSE_SCHEMA).options(**_JSON_OPTIONS).json(folder)
+    reader = configure(spark).readStream.schema(RESPONSE_SCHEMA)
+    return reader.load(folder, mode="FAILFAST", **_options(folder))
 
 
 def last_landed_ids(spark: SparkSession, folder: str) -> tuple[int, int]:
@@ -36,3 +43,7 @@ def last_landed_ids(spark: SparkSession, folder: str) -> tuple[int, int]:
     land(empty_table(spark, RESPONSE_SCHEMA), folder)
     last = read_landing(spark, folder).agg(F.max("pull_id"), F.max("response_id")).first()
     return last[0] or 0, last[1] or 0
+
+
+def _options(folder: str) -> dict[str, str]:
+    return _PARQUET if folder.rstrip("/").endswith(".parquet") else _JSON

@@ -85,7 +85,7 @@ class StreamingRefresh:
             page_ids = stage(chosen.join(due, list(PULL_KEY), "left_semi").select(*_STORED_PAGE))
             pulls = Pulls(
                 pages.join(page_ids, _STORED_PAGE, "left_semi"),
-                ends.join(due, list(PULL_KEY), "left_semi"),
+                stage(ends.join(due, list(PULL_KEY), "left_semi")),
             )
             self._publish(due, pulls, run)
 
