@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.rules import first_that_applies
 from tidemark.functions.time import started_days_between
-from tidemark.jobs.refresh import draft_tables, read_latest_pulls
+from tidemark.jobs.refresh import draft_all
 from tidemark.jobs.scheduled import plan_selected
 from tidemark.layout import compact
 from tidemark.operators.dedup import compare_sides
@@ -47,8 +47,7 @@ def refresh_change_feed(
     tables = Tables(spark, data_dir)
     warehouse = Warehouse.on_top_of(tables)
     plan = plan_selected(tables, warehouse, is_feed_of(PO_LINES, PARQUET) & can_merge())
-    pulls = read_latest_pulls(plan, [PO_LINES], tables.responses)
-    draft = draft_tables(plan, PO_LINES, pulls, warehouse)
+    (draft,) = draft_all(plan, [PO_LINES], tables.responses, warehouse)
     feeds = stage(draft.feeds.where(F.isnull("failure")))
     stored = warehouse.read_feeds(PO_LINES, feeds, "window_start")
     replaced = stored.where(F.col(PO_LINES.watermark) >= F.col("window_start"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.rules import first_that_applies
 from tidemark.plans.fingerprint import conflict_message
-from tidemark.plans.settings import feeds_of_account
+from tidemark.plans.settings import checked_accounts, feeds_of_account
 from tidemark.plans.windows import has_gap
 from tidemark.reporting import log_findings
 
@@ -41,12 +41,25 @@ def with_outcomes(feeds: DataFrame, location: str) -> DataFrame:
     )
 
 
+def invalid_outcomes(accounts: DataFrame, resource_configs: DataFrame) -> DataFrame:
+    """The report rows of the entries that are no feeds, as their account is unknown or invalid."""
+    rules = F.array_join("broken_rules", ", ").alias("reason")
+    reasons = checked_accounts(accounts, resource_configs).select("account_id", rules)
+    return (
+        resource_configs.select("config_id", "account_id", "resource")
+        .join(reasons, "account_id", "left")
+        .fillna("unknown_account", "reason")
+        .where(F.col("reason") != "")
+        .withColumn("outcome", F.lit("invalid_config"))
+    )
+
+
 def log_report(report: DataFrame, path: str) -> None:
     """Log the totals of the report at `path`, its failed feeds and its gaps."""
     if logger.isEnabledFor(logging.INFO):
         counts = (F.count("*"), F.sum("input_rows"), F.sum("output_rows"))
-        for row in sorted(report.groupBy("resource", "outcome").agg(*counts).collect()):
-            logger.info("%s, %s: %d feeds; %d rows pulled, %d after removing repeats", *row)
+        for row in sorted(report.groupBy("outcome").agg(*counts).fillna(0).collect()):
+            logger.info("%s: %d feeds; %d rows pulled, %d after removing repeats", *row)
     feed = ("account_id", "resource")
     failures = report.where(~is_published()).select(*feed, "outcome", "reason")
     log_findings(logger, "Feed not refreshed", failures, path)

@@ -4,7 +4,6 @@ All accounts are refreshed together. Modes, windows, filters and outcomes are co
 feeds, so the number of Spark jobs does not depend on the number of accounts.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -13,22 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.rules import first_that_applies
-from tidemark.jobs.outcomes import is_published, log_report, with_outcomes
+from tidemark.jobs.outcomes import invalid_outcomes, is_published, log_report, with_outcomes
 from tidemark.operators.dedup import distinct_records, repeat_counts, with_repeat_rate
 from tidemark.operators.merge import outside_window, replace_window, watermark_of
 from tidemark.plans.filters import wanted_records
-from tidemark.plans.settings import checked_accounts, configured_feeds, feeds_of_account
+from tidemark.plans.settings import configured_feeds, feeds_of_account
 from tidemark.plans.windows import STEADY, can_merge, in_mode, is_feed_of, plan_feeds
-from tidemark.reporting import log_findings
-from tidemark.resources import ALL_RESOURCES, RESOURCES
+from tidemark.resources import ALL_RESOURCES
 from tidemark.schema import Resource
 from tidemark.session import checkpoint, concurrently, stage
 from tidemark.sources.pulls import Pulls, of_latest_pulls, read_pulls
 from tidemark.storage.segments import first_row_id, is_written_whole, kept_segments, no_segments
 from tidemark.storage.warehouse import PLACEMENT, Run, Warehouse, can_write, formats_of
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Draft:
@@ -48,24 +44,17 @@ def refresh_all(
 ) -> DataFrame:
     """Refresh every configured resource of every account from its latest landed pull.
 
-    Returns the report of `publish` with one more row, of outcome `invalid_config`, for each entry
-    of an account whose settings are not valid. Accounts never affect each other.
+    Returns the report of `decide`, in which each entry of an account whose settings are not valid
+    has the outcome `invalid_config`. Accounts never affect each other.
     """
     run = warehouse.begin()
     plan = plan_run(configured_feeds(accounts, resource_configs), warehouse)
-    resources = [RESOURCES[row.resource] for row in plan.select("resource").distinct().collect()]
-    report = refresh(plan, resources or ALL_RESOURCES, responses, run)
-
-    entries = resource_configs.select("config_id", "account_id", "resource")
-    rules = checked_accounts(accounts, resource_configs).select("account_id", "broken_rules")
-    reason = F.coalesce(F.array_join("broken_rules", ", "), F.lit("unknown_account"))
-    invalid = stage(
-        entries.join(plan, "config_id", "left_anti")
-        .join(rules, "account_id", "left")
-        .select(*entries.columns, F.lit("invalid_config").alias("outcome"), reason.alias("reason"))
-    )
-    log_findings(logger, "Feed not refreshed", invalid)
-    return report.unionByName(invalid, allowMissingColumns=True)
+    planned = {row.resource for row in plan.select("resource").distinct().collect()}
+    resources = [resource for resource in ALL_RESOURCES if resource.name in planned]
+    drafts = draft_all(plan, resources or ALL_RESOURCES, responses, warehouse)
+    invalid = invalid_outcomes(accounts, resource_configs)
+    report = decide(drafts, warehouse).unionByName(invalid, allowMissingColumns=True)
+    return publish(drafts, report, run)
 
 
 def plan_run(feeds: DataFrame, warehouse: Warehouse, only: Column | None = None) -> DataFrame:
@@ -84,20 +73,22 @@ def refresh(
     plan: DataFrame, resources: Sequence[Resource], responses: DataFrame, run: Run
 ) -> DataFrame:
     """Refresh the planned feeds of some resources from their latest pulls; returns the report."""
-    pulls = read_latest_pulls(plan, resources, responses)
+    drafts = draft_all(plan, resources, responses, run.warehouse)
+    return publish(drafts, decide(drafts, run.warehouse), run)
 
-    def draft(resource: Resource) -> Draft:
-        return draft_tables(plan.where(is_feed_of(resource)), resource, pulls, run.warehouse)
 
-    return publish(concurrently(plan.sparkSession, draft, resources), run)
+def draft_all(
+    plan: DataFrame, resources: Sequence[Resource], responses: DataFrame, warehouse: Warehouse
+) -> list[Draft]:
+    """Draft the planned feeds of some resources from their latest pulls."""
+    # The pages of refused accounts are not even parsed.
+    latest = of_latest_pulls(responses, resources, plan.where(~F.col("refused")))
+    pulls = read_pulls(latest, *resources)
 
+    def draft(resource: Resource) -> Draft:
+        return draft_tables(plan.where(is_feed_of(resource)), resource, pulls, warehouse)
 
-def read_latest_pulls(
-    plan: DataFrame, resources: Sequence[Resource], responses: DataFrame
-) -> Pulls:
-    """The planned feeds' latest pulls. Pages of refused accounts are not even parsed."""
-    latest = of_latest_pulls(responses, resources, plan.where(~F.col("refused")))
-    return read_pulls(latest, *resources)
+    return concurrently(plan.sparkSession, draft, resources)
 
 
 def draft_tables(plan: DataFrame, resource: Resource, pulls: Pulls, warehouse: Warehouse) -> Draft:
@@ -129,7 +120,7 @@ def draft_tables(plan: DataFrame, resource: Resource, pulls: Pulls, warehouse: W
         "kept_segments": kept,
         "failure": failure,
     }
-    return Draft(resource, with_repeat_rate(feeds).withColumns(results), fresh)
+    return Draft(resource, checkpoint(with_repeat_rate(feeds).withColumns(results)), fresh)
 
 
 def measure_stored(plan: DataFrame, resource: Resource, warehouse: Warehouse) -> DataFrame:
@@ -148,15 +139,25 @@ def measure_stored(plan: DataFrame, resource: Resource, warehouse: Warehouse) ->
     )
 
 
-def publish(drafts: Sequence[Draft], run: Run, restored: DataFrame | None = None) -> DataFrame:
-    """Decide each feed's outcome, write the tables of the successful ones, then their run records.
+def decide(drafts: Sequence[Draft], warehouse: Warehouse) -> DataFrame:
+    """The report on some drafts, with one row per feed.
 
-    Returns the report, which is also kept with the run: one row per feed with its window and the
-    inputs to it, `has_gap`, the rows before and after removing repeats, `outcome` and `reason`.
-    `restored` tables, which go back to earlier segments, are part of the same commit.
+    It has the feed's `outcome` and `reason`, its window and the inputs to it, `has_gap`, and the
+    rows before and after removing repeats.
     """
     feeds = reduce(DataFrame.unionByName, (draft.feeds for draft in drafts))
-    report = run.save_report(with_outcomes(feeds, run.warehouse.versions.folder))
+    return with_outcomes(feeds, warehouse.versions.folder)
+
+
+def publish(
+    drafts: Sequence[Draft], report: DataFrame, run: Run, restored: DataFrame | None = None
+) -> DataFrame:
+    """Write the tables that the report lets through, then their run records, and commit.
+
+    Returns the report, which is also logged and kept with the run. `restored` tables, which go back
+    to earlier segments, are part of the same commit.
+    """
+    report = run.save_report(report)
     published = report.where(is_published())
 
     def write(draft: Draft) -> None:

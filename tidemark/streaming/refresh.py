@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.records import packed_field
-from tidemark.jobs.refresh import draft_tables, origin, plan_run, publish
+from tidemark.jobs.refresh import decide, draft_tables, origin, plan_run, publish
 from tidemark.layout import compact
 from tidemark.operators.latest import greatest_per_key, least_per_key
 from tidemark.operators.merge import watermark_of
@@ -148,7 +148,8 @@ class StreamingRefresh:
             "pull_id": F.col("prior_pull_id"),
         }
         restored = due.where(F.isnull("pull_id")).withColumns(original)
-        publish([draft_tables(plan, self.resource, pulls, self.warehouse)], run, restored)
+        drafts = [draft_tables(plan, self.resource, pulls, self.warehouse)]
+        publish(drafts, decide(drafts, self.warehouse), run, restored)
 
 
 def stream_refresh(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
