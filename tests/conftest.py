@@ -68,4 +68,4 @@ def sample_state(samples):
 
 @pytest.fixture(scope="session")
 def odd_state(spark, tmp_path_factory):
-    return State(OddFolder(tmp_path_factory.mktemp("odd"), seed=7).write())
+    return State(OddFolder(tmp_path_factory.mktemp("odd"), seed=11).write())

@@ -228,6 +228,7 @@ def test_a_migrated_table_is_refreshed_without_a_new_bootstrap(folder, deploymen
     assert "account_id=2" in caplog.text
     assert "wrong_columns" in caplog.text
     deployment.refresh()
+    assert deployment.run(csv_to_parquet_migration).isEmpty()
     assert deployment.vins(PO_LINES) == ["history", "new"]
 
 

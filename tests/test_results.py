@@ -1,5 +1,8 @@
 """Every job with an exact result, against its SQL statement or the brute-force model."""
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
 
 from tests.compare import assert_same_rows
@@ -20,17 +23,28 @@ TESTED_ELSEWHERE = {
 EXACT_JOBS = [name for name in JOBS if name not in TESTED_ELSEWHERE]
 
 
-def check(spark, state, name):
-    model = getattr(results, name, None)
-    expected = model(state) if model else state.query(statement(name))
-    return assert_same_rows(JOBS[name](spark, state.folder), expected, ignore=["raw_value"])
+@pytest.fixture(scope="module")
+def states(sample_state, odd_state):
+    return {"sample": sample_state, "odd": odd_state}
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_data(spark, sample_state, name):
-    assert check(spark, sample_state, name) > 0
+@pytest.fixture(scope="module")
+def running(request, spark, states):
+    """The selected jobs, run a few at a time, since one alone leaves most cores idle."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, data): pool.submit(JOBS[name], spark, states[data].folder)
+            for name, data in map(itemgetter("name", "data"), cases)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_odd_rows(spark, odd_state, name):
-    check(spark, odd_state, name)
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_result(running, states, name, data):
+    model = getattr(results, name, None)
+    expected = model(states[data]) if model else states[data].query(statement(name))
+    rows = assert_same_rows(running[name, data].result(), expected, ignore=["raw_value"])
+    assert rows > 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import MissingTableError
 from tidemark.layout import compact
+from tidemark.operators.latest import greatest_per_key
 from tidemark.operators.merge import conform, watermark_of
 from tidemark.plans.run_records import prior_runs
 from tidemark.plans.settings import configured_feeds
@@ -14,8 +15,7 @@ from tidemark.plans.windows import FULL_REFRESH, is_feed_of
 from tidemark.reporting import log_findings
 from tidemark.resources import ALL_RESOURCES, PO_LINES, VEHICLES
 from tidemark.schema import Resource
-from tidemark.session import checkpoint, empty_table, scratch_folder, stage
-from tidemark.sources.csv_state import typed_csv_rows
+from tidemark.session import empty_table, scratch_folder, stage
 from tidemark.sources.tables import Tables
 from tidemark.storage.formats import CSV, DEFAULT_CODEC, NO_CODEC, PARQUET, FileFormat
 from tidemark.storage.segments import no_segments
@@ -67,37 +67,36 @@ def export_state(warehouse: Warehouse, folder: str) -> None:
 
 
 def migrate_to_parquet(
-    csv_rows: DataFrame, resource: Resource, warehouse: Warehouse, codec: str = DEFAULT_CODEC
+    resource: Resource, warehouse: Warehouse, codec: str = DEFAULT_CODEC
 ) -> DataFrame:
-    """Publish each faultless CSV file of a resource as its account's Parquet table.
+    """Publish each faultless CSV table of a resource as its account's Parquet table.
 
-    The new run record takes its fingerprint from the file's last sound run, so the account can
-    switch format and go on incrementally. Without such a run the filters behind the rows are
-    unknown; the table then gets no record, and its next refresh is a bootstrap. The CSV state is
-    not changed. Returns the migrated tables, located.
+    The new run record takes its fingerprint from the account's last sound run, so the account can
+    switch format and go on incrementally. Without such a run the table gets no record. A Parquet
+    table that this warehouse has already published is not replaced, and the CSV state is not
+    changed. Returns the migrated tables, located.
     """
     run, target = warehouse.begin(), FileFormat(PARQUET, codec)
     placement = {"output_format": F.lit(target.name), "compression": F.lit(target.codec)}
-    rows = checkpoint(typed_csv_rows(csv_rows, resource))
+    rows = warehouse.inspect(resource, CSV)
     measured = rows.groupBy("account_id").agg(
         F.count("*").alias("record_count"),
         F.max(watermark_of(resource)).alias("most_recent_record_utc"),
         F.min("fault").alias("fault"),
     )
-    csv_runs = prior_runs(warehouse.run_log()).where(is_feed_of(resource, CSV))
-    run_mode = FULL_REFRESH if resource.is_snapshot else "incremental"
-    inherited = csv_runs.where("prior_sound").select(
-        "account_id",
-        F.lit(run_mode).alias("run_mode"),
-        F.col("prior_hash").alias("filters_hash"),
-        F.col("prior_pull_id").alias("pull_id"),
+    taken = warehouse.published(resource, PARQUET).select(
+        "account_id", F.lit("already has a Parquet table").alias("obstacle")
     )
-    table = {"resource": F.lit(resource.name), "kept_segments": no_segments(), **placement}
-    files = stage(run.written(measured.join(inherited, "account_id", "left").withColumns(table)))
-
-    refused = files.where(F.isnotnull("fault")).select("account_id", "resource", "fault")
+    files = stage(
+        measured.join(_inherited_run(resource, warehouse), "account_id", "left")
+        .join(taken, "account_id", "left")
+        .withColumns({"resource": F.lit(resource.name), "kept_segments": no_segments()})
+        .withColumns({"reason": F.coalesce("obstacle", "fault"), **placement})
+    )
+    refused = files.where(F.isnotnull("reason")).select("account_id", "resource", "reason")
     log_findings(logger, "CSV file not migrated", run.save_report(refused), run.report_path)
-    moved = files.where(F.isnull("fault"))
+
+    moved = run.written(files.where(F.isnull("reason")))
     moved_rows = rows.join(moved, "account_id", "left_semi").withColumns(placement)
     run.write(resource, moved_rows, formats_of(moved))
     run.commit(moved)
@@ -130,5 +129,16 @@ def csv_to_parquet_migration(
     """Move purchase-order history from CSV to typed Parquet; returns the Parquet rows."""
     tables = Tables(spark, data_dir)
     warehouse = Warehouse.on_top_of(tables, work_dir)
-    moved = migrate_to_parquet(tables.csv_rows, PO_LINES, warehouse)
+    moved = migrate_to_parquet(PO_LINES, warehouse)
     return compact(warehouse.read_feeds(PO_LINES, moved), PO_LINES, "row_id", "account_id")
+
+
+def _inherited_run(resource: Resource, warehouse: Warehouse) -> DataFrame:
+    """Per account what a migrated table's run record takes over, if possible from a CSV run."""
+    sound = prior_runs(warehouse.run_log()).where(is_feed_of(resource) & F.col("prior_sound"))
+    return greatest_per_key(sound, ["account_id"], [F.col("output_format") == CSV]).select(
+        "account_id",
+        F.lit(FULL_REFRESH if resource.is_snapshot else "incremental").alias("run_mode"),
+        F.col("prior_hash").alias("filters_hash"),
+        F.when(F.col("output_format") == CSV, F.col("prior_pull_id")).alias("pull_id"),
+    )

@@ -37,7 +37,8 @@ def append_changes(
         raise ConfigurationError(
             f"{resource.name} has a date cursor, which cannot be combined with a change number."
         )
-    stored = run.warehouse.read_feeds(resource, plan).groupBy("account_id").agg(
+    per_account = run.warehouse.read_feeds(resource, plan).groupBy("account_id")
+    stored = per_account.agg(
         F.max(CHANGE_NUMBER).alias("cursor_id"),
         F.count("*").alias("stored_rows"),
         F.max("row_id").alias("last_row_id"),
@@ -78,8 +79,12 @@ def _append(changes: DataFrame, feeds: DataFrame, resource: Resource, run: Run)
     if not formats:
         return
     carried = (*PLACEMENT, "first_row_id")
-    after_stored = (F.col("last_row_id") + 1).alias("row_id")
-    new = changes.join(grown.select("account_id", *carried, after_stored), "account_id")
+    new = (
+        changes.withColumn("row_id", F.monotonically_increasing_id())
+        .join(grown.select("account_id", "last_row_id", *carried), "account_id")
+        .withColumn("row_id", F.col("last_row_id") + 1 + F.col("row_id"))
+        .drop("last_row_id")
+    )
     old = run.warehouse.read_feeds(resource, grown.where(is_written_whole()), *carried)
     run.write(resource, old.unionByName(new), formats)
     record = {

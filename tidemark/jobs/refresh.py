@@ -16,6 +16,7 @@ from tidemark.jobs.outcomes import invalid_outcomes, is_published, log_report, w
 from tidemark.operators.dedup import distinct_records, repeat_counts, with_repeat_rate
 from tidemark.operators.merge import outside_window, replace_window, watermark_of
 from tidemark.plans.filters import wanted_records
+from tidemark.plans.run_records import TABLE_KEY
 from tidemark.plans.settings import configured_feeds, feeds_of_account
 from tidemark.plans.windows import STEADY, can_merge, in_mode, is_feed_of, plan_feeds
 from tidemark.resources import ALL_RESOURCES
@@ -190,8 +191,9 @@ def write_tables(resource: Resource, feeds: DataFrame, fresh: DataFrame, run: Ru
 
 def rows_held(report: DataFrame, resource: Resource, warehouse: Warehouse) -> DataFrame:
     """Read back what the feeds of a report now hold, each row with its `origin`."""
-    feeds = stage(warehouse.locate(report))
-    rows = warehouse.read_feeds(resource, feeds, "outcome", "mode", "window_start")
+    carried = ("outcome", "mode", "window_start")
+    feeds = stage(warehouse.locate(report.select(*TABLE_KEY, *carried)))
+    rows = warehouse.read_feeds(resource, feeds, *carried)
     return rows.withColumn("origin", origin(resource, refreshed=is_published()))
 
 

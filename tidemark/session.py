@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlparse
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # A page can be megabytes long, and the usual batch of 4096 of them would not fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Pages compress so well that the usual minimum of 1 MB is about a second of parsing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     # No row is too late for the streams, so their state is never evicted. Keep it off the heap,
     # and save only its changes with each batch.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -67,13 +70,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if configured is None and context.master.partition("[")[0] != "local":
+    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured and urlparse(configured).path.rstrip("/") not in (in_use or ""):
+        context.setCheckpointDir(configured)
+    elif not configured and not in_use:
+        if context.master.partition("[")[0] != "local":
             raise ConfigurationError(
                 "Set spark.checkpoint.dir to a folder that every executor can reach."
             )
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tidemark-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
     return configured or context.getCheckpointDir()
 
 
@@ -102,8 +107,14 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan with fewer splits than there are cores, ahead of costly work on each row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    """Share out a scan with fewer splits than there are cores, ahead of costly work on each row.
+
+    A stream is always shared out, as a micro-batch is often a single file.
+    """
+    spark = scan.sparkSession
+    if scan.isStreaming:
+        return scan.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 

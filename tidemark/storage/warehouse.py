@@ -86,37 +86,47 @@ class Warehouse:
         return feeds.drop("segments").join(self._locations(), list(TABLE_KEY), "left")
 
     def read(self, resource: Resource, output_format: str = PARQUET) -> DataFrame:
-        """The current rows of all accounts' tables of one resource and format."""
-        wanted = (F.col("resource") == resource.name) & (F.col("output_format") == output_format)
-        published = stage(self._locations().where(wanted & F.isnotnull("segments")))
-        rows = self.read_feeds(resource, published)
+        """The current rows of all accounts' tables of one resource and format.
+
+        A corrupt CSV row fails the job.
+        """
+        rows = _faultless(self.inspect(resource, output_format))
+        return rows.selectExpr(*resource.stored_schema.names)
+
+    def inspect(self, resource: Resource, output_format: str) -> DataFrame:
+        """Like `read`, but CSV rows have a column `fault`, and corrupt ones are returned."""
+        published = stage(self.published(resource, output_format))
+        parts = [self.inspect_feeds(resource, published)]
         if self.initial is not None:
             initial = self._initial_rows(resource, output_format)
-            return rows.unionByName(_faultless(initial.join(published, "account_id", "left_anti")))
-        if published.isEmpty():
+            parts.append(initial.join(published, "account_id", "left_anti"))
+        elif published.isEmpty():
             raise MissingTableError(
                 f"No {output_format} table of {resource.name} is in {self.versions.folder}."
             )
-        return rows
+        if output_format == PARQUET:
+            parts = [part.drop("fault") for part in parts]
+        return reduce(DataFrame.unionByName, parts)
 
-    def read_feeds(self, resource: Resource, feeds: DataFrame, *carried: str) -> DataFrame:
-        """The stored rows of located feeds of one resource, with the feeds' `carried` columns.
+    def published(self, resource: Resource, output_format: str) -> DataFrame:
+        """The tables of one resource and format that have been published here, located."""
+        wanted = (F.col("resource") == resource.name) & (F.col("output_format") == output_format)
+        return self._locations().where(wanted & F.isnotnull("segments"))
 
-        A corrupt CSV row fails the job.
-        """
+    def read_feeds(self, resource: Resource, feeds: DataFrame, *carried: str) -> DataFrame:
+        """Like `read` for some located feeds of one resource, adding their `carried` columns."""
         columns = (*resource.stored_schema.names, *carried)
         parts = self._parts(resource, feeds, carried)
         return reduce(DataFrame.union, (_faultless(part).selectExpr(*columns) for part in parts))
 
     def inspect_feeds(self, resource: Resource, feeds: DataFrame, *carried: str) -> DataFrame:
-        """Like `read_feeds`, but corrupt CSV rows are returned, with their `fault`."""
+        """Like `read_feeds`, but all rows have a column `fault`, and corrupt ones are returned."""
 
         def with_fault(part: DataFrame) -> DataFrame:
             fault = "fault" if "fault" in part.columns else "CAST(NULL AS string) AS fault"
             return part.selectExpr(*resource.stored_schema.names, *carried, fault)
 
-        parts = self._parts(resource, feeds, carried)
-        return reduce(DataFrame.union, map(with_fault, parts))
+        return reduce(DataFrame.union, map(with_fault, self._parts(resource, feeds, carried)))
 
     def last_report(self) -> DataFrame:
         """The report of the latest run that kept one."""

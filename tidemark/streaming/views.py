@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.records import unpacked
 from tidemark.operators.latest import greatest_per_key
 from tidemark.resources import CONTACTS, ODOMETER
-from tidemark.session import checkpoint
+from tidemark.schema import Resource
+from tidemark.session import checkpoint, spread
 from tidemark.sources.pages import decode_pages, is_good, is_success, page_records
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import Tables, of_resources
 from tidemark.sources.transport import TOO_MANY_REQUESTS
 from tidemark.streaming.runner import StreamJob
 from tidemark.streaming.sinks import AppendTable, KeyedTable
@@ -22,8 +23,7 @@ def stream_contacts_dedup(
     The 2xx responses that are not good are kept, whole, in the job's `set_aside` table.
     """
     job = job or StreamJob.trial(spark)
-    responses = Tables(spark, data_dir).response_stream(job.files_per_batch)
-    pages = decode_pages(responses.where(is_success(F.col("http_status"))), CONTACTS)
+    pages = _answered_pages(Tables(spark, data_dir), CONTACTS, job)
     response = F.struct("response_id", "pull_id", "page_number", "fetched_at", "verdict", "body")
     # Records and refused responses share one stream, so that each body is parsed once.
     sorted_out = pages.select(
@@ -59,8 +59,7 @@ def stream_latest_odometer(
 ) -> DataFrame:
     """Keep each vehicle's latest odometer reading from all good pages; returns that table."""
     job = job or StreamJob.trial(spark)
-    responses = Tables(spark, data_dir).response_stream(job.files_per_batch)
-    pages = decode_pages(responses, ODOMETER).where(is_good())
+    pages = _answered_pages(Tables(spark, data_dir), ODOMETER, job).where(is_good())
     vehicle, arrival = ["account_id", "vehicle_number"], ["response_id", "item_index"]
     recency = ["odometer_date", "odometer_history_id"]
     readings = (
@@ -99,6 +98,12 @@ def stream_fetch_health(
     return _keep_up_to_date(hourly, ["resource", "hour_start"], job, "fetch_health")
 
 
+def _answered_pages(tables: Tables, resource: Resource, job: StreamJob) -> DataFrame:
+    """The stream of a resource's 2xx responses, decoded."""
+    responses = of_resources(tables.response_stream(job.files_per_batch), [resource])
+    return decode_pages(spread(responses.where(is_success(F.col("http_status")))), resource)
+
+
 def _keep_up_to_date(aggregate: DataFrame, keys: list[str], job: StreamJob, name: str) -> DataFrame:
     table = KeyedTable(aggregate.sparkSession, job.path(name), aggregate.schema, keys)
     job.run(aggregate, table.upsert, mode="update")
