@@ -11,14 +11,14 @@ from tidemark.resources import ALL_RESOURCES, RESOURCES
 from tidemark.schema import Resource
 from tidemark.session import checkpoint, scratch_folder, stage
 from tidemark.sources.pages import (
-    decode_pages,
+    check_pages,
     is_good,
     item_members,
     open_envelopes,
     untyped_items,
     without_copies,
 )
-from tidemark.sources.pulls import PAGE_KEY, PULL_KEY, chosen_pages, read_pulls, walk
+from tidemark.sources.pulls import PAGE_KEY, PULL_KEY, one_per_page, read_pulls, walk
 from tidemark.sources.tables import Tables
 from tidemark.storage.versions import VersionedTable
 
@@ -41,8 +41,8 @@ def page_envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every pull where and why its pages end, and how much of its total it delivered."""
-    responses = Tables(spark, data_dir).responses
-    pages = checkpoint(chosen_pages(responses, *ALL_RESOURCES).drop("items"))
+    chosen = one_per_page(Tables(spark, data_dir).responses)
+    pages = checkpoint(check_pages(chosen, *ALL_RESOURCES).drop("body", "document", "items"))
     ends = stage(walk(pages))
     page, end, accepted = F.col("page_number"), F.col("end_page"), F.col("accepted")
     per_pull = pages.join(ends, list(PULL_KEY)).groupBy(*ends.columns)
@@ -149,7 +149,7 @@ def text_cleanup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_pages(without_copies(Tables(spark, data_dir).responses), *ALL_RESOURCES)
+    return check_pages(without_copies(Tables(spark, data_dir).responses), *ALL_RESOURCES)
 
 
 def _wire_names() -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Callable, Collection, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.functions.strict import CSV_TYPING, JSON_TYPING, Typing
+from tidemark.functions.strict import CSV_TYPING, Typing
 from tidemark.schema import Field, Resource
 
 type Resources = Collection[Resource]
@@ -56,9 +56,28 @@ def raw_items(document: str, path: str, resources: Resources) -> Column:
     return by_resource(resources, items)
 
 
-def pack_json_items(items: Column, resources: Resources) -> Column:
-    """Type the result of `raw_items` into an array of packed records."""
-    return _pack(items, resources, JSON_TYPING)
+def pack(raw_records: Column, resources: Resources, typing: Typing) -> Column:
+    """Type an array of raw records, such as `raw_items`, into an array of packed ones."""
+    rules = _rules(resources)
+
+    def values(raw: Column, rule: str) -> Column:
+        return F.transform(raw[rule], lambda value: typing.value(value, rules[rule])).alias(rule)
+
+    def typed(raw: Column) -> Column:
+        return F.struct(raw.alias("raw"), *(values(raw, rule) for rule in rules))
+
+    def bad_names(record: Column, rule: str) -> Column:
+        def is_bad(_: Column, index: Column) -> Column:
+            given = typing.is_given(record["raw"][rule][index], rules[rule])
+            return record[rule][index].isNull() & given
+
+        return F.filter(field_names(resources, rule), is_bad)
+
+    def packed(record: Column) -> Column:
+        bad_fields = F.concat(*(bad_names(record, rule) for rule in rules)).alias("bad_fields")
+        return F.struct(*(record[rule].alias(rule) for rule in rules), bad_fields)
+
+    return F.transform(F.transform(raw_records, typed), packed)
 
 
 def pack_csv_record(texts: str, resources: Resources) -> Column:
@@ -70,7 +89,7 @@ def pack_csv_record(texts: str, resources: Resources) -> Column:
 
         return _by_rule(resource, resources, cell, "string")
 
-    return _pack(F.array(by_resource(resources, record)), resources, CSV_TYPING)[0]
+    return pack(F.array(by_resource(resources, record)), resources, CSV_TYPING)[0]
 
 
 def packed_field(record: Column, resource: Resource, name: str) -> Column:
@@ -85,29 +104,6 @@ def unpacked(record: str, resource: Resource) -> list[str]:
     return [f"{record}.{rule}[{index}] AS {name}" for name, (rule, index) in places]
 
 
-def _pack(raw_records: Column, resources: Resources, typing: Typing) -> Column:
-    rules = _rules(resources)
-
-    def values(raw: Column, rule: str) -> Column:
-        return F.transform(raw[rule], lambda value: typing.value(value, rules[rule])).alias(rule)
-
-    def typed(raw: Column) -> Column:
-        return F.struct(raw.alias("raw"), *(values(raw, rule) for rule in rules))
-
-    def bad_names(record: Column, rule: str) -> Column:
-        def is_bad(_: Column, index: Column) -> Column:
-            given = typing.is_given(record["raw"][rule][index], rules[rule])
-            return record[rule][index].isNull() & given
-
-        return F.filter(field_names(resources, rule), is_bad)
-
-    def packed(record: Column) -> Column:
-        bad_fields = F.concat(*(bad_names(record, rule) for rule in rules)).alias("bad_fields")
-        return F.struct(*(record[rule].alias(rule) for rule in rules), bad_fields)
-
-    return F.transform(F.transform(raw_records, typed), packed)
-
-
 def _rules(resources: Resources) -> dict[str, Field]:
     """The typing rules in use, each with one of its fields."""
     return {field.rule: field for resource in resources for field in resource.fields}

@@ -51,6 +51,12 @@ def _json_value(raw: Column, field: Field) -> Column:
             return parse_text(text, field.type, WHITE_SPACE)
 
 
+def _json_value_without_text(raw: Column, field: Field) -> Column:
+    if field.type == "string":
+        return F.when(F.schema_of_variant(raw) == "STRING", "")
+    return _json_value(raw, field)
+
+
 def _json_is_given(raw: Column, field: Field) -> Column:
     given = raw.isNotNull() & ~F.is_variant_null(raw)
     return given & (strip(raw.cast("string")) != "") if field.blank_is_null else given
@@ -72,5 +78,7 @@ def _flag(text: Column, yes: str, no: str) -> Column:
 
 # Raw values are variants, or null for an absent key. Text is stripped first.
 JSON_TYPING = Typing(_json_value, _json_is_given)
+# Finds the same bad values, but saves the work of extracting text by leaving it empty.
+JSON_CHECKING = Typing(_json_value_without_text, _json_is_given)
 # Raw values are cells. An empty one is null, and text is taken as it stands.
 CSV_TYPING = Typing(_csv_value, lambda text, _: text != "")

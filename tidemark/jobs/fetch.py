@@ -27,6 +27,7 @@ from tidemark.storage.warehouse import Warehouse
 # a wrong page count can cost.
 PAGES_PER_WAVE = 10_000
 
+_REQUEST_KEY = ("account_id", "resource", "page_number")
 _ATTEMPT_SCHEMA = pa.schema(
     {
         "account_id": pa.int64(),
@@ -76,7 +77,8 @@ def fetch_pulls(
     last_pull_id, last_response_id = last_landed_ids(plan.sparkSession, landing_folder)
     wave, pages = requests.withColumn("page_number", F.lit(1)), None
     while not wave.isEmpty():
-        spread = wave.repartition(connections, "account_id", "resource", "page_number")
+        # An account's requests follow each other in a task, so that they can share a token.
+        spread = wave.repartition(connections, *_REQUEST_KEY).sortWithinPartitions(*_REQUEST_KEY)
         ids = {
             "pull_id": F.lit(last_pull_id + 1).cast("bigint"),
             "response_id": last_response_id + 1 + F.monotonically_increasing_id(),

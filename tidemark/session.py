@@ -106,18 +106,6 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan with fewer splits than there are cores, ahead of costly work on each row.
-
-    A stream is always shared out, as a micro-batch is often a single file.
-    """
-    spark = scan.sparkSession
-    if scan.isStreaming:
-        return scan.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    cores = spark.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A typed table without rows, which the optimizer drops from joins and unions."""
     columns = schema if isinstance(schema, str) else schema.toDDL()

@@ -14,7 +14,6 @@ from tidemark.functions.records import by_resource, field_names, pack_csv_record
 from tidemark.functions.rules import first_that_applies
 from tidemark.functions.text import matches_whole
 from tidemark.schema import Resource
-from tidemark.session import spread
 from tidemark.sources.tables import of_resources
 
 # A quoted cell, in which a quote is doubled, or a bare one. Nothing backtracks.
@@ -61,8 +60,10 @@ def check_csv_rows(csv_rows: DataFrame, *resources: Resource) -> DataFrame:
     reordered = F.transform(declared, lambda name: cells[F.array_position(header, name) - 1])
     texts = F.when(damage.isNull(), F.when(header.isNull(), cells).otherwise(reordered))
     ids = ("row_id", "account_id", "resource")
+    # Parsing a line costs far more than moving it, so the lines are first shared out evenly.
     return (
-        spread(of_resources(csv_rows, resources))
+        of_resources(csv_rows, resources)
+        .hint("rebalance")
         .select(*ids, computed_once(parts))
         .select(*ids, "header", computed_once({"damage": damage, "texts": texts}))
         .select(*ids, "header", "damage", _record(resources))

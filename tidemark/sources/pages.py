@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.barrier import computed_once
-from tidemark.functions.records import Resources, pack_json_items, raw_items, unpacked
+from tidemark.functions.records import Resources, pack, raw_items, unpacked
 from tidemark.functions.rules import first_that_applies
+from tidemark.functions.strict import JSON_CHECKING, JSON_TYPING, Typing
 from tidemark.functions.text import blank_to_null
 from tidemark.schema import Resource
 from tidemark.sources.tables import of_resources
@@ -72,10 +73,12 @@ def decode_pages(responses: DataFrame, *resources: Resource) -> DataFrame:
 
     A page with a bad value in any item gets the verdict `bad_value`.
     """
-    pages = open_envelopes(of_resources(responses, resources)).select("*", _items(resources))
-    has_bad_value = F.exists("items", lambda item: F.array_size(item["bad_fields"]) > 0)
-    verdict = F.when(has_bad_value, "bad_value").otherwise(F.col("verdict"))
-    return pages.withColumn("verdict", verdict)
+    return _with_items(responses, resources, JSON_TYPING)
+
+
+def check_pages(responses: DataFrame, *resources: Resource) -> DataFrame:
+    """A quicker `decode_pages` for when only verdicts and the items' `bad_fields` are wanted."""
+    return _with_items(responses, resources, JSON_CHECKING)
 
 
 def untyped_items(resources: Resources) -> Column:
@@ -95,10 +98,17 @@ def page_records(pages: DataFrame, resource: Resource, *carried: str) -> DataFra
     return items.selectExpr(*carried, "item_index", *unpacked("item", resource))
 
 
+def _with_items(responses: DataFrame, resources: tuple[Resource, ...], typing: Typing) -> DataFrame:
+    pages = open_envelopes(of_resources(responses, resources))
+    has_bad_value = F.exists("items", lambda item: F.array_size(item["bad_fields"]) > 0)
+    verdict = F.when(has_bad_value, "bad_value").otherwise(F.col("verdict"))
+    return pages.select("*", _items(resources, typing)).withColumn("verdict", verdict)
+
+
 @cache
-def _items(resources: tuple[Resource, ...]) -> Column:
+def _items(resources: tuple[Resource, ...], typing: Typing) -> Column:
     """The largest expression of a plan. It is built once, not again for every micro-batch."""
-    return computed_once({"items": pack_json_items(untyped_items(resources), resources)})
+    return computed_once({"items": pack(untyped_items(resources), resources, typing)})
 
 
 def _is_well_formed(objects: Column) -> Column:

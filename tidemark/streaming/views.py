@@ -7,7 +7,7 @@ from tidemark.functions.records import unpacked
 from tidemark.operators.latest import greatest_per_key
 from tidemark.resources import CONTACTS, ODOMETER
 from tidemark.schema import Resource
-from tidemark.session import checkpoint, spread
+from tidemark.session import checkpoint
 from tidemark.sources.pages import decode_pages, is_good, is_success, page_records
 from tidemark.sources.tables import Tables, of_resources
 from tidemark.sources.transport import TOO_MANY_REQUESTS
@@ -99,9 +99,11 @@ def stream_fetch_health(
 
 
 def _answered_pages(tables: Tables, resource: Resource, job: StreamJob) -> DataFrame:
-    """The stream of a resource's 2xx responses, decoded."""
+    """A resource's 2xx responses, decoded on all cores even if a batch is a single file."""
     responses = of_resources(tables.response_stream(job.files_per_batch), [resource])
-    return decode_pages(spread(responses.where(is_success(F.col("http_status")))), resource)
+    answered = responses.where(is_success(F.col("http_status")))
+    tasks = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
+    return decode_pages(answered.repartition(tasks), resource)
 
 
 def _keep_up_to_date(aggregate: DataFrame, keys: list[str], job: StreamJob, name: str) -> DataFrame:
