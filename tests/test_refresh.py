@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.folders import day, hash_of_no_filters
 from tidemark import (
+    CurrentTables,
     MissingTableError,
     SchemaMismatchError,
     Tables,
@@ -16,6 +17,7 @@ from tidemark import (
     export_state,
     refresh_all,
 )
+from tidemark.audits.runs import state_reconciliation
 from tidemark.jobs.convert import csv_to_parquet_migration, parquet_republish
 from tidemark.jobs.repair import rebootstrap_after_filter_change
 from tidemark.plans.run_records import is_sound
@@ -131,6 +133,10 @@ def test_an_account_stops_at_its_first_failure_and_others_go_on(folder, deployme
     assert "contacts failed first" in caplog.text
     assert deployment.warehouse().last_report().count() == len(report)
 
+    current = CurrentTables(deployment.spark, folder.path, deployment.work_dir)
+    states = state_reconciliation(deployment.spark, current).groupBy("state").count()
+    assert dict(states.collect()) == {"consistent": 4, "unrecorded": 2}
+
     exported = Tables(deployment.spark, f"{deployment.work_dir}-export")
     export_state(deployment.warehouse(), exported.folder)
     assert sorted(row.vin for row in exported.stored(ODOMETER).collect()) == ["new 2", "old 1"]

@@ -18,6 +18,7 @@ from tidemark.resources import CONTACTS, ENGINE_HOURS, ODOMETER, PO_LINES, VEHIC
 from tidemark.sources.landing import read_landing, stream_landing
 from tidemark.sources.tables import Tables
 from tidemark.sources.transport import HttpTransport, RetryPolicy
+from tidemark.storage.current import CurrentTables
 from tidemark.storage.warehouse import Warehouse
 from tidemark.streaming.refresh import StreamingRefresh
 from tidemark.streaming.runner import StreamJob
@@ -31,6 +32,7 @@ __all__ = [
     "VEHICLES",
     "ConcurrentRunError",
     "ConfigurationError",
+    "CurrentTables",
     "EmptyTableError",
     "HttpTransport",
     "MissingTableError",

@@ -23,7 +23,7 @@ from tidemark.functions.money import is_finite, total
 from tidemark.functions.rules import first_that_applies
 from tidemark.plans.settings import SOLD
 from tidemark.session import checkpoint
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 
 SALES_KNOWN_UNTIL = datetime(2025, 5, 1, tzinfo=UTC)
 REPAIRS_KNOWN_UNTIL = datetime(2025, 3, 1, tzinfo=UTC)
@@ -40,7 +40,7 @@ _MAX_LOG_PRICE = math.log(100_000_000)
 
 
 def resale_value_model(
-    spark: SparkSession, data_dir: str, train_until: datetime = SALES_KNOWN_UNTIL
+    spark: SparkSession, data_dir: DataDir, train_until: datetime = SALES_KNOWN_UNTIL
 ) -> DataFrame:
     """Estimate what each vehicle would fetch, from the sales before `train_until`.
 
@@ -54,7 +54,7 @@ def resale_value_model(
     splits = {"train": sold & (F.col("sold_date") < train_until), "test": sold}
     features = _resale_features()
     vehicles = checkpoint(
-        current_vehicles(Tables(spark, data_dir), *columns).select(
+        current_vehicles(tables_in(spark, data_dir), *columns).select(
             *VEHICLE_KEY,
             first_that_applies(splits, "score").alias("split"),
             F.when(sold, price).alias("actual_amount"),
@@ -74,7 +74,7 @@ def resale_value_model(
 
 
 def repair_system_classifier(
-    spark: SparkSession, data_dir: str, train_until: datetime = REPAIRS_KNOWN_UNTIL
+    spark: SparkSession, data_dir: DataDir, train_until: datetime = REPAIRS_KNOWN_UNTIL
 ) -> DataFrame:
     """Predict the repair system of lines from the words of their complaint and cause.
 
@@ -84,7 +84,7 @@ def repair_system_classifier(
     text = F.lower(F.concat_ws(" ", "complaint", "cause"))
     is_training = F.isnotnull("ata_code") & (F.col("repair_date") < train_until)
     lines = checkpoint(
-        current_lines(Tables(spark, data_dir), *columns).select(
+        current_lines(tables_in(spark, data_dir), *columns).select(
             "account_id",
             "po_details_id",
             repair_system().alias("actual_system"),
@@ -108,12 +108,12 @@ def repair_system_classifier(
     return predicted.select("account_id", "po_details_id", "actual_system", "predicted_system")
 
 
-def vehicle_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_usage_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Split the vehicles into five segments by age, monthly mileage and maintenance spend.
 
     The three measures are compared on a standardised logarithmic scale.
     """
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     months, odometer = F.col("months_in_service"), F.col("odometer")
     lines = current_lines(tables, "vehicle_number")
     spend = lines.groupBy(*VEHICLE_KEY).agg(total("amount").alias("total_amount"))

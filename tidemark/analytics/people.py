@@ -8,12 +8,12 @@ from tidemark.functions.text import email_key
 from tidemark.operators.graphs import follow_to_roots
 from tidemark.plans.settings import ACTIVE
 from tidemark.session import checkpoint, stage
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 
 
-def vehicle_driver_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_driver_contacts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each active vehicle with the newest contact of its email, and whether they have left."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     details = ("employee_id", "cell_phone", "cell_accepts_text")
     left_on, recency = ("termination_date", "deactivation_date"), ("last_change_date", "row_id")
     email = email_key("email").alias("driver_email")
@@ -33,9 +33,9 @@ def vehicle_driver_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def supervisor_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def supervisor_chains(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Follow each contact's supervisors to the top, or find that the line runs into a loop."""
-    contacts = checkpoint(current_contacts(Tables(spark, data_dir), "email", "supervisor_email"))
+    contacts = checkpoint(current_contacts(tables_in(spark, data_dir), "email", "supervisor_email"))
     owners = contacts.groupBy("account_id", email_key("email").alias("address")).agg(
         F.min("employee_id").alias("owner_id")
     )

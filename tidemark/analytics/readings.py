@@ -18,14 +18,14 @@ from tidemark.operators.ordering import along_groups
 from tidemark.resources import ENGINE_HOURS, ODOMETER
 from tidemark.schema import Resource
 from tidemark.session import stage
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 
 MAX_MILES_PER_DAY = 1500
 
 
-def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_readings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each vehicle's latest odometer and engine-hour reading, side by side."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
 
     def latest(resource: Resource, meter: str) -> DataFrame:
         date, recorded = f"{meter}_date", [f"{meter}_history_id", "row_id"]
@@ -38,10 +38,10 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return miles.join(hours, VEHICLE_KEY, "full")
 
 
-def odometer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def odometer_anomalies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Readings that are below the one before (`rollback`) or too far above it (`jump`)."""
     compared = along_groups(
-        usable_odometer_readings(Tables(spark, data_dir)),
+        usable_odometer_readings(tables_in(spark, data_dir)),
         VEHICLE_KEY,
         ["odometer_date"],
         before={"previous_date": F.col("odometer_date"), "previous_odometer": F.col("odometer")},
@@ -60,9 +60,9 @@ def odometer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repair_odometer_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_odometer_estimate(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Interpolate the mileage at each repair that lies between two readings of its vehicle."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     lines = current_lines(tables, "vehicle_number", "repair_date", "odometer").drop("amount")
     bracketed = join_as_of(
         lines.dropna(subset=["vehicle_number", "repair_date"]),
@@ -88,9 +88,9 @@ def repair_odometer_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vehicle_cost_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_cost_per_mile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each vehicle's maintenance spend between its first and last reading, per mile driven."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     first, last = F.min_by("odometer", "odometer_date"), F.max_by("odometer", "odometer_date")
     per_vehicle = usable_odometer_readings(tables).groupBy(*VEHICLE_KEY)
     periods = stage(

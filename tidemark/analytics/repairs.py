@@ -9,7 +9,7 @@ from tidemark.functions.time import MICROS_PER_DAY, micros_between
 from tidemark.operators.median import exact_medians
 from tidemark.operators.ordering import with_streak
 from tidemark.session import checkpoint, stage
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 
 # The vehicle number that shops enter when they do not know the vehicle.
 FILLER_VEHICLE = "00000000"
@@ -18,10 +18,10 @@ OUTLIER_FACTOR = 3
 MIN_PEERS = 5
 
 
-def repeat_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_repairs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Episodes in which a vehicle came back for the same repair, each time within thirty days."""
     needed = ["vehicle_number", "ata_code", "po_number", "repair_date"]
-    lines = current_lines(Tables(spark, data_dir), *needed, "vendor_id").dropna(subset=needed)
+    lines = current_lines(tables_in(spark, data_dir), *needed, "vendor_id").dropna(subset=needed)
     repair, order = [*VEHICLE_KEY, "ata_code"], ["repair_date", "po_details_id"]
     known = lines.where(F.col("vehicle_number") != FILLER_VEHICLE)
 
@@ -43,10 +43,10 @@ def repeat_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.where(came_back & (F.col("order_count") > 1)).drop("streak")
 
 
-def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_invoices(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Vendor invoices entered under several orders, whatever the case and punctuation."""
     needed = ["vendor_id", "po_number", "invoice_number"]
-    lines = current_lines(Tables(spark, data_dir), *needed).dropna(subset=needed)
+    lines = current_lines(tables_in(spark, data_dir), *needed).dropna(subset=needed)
     invoice = ("account_id", "vendor_id", "invoice_key")
     invoice_key = F.upper(F.regexp_replace("invoice_number", "[^A-Za-z0-9]", ""))
     orders = (
@@ -65,10 +65,10 @@ def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.where(F.col("order_count") > 1)
 
 
-def line_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_price_outliers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Lines whose unit cost is over three times the median for that repair across all accounts."""
     repair = ["ata_code", "type_"]
-    lines = current_lines(Tables(spark, data_dir), "vendor_id", *repair, "cost").drop("amount")
+    lines = current_lines(tables_in(spark, data_dir), "vendor_id", *repair, "cost").drop("amount")
     priced = checkpoint(lines.dropna(subset=repair).where(is_finite("cost") & (F.col("cost") > 0)))
     peers = exact_medians(priced, repair, "cost").where(F.col("size") >= MIN_PEERS)
     return (

@@ -8,7 +8,7 @@ from tidemark.functions.money import is_finite, total
 from tidemark.functions.rules import first_that_applies
 from tidemark.resources import PO_LINES
 from tidemark.session import checkpoint
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 
 LABOUR = "L"
 TOP_VENDORS = 5
@@ -19,10 +19,10 @@ QUANTILE_ACCURACY = 2000
 REACH_SKETCH_BITS = 13
 
 
-def po_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def po_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One row per purchase order, from the current version of each of its lines."""
     columns = ("po_number", "type_", "vehicle_number", "repair_date", "last_change_date")
-    lines = current_lines(Tables(spark, data_dir), *columns).where(F.isnotnull("po_number"))
+    lines = current_lines(tables_in(spark, data_dir), *columns).where(F.isnotnull("po_number"))
     return lines.groupBy("account_id", "po_number").agg(
         F.count("*").alias("line_count"),
         total("amount").alias("total_amount"),
@@ -33,9 +33,9 @@ def po_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def maintenance_spend_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def maintenance_spend_subtotals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Spend by account, month and repair system, with a subtotal per `level` and a grand total."""
-    lines = current_lines(Tables(spark, data_dir), "repair_date", "ata_code", "po_number")
+    lines = current_lines(tables_in(spark, data_dir), "repair_date", "ata_code", "po_number")
     classified = lines.withColumns(
         {
             "repair_month": F.trunc("repair_date", "month"),
@@ -54,10 +54,10 @@ def maintenance_spend_subtotals(spark: SparkSession, data_dir: str) -> DataFrame
     return totals.select("level", *groups.values(), "line_count", "order_count", "total_amount")
 
 
-def top_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_vendors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each account's five vendors with the highest spend, and their share of its vendor spend."""
     columns = ("vendor_id", "vendor_name", "po_number", "row_id")
-    lines = current_lines(Tables(spark, data_dir), *columns).where(F.isnotnull("vendor_id"))
+    lines = current_lines(tables_in(spark, data_dir), *columns).where(F.isnotnull("vendor_id"))
     named_row = F.when(F.isnotnull("vendor_name"), F.col("row_id"))
     vendors = checkpoint(
         lines.groupBy("account_id", "vendor_id").agg(
@@ -86,9 +86,9 @@ def top_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cost_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Typical and high unit costs per repair system and line type, across all accounts."""
-    lines = current_lines(Tables(spark, data_dir), "ata_code", "type_", "cost")
+    lines = current_lines(tables_in(spark, data_dir), "ata_code", "type_", "cost")
     quantiles = F.percentile_approx("cost", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         lines.where(is_finite("cost"))
@@ -100,9 +100,9 @@ def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_vendor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_vendor_reach(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate the vehicles that each vendor served per quarter and, with a null quarter, ever."""
-    lines = Tables(spark, data_dir).stored(PO_LINES)
+    lines = tables_in(spark, data_dir).stored(PO_LINES)
     vehicles = F.hll_sketch_agg(F.xxhash64("account_id", "vehicle_number"), REACH_SKETCH_BITS)
     quarters = (
         lines.dropna(subset=["vendor_id", "vehicle_number", "repair_date"])

@@ -11,14 +11,14 @@ from tidemark.operators.latest import VERSION_ORDER, greatest_per_key
 from tidemark.operators.ordering import with_streak
 from tidemark.resources import PO_LINES, VEHICLES
 from tidemark.session import stage
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, Tables, tables_in
 
 VIN_LENGTH = 17
 
 
-def po_lines_with_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+def po_lines_with_vehicle(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every stored order line with its vehicle's current master data, if `matched`."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     master_data = ("vin", "asset_type", "make_vin", "model_vin", "model_year", "status_code")
     vehicles = current_vehicles(tables, *master_data).withColumn("matched", F.lit(True))
     joined = tables.stored(PO_LINES).drop("vin").join(stage(vehicles), VEHICLE_KEY, "left")
@@ -35,9 +35,9 @@ def po_lines_with_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def po_lines_vehicle_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def po_lines_vehicle_as_of(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each current order line with the lessee, status and email its vehicle had at the repair."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     charged = join_as_of(
         current_lines(tables, "vehicle_number", "repair_date"),
         _dated_versions(tables),
@@ -56,10 +56,10 @@ def po_lines_vehicle_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vehicle_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_status_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Condense each vehicle's versions into periods of unchanged status, lessee and email."""
     state = F.struct("status_code", "lessee_code", F.lower("email").alias("driver_email"))
-    versions = _dated_versions(Tables(spark, data_dir))
+    versions = _dated_versions(tables_in(spark, data_dir))
     numbered = with_streak(
         versions.select(*VEHICLE_KEY, "version_date", state.alias("state")),
         VEHICLE_KEY,
@@ -76,12 +76,12 @@ def vehicle_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.select(*VEHICLE_KEY, "valid_from", "valid_to", "state.*", "version_count")
 
 
-def vehicle_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_identity_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group the vehicles of all accounts that chains of shared VINs or plates show to be one asset.
 
     A group is named after its member with the lowest account and vehicle number.
     """
-    versions = Tables(spark, data_dir).stored(VEHICLES).where(F.isnotnull("vehicle_number"))
+    versions = tables_in(spark, data_dir).stored(VEHICLES).where(F.isnotnull("vehicle_number"))
     node = F.struct(*VEHICLE_KEY).alias("node")
     marks = stage(versions.select(node, F.explode(_identifying_marks()).alias("mark")).distinct())
     # Linking every bearer of a mark to the lowest one connects them all without pairing them.

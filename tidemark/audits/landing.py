@@ -19,11 +19,11 @@ from tidemark.sources.pages import (
     without_copies,
 )
 from tidemark.sources.pulls import PAGE_KEY, PULL_KEY, one_per_page, read_pulls, walk
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 from tidemark.storage.versions import VersionedTable
 
 
-def page_envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_envelope_scan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give every landed response its verdict, with the envelope's values if it is well-formed."""
     return _all_responses(spark, data_dir).select(
         "response_id",
@@ -39,9 +39,9 @@ def page_envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def pull_completeness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Say for every pull where and why its pages end, and how much of its total it delivered."""
-    chosen = one_per_page(Tables(spark, data_dir).responses)
+    chosen = one_per_page(tables_in(spark, data_dir).responses)
     pages = checkpoint(check_pages(chosen, *ALL_RESOURCES).drop("body", "document", "items"))
     ends = stage(walk(pages))
     page, end, accepted = F.col("page_number"), F.col("end_page"), F.col("accepted")
@@ -53,9 +53,9 @@ def pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count for every accepted pull how many of its records are exact repeats."""
-    pulls = read_pulls(Tables(spark, data_dir).responses, *ALL_RESOURCES)
+    pulls = read_pulls(tables_in(spark, data_dir).responses, *ALL_RESOURCES)
     records = pulls.walked_pages().select(*PULL_KEY, F.explode("items").alias("record"))
     distinct = records.groupBy(*PULL_KEY, "record").agg(F.count("*").alias("copies"))
     counts = distinct.groupBy(*PULL_KEY).agg(*repeat_counts())
@@ -64,7 +64,7 @@ def dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bad_value_quarantine(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """Publish every item with a bad value, whole, to a quarantine table; returns the bad values."""
     item, source = ("response_id", "item_index"), ("account_id", "resource", "pull_id")
@@ -92,9 +92,9 @@ def bad_value_quarantine(
     )
 
 
-def wire_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def wire_schema_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the keys that items carry: to find new ones that are dropped, and fields never sent."""
-    pages = open_envelopes(without_copies(Tables(spark, data_dir).responses))
+    pages = open_envelopes(without_copies(tables_in(spark, data_dir).responses))
     key_sets = F.explode(F.transform(item_members(), F.map_keys)).alias("key_names")
     # Most items have the same keys, so they are counted per set of keys before the sets are opened.
     seen = (
@@ -127,7 +127,7 @@ def wire_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def text_cleanup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_cleanup_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count per text field how many values of good pages are missing, blank, padded or clean."""
     pages = _all_responses(spark, data_dir).where(is_good())
     texts = untyped_items(ALL_RESOURCES)["strings"].cast("array<array<string>>")
@@ -148,8 +148,8 @@ def text_cleanup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.drop("place")
 
 
-def _all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_pages(without_copies(Tables(spark, data_dir).responses), *ALL_RESOURCES)
+def _all_responses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    return check_pages(without_copies(tables_in(spark, data_dir).responses), *ALL_RESOURCES)
 
 
 def _wire_names() -> Column:

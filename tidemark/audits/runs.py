@@ -13,23 +13,23 @@ from tidemark.plans.run_records import TABLE_KEY, is_sound, lost_its_watermark,
 from tidemark.plans.windows import plan_of
 from tidemark.resources import ALL_RESOURCES
 from tidemark.schema import Resource
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 from tidemark.storage.formats import PARQUET
 
 
-def run_log_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_log_checks(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List every rule that a run record breaks."""
     rules = {**soundness_rules(), "rows_without_watermark": lost_its_watermark()}
     broken = F.explode(all_that_apply(rules)).alias("rule")
-    return Tables(spark, data_dir).run_log.select("run_id", broken, "account_id", "resource")
+    return tables_in(spark, data_dir).run_log.select("run_id", broken, "account_id", "resource")
 
 
-def run_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_history_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare each sound run with the one before it on the same table.
 
     Shrinking counts, watermarks that move backward and long idle times stand out.
     """
-    runs = Tables(spark, data_dir).run_log.where(is_sound())
+    runs = tables_in(spark, data_dir).run_log.where(is_sound())
     watermark = F.col("most_recent_record_utc")
     facts = ("run_id", "run_completed_utc", "record_count", "most_recent_record_utc")
     compared = along_groups(
@@ -57,9 +57,9 @@ def run_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def state_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare each Parquet feed's real row count and watermark with its latest run record."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
 
     def measure(resource: Resource) -> DataFrame:
         per_account = tables.stored(resource).groupBy("account_id")

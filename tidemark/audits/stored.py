@@ -11,15 +11,15 @@ from tidemark.resources import ALL_RESOURCES, ENGINE_HOURS, ODOMETER, PO_LINES,
 from tidemark.schema import Resource
 from tidemark.session import stage
 from tidemark.sources.csv_state import check_csv_rows
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 
 # Sketches of 2^12 buckets, whose standard error is about 1.6%.
 PROFILE_SKETCH_BITS = 12
 
 
-def csv_state_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_state_check(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Say for every stored CSV file what hand edits have broken, and whether it is `clean`."""
-    rows = check_csv_rows(Tables(spark, data_dir).csv_rows, *ALL_RESOURCES)
+    rows = check_csv_rows(tables_in(spark, data_dir).csv_rows, *ALL_RESOURCES)
     declared, bad_fields = field_names(ALL_RESOURCES), F.col("record.bad_fields")
     faults = {
         "wrong_column_rows": F.col("damage") == "wrong_columns",
@@ -41,9 +41,9 @@ def csv_state_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.withColumn("clean", F.greatest(*faults) == 0)
 
 
-def scope_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def scope_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Set each valid account's scope against the lessee codes in its vehicles and order lines."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     accounts = stage(valid_accounts(tables.accounts, tables.resource_configs))
     scope_codes = accounts.select("account_id", F.posexplode("scope").alias("place", "lessee_code"))
 
@@ -66,9 +66,9 @@ def scope_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count per table and account the lines and readings that point to no stored vehicle."""
-    tables, key = Tables(spark, data_dir), ["account_id", "vehicle_number"]
+    tables, key = tables_in(spark, data_dir), ["account_id", "vehicle_number"]
     mentions = (
         tables.stored(resource).select(F.lit(resource.table).alias("table_name"), *key)
         for resource in (PO_LINES, ODOMETER, ENGINE_HOURS)
@@ -93,9 +93,9 @@ def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_field_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count nulls and estimate distinct values of every stored field, in one scan per table."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
 
     def field_profile(name: str) -> str:
         sketch = f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {PROFILE_SKETCH_BITS})"

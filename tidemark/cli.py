@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tidemark.catalog import JOBS
 from tidemark.session import STARTUP_SETTINGS
+from tidemark.storage.current import CurrentTables
 from tidemark.streaming.runner import StreamJob
 
 
@@ -22,6 +23,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder with the settings, pages and stored tables")
         command.add_argument("--output", help="write the result as Parquet to this new folder")
+        command.add_argument(
+            "--state-from", metavar="WAREHOUSE", help="read stored tables and run records from here"
+        )
         if "work_dir" in takes or "job" in takes:
             command.add_argument(
                 "--work-dir", help="folder to publish to and resume from; default: a trial run"
@@ -50,7 +54,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tidemark").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"tidemark {arguments.job}").config(map=STARTUP_SETTINGS)
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
-    result = JOBS[arguments.job](spark, arguments.data_dir, **options)
+    data = arguments.data_dir
+    if arguments.state_from:
+        data = CurrentTables(spark, data, arguments.state_from)
+    result = JOBS[arguments.job](spark, data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -8,12 +8,12 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 # Reaches back beyond any date that a record can have, yet cannot overflow a timestamp.
-_LONGEST_SPAN_DAYS = 100_000_000
+LONGEST_SPAN_DAYS = 100_000_000
 
 
 def days_before(instant: Column | str, days: Column | str) -> Column:
     """The instant a whole number of days earlier."""
-    span = F.least(days, F.lit(_LONGEST_SPAN_DAYS)) * MICROS_PER_DAY
+    span = F.least(days, F.lit(LONGEST_SPAN_DAYS)) * MICROS_PER_DAY
     return F.timestamp_micros(F.unix_micros(instant) - span)
 
 

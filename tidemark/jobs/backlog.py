@@ -13,7 +13,7 @@ from tidemark.resources import PO_LINES
 from tidemark.schema import Resource
 from tidemark.session import checkpoint, stage
 from tidemark.sources.pulls import of_unapplied_pulls, read_pulls
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.segments import kept_segments
 from tidemark.storage.warehouse import Run, Warehouse, writable
@@ -52,10 +52,10 @@ def replay_backlog(
 
 
 def refresh_backlog_replay(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """Apply all waiting purchase-order pulls, each with the window that the one before leaves."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     warehouse = Warehouse.on_top_of(tables, work_dir)
     run = warehouse.begin()
     plan = plan_selected(tables, warehouse, is_feed_of(PO_LINES, PARQUET))

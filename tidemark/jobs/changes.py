@@ -16,7 +16,7 @@ from tidemark.resources import ODOMETER, PO_LINES
 from tidemark.schema import Resource
 from tidemark.session import checkpoint, scratch_folder, stage
 from tidemark.sources.pulls import of_latest_pulls, read_pulls
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.versions import VersionedTable
 from tidemark.storage.warehouse import Warehouse
@@ -41,10 +41,10 @@ def keyed_changes(old: DataFrame, new: DataFrame, resource: Resource) -> DataFra
 
 
 def refresh_change_feed(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """Publish the inserts, updates and deletes that the next purchase-order refresh amounts to."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     warehouse = Warehouse.on_top_of(tables)
     plan = plan_selected(tables, warehouse, is_feed_of(PO_LINES, PARQUET) & can_merge())
     (draft,) = draft_all(plan, [PO_LINES], tables.responses, warehouse)
@@ -57,13 +57,13 @@ def refresh_change_feed(
     return compact(table.read(), PO_LINES, "account_id", "change_type")
 
 
-def lookback_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookback_misses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count pulled lines from before the window that the stored table lacks.
 
     They arrived late or were corrected without a new change date. `lookback_needed_days` is the
     setting that would have caught them all.
     """
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     plan = stage(plan_of(tables).where(is_feed_of(PO_LINES, PARQUET) & can_merge()))
     pulls = read_pulls(of_latest_pulls(tables.responses, [PO_LINES], plan), PO_LINES)
 
@@ -105,9 +105,9 @@ def lookback_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_diff(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the vehicles that appear, vanish or change if the latest odometer pull is swapped in."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     feeds = configured_feeds(tables.accounts, tables.resource_configs)
     feeds = stage(feeds.where(is_feed_of(ODOMETER, PARQUET)))
     pulls = read_pulls(of_latest_pulls(tables.responses, [ODOMETER], feeds), ODOMETER)

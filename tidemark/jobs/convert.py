@@ -16,7 +16,7 @@ from tidemark.reporting import log_findings
 from tidemark.resources import ALL_RESOURCES, PO_LINES, VEHICLES
 from tidemark.schema import Resource
 from tidemark.session import empty_table, scratch_folder, stage
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, Tables, tables_in
 from tidemark.storage.formats import CSV, DEFAULT_CODEC, NO_CODEC, PARQUET, FileFormat
 from tidemark.storage.segments import no_segments
 from tidemark.storage.versions import VersionedTable
@@ -52,10 +52,7 @@ def export_csv(
 
 
 def export_state(warehouse: Warehouse, folder: str) -> None:
-    """Write the current Parquet tables and the run log to `folder`, laid out like a data folder.
-
-    That gives plain files to other tools, and the refreshed state to the analyses.
-    """
+    """Write the current Parquet tables and run log to `folder`, as plain files for other tools."""
     target = Tables(warehouse.spark, folder)
     for resource in ALL_RESOURCES:
         try:
@@ -103,9 +100,11 @@ def migrate_to_parquet(
     return moved
 
 
-def parquet_republish(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def parquet_republish(
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
+) -> DataFrame:
     """Rewrite purchase-order lines in each account's codec; returns them as read back."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     warehouse = Warehouse.on_top_of(tables, work_dir)
     feeds = configured_feeds(tables.accounts, tables.resource_configs)
     republished = republish(feeds.where(is_feed_of(PO_LINES, PARQUET)), PO_LINES, warehouse)
@@ -113,9 +112,9 @@ def parquet_republish(spark: SparkSession, data_dir: str, work_dir: str | None =
     return compact(rows, PO_LINES, "row_id", "account_id", "compression")
 
 
-def csv_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def csv_export(spark: SparkSession, data_dir: DataDir, work_dir: str | None = None) -> DataFrame:
     """Hand the vehicle table over as CSV; returns what a reader of those files gets."""
-    stored = Tables(spark, data_dir).stored(VEHICLES)
+    stored = tables_in(spark, data_dir).stored(VEHICLES)
     if stored.isEmpty():
         logger.warning("There are no vehicles, so no CSV table is published")
         return compact(stored, VEHICLES, "row_id", "account_id")
@@ -124,10 +123,10 @@ def csv_export(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 
 def csv_to_parquet_migration(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """Move purchase-order history from CSV to typed Parquet; returns the Parquet rows."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     warehouse = Warehouse.on_top_of(tables, work_dir)
     moved = migrate_to_parquet(PO_LINES, warehouse)
     return compact(warehouse.read_feeds(PO_LINES, moved), PO_LINES, "row_id", "account_id")

@@ -15,7 +15,7 @@ from tidemark.resources import ODOMETER
 from tidemark.schema import Resource
 from tidemark.session import checkpoint, stage
 from tidemark.sources.pulls import read_pulls
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.segments import first_row_id, is_written_whole, kept_segments
 from tidemark.storage.warehouse import PLACEMENT, Run, Warehouse, formats_of, writable
@@ -56,9 +56,11 @@ def append_changes(
     return changes
 
 
-def record_id_delta(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def record_id_delta(
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
+) -> DataFrame:
     """Append the odometer readings that changed since the stored ones, and return them."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     warehouse = Warehouse.on_top_of(tables, work_dir)
     run = warehouse.begin()
     plan = plan_selected(tables, warehouse, is_feed_of(ODOMETER, PARQUET))

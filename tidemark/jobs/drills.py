@@ -13,7 +13,7 @@ from tidemark.plans.windows import STEADY, in_mode, is_feed_of
 from tidemark.resources import CONTACTS, PO_LINES
 from tidemark.schema import Resource
 from tidemark.session import checkpoint
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 from tidemark.storage.formats import PARQUET, FileFormat
 from tidemark.storage.warehouse import Run, Warehouse
 
@@ -37,13 +37,13 @@ class StoppedBeforeCommit(Run):
         raise Stopped
 
 
-def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_restart_after_stop(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stop a purchase-order refresh twice, let a third one finish, and measure the warehouse.
 
     Per feed: the rows a reader saw after the first stop, the final table's size and watermark, and
     the number of run records added. Each attempt knows only what is on disk.
     """
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     warehouse = Warehouse.on_top_of(tables)
 
     def attempt(kind_of_run: type[Run]) -> DataFrame:
@@ -76,12 +76,12 @@ def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_twice(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Refresh contacts twice from the same pages, and count what the second run changed.
 
     That is nothing, unless deletions moved the watermark back and so opened an earlier window.
     """
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     warehouse = Warehouse.on_top_of(tables)
 
     def run_once(name: str) -> tuple[DataFrame, DataFrame]:

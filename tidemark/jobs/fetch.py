@@ -19,7 +19,7 @@ from tidemark.session import checkpoint, ship_code, stage
 from tidemark.sources.landing import land, last_landed_ids
 from tidemark.sources.pages import open_envelopes
 from tidemark.sources.pulls import PULL_KEY, one_per_page, walk
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 from tidemark.sources.transport import RetryPolicy, Transport
 from tidemark.storage.warehouse import Warehouse
 
@@ -93,9 +93,9 @@ def fetch_pulls(
         wave = stage(_pages_called_for(pages).join(requests, ["account_id", "resource"]))
 
 
-def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_plan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show what each feed would ask of the source: one row per query parameter."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     feeds = configured_feeds(tables.accounts, tables.resource_configs)
     requests = feed_requests(plan_run(feeds, Warehouse.on_top_of(tables)))
     parameter = F.explode("parameters").alias("parameter", "value")

@@ -17,7 +17,7 @@ from tidemark.resources import CONTACTS, PO_LINES, resource_named
 from tidemark.session import configure
 from tidemark.sources.landing import read_landing
 from tidemark.sources.pulls import Pulls, chosen_pages, of_latest_pulls, read_pulls, walk
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 
 logger = logging.getLogger(__name__)
 
@@ -58,17 +58,17 @@ def load_landing_folder(spark: SparkSession, folder: str, resource_name: str) ->
     return _loaded(numbered.select(*leading, *resource.columns), pulls)
 
 
-def one_shot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_shot_load(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The purchase-order lines in the latest pull of every valid account, typed and distinct."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     accounts = valid_accounts(tables.accounts, tables.resource_configs)
     records = load_latest(tables.responses, PO_LINES.name, accounts).records
     return compact(records, PO_LINES, "account_id")
 
 
-def contacts_dedup_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def contacts_dedup_in_order(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each contact pull without its repeats, in order of first occurrence and with the `copies`."""
-    records = read_pulls(Tables(spark, data_dir).responses, CONTACTS).records(CONTACTS)
+    records = read_pulls(tables_in(spark, data_dir).responses, CONTACTS).records(CONTACTS)
     numbered = with_position(distinct_records(records, CONTACTS, _PULL), _PULL, ["first_seen"])
     return compact(numbered, CONTACTS, *_PULL, "position", "copies")
 

@@ -15,7 +15,7 @@ from tidemark.resources import PO_LINES, VEHICLES
 from tidemark.schema import Resource
 from tidemark.session import checkpoint, scratch_folder, stage
 from tidemark.sources.pulls import of_latest_pulls, read_pulls
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.versions import VersionedTable
 from tidemark.storage.warehouse import Run, Warehouse
@@ -34,10 +34,10 @@ def bootstrap_again(
 
 
 def rebootstrap_after_filter_change(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """Load vehicle feeds anew whose filters changed; returns their `archived` and `live` rows."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     warehouse = Warehouse.on_top_of(tables, work_dir)
     run = warehouse.begin()
     refused = is_feed_of(VEHICLES, PARQUET) & (F.col("blocked") == "filter_changed")
@@ -74,10 +74,10 @@ def backfill(stored: DataFrame, responses: DataFrame, resource: Resource, folder
 
 
 def replace_window_sorted(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """Replace all purchase-order history that the latest pulls cover, whatever the settings."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     folder = work_dir or scratch_folder(spark, "backfill")
     rows = backfill(tables.stored(PO_LINES), tables.responses, PO_LINES, folder)
     return compact(rows, PO_LINES, "account_id", "position", "origin")

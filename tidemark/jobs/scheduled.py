@@ -13,7 +13,7 @@ from tidemark.plans.settings import configured_feeds
 from tidemark.plans.windows import BOOTSTRAP, FULL_REFRESH, STEADY, in_mode, is_feed_of
 from tidemark.resources import CONTACTS, ENGINE_HOURS, ODOMETER, PO_LINES, VEHICLES
 from tidemark.schema import Resource
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, Tables, tables_in
 from tidemark.storage.formats import CSV, PARQUET
 from tidemark.storage.warehouse import Warehouse
 
@@ -33,10 +33,10 @@ def refresh_selected(
 
 
 def refresh_all_resources(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """Refresh every resource of every account, and say how each configured entry fared."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     warehouse = Warehouse.on_top_of(tables, work_dir)
     report = refresh_all(tables.accounts, tables.resource_configs, tables.responses, warehouse)
     return report.select(
@@ -51,63 +51,63 @@ def refresh_all_resources(
 
 
 def po_lines_incremental_refresh(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """Replace the lookback window of the purchase-order lines; returns what the feeds then hold."""
-    return _refresh_parquet(Tables(spark, data_dir), work_dir, PO_LINES, STEADY)
+    return _refresh_parquet(tables_in(spark, data_dir), work_dir, PO_LINES, STEADY)
 
 
 def vehicles_incremental_refresh(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """Replace the lookback window of the vehicle master, under each feed's status filter."""
-    return _refresh_parquet(Tables(spark, data_dir), work_dir, VEHICLES, STEADY)
+    return _refresh_parquet(tables_in(spark, data_dir), work_dir, VEHICLES, STEADY)
 
 
 def contacts_incremental_refresh(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """Replace the lookback window of the contacts, whose pulls repeat many records."""
-    return _refresh_parquet(Tables(spark, data_dir), work_dir, CONTACTS, STEADY)
+    return _refresh_parquet(tables_in(spark, data_dir), work_dir, CONTACTS, STEADY)
 
 
 def vehicles_full_refresh(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the vehicle master of feeds that are not incremental, under their own filters."""
-    return _refresh_parquet(Tables(spark, data_dir), work_dir, VEHICLES, FULL_REFRESH)
+    return _refresh_parquet(tables_in(spark, data_dir), work_dir, VEHICLES, FULL_REFRESH)
 
 
 def odometer_snapshot_refresh(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """Swap in each account's latest odometer pull, unless it is rejected or empty."""
-    return _refresh_parquet(Tables(spark, data_dir), work_dir, ODOMETER, FULL_REFRESH)
+    return _refresh_parquet(tables_in(spark, data_dir), work_dir, ODOMETER, FULL_REFRESH)
 
 
 def engine_hours_snapshot_refresh(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """Swap in each account's latest engine-hours pull, unless it is rejected or empty."""
-    return _refresh_parquet(Tables(spark, data_dir), work_dir, ENGINE_HOURS, FULL_REFRESH)
+    return _refresh_parquet(tables_in(spark, data_dir), work_dir, ENGINE_HOURS, FULL_REFRESH)
 
 
 def po_lines_bootstrap(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """First load of incremental purchase-order feeds, in either format; returns the new tables."""
-    rows = _published_rows(Tables(spark, data_dir), work_dir, None, BOOTSTRAP)
+    rows = _published_rows(tables_in(spark, data_dir), work_dir, None, BOOTSTRAP)
     return compact(rows, PO_LINES, "account_id")
 
 
 def csv_incremental_refresh(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """Replace the window of purchase-order lines kept as CSV; returns the new files' rows.
 
     A feed whose stored file is corrupt is reported and left as it is.
     """
-    rows = _published_rows(Tables(spark, data_dir), work_dir, CSV, STEADY)
+    rows = _published_rows(tables_in(spark, data_dir), work_dir, CSV, STEADY)
     return compact(rows, PO_LINES, "account_id", "origin")
 
 

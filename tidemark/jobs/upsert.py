@@ -10,7 +10,7 @@ from tidemark.resources import VEHICLES
 from tidemark.schema import Resource
 from tidemark.session import scratch_folder
 from tidemark.sources.pulls import read_pulls
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 from tidemark.storage.versions import VersionedTable
 
 # Where a row was pulled; null for a row taken from the stored versions, which so loses ties.
@@ -51,10 +51,10 @@ class CurrentTable:
 
 
 def vehicles_current_upsert(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """Keep one current row per vehicle, from the stored versions and all accepted pulls."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     vehicles = CurrentTable(spark, work_dir or scratch_folder(spark, "current"), VEHICLES)
     vehicles.start_from(tables.stored(VEHICLES))
     vehicles.upsert(read_pulls(tables.responses, VEHICLES).records(VEHICLES))

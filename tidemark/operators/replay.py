@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tidemark.functions.time import MICROS_PER_DAY, MICROS_PER_MILLI
+from tidemark.functions.time import LONGEST_SPAN_DAYS, MICROS_PER_DAY, MICROS_PER_MILLI
 from tidemark.session import checkpoint, ship_code, stage
 
 # Instants are microseconds since the epoch here.
@@ -138,7 +138,7 @@ def _replay_account(rows: Iterator[dict]) -> list[dict]:
 
 
 def _window_start(watermark: int, lookback_days: int, earliest_start: int | None) -> int:
-    anchor = watermark - lookback_days * MICROS_PER_DAY
+    anchor = watermark - min(lookback_days, LONGEST_SPAN_DAYS) * MICROS_PER_DAY
     start = anchor if earliest_start is None else max(anchor, earliest_start)
     return start - start % MICROS_PER_MILLI
 

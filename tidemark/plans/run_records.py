@@ -7,7 +7,7 @@ from tidemark.functions.rules import first_that_applies
 from tidemark.functions.text import matches_whole
 from tidemark.operators.latest import greatest_per_key
 from tidemark.resources import WATERMARKED_NAMES
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 from tidemark.storage.formats import CODECS, FORMATS
 
 # An account has one table, and one history of runs, per resource and format.
@@ -77,6 +77,6 @@ def prior_runs(run_log: DataFrame) -> DataFrame:
     )
 
 
-def prior_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def prior_run(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show for every table the run record that its next refresh would start from."""
-    return prior_runs(Tables(spark, data_dir).run_log).drop("prior_pull_id")
+    return prior_runs(tables_in(spark, data_dir).run_log).drop("prior_pull_id")

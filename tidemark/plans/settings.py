@@ -7,7 +7,7 @@ from tidemark.functions.rules import all_that_apply
 from tidemark.functions.text import blank_to_null, strip
 from tidemark.resources import RESOURCES, SNAPSHOT_NAMES, VEHICLES
 from tidemark.session import configure
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 from tidemark.storage.formats import CODECS, CSV, DEFAULT_CODEC, FORMATS, NO_CODEC, PARQUET
 
 DEFAULT_LOOKBACK_DAYS = 7
@@ -78,9 +78,9 @@ def feeds_of_account() -> WindowSpec:
     return Window.partitionBy("account_id")
 
 
-def config_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def config_checks(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List every rule that an account's settings break, so that it can be fixed before a run."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     checked = checked_accounts(tables.accounts, tables.resource_configs)
     return checked.select("account_id", F.explode("broken_rules").alias("rule"))
 

@@ -13,7 +13,7 @@ from tidemark.plans.settings import configured_feeds, feeds_of_account
 from tidemark.reporting import log_findings
 from tidemark.schema import Resource
 from tidemark.session import checkpoint
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, Tables, tables_in
 
 logger = logging.getLogger(__name__)
 
@@ -90,9 +90,9 @@ def has_gap() -> Column:
     return F.coalesce(can_merge() & (F.col("floor_utc") > F.col("anchor")), F.lit(False))
 
 
-def refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_plan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show each feed's mode and window with all that went into them, without running anything."""
-    return plan_of(Tables(spark, data_dir)).select(
+    return plan_of(tables_in(spark, data_dir)).select(
         "account_id",
         "resource",
         "mode",
@@ -107,9 +107,9 @@ def refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the feeds whose floor date shortens the lookback or skips changes never pulled."""
-    gaps = plan_of(Tables(spark, data_dir)).where(has_gap())
+    gaps = plan_of(tables_in(spark, data_dir)).where(has_gap())
     return gaps.select(
         "account_id",
         "resource",
@@ -121,9 +121,9 @@ def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def filter_change_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_change_guard(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare each feed's fingerprint with its prior run's; a conflict refuses the account."""
-    tables = Tables(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     plan = checkpoint(plan_of(tables))
     conflict = F.col("blocked").eqNullSafe("filter_changed")
     message = conflict_message(tables.stored_location()).alias("message")

@@ -105,6 +105,15 @@ class Tables:
         return reader.parquet(self.path(f"{{{table}}}"))
 
 
+# What a job runs over: the path of a data folder, or tables that are already open.
+type DataDir = str | Tables
+
+
+def tables_in(spark: SparkSession, data_dir: DataDir) -> Tables:
+    """Open a job's data folder, unless it is open already."""
+    return data_dir if isinstance(data_dir, Tables) else Tables(spark, data_dir)
+
+
 def of_resources(rows: DataFrame, resources: Iterable[Resource] = ALL_RESOURCES) -> DataFrame:
     """The rows whose `resource` column names one of `resources`."""
     return rows.where(F.col("resource").isin([resource.name for resource in resources]))

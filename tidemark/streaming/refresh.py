@@ -32,7 +32,7 @@ from tidemark.sources.pulls import (
     response_preference,
     walk,
 )
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, Tables, tables_in
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.versions import Versions
 from tidemark.storage.warehouse import Run, Warehouse, writable
@@ -152,17 +152,19 @@ class StreamingRefresh:
         publish(drafts, decide(drafts, self.warehouse), run, restored)
 
 
-def stream_refresh(spark: SparkSession, data_dir: str, job: StreamJob | None = None) -> DataFrame:
+def stream_refresh(
+    spark: SparkSession, data_dir: DataDir, job: StreamJob | None = None
+) -> DataFrame:
     """Replace the window of the purchase-order lines whenever a newer pull is complete."""
-    rows = _follow(Tables(spark, data_dir), PO_LINES, job or StreamJob.trial(spark))
+    rows = _follow(tables_in(spark, data_dir), PO_LINES, job or StreamJob.trial(spark))
     return compact(rows, PO_LINES, "account_id", "origin")
 
 
 def stream_snapshot_refresh(
-    spark: SparkSession, data_dir: str, job: StreamJob | None = None
+    spark: SparkSession, data_dir: DataDir, job: StreamJob | None = None
 ) -> DataFrame:
     """Swap in an account's engine hours whenever a newer pull is complete and not empty."""
-    rows = _follow(Tables(spark, data_dir), ENGINE_HOURS, job or StreamJob.trial(spark))
+    rows = _follow(tables_in(spark, data_dir), ENGINE_HOURS, job or StreamJob.trial(spark))
     return compact(rows, ENGINE_HOURS, "account_id", "pull_id")
 
 

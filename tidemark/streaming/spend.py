@@ -7,7 +7,7 @@ from tidemark.functions.money import amount
 from tidemark.operators.latest import VERSION_ORDER, greatest_per_key
 from tidemark.resources import PO_LINES
 from tidemark.session import checkpoint, stage
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import DataDir, tables_in
 from tidemark.streaming.runner import StreamJob
 from tidemark.streaming.sinks import KeyedTable
 
@@ -15,7 +15,7 @@ _LINE_KEY, _DAY_KEY = ["account_id", "po_details_id"], ["account_id", "repair_da
 
 
 def stream_daily_spend(
-    spark: SparkSession, data_dir: str, job: StreamJob | None = None
+    spark: SparkSession, data_dir: DataDir, job: StreamJob | None = None
 ) -> DataFrame:
     """Keep each account's line count and spend per repair day; returns the days that have lines.
 
@@ -24,7 +24,7 @@ def stream_daily_spend(
     read as they were before the batch, so a batch that comes again yields the same result.
     """
     job = job or StreamJob.trial(spark)
-    stream = Tables(spark, data_dir).stored_stream(PO_LINES, job.files_per_batch)
+    stream = tables_in(spark, data_dir).stored_stream(PO_LINES, job.files_per_batch)
     versions = stream.where(F.isnotnull("po_details_id")).select(
         *_LINE_KEY,
         *VERSION_ORDER,

@@ -9,21 +9,21 @@ from tidemark.resources import CONTACTS, ODOMETER
 from tidemark.schema import Resource
 from tidemark.session import checkpoint
 from tidemark.sources.pages import decode_pages, is_good, is_success, page_records
-from tidemark.sources.tables import Tables, of_resources
+from tidemark.sources.tables import DataDir, Tables, of_resources, tables_in
 from tidemark.sources.transport import TOO_MANY_REQUESTS
 from tidemark.streaming.runner import StreamJob
 from tidemark.streaming.sinks import AppendTable, KeyedTable
 
 
 def stream_contacts_dedup(
-    spark: SparkSession, data_dir: str, job: StreamJob | None = None
+    spark: SparkSession, data_dir: DataDir, job: StreamJob | None = None
 ) -> DataFrame:
     """Archive every distinct contact version that a good page has ever held; returns the archive.
 
     The 2xx responses that are not good are kept, whole, in the job's `set_aside` table.
     """
     job = job or StreamJob.trial(spark)
-    pages = _answered_pages(Tables(spark, data_dir), CONTACTS, job)
+    pages = _answered_pages(tables_in(spark, data_dir), CONTACTS, job)
     response = F.struct("response_id", "pull_id", "page_number", "fetched_at", "verdict", "body")
     # Records and refused responses share one stream, so that each body is parsed once.
     sorted_out = pages.select(
@@ -55,11 +55,11 @@ def stream_contacts_dedup(
 
 
 def stream_latest_odometer(
-    spark: SparkSession, data_dir: str, job: StreamJob | None = None
+    spark: SparkSession, data_dir: DataDir, job: StreamJob | None = None
 ) -> DataFrame:
     """Keep each vehicle's latest odometer reading from all good pages; returns that table."""
     job = job or StreamJob.trial(spark)
-    pages = _answered_pages(Tables(spark, data_dir), ODOMETER, job).where(is_good())
+    pages = _answered_pages(tables_in(spark, data_dir), ODOMETER, job).where(is_good())
     vehicle, arrival = ["account_id", "vehicle_number"], ["response_id", "item_index"]
     recency = ["odometer_date", "odometer_history_id"]
     readings = (
@@ -72,7 +72,7 @@ def stream_latest_odometer(
 
 
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, job: StreamJob | None = None
+    spark: SparkSession, data_dir: DataDir, job: StreamJob | None = None
 ) -> DataFrame:
     """Count per resource and hour the responses, retries, rate limits and errors of the source."""
     job = job or StreamJob.trial(spark)
@@ -84,7 +84,7 @@ def stream_fetch_health(
     }
     kinds["fatal_errors"] = ~F.greatest(*kinds.values())
     hourly = (
-        Tables(spark, data_dir)
+        tables_in(spark, data_dir)
         .response_stream(job.files_per_batch)
         .select("response_id", "resource", "fetched_at", "attempt", "http_status")
         .dropDuplicates(["response_id"])
