@@ -33,6 +33,18 @@ def with_repeat_rate(counts: DataFrame) -> DataFrame:
     return filled.withColumns({"removed_rows": removed, "duplicate_rate": rate})
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """In update mode, one row per key, in the micro-batch in which the key first occurs.
+
+    Unlike a stream's `dropDuplicates`, this combines copies before the shuffle. All rows of a batch
+    have the same current time, also when it is replayed, so a key is new while it has only one.
+    """
+    values = (F.any_value(name).alias(name) for name in stream.columns if name not in keys)
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(is_new, *values).where("is_new").drop("is_new")
+
+
 def compare_sides(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct rows of both sides in `columns`, with the flags `in_old` and `in_new`."""
     sides = old.selectExpr(*columns, "false AS is_new").unionByName(

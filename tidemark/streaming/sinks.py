@@ -1,11 +1,11 @@
-"""Tables that take each micro-batch exactly once, at a cost that follows the size of the batch."""
+"""Tables that take each micro-batch exactly once, and write only what the batch changes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.operators.latest import greatest_per_key
-from tidemark.session import empty_table
+from tidemark.session import empty_table, stage
 from tidemark.storage.versions import Version, Versions
 
 # After this many batches of changes a keyed table is written whole again.
@@ -45,7 +45,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: list[str]):
         stamped = StructType([*schema, StructField("batch_id", LongType())])
         self.changes = AppendTable(spark, folder, stamped)
-        self.keys = keys
+        self.schema, self.keys = schema, keys
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace the rows of a batch, at most one per key."""
@@ -54,10 +54,22 @@ class KeyedTable:
             rows, label = self._latest(self._stamped(rows, batch_id), before=batch_id), _WHOLE
         self.changes.write(self._stamped(rows, batch_id), batch_id, label)
 
+    def add(self, increments: DataFrame, batch_id: int) -> None:
+        """Add the numbers in a batch's rows, of which a key may have many, to the table's."""
+        changes, key = stage(self._sums(increments)), F.struct(*self.keys).alias("key")
+        before = self.read(before=batch_id).select("*", key)
+        touched = before.join(changes.select(key), "key", "left_semi").drop("key")
+        self.upsert(self._sums(touched.unionByName(changes)), batch_id)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before the given batch."""
         return self._latest(self.changes.read([]), before)
 
+    def _sums(self, rows: DataFrame) -> DataFrame:
+        numbers = (field for field in self.schema if field.name not in self.keys)
+        sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in numbers)
+        return rows.groupBy(*self.keys).agg(*sums)
+
     def _latest(self, pending: DataFrame, before: int | None) -> DataFrame:
         rows = pending.unionByName(self.changes.read(self._live_versions(before)))
         return greatest_per_key(rows, self.keys, ["batch_id"]).drop("batch_id")

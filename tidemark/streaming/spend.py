@@ -32,18 +32,13 @@ def stream_daily_spend(
         amount(F.col("po_total_line_cost")).alias("amount"),
     )
     lines = KeyedTable(spark, job.path("current_lines"), versions.schema, _LINE_KEY)
-    day_schema = _per_day(_bookings(versions, 1)).schema
-    totals = KeyedTable(spark, job.path("daily_spend"), day_schema, _DAY_KEY)
+    totals = KeyedTable(spark, job.path("daily_spend"), _bookings(versions, 1).schema, _DAY_KEY)
 
     def book(batch: DataFrame, batch_id: int) -> None:
         arrived = stage(greatest_per_key(batch, _LINE_KEY, VERSION_ORDER))
         known = checkpoint(lines.read(before=batch_id).join(arrived, _LINE_KEY, "left_semi"))
         newest = checkpoint(greatest_per_key(known.unionByName(arrived), _LINE_KEY, VERSION_ORDER))
-        changes = stage(_per_day(_bookings(newest, 1).unionByName(_bookings(known, -1))))
-        day = F.struct(*_DAY_KEY).alias("day")
-        before = totals.read(before=batch_id).select("*", day)
-        touched = before.join(changes.select(day), "day", "left_semi").drop("day")
-        totals.upsert(_per_day(touched.unionByName(changes)), batch_id)
+        totals.add(_bookings(newest, 1).unionByName(_bookings(known, -1)), batch_id)
         lines.upsert(newest, batch_id)
 
     job.run(versions, book)
@@ -52,12 +47,8 @@ def stream_daily_spend(
 
 
 def _bookings(lines: DataFrame, sign: int) -> DataFrame:
-    signed = (sign * F.col("amount")).alias("amount")
-    return lines.select(*_DAY_KEY, F.lit(sign).alias("line_count"), signed)
-
-
-def _per_day(bookings: DataFrame) -> DataFrame:
-    return bookings.groupBy(*_DAY_KEY).agg(
-        F.sum("line_count").alias("line_count"),
-        F.sum("amount").cast("decimal(38,2)").alias("amount"),
+    return lines.select(
+        *_DAY_KEY,
+        F.lit(sign).cast("bigint").alias("line_count"),
+        (sign * F.col("amount")).cast("decimal(38,2)").alias("amount"),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.records import unpacked
+from tidemark.operators.dedup import first_sightings
 from tidemark.operators.latest import greatest_per_key
 from tidemark.resources import CONTACTS, ODOMETER
 from tidemark.schema import Resource
@@ -33,7 +34,7 @@ def stream_contacts_dedup(
         F.when(~is_good(), F.col("response_id")).alias("refused_id"),
     )
     entries = sorted_out.withColumn("record", F.explode_outer("record"))
-    unseen = entries.dropDuplicates(["account_id", "record", "refused_id"])
+    unseen = first_sightings(entries, ["account_id", "record", "refused_id"])
 
     def records(rows: DataFrame) -> DataFrame:
         found = rows.where(F.isnotnull("record"))
@@ -68,7 +69,9 @@ def stream_latest_odometer(
         .select(*vehicle, "odometer", *recency, "odometer_source", *arrival)
     )
     latest = greatest_per_key(readings, vehicle, [*recency, *arrival]).drop(*arrival)
-    return _keep_up_to_date(latest, vehicle, job, "latest_odometer")
+    table = KeyedTable(spark, job.path("latest_odometer"), latest.schema, vehicle)
+    job.run(latest, table.upsert)
+    return table.read()
 
 
 def stream_fetch_health(
@@ -83,19 +86,19 @@ def stream_fetch_health(
         "transient_errors": status.isNull() | status.between(500, 599),
     }
     kinds["fatal_errors"] = ~F.greatest(*kinds.values())
-    hourly = (
-        tables_in(spark, data_dir)
-        .response_stream(job.files_per_batch)
-        .select("response_id", "resource", "fetched_at", "attempt", "http_status")
-        .dropDuplicates(["response_id"])
-        .groupBy("resource", F.date_trunc("hour", "fetched_at").alias("hour_start"))
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(F.col("attempt") > 1).alias("retries"),
-            *(F.count_if(condition).alias(name) for name, condition in kinds.items()),
-        )
+    key = ["resource", "hour_start"]
+    counted = {"responses": F.lit(True), "retries": F.col("attempt") > 1, **kinds}
+    responses = tables_in(spark, data_dir).response_stream(job.files_per_batch)
+    tallies = responses.select(
+        "response_id",
+        "resource",
+        F.date_trunc("hour", "fetched_at").alias("hour_start"),
+        *(condition.cast("bigint").alias(name) for name, condition in counted.items()),
     )
-    return _keep_up_to_date(hourly, ["resource", "hour_start"], job, "fetch_health")
+    unseen = first_sightings(tallies, ["response_id"]).drop("response_id")
+    hours = KeyedTable(spark, job.path("fetch_health"), unseen.schema, key)
+    job.run(unseen, hours.add)
+    return hours.read()
 
 
 def _answered_pages(tables: Tables, resource: Resource, job: StreamJob) -> DataFrame:
@@ -104,9 +107,3 @@ def _answered_pages(tables: Tables, resource: Resource, job: StreamJob) -> DataF
     answered = responses.where(is_success(F.col("http_status")))
     tasks = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
     return decode_pages(answered.repartition(tasks), resource)
-
-
-def _keep_up_to_date(aggregate: DataFrame, keys: list[str], job: StreamJob, name: str) -> DataFrame:
-    table = KeyedTable(aggregate.sparkSession, job.path(name), aggregate.schema, keys)
-    job.run(aggregate, table.upsert, mode="update")
-    return table.read()
