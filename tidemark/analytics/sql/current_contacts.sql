@@ -1,3 +1,4 @@
+-- The newest version of each contact, with both emails in comparable form.
 SELECT *,
     nullif(lower(
         regexp_replace(email, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')

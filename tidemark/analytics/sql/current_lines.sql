@@ -1,3 +1,4 @@
+-- The newest version of each order line, with its cost in exact cents.
 SELECT *,
     if(abs(po_total_line_cost) < 1e12, po_total_line_cost, 0)
         ::VARCHAR::DECIMAL(38, 22)::DECIMAL(15, 2) AS amount

@@ -1,3 +1,4 @@
+-- One version per vehicle and change date.
 SELECT account_id, vehicle_number, last_change_date AS version_date, lessee_code, status_code, email
 FROM vehicles
 WHERE vehicle_number IS NOT NULL AND last_change_date IS NOT NULL

@@ -1,3 +1,4 @@
+-- The complete odometer readings, one per vehicle and instant.
 SELECT *
 FROM odometer_readings
 WHERE vehicle_number IS NOT NULL AND odometer IS NOT NULL AND odometer_date IS NOT NULL

@@ -1,4 +1,5 @@
 -- uses: config_checks prior_run
+-- Each entry of a valid account with its prior run, filters, mode and window.
 SELECT *,
     CASE WHEN epoch_us(cursor_date) % 1000000 = 0
         THEN strftime(cursor_date AT TIME ZONE 'UTC', '"%Y-%m-%dT%H:%M:%SZ"')

@@ -1,3 +1,4 @@
+-- Each account's lessee codes and parent code, stripped and in upper case.
 SELECT DISTINCT account_id, upper(code) AS code
 FROM (
     SELECT account_id, is_parent,

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.errors import ConfigurationError
 
-# Results depend on these.
+# The jobs depend on these.
 REQUIRED_SETTINGS = {
     # Days, months and timestamps without a zone are all meant in UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +21,9 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows a key to occur twice; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # This is what keeps a hot key in a shuffle join out of a single task.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
 # These apply unless the session has a value of its own.
