@@ -70,7 +70,7 @@ BAD_VALUES = {
 }
 INVALID_SETTINGS = [
     {"lessee_codes": None},
-    {"lessee_codes": [], "organization_id": " "},
+    {"lessee_codes": [], "organization_id": "\u2003"},
     {"lessee_codes": [SCOPE_CODE, None]},
     {"lessee_codes": [""], "page_size": 1001},
     {"organization_id": "TOOLONG", "lookback_days": 0},
