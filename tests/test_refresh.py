@@ -215,7 +215,7 @@ def test_a_new_bootstrap_unblocks_a_feed(folder, deployment):
     folder.account(1)
     folder.entry(1, VEHICLES.name, incremental=True, status_codes=[1])
     folder.store(1, VEHICLES, [change("unfiltered", 1)])
-    folder.run(1, VEHICLES, day(1), run_completed_utc=day(99_999))
+    folder.run(1, VEHICLES, day(1), run_id=2**63 - 1, run_completed_utc=day(99_999))
     folder.page(1, VEHICLES, 1, [change("active", 2) | {"status_code": 1}, change("unknown", 2)])
     deployment.run(rebootstrap_after_filter_change)
     (feed,) = deployment.refresh()

@@ -84,7 +84,7 @@ def _append(changes: DataFrame, feeds: DataFrame, resource: Resource, run: Run)
     new = (
         changes.withColumn("row_id", F.monotonically_increasing_id())
         .join(grown.select("account_id", "last_row_id", *carried), "account_id")
-        .withColumn("row_id", F.col("last_row_id") + 1 + F.col("row_id"))
+        .withColumn("row_id", F.try_add("last_row_id", F.col("row_id") + 1))
         .drop("last_row_id")
     )
     old = run.warehouse.read_feeds(resource, grown.where(is_written_whole()), *carried)

@@ -45,6 +45,8 @@ from tidemark.version import __version__
 logger = logging.getLogger(__name__)
 
 _ENTRY_SCHEMA = f"{RUN_LOG_SCHEMA}, pull_id bigint, commit_number bigint, segments {SEGMENTS_TYPE}"
+# New run ids go on from the greatest one below this, so that a stray huge id cannot overflow them.
+_RUN_ID_CEILING = 2**62
 # The columns that tell `Run.write` which files a row goes to.
 PLACEMENT = ("output_format", "compression")
 
@@ -256,7 +258,8 @@ class Run:
         blank = empty_table(self.warehouse.spark, _ENTRY_SCHEMA)
         known = tables.select(*(name for name in blank.columns if name in tables.columns))
         entries = blank.unionByName(known, allowMissingColumns=True)
-        last_run_id = F.coalesce(self.warehouse.run_log().agg(F.max("run_id")).scalar(), F.lit(0))
+        earlier = self.warehouse.run_log().where(F.col("run_id") < _RUN_ID_CEILING)
+        last_run_id = F.coalesce(earlier.agg(F.max("run_id")).scalar(), F.lit(0))
         run_id = last_run_id + 1 + F.monotonically_increasing_id()
         stamps = {
             "run_id": F.when(F.isnotnull("run_mode"), run_id),
