@@ -48,3 +48,13 @@ def odd_documents(spark, *clashing):
 
 def by_id(result, key="doc_id"):
     return {row[key]: row for row in result.collect()}
+
+
+def components(count, links):
+    """The least node that each of `count` nodes can reach."""
+    least = list(range(count))
+    for a, b in links:
+        low, high = sorted((least[a], least[b]))
+        if low != high:
+            least = [low if label == high else label for label in least]
+    return dict(enumerate(least))

@@ -11,18 +11,28 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tidemark.llm.arrays import slices
-from tidemark.session import configure, ship_code
+from tidemark.session import configure, ship_code, stage
 
 # Bytes of text that a task works on at once. Its arrays take some twenty times as much.
 BATCH_BYTES = 6 << 20
 
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# These apply unless the session has a value of its own.
+CORPUS_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+    # A step's result is a table in the shared folder, so its shuffle files are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+# A lookup table of a few numbers per row takes some 50 MB of an executor's memory at this size.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a data folder, in a session that is set up for long texts."""
-    if configure(spark).conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, BATCH_BYTES)
+    configure(spark)
+    for key, value in CORPUS_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
@@ -46,6 +56,15 @@ def unused_name() -> str:
     return f"helper_{uuid.uuid4().hex}"
 
 
+def narrow_lookup(rows: DataFrame) -> DataFrame:
+    """Stage a table of fixed-width rows for a join with documents, which is dear as a shuffle.
+
+    It is broadcast up to `MAX_BROADCAST_ROWS` rows; beyond that the join is a shuffle join.
+    """
+    staged = stage(rows)
+    return F.broadcast(staged) if staged.count() <= MAX_BROADCAST_ROWS else staged
+
+
 def once_per_worker[T](
     spark: SparkSession, build: Callable[..., T], *arguments: object
 ) -> Callable[[], T]:
