@@ -27,13 +27,17 @@ CORPUS_SETTINGS = {
 MAX_BROADCAST_ROWS = 500_000
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `<name>.parquet` of a data folder, in a session that is set up for long texts."""
-    configure(spark)
+def configure_for_corpus(spark: SparkSession) -> SparkSession:
+    """Apply the library's settings and the `CORPUS_SETTINGS` to a session, and return it."""
     for key, value in CORPUS_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    return configure(spark)
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table `<name>.parquet` of a data folder, in a session that is set up for long texts."""
+    return configure_for_corpus(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
 def whole_text(name: str = "text") -> Column:
