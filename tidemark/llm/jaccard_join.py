@@ -39,7 +39,7 @@ from tidemark.operators.graphs import connected_components
 from tidemark.session import stage
 
 # The screen counts this many times the share of shingles that a set may have to itself.
-_SCREEN_MARGIN = 1.25
+_SCREEN_MARGIN = 1.4
 
 
 @dataclass(frozen=True)
