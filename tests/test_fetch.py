@@ -19,6 +19,7 @@ from tidemark import (
     configured_feeds,
     fetch_pulls,
     plan_run,
+    read_landing,
     refresh_all,
 )
 from tidemark.jobs.fetch import request_plan
@@ -82,6 +83,35 @@ def test_fetched_pages_land_and_can_be_refreshed_from(spark, folder, tmp_path):
     assert sorted(row.odometer for row in warehouse.read(ODOMETER).collect()) == [1, 2, 3, 4]
 
 
+def test_a_feed_stops_soon_after_a_failed_or_empty_page(spark, folder, tmp_path):
+    def source(account_id, resource, parameters):
+        """500 pages are announced. From page 2 on, account 1 is down and 2 has no more items."""
+        page = int(parameters["pageNumber"])
+        info = {"pageNumber": page, "pageSize": 1, "totalPages": 500}
+        body = {"statusCode": 200, "totalCount": 500, "pageInfo": info, "items": [{}] * (page == 1)}
+        return Reply(503) if account_id == 1 and page > 1 else Reply(200, json.dumps(body))
+
+    for account_id in (1, 2):
+        folder.account(account_id)
+        folder.entry(account_id, ODOMETER.name)
+    tables, landing = Tables(spark, folder.write()), str(tmp_path / "landing")
+    feeds = configured_feeds(tables.accounts, tables.resource_configs)
+    plan = plan_run(feeds, Warehouse.on_top_of(tables))
+    fetch_pulls(plan, source, landing, RetryPolicy(max_backoff_seconds=0), connections=1)
+    requests = read_landing(spark, landing).groupBy("account_id").count()
+    assert dict(requests.collect()) == {1: 6, 2: 3}
+
+
+@pytest.mark.parametrize(("status", "reply"), [(201, Reply(200, "page")), (400, Reply(400))])
+def test_nothing_from_the_token_endpoint_is_passed_on(monkeypatch, status, reply):
+    grant = json.dumps({"access_token": "made-up-token", "expires_in": 3600}).encode()
+    answers = [addinfourl(io.BytesIO(b), {}, "", s) for b, s in ((grant, status), (b"page", 200))]
+    monkeypatch.setattr(transport, "urlopen", lambda request, timeout: answers.pop(0))
+    urls = {"odometer": "https://source.invalid/odometer"}
+    send = HttpTransport(urls, "https://source.invalid/token", lambda _: ("id", "made-up-secret"))
+    assert send(1, "odometer", {}) == reply
+
+
 @pytest.mark.parametrize(
     ("reply", "attempt", "wait"),
     [

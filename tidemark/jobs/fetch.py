@@ -4,7 +4,8 @@ import time
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import count
+from itertools import count, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,9 @@ from tidemark.sources.landing import land, last_landed_ids
 from tidemark.sources.pages import open_envelopes
 from tidemark.sources.pulls import PULL_KEY, one_per_page, walk
 from tidemark.sources.tables import DataDir, tables_in
-from tidemark.sources.transport import RetryPolicy, Transport
+from tidemark.sources.transport import Reply, RetryPolicy, Transport
 from tidemark.storage.warehouse import Warehouse
 
-# A feed asks for at most this many pages before its replies are looked at again, which bounds what
-# a wrong page count can cost.
-PAGES_PER_WAVE = 10_000
-
 _REQUEST_KEY = ("account_id", "resource", "page_number")
 _ATTEMPT_SCHEMA = pa.schema(
     {
@@ -63,16 +60,20 @@ def fetch_pulls(
     transport: Transport,
     landing_folder: str,
     retry: RetryPolicy | None = None,
-    connections: int = 8,
+    connections: int | None = None,
 ) -> None:
     """Fetch one pull for every planned feed, and land each attempt, failed ones too.
 
     Pages are fetched in waves: first page 1 of every feed, then the pages that the replies call
-    for, until every pull has ended. A large feed's pages are so spread over all `connections`.
+    for, until every pull has ended. A large feed's pages are so spread over all `connections`, by
+    default one per core of the cluster. Each wave is at most twice as long as the one before, so a
+    failed page or a wrong page count wastes fewer requests than have already succeeded.
+
     Pull and response ids continue from those already in the folder.
     """
     ship_code()
     send = partial(_send_requests, transport=transport, retry=retry or RetryPolicy())
+    connections = connections or plan.sparkSession.sparkContext.defaultParallelism
     requests = stage(feed_requests(plan))
     last_pull_id, last_response_id = last_landed_ids(plan.sparkSession, landing_folder)
     wave, pages = requests.withColumn("page_number", F.lit(1)), None
@@ -105,7 +106,7 @@ def request_plan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def _pages_called_for(pages: DataFrame) -> DataFrame:
     announced = pages.groupBy(*PULL_KEY).agg(F.max_by("total_pages", "page_number").alias("total"))
     unfinished = walk(pages).where(F.col("end_reason") == "missing_page")
-    last = F.least("total", F.col("end_page") + (PAGES_PER_WAVE - 1)).cast("int")
+    last = F.least("total", 2 * F.col("end_page").cast("bigint") - 1).cast("int")
     page_number = F.explode(F.sequence("end_page", last)).alias("page_number")
     return unfinished.join(announced, list(PULL_KEY)).select("account_id", "resource", page_number)
 
@@ -113,10 +114,14 @@ def _pages_called_for(pages: DataFrame) -> DataFrame:
 def _send_requests(
     batches: Iterator[pa.RecordBatch], transport: Transport, retry: RetryPolicy
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for request in batch.to_pylist():
+    """Send a task's requests in order. Once a page has failed, the rest of its feed is skipped."""
+    requests = (request for batch in batches for request in batch.to_pylist())
+    for _, pages in groupby(requests, itemgetter("account_id", "resource")):
+        for request in pages:
             attempts = list(_attempts(request, transport, retry))
             yield pa.RecordBatch.from_pylist(attempts, _ATTEMPT_SCHEMA)
+            if not Reply(attempts[-1]["http_status"]).is_success:
+                break
 
 
 def _attempts(request: dict, transport: Transport, retry: RetryPolicy) -> Iterator[dict]:

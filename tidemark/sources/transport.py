@@ -26,6 +26,11 @@ class Reply(NamedTuple):
     body: str | None = None
     retry_after: str | None = None
 
+    @property
+    def is_success(self) -> bool:
+        """Whether the status is 2xx."""
+        return self.status is not None and 200 <= self.status <= 299
+
 
 # Sends one request for an account id and a resource name with the given query parameters.
 Transport = Callable[[int, str, Mapping[str, str]], Reply]
@@ -72,8 +77,9 @@ class HttpTransport:
                 "client_secret": secret,
             }
             grant = _send(Request(self.token_url, urlencode(form).encode()))
-            if grant.status != 200:
-                return grant
+            if not grant.is_success:
+                # Replies are landed, and whatever the token endpoint says may hold a secret.
+                return grant._replace(body=None)
             try:
                 issued = json.loads(grant.body)
                 token, lifetime = issued["access_token"], int(issued["expires_in"])
