@@ -52,6 +52,6 @@ def test_timestamps(spark):
     dates = ["2024-02-29", "2025-02-29", "2025-13-01", "2025-04-00", "1582-10-10", "0000-01-01"]
     times = ["", "T", "T10:30", " 23:59:59", "T23:59:60", "T24:00:00", "t10:30:00", "T00:00:00"]
     fractions = ["", ".", ".5", ".000001", ".9999999999999999999"]
-    zones = ["", "Z", "z", " Z", "+14:00", "-00:30", "+0530", "+24:00", "UTC"]
+    zones = ["", "Z", "z", " Z", "+14:00", "-00:30", "+19:00", "-23:59", "+0530", "+24:00", "UTC"]
     texts = map("".join, product(dates, times, fractions, zones))
     assert_parsed_like_the_model(spark, texts, "timestamp")

@@ -89,6 +89,27 @@ def test_long_texts_are_kept_whole(spark):
     assert page_records(pages, THINGS).first().a_string == text
 
 
+def test_size_alone_never_makes_a_page_malformed(spark):
+    head, tail = page_body([{"aString": "@"}]).split("@")
+    bodies = [(21_000_000, tail), (21_000_000, tail[:-1]), (21_000_000, f"{tail},1] junk")]
+    sized = spark.createDataFrame([*bodies, (140_000_000, tail)], "size int, tail string")
+    body = F.concat(F.lit(head), F.repeat(F.lit("x"), "size"), "tail").alias("body")
+    responses = sized.select(body, F.expr("200 http_status"), F.lit(THINGS.name).alias("resource"))
+    pages = decode_pages(responses, THINGS).selectExpr("verdict", "length(items[0].strings[0])")
+    refused = [(verdict, None) for verdict in ("malformed", "malformed", "too_large")]
+    assert pages.collect() == [("good", 21_000_000), *refused]
+
+
+def test_text_after_the_envelope_cannot_pass_for_its_end(spark):
+    bodies = [page_body([]) + rest for rest in (',"end"] junk', ",0] junk", ",null]")]
+    assert {page.verdict for page in decode(spark, bodies).collect()} == {"malformed"}
+
+
+def test_a_number_beyond_the_range_of_doubles_is_infinite(spark):
+    pages = decode(spark, [page_body([{"aDouble": "@"}]).replace('"@"', "-1e400")])
+    assert page_records(pages, THINGS).first().a_double == -float("inf")
+
+
 def test_a_filter_on_the_verdict_does_not_parse_again(spark, folder, capsys):
     page_envelope_scan(spark, folder.write()).where("verdict = 'good' AND item_count > 0").explain()
     assert capsys.readouterr().out.count("parseJson") == 1

@@ -33,7 +33,17 @@ def parse_text(text: Column, type_name: str, padding: str = "") -> Column:
     """The number or timestamp that `text` spells; null if it has another form or does not exist."""
     margin = f"[{padding}]*+" if padding else ""
     pattern = rf"\A{margin}({TEXT_FORMS[type_name]}){margin}\z"
-    return F.regexp_extract(text, pattern, 1).try_cast(type_name)
+    spelled = F.regexp_extract(text, pattern, 1)
+    value = spelled.try_cast(type_name)
+    return F.coalesce(value, _in_distant_zone(spelled)) if type_name == "timestamp" else value
+
+
+def _in_distant_zone(text: Column) -> Column:
+    """A timestamp with an offset of 18 to 24 hours, which Spark's own cast refuses."""
+    offset = r"[+-](?:1[89]|2[0-3]):[0-5]\d\z"
+    local = F.regexp_replace(text, offset, "").try_cast("timestamp")
+    shift = F.regexp_extract(text, offset, 0).try_cast("interval hour to minute")
+    return F.when(text.rlike(offset), local - shift)
 
 
 def _json_value(raw: Column, field: Field) -> Column:
@@ -47,6 +57,10 @@ def _json_value(raw: Column, field: Field) -> Column:
             # The JSON number 12.0 prints as 12, so only its kind gives it away.
             quoted = F.when(kind == "STRING", parse_text(text, "bigint", WHITE_SPACE))
             return F.when(kind == "BIGINT", raw.cast("bigint")).otherwise(quoted)
+        case "double":
+            is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+            quoted = F.when(kind == "STRING", parse_text(text, "double", WHITE_SPACE))
+            return F.when(is_number, raw.cast("double")).otherwise(quoted)
         case _:
             return parse_text(text, field.type, WHITE_SPACE)
 

@@ -19,9 +19,18 @@ from tidemark.schema import Resource
 from tidemark.sources.tables import of_resources
 
 # The parser stops after the first JSON value and ignores the rest. A body is therefore parsed as
-# `[body, "end"]`: text after the envelope breaks that array, or keeps its last element out.
-_END_MARK = "end"
+# `[body, hash of body]`: text after the envelope breaks that array, or keeps its last element out.
 _ENVELOPE_PATH = "$[0]"
+# The quick parser refuses strings of this many characters, so longer bodies go to one that can be
+# told not to.
+_LONG_BODY_CHARS = 20_000_000
+_LONG_BODY_OPTIONS = {
+    "maxStringLen": 2**31 - 1,
+    "allowSingleQuotes": False,
+    "allowNonNumericNumbers": False,
+}
+# A parsed page must fit into 128 MB. A body of half that size may fail for this reason alone.
+_HUGE_BODY_BYTES = 64 << 20
 
 
 def is_success(http_status: Column) -> Column:
@@ -42,13 +51,12 @@ def without_copies(responses: DataFrame) -> DataFrame:
 def open_envelopes(responses: DataFrame) -> DataFrame:
     """Add the parsed `document`, the envelope's values and a `verdict` to each response.
 
-    The verdict is `http_error`, `malformed` or, as far as the envelope can tell, `good`. For the
-    first two the other new columns are null.
+    The verdict is `http_error`, `too_large`, `malformed` or, as far as the envelope can tell,
+    `good`. For all but the last the other new columns are null.
     """
     succeeded = is_success(F.col("http_status"))
-    wrapped = F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]'))
     parsed = (
-        responses.withColumn("document", F.when(succeeded, F.try_parse_json(wrapped)))
+        responses.withColumn("document", F.when(succeeded, _parsed_body()))
         .withColumn("objects", _member("items", "array<struct<>>"))
         .withColumn("well_formed", F.coalesce(_is_well_formed(F.col("objects")), F.lit(False)))
     )
@@ -63,7 +71,9 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
         "last_change_record_id": _member("pageInfo.lastChangeRecordId", "bigint"),
         "document": F.col("document"),
     }
-    verdict = first_that_applies({"http_error": ~succeeded, "malformed": ~well_formed}, "good")
+    too_large = F.isnull("document") & (F.octet_length("body") >= _HUGE_BODY_BYTES)
+    faults = {"http_error": ~succeeded, "too_large": too_large, "malformed": ~well_formed}
+    verdict = first_that_applies(faults, "good")
     columns = {name: F.when(well_formed, value) for name, value in values.items()}
     return parsed.select(*responses.columns, computed_once({"verdict": verdict, **columns}))
 
@@ -111,6 +121,14 @@ def _items(resources: tuple[Resource, ...], typing: Typing) -> Column:
     return computed_once({"items": pack(untyped_items(resources), resources, typing)})
 
 
+def _parsed_body() -> Column:
+    wrapped = F.expr("'[' || body || ',' || xxhash64(body) || ']'")
+    member = F.concat(F.lit('{"document":'), wrapped, F.lit("}"))
+    without_limit = F.from_json(member, "document variant", _LONG_BODY_OPTIONS)["document"]
+    is_short = F.octet_length("body") < _LONG_BODY_CHARS
+    return F.when(is_short, F.try_parse_json(wrapped)).otherwise(without_limit)
+
+
 def _is_well_formed(objects: Column) -> Column:
     """`objects` is `items` cast to structs: null if no array, with nulls for all but objects."""
     page_info = (
@@ -120,7 +138,7 @@ def _is_well_formed(objects: Column) -> Column:
         & _kind("pageInfo.lastChangeRecordId").isin("BIGINT", "VOID")
     )
     return (
-        (F.try_variant_get("document", "$[1]", "string") == _END_MARK)
+        (F.try_variant_get("document", "$[1]", "bigint") == F.xxhash64("body"))
         & (_kind("statusCode") == "BIGINT")
         & _is_integer("totalCount", at_least=0)
         & _kind("message").isin("STRING", "VOID")
