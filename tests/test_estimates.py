@@ -155,3 +155,15 @@ def test_models_with_a_single_example(spark, folder):
     assert predicted == pytest.approx(900)
     assert models.repair_system_classifier(spark, folder.path).first().predicted_system == "13"
     assert models.vehicle_usage_clusters(spark, folder.path).first().cluster_id == 0
+
+
+@pytest.mark.parametrize("cost", [0.01, 1e12])
+def test_resale_values_follow_costs_and_prices_of_any_size(spark, folder, cost):
+    sale = {"status_code": 3, "sold_date": day(1)}
+    for number, value in enumerate([cost, cost * 10] * 5):
+        vehicle = {"vehicle_number": str(number), "cap_cost": value, "sold_amount": value / 2}
+        folder.store(1, VEHICLES, [sale | vehicle])
+    folder.store(1, VEHICLES, [{"vehicle_number": "typo", "cap_cost": 1e308, "odometer": -(2**63)}])
+    for row in models.resale_value_model(spark, folder.write()).collect():
+        assert 0 <= row.predicted_amount < float("inf")
+        assert row.actual_amount in (None, pytest.approx(row.predicted_amount, rel=0.05))

@@ -1,6 +1,6 @@
 """Models for fleet planning, fitted with Spark ML on all rows."""
 
-import math
+import sys
 from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline
@@ -29,14 +29,7 @@ SALES_KNOWN_UNTIL = datetime(2025, 5, 1, tzinfo=UTC)
 REPAIRS_KNOWN_UNTIL = datetime(2025, 3, 1, tzinfo=UTC)
 USAGE_CLUSTERS = 5
 
-# Inputs outside these ranges are placeholders or typing errors, and count as unknown.
-_PLAUSIBLE = {
-    "cap_cost": (100, 10_000_000),
-    "months_in_service": (0, 600),
-    "odometer": (1, 2_000_000),
-    "model_year": (1950, 2100),
-}
-_MAX_LOG_PRICE = math.log(100_000_000)
+_RESALE_NUMBERS = ("cap_cost", "months_in_service", "odometer", "model_year")
 
 
 def resale_value_model(
@@ -45,16 +38,17 @@ def resale_value_model(
     """Estimate what each vehicle would fetch, from the sales before `train_until`.
 
     Later sales are the held-out `test` split. Value falls by a share per month and mile, so the
-    logarithm of the price is fitted linearly, which takes a single pass over the sales.
+    logarithm of the price is fitted linearly, which takes a single pass over the sales. Every
+    finite input and price counts, however implausible.
     """
-    columns = ("status_code", "sold_date", "sold_amount", "asset_type", "make_vin", *_PLAUSIBLE)
+    columns = ("status_code", "sold_date", "sold_amount", "asset_type", "make_vin")
     price = F.col("sold_amount")
     has_price = is_finite(price) & (price > 0)
     sold = (F.col("status_code") == SOLD) & F.isnotnull("sold_date") & has_price
     splits = {"train": sold & (F.col("sold_date") < train_until), "test": sold}
     features = _resale_features()
     vehicles = checkpoint(
-        current_vehicles(tables_in(spark, data_dir), *columns).select(
+        current_vehicles(tables_in(spark, data_dir), *columns, *_RESALE_NUMBERS).select(
             *VEHICLE_KEY,
             first_that_applies(splits, "score").alias("split"),
             F.when(sold, price).alias("actual_amount"),
@@ -66,8 +60,9 @@ def resale_value_model(
     if not train.isEmpty():
         hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=512)
         pipeline = Pipeline(stages=[hasher, LinearRegression(solver="normal", regParam=1e-3)])
-        model = pipeline.fit(train.withColumn("label", _bounded(F.log("actual_amount"))))
-        vehicles, predicted = model.transform(vehicles), F.exp(_bounded(F.col("prediction")))
+        model = pipeline.fit(train.withColumn("label", F.log("actual_amount")))
+        vehicles = model.transform(vehicles)
+        predicted = F.least(F.exp("prediction"), F.lit(sys.float_info.max))
     return vehicles.select(
         *VEHICLE_KEY, "split", "actual_amount", predicted.alias("predicted_amount")
     )
@@ -144,17 +139,16 @@ def vehicle_usage_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def _resale_features() -> dict[str, Column]:
     """Inputs without nulls. Where a main input is unknown, a related one stands in for it."""
-    cost, months, miles, year = (
-        F.when(F.col(name).between(low, high), F.col(name).cast("double"))
-        for name, (low, high) in _PLAUSIBLE.items()
-    )
+    cost, months, miles, year = (F.col(name).cast("double") for name in _RESALE_NUMBERS)
+    # The source writes 0 for a number that is not set, while a new vehicle does have 0 months.
+    cost, miles, year = (F.when(is_finite(x) & (x != 0), x) for x in (cost, miles, year))
     numbers = {
-        "log_cost": F.log(cost),
-        "months": months,
-        "miles": miles,
-        "log_miles": F.log(miles),
-        "year_without_months": F.when(months.isNull(), year - 2020),
-        "months_without_miles": F.when(miles.isNull(), months),
+        "log_cost": F.asinh(cost),
+        "months": _damped(months, scale=120),
+        "miles": _damped(miles, scale=300_000),
+        "log_miles": F.asinh(miles),
+        "year_without_months": F.when(months.isNull(), _damped(year - 2020, scale=20)),
+        "months_without_miles": F.when(miles.isNull(), _damped(months, scale=120)),
     }
     kinds = {
         f"{name}_by_cost": F.concat_ws(":", cost.isNull().cast("string"), name)
@@ -167,5 +161,6 @@ def _resale_features() -> dict[str, Column]:
     }
 
 
-def _bounded(log_price: Column) -> Column:
-    return F.greatest(F.least(log_price, F.lit(_MAX_LOG_PRICE)), F.lit(0.0))
+def _damped(value: Column, scale: float) -> Column:
+    """Rises with any value, but hardly beyond `scale`, so a typing error cannot sway the fit."""
+    return F.atan(value / scale)
