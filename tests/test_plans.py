@@ -1,3 +1,5 @@
+from datetime import UTC, datetime
+
 from tests.compare import rows_of
 from tests.folders import day
 from tidemark import Tables, valid_accounts
@@ -59,8 +61,8 @@ def test_a_run_record_of_the_other_format_does_not_count(spark, folder):
 def test_an_absurd_lookback_does_not_fail_the_plan(spark, folder):
     folder.account(1, lookback_days=2**31 - 1, earliest_date=day(1).date())
     folder.steady_feed(1, CONTACTS, [{"last_change_date": day(2)}])
-    assert rows_of(refresh_plan(spark, folder.write()).select("window_start")) == [
-        {"window_start": day(1)}
+    assert rows_of(refresh_plan(spark, folder.write()).select("anchor", "window_start")) == [
+        {"anchor": datetime.min.replace(tzinfo=UTC), "window_start": day(1)}
     ]
 
 

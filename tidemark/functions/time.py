@@ -7,14 +7,16 @@ MICROS_PER_MILLI = 1_000
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
-# Reaches back beyond any date that a record can have, yet cannot overflow a timestamp.
-LONGEST_SPAN_DAYS = 100_000_000
+# The start of the year 1, the earliest timestamp in Spark SQL's range.
+EARLIEST_MICROS = -719_162 * MICROS_PER_DAY
 
 
 def days_before(instant: Column | str, days: Column | str) -> Column:
-    """The instant a whole number of days earlier."""
-    span = F.least(days, F.lit(LONGEST_SPAN_DAYS)) * MICROS_PER_DAY
-    return F.timestamp_micros(F.unix_micros(instant) - span)
+    """The instant a whole number of days earlier, or the earliest timestamp if there is none."""
+    micros = F.unix_micros(instant)
+    earlier = F.try_subtract(micros, F.try_multiply(days, F.lit(MICROS_PER_DAY)))
+    saturated = F.timestamp_micros(F.greatest(earlier, F.lit(EARLIEST_MICROS)))
+    return F.when(micros.isNotNull(), saturated)
 
 
 def truncate_to_millis(instant: Column | str) -> Column:

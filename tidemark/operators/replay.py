@@ -4,10 +4,13 @@ Each window follows from the watermark that the refresh before left, which is a
 account. Running one Spark job per pull would take hundreds of passes. Instead Spark condenses the
 change dates into *spans* (first date, last date, row count) per source and day, and the recurrence
 is run on those. It is exact unless a window starts inside a span; for such accounts the spans are
-cut at the window starts just found, and the recurrence is run again. Every pass settles at least
-one more pull, and usually all but those that follow a pull without fresh rows.
+cut finer, the finer the nearer to a window start just found, and the recurrence is run again.
 
-An account's task thus sees one row per pull and day, however many records there are.
+A pull without fresh rows leaves a watermark that had to be guessed, so the next start is off by
+about the gap between two rows. Spans are narrower than that gap for some hundred gaps around each
+start, which lets one pass settle as many such pulls in a row, however dense the rows are.
+
+An account's task thus sees a bounded number of rows per pull and day, however many records exist.
 """
 
 from collections import defaultdict
@@ -22,9 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tidemark.functions.time import LONGEST_SPAN_DAYS, MICROS_PER_DAY, MICROS_PER_MILLI
+from tidemark.functions.time import EARLIEST_MICROS, MICROS_PER_DAY, MICROS_PER_MILLI
 from tidemark.session import checkpoint, ship_code, stage
 
+_RESOLUTION = 512
 # Instants are microseconds since the epoch here.
 _STEP_SCHEMA = pa.schema(
     {
@@ -72,15 +76,25 @@ def replay_windows(pulls: DataFrame, dates: DataFrame) -> DataFrame:
         if unsettled.isEmpty():
             return reduce(DataFrame.union, settled).drop("exact")
         pulls = checkpoint(pulls.join(unsettled, "account_id", "left_semi"))
-        pieces = _cut_at_window_starts(dates.join(unsettled, "account_id", "left_semi"), unsettled)
+        dates = checkpoint(dates.join(pulls, "account_id", "left_semi"))
+        pieces = _cut_around_window_starts(dates, unsettled)
+
 
+def _cut_around_window_starts(dates: DataFrame, steps: DataFrame) -> DataFrame:
+    """Name each date's piece of its day, which has at most one window start per pull.
 
-def _cut_at_window_starts(dates: DataFrame, steps: DataFrame) -> DataFrame:
-    """Number the pieces into which the window starts, at most one per pull, cut each day."""
+    No piece is wider than `1 / _RESOLUTION` of a day, or of its distance from the nearest start.
+    """
     cuts = steps.groupBy("account_id", F.to_date("window_start").alias("day")).agg(
         F.collect_set(F.unix_micros("window_start")).alias("cuts")
     )
-    piece = F.array_size(F.filter("cuts", lambda cut: cut <= F.col("date")))
+    date = F.col("date")
+    distance = F.array_min(F.transform("cuts", lambda cut: F.abs(date - cut)))
+    piece = F.struct(
+        F.array_size(F.filter("cuts", lambda cut: cut <= date)),
+        F.floor(F.log1p(distance) * _RESOLUTION),
+        F.floor(date / (MICROS_PER_DAY // _RESOLUTION)),
+    )
     return dates.join(stage(cuts), ["account_id", "day"], "left").withColumn("piece", piece)
 
 
@@ -138,7 +152,7 @@ def _replay_account(rows: Iterator[dict]) -> list[dict]:
 
 
 def _window_start(watermark: int, lookback_days: int, earliest_start: int | None) -> int:
-    anchor = watermark - min(lookback_days, LONGEST_SPAN_DAYS) * MICROS_PER_DAY
+    anchor = max(watermark - lookback_days * MICROS_PER_DAY, EARLIEST_MICROS)
     start = anchor if earliest_start is None else max(anchor, earliest_start)
     return start - start % MICROS_PER_MILLI
 
