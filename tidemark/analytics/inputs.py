@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.money import amount
 from tidemark.operators.latest import current_rows, greatest_per_key
 from tidemark.resources import CONTACTS, ODOMETER, PO_LINES, VEHICLES
+from tidemark.schema import Resource
 from tidemark.sources.tables import Tables
 
 VEHICLE_KEY = ["account_id", "vehicle_number"]
@@ -28,12 +29,17 @@ def current_contacts(tables: Tables, *columns: str) -> DataFrame:
     return current_rows(tables.stored(CONTACTS), CONTACTS, *columns)
 
 
+def usable_readings(tables: Tables, resource: Resource, meter: str) -> DataFrame:
+    """The complete readings of a meter, one per vehicle and instant: the last one recorded."""
+    reading, order = [*VEHICLE_KEY, f"{meter}_date"], [f"{meter}_history_id", "row_id"]
+    stored = tables.stored(resource).select(*reading, meter, *order)
+    complete = stored.dropna(subset=[*reading, meter])
+    return greatest_per_key(complete, reading, order).drop(f"{meter}_history_id")
+
+
 def usable_odometer_readings(tables: Tables) -> DataFrame:
-    """The complete odometer readings, one per vehicle and instant: the last one recorded."""
-    reading, order = [*VEHICLE_KEY, "odometer_date"], ["odometer_history_id", "row_id"]
-    stored = tables.stored(ODOMETER).select(*reading, "odometer", *order)
-    complete = stored.dropna(subset=[*reading, "odometer"])
-    return greatest_per_key(complete, reading, order).drop("odometer_history_id")
+    """The `usable_readings` of the odometers."""
+    return usable_readings(tables, ODOMETER, "odometer")
 
 
 def repair_system() -> Column:
