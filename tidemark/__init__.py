@@ -10,8 +10,10 @@ from tidemark.errors import (
 )
 from tidemark.jobs.convert import export_state
 from tidemark.jobs.fetch import fetch_pulls
+from tidemark.jobs.handover import hand_over
 from tidemark.jobs.load import load_landing_folder, load_latest
 from tidemark.jobs.refresh import plan_run, refresh_all
+from tidemark.jobs.takeover import import_folders
 from tidemark.operators.merge import replace_window
 from tidemark.plans.settings import configured_feeds, valid_accounts
 from tidemark.resources import CONTACTS, ENGINE_HOURS, ODOMETER, PO_LINES, VEHICLES
@@ -47,6 +49,8 @@ __all__ = [
     "configured_feeds",
     "export_state",
     "fetch_pulls",
+    "hand_over",
+    "import_folders",
     "load_landing_folder",
     "load_latest",
     "plan_run",

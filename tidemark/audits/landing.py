@@ -9,7 +9,7 @@ from tidemark.functions.text import strip
 from tidemark.operators.dedup import repeat_counts, with_repeat_rate
 from tidemark.resources import ALL_RESOURCES, RESOURCES
 from tidemark.schema import Resource
-from tidemark.session import checkpoint, scratch_folder, stage
+from tidemark.session import checkpoint, stage
 from tidemark.sources.pages import (
     check_pages,
     is_good,
@@ -20,7 +20,7 @@ from tidemark.sources.pages import (
 )
 from tidemark.sources.pulls import PAGE_KEY, PULL_KEY, one_per_page, read_pulls, walk
 from tidemark.sources.tables import DataDir, tables_in
-from tidemark.storage.versions import VersionedTable
+from tidemark.storage.versions import VersionedTable, table_folder
 
 
 def page_envelope_scan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -77,7 +77,7 @@ def bad_value_quarantine(
         .select(*item, *source, "item.*")
         .where(F.array_size("bad_fields") > 0)
     )
-    table = VersionedTable(spark, work_dir or scratch_folder(spark, "quarantine"), offenders.schema)
+    table = VersionedTable(spark, table_folder(spark, work_dir, "quarantine"), offenders.schema)
     table.publish(offenders, allow_empty=True)
 
     field, members = F.col("field"), F.from_json("item_json", "map<string, string>")

@@ -1,6 +1,6 @@
 """The jobs that run over a data folder. Each takes `(spark, data_dir)` and returns a DataFrame."""
 
-from tidemark.analytics import models, people, readings, repairs, spend, vehicles
+from tidemark.analytics import models, people, readings, repairs, spend, usage, vehicles
 from tidemark.audits import landing, runs, stored
 from tidemark.jobs import (
     backlog,
@@ -9,6 +9,7 @@ from tidemark.jobs import (
     delta,
     drills,
     fetch,
+    handover,
     load,
     repair,
     scheduled,
@@ -21,6 +22,7 @@ from tidemark.streaming import views
 
 _JOBS = (
     scheduled.refresh_all_resources,
+    scheduled.refresh_run_records,
     scheduled.po_lines_incremental_refresh,
     scheduled.vehicles_incremental_refresh,
     scheduled.contacts_incremental_refresh,
@@ -34,11 +36,13 @@ _JOBS = (
     drills.refresh_restart_after_stop,
     drills.refresh_twice,
     repair.rebootstrap_after_filter_change,
+    repair.recover_stuck_feeds,
     repair.replace_window_sorted,
     delta.record_id_delta,
     convert.parquet_republish,
     convert.csv_export,
     convert.csv_to_parquet_migration,
+    handover.account_table_handover,
     changes.refresh_change_feed,
     changes.lookback_misses,
     changes.snapshot_diff,
@@ -74,6 +78,7 @@ _JOBS = (
     spend.approx_vendor_reach,
     readings.latest_readings,
     readings.vehicle_cost_per_mile,
+    usage.vehicle_monthly_usage,
     readings.odometer_anomalies,
     readings.repair_odometer_estimate,
     people.vehicle_driver_contacts,

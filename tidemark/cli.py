@@ -8,10 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tidemark.catalog import JOBS
+from tidemark.resources import RESOURCES
 from tidemark.session import STARTUP_SETTINGS
 from tidemark.storage.current import CurrentTables
 from tidemark.streaming.runner import StreamJob
 
+_PASSED_ON = ("resource", "resources", "target")
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, with the options that this job takes."""
@@ -30,6 +33,15 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 "--work-dir", help="folder to publish to and resume from; default: a trial run"
             )
+        if "resource" in takes:
+            default = takes["resource"].default
+            command.add_argument("--resource", choices=RESOURCES, default=default)
+        if "resources" in takes:
+            command.add_argument(
+                "--resource", choices=RESOURCES, nargs="+", dest="resources", default=[*RESOURCES]
+            )
+        if "target" in takes:
+            command.add_argument("--target", help="folder to export to; default: a scratch folder")
         if "job" in takes:
             command.add_argument("--interval", help="keep running, with a batch every INTERVAL")
             command.add_argument("--files-per-batch", type=int, help="most new files in a batch")
@@ -40,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named in `argv`, and write its result or show the first rows."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
-    options = {}
+    options = {name: value for name, value in vars(arguments).items() if name in _PASSED_ON}
     if "interval" in arguments:
         pace = (arguments.interval, arguments.files_per_batch)
         if arguments.work_dir:

@@ -15,8 +15,8 @@ from tidemark.session import checkpoint, stage
 from tidemark.sources.pulls import of_unapplied_pulls, read_pulls
 from tidemark.sources.tables import DataDir, tables_in
 from tidemark.storage.formats import PARQUET
-from tidemark.storage.segments import kept_segments
-from tidemark.storage.warehouse import Run, Warehouse, writable
+from tidemark.storage.segments import extended
+from tidemark.storage.warehouse import Run, Warehouse, formats_of, writable
 
 
 def replay_backlog(
@@ -73,10 +73,9 @@ def _publish(
     )
     fresh = lasting.selectExpr("first_seen AS row_id", "account_id", *resource.columns)
     windows = applied.groupBy("account_id").agg(F.min("window_start").alias("window_start"))
-    kept = kept_segments(F.col("window_start"))
-    changed = stage(feeds.join(windows, "account_id").withColumn("kept_segments", kept))
-    write_tables(resource, changed, fresh, run)
+    changed = stage(extended(feeds.join(windows, "account_id"), F.col("window_start")))
+    write_tables(resource, changed, fresh, formats_of(changed), run)
 
     watermark = F.col("watermark").alias("most_recent_record_utc")
     results = applied.select("account_id", "pull_id", "record_count", watermark)
-    run.commit(run.written(changed).join(results, "account_id").sort("account_id", "pull_id"))
+    run.commit(run.written(changed.join(results, "account_id")).sort("account_id", "pull_id"))

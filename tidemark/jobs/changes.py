@@ -14,11 +14,11 @@ from tidemark.plans.settings import configured_feeds
 from tidemark.plans.windows import can_merge, is_feed_of, plan_of
 from tidemark.resources import ODOMETER, PO_LINES
 from tidemark.schema import Resource
-from tidemark.session import checkpoint, scratch_folder, stage
+from tidemark.session import checkpoint, stage
 from tidemark.sources.pulls import of_latest_pulls, read_pulls
 from tidemark.sources.tables import DataDir, tables_in
 from tidemark.storage.formats import PARQUET
-from tidemark.storage.versions import VersionedTable
+from tidemark.storage.versions import VersionedTable, table_folder
 from tidemark.storage.warehouse import Warehouse
 
 
@@ -45,14 +45,13 @@ def refresh_change_feed(
 ) -> DataFrame:
     """Publish the inserts, updates and deletes that the next purchase-order refresh amounts to."""
     tables = tables_in(spark, data_dir)
-    warehouse = Warehouse.on_top_of(tables)
+    warehouse = Warehouse.on_top_of(tables, work_dir)
     plan = plan_selected(tables, warehouse, is_feed_of(PO_LINES, PARQUET) & can_merge())
     (draft,) = draft_all(plan, [PO_LINES], tables.responses, warehouse)
     feeds = stage(draft.feeds.where(F.isnull("failure")))
-    stored = warehouse.read_feeds(PO_LINES, feeds, "window_start")
-    replaced = stored.where(F.col(PO_LINES.watermark) >= F.col("window_start"))
+    replaced = warehouse.read_windows(PO_LINES, feeds)
     changes = keyed_changes(replaced, draft.fresh.join(feeds, "account_id", "left_semi"), PO_LINES)
-    table = VersionedTable(spark, work_dir or scratch_folder(spark, "changes"), changes.schema)
+    table = VersionedTable(spark, table_folder(spark, work_dir, "change_feed"), changes.schema)
     table.publish(changes, allow_empty=True)
     return compact(table.read(), PO_LINES, "account_id", "change_type")
 

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.errors import MissingTableError
@@ -15,32 +15,60 @@ from tidemark.plans.windows import FULL_REFRESH, is_feed_of
 from tidemark.reporting import log_findings
 from tidemark.resources import ALL_RESOURCES, PO_LINES, VEHICLES
 from tidemark.schema import Resource
-from tidemark.session import empty_table, scratch_folder, stage
+from tidemark.session import empty_table, stage
 from tidemark.sources.tables import DataDir, Tables, tables_in
 from tidemark.storage.formats import CSV, DEFAULT_CODEC, NO_CODEC, PARQUET, FileFormat
-from tidemark.storage.segments import no_segments
-from tidemark.storage.versions import VersionedTable
+from tidemark.storage.segments import replaced_whole
+from tidemark.storage.versions import VersionedTable, table_folder
 from tidemark.storage.warehouse import PLACEMENT, Warehouse, formats_of, writable
 
 logger = logging.getLogger(__name__)
 
 
-def republish(feeds: DataFrame, resource: Resource, warehouse: Warehouse) -> DataFrame:
+def republish(
+    feeds: DataFrame, resource: Resource, warehouse: Warehouse, renumbered: bool = False
+) -> DataFrame:
     """Write the feeds' tables anew: whole, in watermark order and in their configured codec.
 
     This applies a change of compression, and compacts tables that many runs have extended. No run
-    record is added, as nothing was pulled. Returns the republished feeds, located.
+    record is added, as nothing was pulled, and rows keep their ids unless `renumbered`. Returns
+    the republished feeds, located.
     """
     run = warehouse.begin()
     located = writable(stage(warehouse.locate(feeds.where(is_feed_of(resource)))))
     rows = warehouse.read_feeds(resource, located, *PLACEMENT)
-    with_rows = located.join(rows.select("account_id").distinct(), "account_id", "left_semi")
-    republished = stage(run.written(with_rows.withColumn("kept_segments", no_segments())))
-    run.write(resource, rows, formats_of(republished))
-    run.commit(republished)
+    measured = located.drop("last_row_id").join(measure_tables(rows, resource), "account_id")
+    republished = stage(run.written(replaced_whole(measured), renumbered))
+    if formats := formats_of(republished):
+        numbering = {"first_row_id": F.lit(1)} if renumbered else {}
+        run.write(resource, rows.withColumns(numbering), formats)
+        run.commit(republished.drop("run_mode"))
     return republished
 
 
+def measure_tables(rows: DataFrame, resource: Resource, *more: Column) -> DataFrame:
+    """Per account what its entry needs to know of a table that is written whole."""
+    return rows.groupBy("account_id").agg(
+        F.count("*").alias("record_count"),
+        F.max(watermark_of(resource)).alias("most_recent_record_utc"),
+        F.max("row_id").alias("last_row_id"),
+        *more,
+    )
+
+
+def inherited_runs(resource: Resource, warehouse: Warehouse, preferred_format: str) -> DataFrame:
+    """Per account what the record of a rewritten table takes over from its last sound run."""
+    sound = prior_runs(warehouse.run_log()).where(is_feed_of(resource) & F.col("prior_sound"))
+    is_preferred = F.col("output_format") == preferred_format
+    return greatest_per_key(sound, ["account_id"], [is_preferred]).select(
+        "account_id",
+        F.col("output_format").alias("prior_format"),
+        F.lit(FULL_REFRESH if resource.is_snapshot else "incremental").alias("run_mode"),
+        F.col("prior_hash").alias("filters_hash"),
+        F.when(is_preferred, F.col("prior_pull_id")).alias("pull_id"),
+    )
+
+
 def export_csv(
     stored: DataFrame, resource: Resource, folder: str, codec: str = NO_CODEC
 ) -> DataFrame:
@@ -69,35 +97,30 @@ def migrate_to_parquet(
     """Publish each faultless CSV table of a resource as its account's Parquet table.
 
     The new run record takes its fingerprint from the account's last sound run, so the account can
-    switch format and go on incrementally. Without such a run the table gets no record. A Parquet
-    table that this warehouse has already published is not replaced, and the CSV state is not
-    changed. Returns the migrated tables, located.
+    switch format and go on incrementally. Without such a run the table gets no record. If the
+    account has a Parquet table already, that one stays current: its CSV rows are converted all the
+    same, and the clash is reported. The CSV state is not changed. Returns the converted tables,
+    located.
     """
     run, target = warehouse.begin(), FileFormat(PARQUET, codec)
     placement = {"output_format": F.lit(target.name), "compression": F.lit(target.codec)}
     rows = warehouse.inspect(resource, CSV)
-    measured = rows.groupBy("account_id").agg(
-        F.count("*").alias("record_count"),
-        F.max(watermark_of(resource)).alias("most_recent_record_utc"),
-        F.min("fault").alias("fault"),
-    )
-    taken = warehouse.published(resource, PARQUET).select(
-        "account_id", F.lit("already has a Parquet table").alias("obstacle")
-    )
+    clash = F.lit(f"it has a Parquet table, which stays; the CSV rows are in {run.folder}")
     files = stage(
-        measured.join(_inherited_run(resource, warehouse), "account_id", "left")
-        .join(taken, "account_id", "left")
-        .withColumns({"resource": F.lit(resource.name), "kept_segments": no_segments()})
-        .withColumns({"reason": F.coalesce("obstacle", "fault"), **placement})
+        measure_tables(rows, resource, F.min("fault").alias("fault"))
+        .join(inherited_runs(resource, warehouse, CSV), "account_id", "left")
+        .join(warehouse.holders(resource, PARQUET).withColumn("clash", clash), "account_id", "left")
+        .withColumns({"resource": F.lit(resource.name), "reason": F.coalesce("fault", "clash")})
+        .withColumns(placement)
     )
     refused = files.where(F.isnotnull("reason")).select("account_id", "resource", "reason")
     log_findings(logger, "CSV file not migrated", run.save_report(refused), run.report_path)
 
-    moved = run.written(files.where(F.isnull("reason")))
-    moved_rows = rows.join(moved, "account_id", "left_semi").withColumns(placement)
-    run.write(resource, moved_rows, formats_of(moved))
-    run.commit(moved)
-    return moved
+    converted = run.written(replaced_whole(files.where(F.isnull("fault"))), renumbered=False)
+    converted_rows = rows.join(converted, "account_id", "left_semi").withColumns(placement)
+    run.write(resource, converted_rows, formats_of(converted))
+    run.commit(converted.where(F.isnull("clash")))
+    return converted
 
 
 def parquet_republish(
@@ -118,7 +141,7 @@ def csv_export(spark: SparkSession, data_dir: DataDir, work_dir: str | None = No
     if stored.isEmpty():
         logger.warning("There are no vehicles, so no CSV table is published")
         return compact(stored, VEHICLES, "row_id", "account_id")
-    rows = export_csv(stored, VEHICLES, work_dir or scratch_folder(spark, "export"))
+    rows = export_csv(stored, VEHICLES, table_folder(spark, work_dir, "vehicles_csv"))
     return compact(rows, VEHICLES, "row_id", "account_id")
 
 
@@ -130,14 +153,3 @@ def csv_to_parquet_migration(
     warehouse = Warehouse.on_top_of(tables, work_dir)
     moved = migrate_to_parquet(PO_LINES, warehouse)
     return compact(warehouse.read_feeds(PO_LINES, moved), PO_LINES, "row_id", "account_id")
-
-
-def _inherited_run(resource: Resource, warehouse: Warehouse) -> DataFrame:
-    """Per account what a migrated table's run record takes over, if possible from a CSV run."""
-    sound = prior_runs(warehouse.run_log()).where(is_feed_of(resource) & F.col("prior_sound"))
-    return greatest_per_key(sound, ["account_id"], [F.col("output_format") == CSV]).select(
-        "account_id",
-        F.lit(FULL_REFRESH if resource.is_snapshot else "incremental").alias("run_mode"),
-        F.col("prior_hash").alias("filters_hash"),
-        F.when(F.col("output_format") == CSV, F.col("prior_pull_id")).alias("pull_id"),
-    )

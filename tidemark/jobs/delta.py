@@ -15,9 +15,10 @@ from tidemark.resources import ODOMETER
 from tidemark.schema import Resource
 from tidemark.session import checkpoint, stage
 from tidemark.sources.pulls import read_pulls
-from tidemark.sources.tables import DataDir, tables_in
+from tidemark.sources.tables import DataDir, of_resources, tables_in
+from tidemark.storage.consumed import unconsumed
 from tidemark.storage.formats import PARQUET
-from tidemark.storage.segments import first_row_id, is_written_whole, kept_segments
+from tidemark.storage.segments import extended, located_at_merged
 from tidemark.storage.warehouse import PLACEMENT, Run, Warehouse, formats_of, writable
 
 logger = logging.getLogger(__name__)
@@ -31,28 +32,27 @@ def append_changes(
     """Append the distinct records of all accepted pulls that are newer than anything stored.
 
     A feed's `cursor_id` is the greatest change number in its table. It thus moves in the same
-    commit as the rows, and a repeated run finds nothing. Returns the new rows with that cursor.
+    commit as the rows, and a repeated run finds nothing. Only pulls with responses that no earlier
+    run has seen are parsed. Returns the new rows with that cursor.
     """
     if not resource.is_snapshot or not plan.where(F.isnotnull("cursor_date")).isEmpty():
         raise ConfigurationError(
             f"{resource.name} has a date cursor, which cannot be combined with a change number."
         )
-    per_account = run.warehouse.read_feeds(resource, plan).groupBy("account_id")
-    stored = per_account.agg(
-        F.max(CHANGE_NUMBER).alias("cursor_id"),
-        F.count("*").alias("stored_rows"),
-        F.max("row_id").alias("last_row_id"),
-    )
-    feeds = stage(plan.join(stored, "account_id", "left").fillna(0, ["stored_rows", "last_row_id"]))
-
-    pulls = read_pulls(responses.join(feeds, "account_id", "left_semi"), resource)
-    log_findings(logger, "Pull rejected", pulls.rejected())
-    number, cursor = F.col(CHANGE_NUMBER), F.col("cursor_id")
-    cursors = feeds.select("account_id", "scope", "cursor_id")
-    records = pulls.records(resource).join(cursors, "account_id")
-    newer = records.where(in_scope(resource) & F.coalesce(number > cursor, number.isNotNull()))
-    changes = checkpoint(newer.selectExpr("account_id", "cursor_id", *resource.columns).distinct())
-    _append(changes.drop("cursor_id"), feeds, resource, run)
+    settings = plan.select("account_id", "scope", "compression")
+    own = of_resources(responses, [resource]).join(settings, "account_id")
+    ledger = f"{run.warehouse.versions.folder}/appended_{resource.name}_pulls"
+    with unconsumed(own, ledger, "scope", "compression") as waiting:
+        pulls = read_pulls(waiting, resource)
+        log_findings(logger, "Pull rejected", pulls.rejected())
+        pulled = stage(plan.join(pulls.ends, "account_id", "left_semi"))
+        feeds = _with_cursors(pulled, resource, run)
+        number, cursor = F.col(CHANGE_NUMBER), F.col("cursor_id")
+        cursors = feeds.select("account_id", "scope", "cursor_id")
+        records = pulls.records(resource).join(cursors, "account_id")
+        newer = records.where(in_scope(resource) & F.coalesce(number > cursor, number.isNotNull()))
+        changes = checkpoint(newer.select("account_id", "cursor_id", *resource.columns).distinct())
+        _append(changes.drop("cursor_id"), feeds, resource, run)
     return changes
 
 
@@ -68,31 +68,36 @@ def record_id_delta(
     return compact(changes, ODOMETER, "account_id", "cursor_id")
 
 
+def _with_cursors(feeds: DataFrame, resource: Resource, run: Run) -> DataFrame:
+    per_account = run.warehouse.read_feeds(resource, feeds).groupBy("account_id")
+    stored = per_account.agg(
+        F.max(CHANGE_NUMBER).alias("cursor_id"),
+        F.count("*").alias("old_rows"),
+        F.max("row_id").alias("last_old_id"),
+    )
+    return stage(feeds.join(stored, "account_id", "left").fillna(0, ["old_rows", "last_old_id"]))
+
+
 def _append(changes: DataFrame, feeds: DataFrame, resource: Resource, run: Run) -> None:
     added = changes.groupBy("account_id").agg(F.count("*").alias("added_rows"))
     no_date = F.lit(None).cast("timestamp")
-    grown = stage(
-        writable(feeds)
-        .join(added, "account_id")
-        .withColumn("kept_segments", kept_segments(before=no_date))
-        .withColumn("first_row_id", first_row_id())
-    )
+    grown = stage(extended(writable(feeds).join(added, "account_id"), before=no_date))
     formats = formats_of(grown)
     if not formats:
         return
     carried = (*PLACEMENT, "first_row_id")
     new = (
         changes.withColumn("row_id", F.monotonically_increasing_id())
-        .join(grown.select("account_id", "last_row_id", *carried), "account_id")
-        .withColumn("row_id", F.try_add("last_row_id", F.col("row_id") + 1))
-        .drop("last_row_id")
+        .join(grown.select("account_id", "last_old_id", *carried), "account_id")
+        .withColumn("row_id", F.try_add("last_old_id", F.col("row_id") + 1))
+        .drop("last_old_id")
     )
-    old = run.warehouse.read_feeds(resource, grown.where(is_written_whole()), *carried)
+    old = run.warehouse.read_feeds(resource, located_at_merged(grown), *carried)
     run.write(resource, old.unionByName(new), formats)
     record = {
         "run_mode": F.lit("incremental"),
-        "record_count": F.col("stored_rows") + F.col("added_rows"),
+        "record_count": F.col("old_rows") + F.col("added_rows"),
         "most_recent_record_utc": no_date,
         "pull_id": F.col("prior_pull_id"),
     }
-    run.commit(run.written(grown).withColumns(record))
+    run.commit(run.written(grown.withColumns(record)))

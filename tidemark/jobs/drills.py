@@ -26,7 +26,8 @@ class StoppedWhileWriting(Run):
     """A run that stops when the fresh rows are on disk but the stored rows that stay are not."""
 
     def write(self, resource: Resource, rows: DataFrame, formats: Sequence[FileFormat]) -> None:
-        super().write(resource, rows.where(F.col("origin") == "fresh"), formats)
+        if formats:
+            super().write(resource, rows.where(F.col("origin") == "fresh"), formats[:1])
         raise Stopped
 
 

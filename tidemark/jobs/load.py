@@ -12,7 +12,7 @@ from tidemark.operators.dedup import distinct_records
 from tidemark.operators.ordering import with_position
 from tidemark.plans.filters import records_in_scope
 from tidemark.plans.settings import valid_accounts
-from tidemark.reporting import log_findings
+from tidemark.reporting import log_all_findings
 from tidemark.resources import CONTACTS, PO_LINES, resource_named
 from tidemark.session import configure
 from tidemark.sources.landing import read_landing
@@ -30,23 +30,36 @@ class Loaded:
 
     records: DataFrame
     rejected: DataFrame
+    cached: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Free what the load has cached, once the records have been used."""
+        for rows in self.cached:
+            rows.unpersist()
 
 
 def load_latest(responses: DataFrame, resource_name: str, accounts: DataFrame) -> Loaded:
     """The distinct in-scope records of each account's latest pull: `account_id` and the fields.
 
     `accounts` has `account_id` and `scope`. No cursor, floor or window applies and no file is
-    written; the decoded pages are cached instead, until the same load is made again.
+    written; the decoded pages are cached instead, until they are released or loaded again. Every
+    rejected pull is logged.
     """
     resource = resource_named(resource_name)
     configure(responses.sparkSession)
     feeds = accounts.select("account_id", F.lit(resource.name).alias("resource"), "scope")
-    scopes = _cached_lookup(feeds)
-    latest = of_latest_pulls(responses, [resource], scopes, hold=_cached_lookup)
-    pages = _cached(chosen_pages(latest, resource))
-    pulls = Pulls(pages, _cached_lookup(walk(pages)))
+    lookups = []
+
+    def hold(rows: DataFrame) -> DataFrame:
+        lookups.append(_cached_lookup(rows))
+        return lookups[-1]
+
+    scopes = hold(feeds)
+    pages = _cached(chosen_pages(of_latest_pulls(responses, [resource], scopes, hold), resource))
+    pulls = Pulls(pages, hold(walk(pages)))
     records = records_in_scope(pulls.records(resource), resource, scopes)
-    return _loaded(records.drop("pull_id", "page_number", "item_index").distinct(), pulls)
+    distinct = records.drop("pull_id", "page_number", "item_index").distinct()
+    return _loaded(distinct, pulls, pages, *lookups)
 
 
 def load_landing_folder(spark: SparkSession, folder: str, resource_name: str) -> Loaded:
@@ -58,12 +71,14 @@ def load_landing_folder(spark: SparkSession, folder: str, resource_name: str) ->
     return _loaded(numbered.select(*leading, *resource.columns), pulls)
 
 
-def one_shot_load(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The purchase-order lines in the latest pull of every valid account, typed and distinct."""
+def one_shot_load(
+    spark: SparkSession, data_dir: DataDir, resource: str = PO_LINES.name
+) -> DataFrame:
+    """A resource's records in the latest pull of every valid account, typed and distinct."""
     tables = tables_in(spark, data_dir)
     accounts = valid_accounts(tables.accounts, tables.resource_configs)
-    records = load_latest(tables.responses, PO_LINES.name, accounts).records
-    return compact(records, PO_LINES, "account_id")
+    records = load_latest(tables.responses, resource, accounts).records
+    return compact(records, resource_named(resource), "account_id")
 
 
 def contacts_dedup_in_order(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -73,9 +88,9 @@ def contacts_dedup_in_order(spark: SparkSession, data_dir: DataDir) -> DataFrame
     return compact(numbered, CONTACTS, *_PULL, "position", "copies")
 
 
-def _loaded(records: DataFrame, pulls: Pulls) -> Loaded:
-    log_findings(logger, "Pull rejected", pulls.rejected(), "the `rejected` table of the load")
-    return Loaded(records, pulls.rejected())
+def _loaded(records: DataFrame, pulls: Pulls, *cached: DataFrame) -> Loaded:
+    log_all_findings(logger, "Pull rejected", pulls.rejected())
+    return Loaded(records, pulls.rejected(), cached)
 
 
 def _cached(rows: DataFrame) -> DataFrame:

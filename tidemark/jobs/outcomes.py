@@ -1,6 +1,8 @@
 """The report of a refresh: each feed's outcome, the reason for it, and the log lines about them."""
 
 import logging
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +56,19 @@ def invalid_outcomes(accounts: DataFrame, resource_configs: DataFrame) -> DataFr
     )
 
 
-def log_report(report: DataFrame, path: str) -> None:
-    """Log the totals of the report at `path`, its failed feeds and its gaps."""
+def log_report(
+    report: DataFrame, path: str, periods: Mapping[str, Sequence[datetime]], started: datetime
+) -> None:
+    """Log the totals of the report at `path`, the time of each resource, failed feeds and gaps."""
     if logger.isEnabledFor(logging.INFO):
-        counts = (F.count("*"), F.sum("input_rows"), F.sum("output_rows"))
-        for row in sorted(report.groupBy("outcome").agg(*counts).fillna(0).collect()):
-            logger.info("%s: %d feeds; %d rows pulled, %d after removing repeats", *row)
+        sums = (F.sum(name) for name in ("input_rows", "output_rows", "record_count"))
+        totals = report.groupBy("resource", "outcome").agg(F.count("*"), *sums).fillna(0)
+        message = "%s, %s: %d feeds; %d rows pulled, %d after removing repeats, %d in new tables"
+        for row in sorted(totals.where(F.col("resource").isin(*periods)).collect()):
+            logger.info(message, *row)
+        for name, (start, end) in periods.items():
+            logger.info("%s took %.1f s", name, (end - start).total_seconds())
+        logger.info("The run took %.1f s", (datetime.now(UTC) - started).total_seconds())
     feed = ("account_id", "resource")
     failures = report.where(~is_published()).select(*feed, "outcome", "reason")
     log_findings(logger, "Feed not refreshed", failures, path)

@@ -6,6 +6,7 @@ feeds, so the number of Spark jobs does not depend on the number of accounts.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,10 +22,13 @@ from tidemark.plans.settings import configured_feeds, feeds_of_account
 from tidemark.plans.windows import STEADY, can_merge, in_mode, is_feed_of, plan_feeds
 from tidemark.resources import ALL_RESOURCES
 from tidemark.schema import Resource
-from tidemark.session import checkpoint, concurrently, stage
+from tidemark.session import checkpoint, concurrently, empty_table, stage
 from tidemark.sources.pulls import Pulls, of_latest_pulls, read_pulls
-from tidemark.storage.segments import first_row_id, is_written_whole, kept_segments, no_segments
-from tidemark.storage.warehouse import PLACEMENT, Run, Warehouse, can_write, formats_of
+from tidemark.storage.formats import FileFormat
+from tidemark.storage.segments import extended, is_published_parquet, located_at_merged
+from tidemark.storage.warehouse import PLACEMENT, Run, Warehouse, can_write
+
+_MEASURES = "account_id bigint, kept_rows bigint, kept_watermark timestamp, fault string"
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,7 @@ class Draft:
     resource: Resource
     feeds: DataFrame
     fresh: DataFrame
+    started: datetime
 
 
 def refresh_all(
@@ -94,16 +99,20 @@ def draft_all(
 
 def draft_tables(plan: DataFrame, resource: Resource, pulls: Pulls, warehouse: Warehouse) -> Draft:
     """Work out what `pulls`, at most one per feed, would make of one resource's planned tables."""
+    started = datetime.now(UTC)
     wanted = wanted_records(pulls.records(resource), resource, plan)
     fresh = checkpoint(distinct_records(wanted, resource, ["account_id"]))
     pulled = fresh.groupBy("account_id").agg(
         *repeat_counts(), F.max(watermark_of(resource)).alias("fresh_watermark")
     )
-    feeds = (
-        plan.join(pulls.ends, ["account_id", "resource"], "left")
-        .join(pulled, "account_id", "left")
-        .join(measure_stored(plan, resource, warehouse), "account_id", "left")
-    )
+    feeds = plan.join(pulls.ends, ["account_id", "resource"], "left")
+    feeds = feeds.join(pulled, "account_id", "left")
+    if resource.is_snapshot or not warehouse.versions.committed():
+        measures = measure_stored(plan, resource, warehouse)
+    else:
+        feeds = stage(feeds)
+        measures = _measure_windows(feeds, resource, warehouse)
+    feeds = feeds.join(measures, "account_id", "left")
     record_count = F.col("output_rows") + F.coalesce("kept_rows", F.lit(0))
     watermark = F.greatest("kept_watermark", "fresh_watermark")
     failure = first_that_applies(
@@ -114,32 +123,56 @@ def draft_tables(plan: DataFrame, resource: Resource, pulls: Pulls, warehouse: W
             "unsupported_codec": ~can_write(),
         }
     )
-    kept = F.when(in_mode(STEADY), kept_segments(F.col("window_start"))).otherwise(no_segments())
     results = {
         "record_count": record_count,
         "most_recent_record_utc": watermark,
-        "kept_segments": kept,
         "failure": failure,
     }
-    return Draft(resource, checkpoint(with_repeat_rate(feeds).withColumns(results)), fresh)
+    prepared = extended(with_repeat_rate(feeds), F.col("window_start"), keeps_rows=in_mode(STEADY))
+    return Draft(resource, checkpoint(prepared.withColumns(results)), fresh, started)
 
 
 def measure_stored(plan: DataFrame, resource: Resource, warehouse: Warehouse) -> DataFrame:
     """Per merging feed with stored rows: what would stay of them, and a `fault` if it is corrupt.
 
-    Of Parquet state this reads three narrow columns. A bad CSV cell inside the window does no harm,
+    Of Parquet state this reads two narrow columns. A bad CSV cell inside the window does no harm,
     as its row is about to be replaced; a row whose date cannot be read would stay for ever.
     """
-    stored = warehouse.inspect_feeds(resource, plan.where(can_merge()), "window_start")
-    stays = outside_window(watermark_of(resource), F.col("window_start"))
+    if resource.is_snapshot:
+        return empty_table(plan.sparkSession, _MEASURES)
+    merging, date = plan.where(can_merge()), F.col(resource.watermark)
+    stored = warehouse.inspect_feeds(resource, merging, "window_start", "stored_rows")
+    stays = outside_window(date, F.col("window_start"))
     return stored.groupBy("account_id").agg(
         F.count_if(stays).alias("kept_rows"),
-        F.max(F.when(stays, watermark_of(resource))).alias("kept_watermark"),
-        F.max("row_id").alias("last_row_id"),
-        F.min(F.when(stays, F.col("fault"))).alias("fault"),
+        F.max(F.when(stays, date)).alias("kept_watermark"),
+        table_fault(stays).alias("fault"),
     )
 
 
+def table_fault(matters: Column) -> Column:
+    """Aggregates a table's inspected rows: the fault of one that `matters`, or a wrong count."""
+    found, published = F.count("*"), F.max("stored_rows")
+    miscount = F.format_string("%d rows instead of %d", found, published)
+    return F.coalesce(F.min(F.when(matters, F.col("fault"))), F.when(found != published, miscount))
+
+
+def _measure_windows(feeds: DataFrame, resource: Resource, warehouse: Warehouse) -> DataFrame:
+    """Like `measure_stored` for feeds with their pulls, but without reading old Parquet rows.
+
+    What stays of a published table is its known size less the rows in the window. Its older rows
+    matter only if an accepted pull has no fresh ones, for then the watermark lies among them.
+    """
+    needs_watermark = F.col("accepted").eqNullSafe(True) & F.isnull("fresh_watermark")
+    is_enough = can_merge() & is_published_parquet() & ~needs_watermark
+    known = feeds.where(is_enough)
+    replaced = warehouse.read_windows(resource, known).groupBy("account_id").count()
+    kept_rows = F.col("stored_rows") - F.coalesce("count", F.lit(0))
+    counted = known.join(replaced, "account_id", "left").withColumn("kept_rows", kept_rows)
+    others = measure_stored(feeds.where(~is_enough), resource, warehouse)
+    return others.unionByName(counted.select("account_id", "kept_rows"), allowMissingColumns=True)
+
+
 def decide(drafts: Sequence[Draft], warehouse: Warehouse) -> DataFrame:
     """The report on some drafts, with one row per feed.
 
@@ -160,33 +193,41 @@ def publish(
     """
     report = run.save_report(report)
     published = report.where(is_published())
+    placements = published.select("resource", *PLACEMENT).distinct().collect()
 
-    def write(draft: Draft) -> None:
-        own = published.where(is_feed_of(draft.resource))
+    def write(draft: Draft) -> tuple[str, tuple[datetime, datetime]]:
+        name, own = draft.resource.name, published.where(is_feed_of(draft.resource))
+        formats = [FileFormat(*row[1:]) for row in placements if row.resource == name]
         fresh = draft.fresh.withColumnRenamed("first_seen", "row_id").drop("copies")
-        write_tables(draft.resource, own, fresh, run)
-
-    concurrently(report.sparkSession, write, drafts)
-    tables = run.written(published)
+        write_tables(draft.resource, own, fresh, formats, run)
+        return name, (draft.started, max(draft.started, datetime.now(UTC)))
+
+    periods = dict(concurrently(report.sparkSession, write, drafts))
+    cases = (F.lit(value) for name, period in periods.items() for value in (name, list(period)))
+    period = F.create_map(*cases)[F.col("resource")]
+    times = {"run_started_utc": period[0], "run_completed_utc": period[1]}
+    tables = run.written(published).withColumns(times)
     if restored is not None:
         tables = tables.unionByName(restored, allowMissingColumns=True)
     run.commit(tables)
-    log_report(report, run.report_path)
+    log_report(report, run.report_path, periods, run.started)
     return report
 
 
-def write_tables(resource: Resource, feeds: DataFrame, fresh: DataFrame, run: Run) -> None:
-    """Write the fresh rows of feeds and, where a steady feed keeps no segments, the rows that stay.
+def write_tables(
+    resource: Resource, feeds: DataFrame, fresh: DataFrame, formats: Sequence[FileFormat], run: Run
+) -> None:
+    """Write the fresh rows of prepared feeds together with those of their merged segments.
 
     `fresh` has the stored schema, with any `row_id` that gives tied rows their order.
     """
-    feeds, carried = feeds.withColumn("first_row_id", first_row_id()), (*PLACEMENT, "first_row_id")
+    carried = (*PLACEMENT, "first_row_id")
     rows = fresh.join(feeds.select("account_id", *carried), "account_id")
-    if not resource.is_snapshot:
-        rewritten = feeds.where(in_mode(STEADY) & is_written_whole())
-        stored = run.warehouse.read_feeds(resource, rewritten, *carried, "window_start")
+    if formats and not resource.is_snapshot:
+        merged = located_at_merged(feeds)
+        stored = run.warehouse.read_feeds(resource, merged, *carried, "window_start")
         rows = replace_window(stored, rows, resource.watermark, "window_start")
-    run.write(resource, rows, formats_of(feeds))
+    run.write(resource, rows, formats)
 
 
 def rows_held(report: DataFrame, resource: Resource, warehouse: Warehouse) -> DataFrame:

@@ -1,24 +1,36 @@
-"""Jobs that put a table right: a new start under changed filters, and a backfill of history."""
+"""Jobs that put tables right: a new start for feeds that are stuck, and a backfill of history."""
+
+import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.rules import first_that_applies
+from tidemark.jobs.convert import inherited_runs, measure_tables
 from tidemark.jobs.outcomes import is_published
-from tidemark.jobs.refresh import refresh, rows_held
+from tidemark.jobs.refresh import refresh, refresh_all, rows_held, table_fault
 from tidemark.jobs.scheduled import plan_selected
 from tidemark.layout import compact
 from tidemark.operators.dedup import distinct_records
-from tidemark.operators.merge import replace_window
-from tidemark.operators.ordering import number_arranged, sorted_with_sequence, watermark_order
-from tidemark.plans.windows import is_feed_of, resolve_windows
-from tidemark.resources import PO_LINES, VEHICLES
+from tidemark.operators.merge import outside_window, replace_window
+from tidemark.operators.ordering import number_arranged
+from tidemark.plans.run_records import TABLE_KEY
+from tidemark.plans.windows import STEADY, in_mode, is_feed_of, resolve_windows
+from tidemark.reporting import log_findings
+from tidemark.resources import PO_LINES, RESOURCES, VEHICLES, resource_named
 from tidemark.schema import Resource
-from tidemark.session import checkpoint, scratch_folder, stage
+from tidemark.session import checkpoint, concurrently, empty_table, stage
 from tidemark.sources.pulls import of_latest_pulls, read_pulls
 from tidemark.sources.tables import DataDir, tables_in
-from tidemark.storage.formats import PARQUET
-from tidemark.storage.versions import VersionedTable
-from tidemark.storage.warehouse import Run, Warehouse
+from tidemark.storage.formats import DEFAULT_CODEC, PARQUET
+from tidemark.storage.segments import replaced_whole
+from tidemark.storage.warehouse import PLACEMENT, Run, Warehouse, formats_of
+
+logger = logging.getLogger(__name__)
+
+_FEED = ["account_id", "resource"]
 
 
 def bootstrap_again(
@@ -34,43 +46,111 @@ def bootstrap_again(
 
 
 def rebootstrap_after_filter_change(
-    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    work_dir: str | None = None,
+    resource: str = VEHICLES.name,
 ) -> DataFrame:
-    """Load vehicle feeds anew whose filters changed; returns their `archived` and `live` rows."""
-    tables = tables_in(spark, data_dir)
+    """Load Parquet feeds anew whose filters changed; returns their `archived` and `live` rows."""
+    tables, chosen = tables_in(spark, data_dir), resource_named(resource)
     warehouse = Warehouse.on_top_of(tables, work_dir)
     run = warehouse.begin()
-    refused = is_feed_of(VEHICLES, PARQUET) & (F.col("blocked") == "filter_changed")
+    refused = is_feed_of(chosen, PARQUET) & (F.col("blocked") == "filter_changed")
     plan = plan_selected(tables, warehouse, refused)
-    report = bootstrap_again(plan, VEHICLES, tables.responses, run)
-    archived = warehouse.read_feeds(VEHICLES, plan)
-    live = rows_held(report.where(is_published()), VEHICLES, warehouse)
-    return compact(archived, VEHICLES, "account_id", "'archived' AS location").unionByName(
-        compact(live, VEHICLES, "account_id", "'live' AS location")
+    report = bootstrap_again(plan, chosen, tables.responses, run)
+    archived = warehouse.read_feeds(chosen, plan)
+    live = rows_held(report.where(is_published()), chosen, warehouse)
+    return compact(archived, chosen, "account_id", "'archived' AS location").unionByName(
+        compact(live, chosen, "account_id", "'live' AS location")
+    )
+
+
+def stuck_feeds(plan: DataFrame, resources: Sequence[Resource], warehouse: Warehouse) -> DataFrame:
+    """Those planned steady feeds that no pull can get going, with `reason` and `archived_rows`."""
+
+    def inspect(resource: Resource) -> DataFrame:
+        carried = ("resource", "window_start", "stored_rows")
+        rows = warehouse.inspect_feeds(resource, plan.where(is_feed_of(resource)), *carried)
+        stays = outside_window(F.col(resource.watermark), F.col("window_start"))
+        return rows.groupBy(*_FEED).agg(F.count("*"), table_fault(stays))
+
+    spark = plan.sparkSession
+    found = concurrently(spark, inspect, (each for each in resources if not each.is_snapshot))
+    schema = "account_id bigint, resource string, archived_rows bigint, fault string"
+    feeds = plan.join(reduce(DataFrame.union, found, empty_table(spark, schema)), _FEED, "left")
+    damage = {"data_missing": F.isnull("archived_rows"), "corrupt_file": F.isnotnull("fault")}
+    reason = F.coalesce("blocked", first_that_applies(damage))
+    return feeds.withColumn("reason", reason).where(F.isnotnull("reason"))
+
+
+def recover_stuck_feeds(
+    spark: SparkSession,
+    data_dir: DataDir,
+    work_dir: str | None = None,
+    resources: Sequence[str] = tuple(RESOURCES),
+) -> DataFrame:
+    """Set aside the state of blocked, lost or corrupt feeds, and refresh their accounts anew.
+
+    The stuck feeds then bootstrap, now or as soon as a good pull lands. What was set aside stays
+    readable through `Warehouse.archived_tables` and `Warehouse.archived_runs`. Returns a row for
+    each feed of those accounts, with the mode of its next run.
+    """
+    tables, chosen = tables_in(spark, data_dir), [resource_named(name) for name in resources]
+    warehouse = Warehouse.on_top_of(tables, work_dir)
+    run = warehouse.begin()
+    plan = plan_selected(tables, warehouse, in_mode(STEADY) & F.col("resource").isin(*resources))
+    runs = warehouse.run_log().groupBy(*TABLE_KEY).agg(F.count("*").alias("archived_runs"))
+    stuck = stage(stuck_feeds(plan, chosen, warehouse).join(runs, list(TABLE_KEY)))
+    warehouse.set_aside(stuck, run)
+
+    accounts, entries = (
+        settings.join(stuck, "account_id", "left_semi")
+        for settings in (tables.accounts, tables.resource_configs)
     )
+    report = refresh_all(accounts, entries, tables.responses, warehouse)
+    counts, results = ["archived_rows", "archived_runs"], ["record_count", "most_recent_record_utc"]
+    modes = plan_selected(tables, warehouse, F.lit(True)).selectExpr(*_FEED, "mode AS next_mode")
+    recovered = stage(
+        stuck.select(*_FEED, "reason", *counts)
+        .join(report.select(*_FEED, "outcome", *results), _FEED, "right")
+        .join(modes, _FEED)
+        .fillna(0, counts)
+    )
+    outcomes = recovered.where(F.isnotnull("reason")).select(*_FEED, "reason", "outcome")
+    log_findings(logger, "Stuck feed set aside", outcomes)
+    return recovered
 
 
-def backfill(stored: DataFrame, responses: DataFrame, resource: Resource, folder: str) -> DataFrame:
-    """Replace all history that each account's latest pull covers, and publish it to `folder`.
+def backfill(resource: Resource, responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace all Parquet history that each account's latest pull covers, and publish the tables.
 
-    The window starts at the pull's earliest change. The table is written in stable watermark order
-    and returned with each row's `origin` and its `position` within the account.
+    The window starts at the pull's earliest change. Tables are written whole, in stable watermark
+    order and in the codec that they have. One with a sound run record gets a new one, so that its
+    refreshes go on. Returns the rows with their `origin` and their `position` in the account.
     """
+    run, date = warehouse.begin(), F.col(resource.watermark)
     pulls = read_pulls(of_latest_pulls(responses, [resource]), resource)
-    dated = pulls.records(resource).where(F.isnotnull(resource.watermark))
+    dated = pulls.records(resource).where(date.isNotNull())
     distinct = distinct_records(dated, resource, ["account_id"])
     fresh = checkpoint(distinct.withColumnRenamed("first_seen", "row_id").drop("copies"))
-    windows = fresh.groupBy("account_id").agg(F.min(resource.watermark).alias("window_start"))
-    windowed = stored.join(stage(windows), "account_id", "left")
+    windows = stage(fresh.groupBy("account_id").agg(F.min(date).alias("window_start")))
+    windowed = warehouse.read(resource).join(windows, "account_id", "left")
     merged = replace_window(windowed, fresh, resource.watermark, "window_start")
 
-    # The window lies between the stored and the fresh rows, so a tie is always within one side.
-    order = ["account_id", *watermark_order(resource.watermark), "row_id"]
-    columns = ("sequence AS row_id", "account_id", *resource.columns, "origin")
-    ordered = sorted_with_sequence(merged, order).selectExpr(*columns)
-    table = VersionedTable(stored.sparkSession, folder, ordered.schema)
-    table.publish(ordered, allow_empty=True)
-    return number_arranged(table.read().withColumnRenamed("row_id", "sequence"), ["account_id"])
+    own_runs = inherited_runs(resource, warehouse, PARQUET).where(F.col("prior_format") == PARQUET)
+    names = {"resource": F.lit(resource.name), "output_format": F.lit(PARQUET)}
+    tables = warehouse.locate(measure_tables(merged, resource).withColumns(names))
+    codec = F.coalesce(F.get("segments", 0)["codec"], F.lit(DEFAULT_CODEC))
+    tables = tables.withColumn("compression", codec).join(own_runs, "account_id", "left")
+    tables = stage(run.written(replaced_whole(tables)).join(windows, "account_id", "left"))
+    placed = merged.join(tables.select("account_id", *PLACEMENT), "account_id")
+    run.write(resource, placed.withColumn("first_row_id", F.lit(1)), formats_of(tables))
+    run.commit(tables)
+
+    origin = F.when(date >= F.col("window_start"), "fresh").otherwise("stored")
+    rows = warehouse.read_feeds(resource, tables, "window_start")
+    marked = rows.withColumns({"origin": origin, "sequence": F.col("row_id") - 1})
+    return number_arranged(marked, ["account_id"])
 
 
 def replace_window_sorted(
@@ -78,6 +158,5 @@ def replace_window_sorted(
 ) -> DataFrame:
     """Replace all purchase-order history that the latest pulls cover, whatever the settings."""
     tables = tables_in(spark, data_dir)
-    folder = work_dir or scratch_folder(spark, "backfill")
-    rows = backfill(tables.stored(PO_LINES), tables.responses, PO_LINES, folder)
+    rows = backfill(PO_LINES, tables.responses, Warehouse.on_top_of(tables, work_dir))
     return compact(rows, PO_LINES, "account_id", "position", "origin")

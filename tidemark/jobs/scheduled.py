@@ -5,6 +5,7 @@ run: it publishes to a new scratch folder and so always starts from the data fol
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.jobs.outcomes import is_published
 from tidemark.jobs.refresh import plan_run, refresh, refresh_all, rows_held
@@ -50,6 +51,18 @@ def refresh_all_resources(
     )
 
 
+def refresh_run_records(
+    spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
+) -> DataFrame:
+    """Refresh everything, and read back the run records that this added."""
+    tables = tables_in(spark, data_dir)
+    warehouse = Warehouse.on_top_of(tables, work_dir)
+    refresh_all(tables.accounts, tables.resource_configs, tables.responses, warehouse)
+    is_new = F.col("commit_number") == warehouse.versions.committed()[-1].number
+    details = "* EXCEPT (account_id, resource, pull_id, commit_number)"
+    return warehouse.run_log().where(is_new).selectExpr("account_id", "resource", details)
+
+
 def po_lines_incremental_refresh(
     spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:

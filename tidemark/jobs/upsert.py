@@ -8,10 +8,12 @@ from tidemark.layout import compact
 from tidemark.operators.latest import current_rows, greatest_per_key
 from tidemark.resources import VEHICLES
 from tidemark.schema import Resource
-from tidemark.session import scratch_folder
+from tidemark.session import stage
 from tidemark.sources.pulls import read_pulls
-from tidemark.sources.tables import DataDir, tables_in
-from tidemark.storage.versions import VersionedTable
+from tidemark.sources.tables import DataDir, of_resources, tables_in
+from tidemark.storage.batches import KeyedTable
+from tidemark.storage.consumed import unconsumed
+from tidemark.storage.versions import table_folder
 
 # Where a row was pulled; null for a row taken from the stored versions, which so loses ties.
 _PROVENANCE = {"pull_id": "bigint", "page_number": "int", "item_index": "int"}
@@ -25,37 +27,40 @@ class CurrentTable:
         fields = {field.name: field.type for field in resource.fields}
         columns = {"account_id": "bigint", **fields, **_PROVENANCE}
         ddl = ", ".join(f"{name} {type_name}" for name, type_name in columns.items())
-        self.table = VersionedTable(spark, folder, StructType.fromDDL(ddl))
+        self.key = ["account_id", resource.key]
+        schema = StructType.fromDDL(ddl)
+        self.table = KeyedTable(spark, folder, schema, self.key, bucket=F.col("account_id"))
 
     def start_from(self, stored: DataFrame) -> None:
         """Fill the table from stored versions, unless it has been published before."""
-        if not self.table.exists():
+        if self.table.next_batch_id() == 1:
             current = current_rows(stored, self.resource, *self.resource.columns)
             unknown = {name: F.lit(None).cast(type_name) for name, type_name in _PROVENANCE.items()}
-            self._publish(current.withColumns(unknown))
+            self.table.upsert(current.withColumns(unknown), 1)
 
     def upsert(self, records: DataFrame) -> None:
-        """Insert new keys and update those with a newer record. Pulls may come twice or late."""
-        keyed = records.where(F.isnotnull(self.resource.key))
-        candidates = self.table.read().unionByName(keyed)
+        """Write the records that are new or newer, and only those. Pulls may come twice or late."""
+        batch_id = self.table.next_batch_id()
         order = ("last_change_date", "last_change_record_id", *_PROVENANCE)
-        self._publish(greatest_per_key(candidates, ["account_id", self.resource.key], order))
+        pulled = stage(greatest_per_key(records.dropna(subset=self.key), self.key, order))
+        known = self.table.lookup(pulled).select(*self.key, F.struct(*order).alias("known"))
+        is_newer = F.isnull("known") | (F.struct(*order) > F.col("known"))
+        if not pulled.isEmpty():
+            self.table.upsert(pulled.join(known, self.key, "left").where(is_newer), batch_id)
 
     def read(self) -> DataFrame:
         """The rows, with `origin` telling those that were pulled (`fresh`) from `stored` ones."""
         origin = F.when(F.isnull("pull_id"), "stored").otherwise("fresh")
         return self.table.read().withColumn("origin", origin)
 
-    def _publish(self, rows: DataFrame) -> None:
-        self.table.publish(rows.selectExpr(*self.table.schema.names), allow_empty=True)
-
 
 def vehicles_current_upsert(
     spark: SparkSession, data_dir: DataDir, work_dir: str | None = None
 ) -> DataFrame:
     """Keep one current row per vehicle, from the stored versions and all accepted pulls."""
-    tables = tables_in(spark, data_dir)
-    vehicles = CurrentTable(spark, work_dir or scratch_folder(spark, "current"), VEHICLES)
+    tables, folder = tables_in(spark, data_dir), table_folder(spark, work_dir, "current_vehicles")
+    vehicles = CurrentTable(spark, f"{folder}/rows", VEHICLES)
     vehicles.start_from(tables.stored(VEHICLES))
-    vehicles.upsert(read_pulls(tables.responses, VEHICLES).records(VEHICLES))
+    with unconsumed(of_resources(tables.responses, [VEHICLES]), f"{folder}/pulls") as responses:
+        vehicles.upsert(read_pulls(responses, VEHICLES).records(VEHICLES))
     return compact(vehicles.read(), VEHICLES, "account_id", "origin")

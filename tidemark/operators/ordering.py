@@ -53,6 +53,18 @@ def number_arranged(arranged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return numbered.drop("group", "slice", "sequence", "shift")
 
 
+def with_row_number(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Add `row_number`, from 0 in the present order of the rows, and count them."""
+    held = checkpoint(rows.selectExpr("*", "monotonically_increasing_id() AS row_number"))
+    partition = F.shiftright("row_number", _ROW_BITS)
+    shifts, count = ["-1L, 0L"], 0
+    for number, size in sorted(held.groupBy(partition).count().collect()):
+        shifts.append(f"{number}L, {count - (number << _ROW_BITS)}L")
+        count += size
+    shift = F.expr(f"map({', '.join(shifts)})")[partition]
+    return held.withColumn("row_number", F.col("row_number") + shift), count
+
+
 def with_position(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add `position`, which counts the rows of each group from 1."""
     return number_arranged(arrange(rows, [*keys, *order]), keys)

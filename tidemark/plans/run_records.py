@@ -56,8 +56,8 @@ def lost_its_watermark() -> Column:
     )
 
 
-def prior_runs(run_log: DataFrame) -> DataFrame:
-    """The latest record of each table, sound or not, with its values renamed to `prior_*`.
+def latest_records(run_log: DataFrame) -> DataFrame:
+    """The latest record of each table, sound or not.
 
     Where the log comes from a warehouse, the order of commits counts before the recorded times,
     so that a wrong clock cannot bring an old record back.
@@ -65,8 +65,12 @@ def prior_runs(run_log: DataFrame) -> DataFrame:
     if "commit_number" not in run_log.columns:
         unknown = F.lit(None).cast("bigint")
         run_log = run_log.withColumns({"commit_number": unknown, "pull_id": unknown})
-    order = ("commit_number", "run_completed_utc", "run_id")
-    return greatest_per_key(run_log, TABLE_KEY, order).select(
+    return greatest_per_key(run_log, TABLE_KEY, ("commit_number", "run_completed_utc", "run_id"))
+
+
+def prior_runs(run_log: DataFrame) -> DataFrame:
+    """The `latest_records`, with their values renamed to `prior_*`."""
+    return latest_records(run_log).select(
         *TABLE_KEY,
         F.col("run_id").alias("prior_run_id"),
         is_sound().alias("prior_sound"),
@@ -77,6 +81,16 @@ def prior_runs(run_log: DataFrame) -> DataFrame:
     )
 
 
+def first_free_run_id(run_log: DataFrame, count: int) -> int:
+    """The first of `count` consecutive unused ids: after the greatest id that leaves room."""
+    taken = 2**63
+    while True:
+        below = run_log.where(F.col("run_id") <= taken - 1).agg(F.max("run_id")).first()[0] or 0
+        if taken - below > count:
+            return below + 1
+        taken = below
+
+
 def prior_run(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show for every table the run record that its next refresh would start from."""
     return prior_runs(tables_in(spark, data_dir).run_log).drop("prior_pull_id")

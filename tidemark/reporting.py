@@ -1,8 +1,9 @@
 """Reporting findings, of which there may be millions, through the log."""
 
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tidemark.session import scratch_folder
 
@@ -17,11 +18,20 @@ def log_findings(
     Unless the caller has them `listed_in` some place, they are written to the shared folder.
     """
     examples = findings.take(LOGGED_EXAMPLES + 1)
-    for row in examples[:LOGGED_EXAMPLES]:
-        facts = (f"{name}={value}" for name, value in row.asDict().items() if value is not None)
-        logger.warning("%s: %s", title, ", ".join(facts))
+    _warn(logger, title, examples[:LOGGED_EXAMPLES])
     if len(examples) > LOGGED_EXAMPLES:
         if listed_in is None:
             listed_in = scratch_folder(findings.sparkSession, "findings")
             findings.write.parquet(listed_in)
         logger.warning("%s: there are more; all are listed in %s", title, listed_in)
+
+
+def log_all_findings(logger: logging.Logger, title: str, findings: DataFrame) -> None:
+    """Warn about every row, a partition at a time. This is for jobs that may not write a list."""
+    _warn(logger, title, findings.toLocalIterator(prefetchPartitions=True))
+
+
+def _warn(logger: logging.Logger, title: str, rows: Iterable[Row]) -> None:
+    for row in rows:
+        facts = (f"{name}={value}" for name, value in row.asDict().items() if value is not None)
+        logger.warning("%s: %s", title, ", ".join(facts))

@@ -96,16 +96,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, path: str | None = None, by: str | None = None) -> DataFrame:
     """Write `rows` as Parquet, by default into the shared folder, and read them back.
 
     Meant for the lookup side of a join. Spark then plans with its measured size: below the
     broadcast threshold the large side is not shuffled at all, and above it the join is a plain
-    shuffle join, whose skewed partitions adaptive execution can split.
+    shuffle join, whose skewed partitions adaptive execution can split. With `by` there is a
+    sub-folder for each value of that column.
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

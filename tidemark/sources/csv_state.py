@@ -6,7 +6,7 @@ quotes silently, so records are checked and split by the grammar of RFC 4180 ins
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.barrier import computed_once
@@ -16,6 +16,10 @@ from tidemark.functions.text import matches_whole
 from tidemark.schema import Resource
 from tidemark.sources.tables import of_resources
 
+# Keeps a stray quote from gathering the rest of a large file into one value.
+MAX_RECORD_CHARS = 1 << 26
+
+_PART_NAME = r"/part-(\d+)-[^/]*c(\d+)\.csv\z"
 # A quoted cell, in which a quote is doubled, or a bare one. Nothing backtracks.
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 
@@ -75,23 +79,67 @@ def typed_csv_rows(csv_rows: DataFrame, resource: Resource) -> DataFrame:
 
     What could not be read is null here, so callers must look at the fault before using a row.
     """
-    return _with_fault(check_csv_rows(csv_rows, resource), resource, "row_id", "account_id")
+    fault = "coalesce(damage, 'bad value in ' || get(record.bad_fields, 0)) AS fault"
+    checked = check_csv_rows(csv_rows, resource)
+    return checked.selectExpr("row_id", "account_id", *unpacked("record", resource), fault)
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """Add to rows of the text source, split at line feeds, their `file` and their `place` in it."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    return files.select("*", F.col("_metadata.file_path").alias("file"), place.alias("place"))
+
+
+def csv_records(lines: DataFrame) -> DataFrame:
+    """Turn `file_lines` that have `account_id` and `resource` into the columns of `csv_rows`.
+
+    Each file is taken by itself and under its own header, so no damage reaches beyond it. A record
+    goes on while a quote is open, but one that stays open for `MAX_RECORD_CHARS` is ragged.
+    """
+    so_far = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    chars = F.length("value")
+    quotes = chars - F.length(F.replace("value", F.lit('"')))
+    scanned = lines.withColumns(
+        {
+            "starts": (F.sum(quotes).over(so_far) - quotes) % 2 == 0,
+            "offset": F.sum(chars).over(so_far) - chars,
+        }
+    )
+    record_offset = F.max(F.when(F.col("starts"), F.col("offset"))).over(so_far)
+    numbered = scanned.withColumns(
+        {"number": F.count_if("starts").over(so_far), "offset": F.col("offset") - record_offset}
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
+    records = (
+        numbered.where(F.col("offset") <= MAX_RECORD_CHARS)
+        .groupBy("file", "account_id", "resource", "number")
+        .agg(text.alias("text"))
+        .withColumn("header", F.first("text").over(so_far.orderBy("number")))
+    )
+
+    def without_line_end(name: str) -> Column:
+        bare = F.regexp_replace(name, r"\r\z", "")
+        return F.when(F.col("header").endswith("\r"), bare).otherwise(F.col(name))
+
+    return records.where(F.col("number") > 1).select(
+        (_first_row_id(F.col("file")) + F.col("number")).alias("row_id"),
+        "account_id",
+        "resource",
+        without_line_end("header").alias("header_line"),
+        without_line_end("text").alias("record_line"),
+    )
 
 
-def typed_csv_columns(texts: DataFrame, resource: Resource, *carried: str) -> DataFrame:
-    """Like `typed_csv_rows` for rows that have each field as a text column, and their `damage`."""
-    cells = f"array({', '.join(resource.columns)}) AS texts"
-    gathered = texts.selectExpr(*carried, "damage", f"'{resource.name}' AS resource", cells)
-    checked = gathered.select(*carried, "damage", _record((resource,)))
-    return _with_fault(checked, resource, *carried)
+def _first_row_id(file: Column) -> Column:
+    """Orders files by the numbers of task and file in their names, where Spark has named them."""
+    task, count = (
+        F.coalesce(F.regexp_extract(file, _PART_NAME, group).try_cast("bigint"), F.lit(0))
+        for group in (1, 2)
+    )
+    return F.shiftleft(task, 40) + F.shiftleft(count, 24)
 
 
 @cache
 def _record(resources: tuple[Resource, ...]) -> Column:
     record = F.when(F.isnull("damage"), pack_csv_record("texts", resources))
     return computed_once({"record": record})
-
-
-def _with_fault(checked: DataFrame, resource: Resource, *carried: str) -> DataFrame:
-    fault = "coalesce(damage, 'bad value in ' || get(record.bad_fields, 0)) AS fault"
-    return checked.selectExpr(*carried, *unpacked("record", resource), fault)

@@ -14,7 +14,7 @@ from tidemark.functions.records import Resources
 from tidemark.functions.rules import first_that_applies
 from tidemark.operators.latest import least_per_key
 from tidemark.schema import Resource
-from tidemark.session import checkpoint, stage
+from tidemark.session import stage
 from tidemark.sources.pages import decode_pages, is_good, is_success, page_records
 from tidemark.sources.tables import of_resources
 
@@ -46,11 +46,21 @@ class Pulls:
 
 
 def read_pulls(responses: DataFrame, *resources: Resource) -> Pulls:
-    """Decode and walk all pulls of some resources. Each page is parsed once."""
-    pages = checkpoint(chosen_pages(responses, *resources))
+    """Decode and walk all pulls of some resources. Each page is parsed once.
+
+    The pages are kept as Parquet by resource, so the walk reads no items, and each resource's
+    records are read without the others'.
+    """
+    pages = stage(chosen_pages(responses, *resources), by="resource" if resources[1:] else None)
     return Pulls(pages, stage(walk(pages)))
 
 
+def of_pulls(responses: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The responses of some materialised pulls. Files of earlier pulls alone are not read."""
+    earliest = pulls.agg(F.min("pull_id")).first()[0]
+    return responses.where(F.col("pull_id") >= earliest).join(pulls, list(PULL_KEY), "left_semi")
+
+
 def of_latest_pulls(
     responses: DataFrame,
     resources: Resources,
@@ -66,7 +76,7 @@ def of_latest_pulls(
     latest = own.groupBy(*feed_key).agg(F.max("pull_id").alias("pull_id"))
     if feeds is not None:
         latest = latest.join(feeds, feed_key, "left_semi")
-    return own.join(hold(latest), list(PULL_KEY), "left_semi")
+    return of_pulls(own, hold(latest))
 
 
 def of_unapplied_pulls(responses: DataFrame, plan: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,11 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
 }
+# Flags are capitalised, and an infinite number is spelled as one that overflows.
+_SPELLED = {
+    "boolean": F.initcap,
+    "double": lambda text: F.replace(text, F.lit("Infinity"), F.lit("1e999")),
+}
 # Values may hold line breaks, so a CSV file cannot be split and is read by a single task.
 CSV_ROWS_PER_FILE = 500_000
 
@@ -59,16 +64,22 @@ class FileFormat:
                 f"Spark cannot write {self.codec!r}; use one of {', '.join(WRITABLE_CODECS)}."
             )
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write `rows` to a new folder, keeping their partitions and order."""
+    def __str__(self) -> str:
+        return f"{self.name}-{self.codec}"
+
+    def write(self, rows: DataFrame, path: str, *folders: str) -> None:
+        """Write `rows` in their order to a new folder, with sub-folders by some columns."""
+        self.writer(rows).partitionBy(*folders).save(path)
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of `rows` with the options of this format."""
         configure(rows.sparkSession)
         if self.name == PARQUET:
-            rows.write.parquet(path, compression=WRITABLE_CODECS[self.codec])
-            return
-        flags = [name for name, type_name in rows.dtypes if type_name == "boolean"]
-        spelled = {name: F.initcap(F.col(name).cast("string")) for name in flags}
-        writer = rows.withColumns(spelled).write.options(**_CSV_OPTIONS)
-        writer.option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path)
+            return rows.write.format(PARQUET).option("compression", WRITABLE_CODECS[self.codec])
+        texts = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind in _SPELLED}
+        spelled = {name: _SPELLED[kind](texts[name]) for name, kind in rows.dtypes if name in texts}
+        writer = rows.withColumns(spelled).write.format(CSV).options(**_CSV_OPTIONS)
+        return writer.option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
 
 
 def reader(spark: SparkSession, format_name: str, schema: StructType | str) -> DataFrameReader:

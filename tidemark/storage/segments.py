@@ -1,12 +1,14 @@
 """Where the rows of an account's table lie.
 
 A refresh changes a few days of a table that may hold years, so it need not copy the rest. A table
-is a short list of *segments*, `struct<version, codec, before>`: the account's rows in the files of
-that version which are undated or dated before `before`. Replacing a window lowers `before` on the
-old segments and adds one for the fresh rows. Null segments stand for the initial table.
+is a short list of *segments*, `struct<version, codec, before, runs>`: the account's rows in the
+files of that version which are undated or dated before `before`. Replacing a window lowers `before`
+on the old segments and adds one for the fresh rows, so segments cover consecutive periods and only
+the first has undated rows. Null segments stand for the initial table, and an empty list for a table
+that has been set aside.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.merge import outside_window, watermark_of
@@ -14,9 +16,13 @@ from tidemark.schema import Resource
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.versions import Version
 
-SEGMENTS_TYPE = "array<struct<version: string, codec: string, before: timestamp>>"
-# A table with this many segments is written whole again, which bounds the work of its readers.
+SEGMENTS_TYPE = "array<struct<version: string, codec: string, before: timestamp, runs: int>>"
+# At this many segments the recent ones are merged, which bounds the work of a table's readers.
 MAX_SEGMENTS = 8
+# A run numbers its rows within a range of this size, after those of the segments that stay.
+ROW_IDS_PER_RUN = 1 << 52
+
+_LAST_ROW_ID = (1 << 63) - 1
 
 
 def is_live(resource: Resource) -> Column:
@@ -24,43 +30,91 @@ def is_live(resource: Resource) -> Column:
     return F.isnull("before") | outside_window(watermark_of(resource), F.col("before"))
 
 
+def is_published_parquet() -> Column:
+    """Whether a located feed's table is in Parquet files that a run has written."""
+    return (F.col("output_format") == PARQUET) & (F.array_size("segments") > 0).eqNullSafe(True)
+
+
 def no_segments() -> Column:
-    """The `kept_segments` of a table that is written whole."""
+    """An empty list of segments."""
     return F.array().cast(SEGMENTS_TYPE)
 
 
-def kept_segments(before: Column) -> Column:
-    """A located feed's `segments`, cut off at `before` unless that is null, for a run to extend.
+def segments_reaching(start: Column) -> Column:
+    """Those of a located feed's segments that can have rows dated from `start` on."""
+    return F.filter("segments", lambda segment: ~(segment["before"] <= start).eqNullSafe(True))
+
+
+def replaced_whole(feeds: DataFrame) -> DataFrame:
+    """Prepare feeds for a run that keeps nothing of their present tables."""
+    nothing = dict.fromkeys(["kept_segments", "merged_segments"], no_segments())
+    return feeds.withColumns({**nothing, "first_row_id": F.lit(1)})
 
-    None are kept, and the table must be written whole, if it is the initial one, has many segments
-    or another codec than the feed's `compression`, or is CSV, which people open as plain files.
+
+def extended(feeds: DataFrame, before: Column, keeps_rows: Column | None = None) -> DataFrame:
+    """Prepare located feeds for a run that adds to their tables, cut off at `before` unless null.
+
+    The rows of `kept_segments` stay where they are, and those of `merged_segments` are written
+    again with the new ones. That is all of them if the table is the initial one, has another codec
+    than the feed's `compression` or no row ids left, or is CSV, which people open as plain files.
+    Feeds for which `keeps_rows` is false get neither. New rows start at `first_row_id`.
     """
     can_stay = (
-        (F.col("output_format") == PARQUET)
-        & (F.array_size("segments") < MAX_SEGMENTS)
+        is_published_parquet()
+        & (F.col("last_row_id") <= _LAST_ROW_ID - ROW_IDS_PER_RUN)
         & F.forall("segments", lambda segment: segment["codec"] == F.col("compression"))
     )
-    cut_off = F.transform(
-        "segments", lambda segment: segment.withField("before", F.least(segment["before"], before))
+    remaining, staying = F.col("remaining"), F.col("staying")
+    wanted = F.lit(True) if keeps_rows is None else keeps_rows
+    return (
+        feeds.withColumn("remaining", F.when(wanted, _cut_off(before)).otherwise(no_segments()))
+        .withColumn("staying", F.when(can_stay, _unmerged_count("remaining")).otherwise(0))
+        .withColumn("kept_segments", F.coalesce(F.slice(remaining, 1, staying), no_segments()))
+        .withColumn("merged_segments", F.slice(remaining, staying + 1, F.size(remaining)))
+        .withColumn("first_row_id", F.when(staying > 0, F.col("last_row_id") + 1).otherwise(1))
+        .drop("remaining", "staying")
     )
-    return F.when(can_stay, cut_off).otherwise(no_segments())
-
 
-def is_written_whole() -> Column:
-    """Whether a feed's `kept_segments` leave all of its rows for the run to write."""
-    return F.array_size("kept_segments") == 0
 
+def located_at_merged(feeds: DataFrame) -> DataFrame:
+    """Prepared feeds, such that reading them gives the stored rows that are written again."""
+    return feeds.withColumn("segments", F.col("merged_segments"))
 
-def first_row_id() -> Column:
-    """The id of the first row to write for a feed: above `last_row_id` if old segments stay."""
-    return F.when(is_written_whole(), 1).otherwise(F.col("last_row_id") + 1)
 
-
-def extended_segments(version: Version) -> Column:
-    """A feed's `kept_segments` followed by the files that `version` wrote for it."""
+def written_segments(version: Version) -> Column:
+    """A prepared feed's `kept_segments` followed by the files that `version` wrote for it."""
     written = F.struct(
         F.lit(str(version)).alias("version"),
         F.col("compression").alias("codec"),
         F.lit(None).cast("timestamp").alias("before"),
+        F.expr(f"1 + coalesce({_runs_in('merged_segments')}, 0)").alias("runs"),
     )
     return F.concat("kept_segments", F.array(written))
+
+
+def _cut_off(before: Column) -> Column:
+    """The segments up to `before`, less those that begin there or later."""
+
+    def begins_earlier(_: Column, place: Column) -> Column:
+        return ~(F.get("segments", place - 1)["before"] >= before).eqNullSafe(True)
+
+    return F.transform(
+        F.filter("segments", begins_earlier),
+        lambda segment: segment.withField("before", F.least(segment["before"], before)),
+    )
+
+
+def _unmerged_count(segments: str) -> Column:
+    """All while there is room. Then the first, and those that hold more runs than all after them.
+
+    So the bulk of a table is never copied, and a recent row only a logarithmic number of times.
+    """
+    later_runs = _runs_in(f"slice({segments}, place + 2, size({segments}))")
+    is_merged = f"place > 0 AND (place >= {MAX_SEGMENTS - 2} OR segment.runs <= {later_runs})"
+    first_merged = f"array_position(transform({segments}, (segment, place) -> {is_merged}), true)"
+    count = F.size(segments)
+    return F.when(count < MAX_SEGMENTS, count).otherwise(F.expr(first_merged).cast("int") - 1)
+
+
+def _runs_in(segments: str) -> str:
+    return f"aggregate({segments}, 0, (total, each) -> total + each.runs)"

@@ -1,21 +1,30 @@
 """All-or-nothing publishing.
 
-Data goes into a new sub-folder, and an empty marker file then makes that version visible. Nothing
-is renamed, overwritten or deleted, so this holds on object stores too, a job may read the table it
-replaces, and whatever a stopped job leaves behind is never read. One job at a time may write.
+Data goes into a new sub-folder, and a marker file then makes that version visible. There is one
+marker per version number, which names the folder and can only be created once. So of two jobs that
+build on the same state only one commits. Nothing visible is renamed, overwritten or deleted, so a
+job may read the table it replaces, and whatever a stopped job leaves behind is never read.
 """
 
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.errors import ConcurrentRunError, EmptyTableError, MissingTableError
-from tidemark.session import configure
+from tidemark.session import configure, scratch_folder
 from tidemark.storage.formats import FileFormat, reader
 
-MARKER = "_COMMITTED"
+MARKERS = "_commits"
+
+
+def table_folder(spark: SparkSession, work_dir: str | None, name: str) -> str:
+    """Where a job keeps a table of its own: beside those of others, or else in scratch space."""
+    return f"{str(work_dir).rstrip('/')}/{name}" if work_dir else scratch_folder(spark, name)
 
 
 @dataclass(frozen=True, order=True)
@@ -38,33 +47,87 @@ class Versions:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.folder).getFileSystem(hadoop_settings)
+        self._tokens: dict[int, str] = {}
 
     def committed(self, having: str | None = None) -> list[Version]:
         """The visible versions, oldest first; optionally only those with the named sub-folder."""
-        visible = self._containing(MARKER)
-        return sorted(visible & self._containing(having) if having else visible)
+        visible = [Version(*marker) for marker in sorted(self._read_markers().items())]
+        return [v for v in visible if not having or self._exists(f"{self.path(v)}/{having}")]
 
     def begin(self, number: int | None = None, label: str = "") -> Version:
         """Name a new version, by default the next one. Its token ends with the `label`."""
         if number is None:
-            number = max((version.number for version in self.committed()), default=0) + 1
+            number = max(self._read_markers(), default=0) + 1
         return Version(number, uuid.uuid4().hex[:12] + label)
 
     def commit(self, version: Version) -> None:
         """Make a completely written version visible."""
-        if any(other.number >= version.number for other in self.committed()):
+        is_next = version.number > max(self._read_markers(), default=-1)
+        if not is_next or not self._create_marker(version):
             raise ConcurrentRunError(f"Another job has published to {self.folder} meanwhile.")
-        self._files.create(self._hadoop_path(f"{self.path(version)}/{MARKER}"), False).close()
 
     def path(self, version: Version | str) -> str:
         """The sub-folder of a version."""
         return f"{self.folder}/version={version}"
 
-    def _containing(self, name: str) -> set[Version]:
-        found = self._files.globStatus(self._hadoop_path(f"{self.path('*')}/{name}")) or []
-        folders = (status.getPath().getParent().getName() for status in found)
-        names = (folder.removeprefix("version=").split("-", 1) for folder in folders)
-        return {Version(int(number), token) for number, token in names}
+    def size(self, version: Version) -> int:
+        """The bytes in a version's files."""
+        return self._files.getContentSummary(self._hadoop_path(self.path(version))).getLength()
+
+    def make_folder(self, version: Version, name: str) -> str:
+        """Make sure that a version has a sub-folder, even if no rows went there; gives its path."""
+        path = f"{self.path(version)}/{name}"
+        self._files.mkdirs(self._hadoop_path(path))
+        return path
+
+    def discard(self, version: Version, name: str) -> None:
+        """Delete an intermediate sub-folder that this job has written into its own new version."""
+        self._files.delete(self._hadoop_path(f"{self.path(version)}/{name}"), True)
+
+    def _read_markers(self) -> dict[int, str]:
+        """The token of each committed number. Only markers not seen before are opened."""
+        markers = self._files.globStatus(self._hadoop_path(f"{self.folder}/{MARKERS}/[0-9]*")) or []
+        if len(markers) != len(self._tokens):
+            paths = {int(marker.getPath().getName()): marker.getPath() for marker in markers}
+            self._tokens = {n: self._tokens.get(n) or self._read(path) for n, path in paths.items()}
+        return self._tokens
+
+    def _create_marker(self, version: Version) -> bool:
+        """Write the marker under another name, and give it its own unless that is taken."""
+        marker, draft = (
+            self._files.makeQualified(self._hadoop_path(f"{self.folder}/{MARKERS}/{name}"))
+            for name in (f"{version.number:08d}", f"draft-{version}")
+        )
+        if marker.toUri().getScheme() == "file":
+            return _link_new(*(Path(each.toUri().getPath()) for each in (draft, marker)), version)
+        with closing(self._files.create(draft, False)) as file:
+            file.write(version.token.encode())
+        try:
+            return self._files.rename(draft, marker)
+        except Py4JJavaError:
+            if self._files.exists(marker):
+                return False
+            raise
+
+    def _read(self, path: object) -> str:
+        with closing(self._files.open(path)) as file:
+            return file.readAllBytes().decode()
+
+    def _exists(self, path: str) -> bool:
+        return self._files.exists(self._hadoop_path(path))
+
+
+def _link_new(draft: Path, marker: Path, version: Version) -> bool:
+    """On a mounted file system a rename would replace the marker, while a link refuses to."""
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_text(version.token)
+    try:
+        marker.hardlink_to(draft)
+    except FileExistsError:
+        return False
+    finally:
+        draft.unlink()
+    return True
 
 
 class VersionedTable:

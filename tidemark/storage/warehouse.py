@@ -1,13 +1,16 @@
 """The working folder in which all accounts' tables and run records are published.
 
     <folder>/version=00000001-<token>/
-        <resource>/<format>-<codec>/    rows of all accounts that this run published
-        report/                         what happened to each feed
-        entries/                        per published table: its segments and its run record
-        _COMMITTED                      written last; without it none of the above counts
-
-Accounts share files, so the number of files follows the volume of data and not the number of
-accounts. A table that a run does not publish keeps its earlier entry and so stays as it was.
+        resource=<name>/
+            files=parquet-<codec>/           rows of all accounts that this run published
+            files=csv-none/account_id=<id>/  plain CSV files of one account
+        report/                              what happened to each feed
+        entries/                             per published table: its segments and its run record
+    <folder>/_commits/00000001               written last; without it none of this counts
+
+Accounts share Parquet files, so their number follows the volume of data. CSV files get edited by
+hand, so each holds one account, and damage to it cannot reach another. A table that a run does not
+publish keeps its earlier entry and so stays as it was.
 """
 
 import logging
@@ -22,12 +25,12 @@ from tidemark.errors import MissingTableError
 from tidemark.functions.barrier import computed_once
 from tidemark.operators.latest import greatest_per_key
 from tidemark.operators.merge import conform
-from tidemark.operators.ordering import arrange, watermark_order
-from tidemark.plans.run_records import TABLE_KEY
+from tidemark.operators.ordering import sorted_with_sequence, watermark_order, with_row_number
+from tidemark.plans.run_records import TABLE_KEY, first_free_run_id
 from tidemark.reporting import log_findings
 from tidemark.schema import Resource
 from tidemark.session import checkpoint, concurrently, empty_table, scratch_folder, stage
-from tidemark.sources.csv_state import typed_csv_columns, typed_csv_rows
+from tidemark.sources.csv_state import csv_records, file_lines, typed_csv_rows
 from tidemark.sources.tables import RUN_LOG_SCHEMA, Tables
 from tidemark.storage.formats import (
     CSV,
@@ -38,17 +41,29 @@ from tidemark.storage.formats import (
     FileFormat,
     reader,
 )
-from tidemark.storage.segments import SEGMENTS_TYPE, extended_segments, is_live
+from tidemark.storage.segments import (
+    ROW_IDS_PER_RUN,
+    SEGMENTS_TYPE,
+    is_live,
+    no_segments,
+    segments_reaching,
+    written_segments,
+)
 from tidemark.storage.versions import Version, Versions
 from tidemark.version import __version__
 
 logger = logging.getLogger(__name__)
 
-_ENTRY_SCHEMA = f"{RUN_LOG_SCHEMA}, pull_id bigint, commit_number bigint, segments {SEGMENTS_TYPE}"
-# New run ids go on from the greatest one below this, so that a stray huge id cannot overflow them.
-_RUN_ID_CEILING = 2**62
 # The columns that tell `Run.write` which files a row goes to.
 PLACEMENT = ("output_format", "compression")
+# What is known of a published table: where it lies, its size, and an id that no row is above.
+LOCATION = ("segments", "stored_rows", "last_row_id")
+
+_ENTRY_SCHEMA = f"""
+    {RUN_LOG_SCHEMA}, pull_id bigint, commit_number bigint,
+    segments {SEGMENTS_TYPE}, stored_rows bigint, last_row_id bigint
+"""
+_SET_ASIDE = "-set-aside"
 
 
 class Warehouse:
@@ -77,15 +92,39 @@ class Warehouse:
         return any(version.token.endswith(label) for version in self.versions.committed())
 
     def run_log(self) -> DataFrame:
-        """All run records. Those written here also have a `pull_id` and a `commit_number`."""
-        own = self._entries().where(F.col("run_id").isNotNull()).drop("segments")
+        """The run records in force. Those written here also have `pull_id` and `commit_number`."""
+        if not self.has_run(_SET_ASIDE):
+            return self.all_run_records()
+        return self._run_records_where(~F.col("is_archived"))
+
+    def all_run_records(self) -> DataFrame:
+        """The `run_log` together with the `archived_runs`."""
+        own = self._entries().where(F.col("run_id").isNotNull()).drop(*LOCATION)
         if self.initial is None:
             return own
         return own.unionByName(self.initial.run_log, allowMissingColumns=True)
 
+    def set_aside(self, feeds: DataFrame, run: "Run") -> None:
+        """Commit that located feeds have neither a table nor run records, so that they start anew.
+
+        Nothing is deleted; see `archived_tables` and `archived_runs`.
+        """
+        run = Run(self, self.versions.begin(run.version.number, _SET_ASIDE))
+        archived = stage(feeds.select(*TABLE_KEY, *LOCATION), f"{run.folder}/archived")
+        run.commit(archived.select(*TABLE_KEY, no_segments().alias("segments")))
+
+    def archived_tables(self) -> DataFrame:
+        """The tables that have been set aside, located for `read_feeds` and `inspect_feeds`."""
+        paths = [f"{self.versions.path(v)}/archived" for v in self.versions.committed("archived")]
+        return self._read_entries(paths).select(*TABLE_KEY, *LOCATION)
+
+    def archived_runs(self) -> DataFrame:
+        """The run records that have been set aside."""
+        return self._run_records_where(F.col("is_archived"))
+
     def locate(self, feeds: DataFrame) -> DataFrame:
-        """Add the current `segments` of each feed's table. They stay readable after later runs."""
-        return feeds.drop("segments").join(self._locations(), list(TABLE_KEY), "left")
+        """Add the current `LOCATION` of each feed's table. It stays readable after later runs."""
+        return feeds.drop(*LOCATION).join(self._locations(), list(TABLE_KEY), "left")
 
     def read(self, resource: Resource, output_format: str = PARQUET) -> DataFrame:
         """The current rows of all accounts' tables of one resource and format.
@@ -115,12 +154,32 @@ class Warehouse:
         wanted = (F.col("resource") == resource.name) & (F.col("output_format") == output_format)
         return self._locations().where(wanted & F.isnotnull("segments"))
 
+    def holders(self, resource: Resource, output_format: str) -> DataFrame:
+        """The `account_id` of each table of one resource and format, published or initial."""
+        published = self.published(resource, output_format)
+        holders = published.where(F.size("segments") > 0).select("account_id")
+        if self.initial is None:
+            return holders
+        initial = self._initial_rows(resource, output_format).select("account_id").distinct()
+        return holders.union(initial.join(published, "account_id", "left_anti"))
+
     def read_feeds(self, resource: Resource, feeds: DataFrame, *carried: str) -> DataFrame:
         """Like `read` for some located feeds of one resource, adding their `carried` columns."""
         columns = (*resource.stored_schema.names, *carried)
         parts = self._parts(resource, feeds, carried)
         return reduce(DataFrame.union, (_faultless(part).selectExpr(*columns) for part in parts))
 
+    def read_windows(self, resource: Resource, feeds: DataFrame) -> DataFrame:
+        """The rows of located feeds from their `window_start` on.
+
+        Segments that end earlier are not opened, and the earliest start is pushed to the files.
+        """
+        date, start = F.col(resource.watermark), F.col("window_start")
+        earliest = F.lit(feeds.agg(F.min(F.unix_micros(start))).first()[0]).cast("bigint")
+        reaching = feeds.withColumn("segments", segments_reaching(start))
+        rows = self.read_feeds(resource, reaching, "window_start")
+        return rows.where((date >= start) & (date >= F.timestamp_micros(earliest)))
+
     def inspect_feeds(self, resource: Resource, feeds: DataFrame, *carried: str) -> DataFrame:
         """Like `read_feeds`, but all rows have a column `fault`, and corrupt ones are returned."""
 
@@ -142,20 +201,21 @@ class Warehouse:
         own = self._locations().where(F.col("resource") == resource.name)
         versions = own.select(F.explode("segments.version").alias("name")).distinct()
         needed = {row.name for row in versions.collect()}
-        written = self.versions.committed(having=resource.name)
+        written = self.versions.committed(having=f"resource={resource.name}")
         unneeded = (version for version in written if str(version) not in needed)
-        return [f"{self.versions.path(version)}/{resource.name}" for version in unneeded]
+        return [f"{self.versions.path(version)}/resource={resource.name}" for version in unneeded]
 
-    def data_path(self, version: Version | str, resource: Resource, files: FileFormat) -> str:
+    def data_path(self, version: Version | str, resource: Resource, files: FileFormat | str) -> str:
         """The folder of a version's files of one resource, format and codec."""
-        return f"{self.versions.path(version)}/{resource.name}/{files.name}-{files.codec}"
+        return f"{self.versions.path(version)}/resource={resource.name}/files={files}"
 
     def _parts(
         self, resource: Resource, feeds: DataFrame, carried: Sequence[str]
     ) -> list[DataFrame]:
         """The feeds' rows in each place that has some: published or initial, Parquet or CSV."""
         facts = dict.fromkeys(["account_id", "output_format", *carried])
-        segments = feeds.select(*facts, F.inline_outer("segments"))
+        with_table = feeds.where(~F.array_size("segments").eqNullSafe(0))
+        segments = with_table.select(*facts, F.inline_outer("segments"))
         # One row per folder of files, whatever the number of accounts.
         folders = segments.select("output_format", "version", "codec").distinct().collect()
         parts = []
@@ -168,26 +228,26 @@ class Warehouse:
                 if folder.version is not None
             ]
             if paths:
-                files = self._published_rows(resource, name, paths)
-                parts.append(files.join(own, ["account_id", "version"]).where(is_live(resource)))
+                read = self._published_parquet if name == PARQUET else self._published_csv
+                parts.append(read(resource, paths, own.where(F.isnotnull("version"))))
             if len(paths) < len(found) and self.initial is not None:
                 initial = self._initial_rows(resource, name)
                 parts.append(initial.join(own.where(F.isnull("version")), "account_id"))
         return parts or [empty_table(self.spark, resource.stored_schema).join(feeds, "account_id")]
 
-    def _published_rows(self, resource: Resource, format_name: str, paths: list[str]) -> DataFrame:
-        """The rows in some folders, with the `version` that each folder's path names."""
-        root = self.versions.folder
-        if format_name == PARQUET:
-            schema = resource.stored_schema.add("version", "string")
-            return reader(self.spark, PARQUET, schema).load(paths, basePath=root)
-        # Cells are read as text and typed afterwards, so that a bad one is only its row's fault.
-        texts = ", ".join(f"{name} string" for name in (*resource.columns, "damage", "version"))
-        rows = reader(self.spark, CSV, f"row_id bigint, account_id bigint, {texts}").load(
-            paths, basePath=root, mode="PERMISSIVE", columnNameOfCorruptRecord="damage"
+    def _published_parquet(self, resource: Resource, paths: list[str], own: DataFrame) -> DataFrame:
+        schema = resource.stored_schema.add("version", "string")
+        rows = reader(self.spark, PARQUET, schema).load(paths, basePath=self.versions.folder)
+        joined = rows.drop("resource", "files").join(own, ["account_id", "version"])
+        return joined.where(is_live(resource))
+
+    def _published_csv(self, resource: Resource, paths: list[str], own: DataFrame) -> DataFrame:
+        """The account comes from the path. A file that cannot be read shows in the row count."""
+        files = self.spark.read.schema("value string, version string, account_id bigint").options(
+            basePath=self.versions.folder, lineSep="\n", ignoreCorruptFiles=True
         )
-        marked = rows.withColumn("damage", F.when(F.isnotnull("damage"), "ragged"))
-        return typed_csv_columns(marked, resource, "row_id", "account_id", "version")
+        lines = file_lines(files.text(paths)).join(own, ["account_id", "version"], "left_semi")
+        return typed_csv_rows(csv_records(lines), resource).join(own, "account_id")
 
     def _initial_rows(self, resource: Resource, format_name: str) -> DataFrame:
         if format_name == PARQUET:
@@ -199,14 +259,27 @@ class Warehouse:
         return self._typed_csv[resource.name]
 
     def _entries(self) -> DataFrame:
-        paths = [f"{self.versions.path(version)}/entries" for version in self.versions.committed()]
+        versions = self.versions.committed()
+        return self._read_entries([f"{self.versions.path(each)}/entries" for each in versions])
+
+    def _read_entries(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, _ENTRY_SCHEMA)
         return self.spark.read.schema(_ENTRY_SCHEMA).parquet(*paths)
 
     def _locations(self) -> DataFrame:
-        entries = self._entries().select(*TABLE_KEY, "commit_number", "segments")
-        return greatest_per_key(entries, TABLE_KEY, ["commit_number"]).drop("commit_number")
+        order = ["commit_number", "run_id"]
+        entries = self._entries().select(*TABLE_KEY, *order, *LOCATION)
+        return greatest_per_key(entries, TABLE_KEY, order).drop(*order)
+
+    def _run_records_where(self, condition: Column) -> DataFrame:
+        """Select by `is_archived`: whether a record's table has been set aside since."""
+        records = self.all_run_records()
+        emptied = self._entries().where(F.size("segments") == 0)
+        resets = emptied.groupBy(*TABLE_KEY).agg(F.max("commit_number").alias("reset"))
+        is_archived = F.expr("coalesce(commit_number, 0) < coalesce(reset, 0)")
+        joined = records.join(resets, [*TABLE_KEY], "left").withColumn("is_archived", is_archived)
+        return joined.where(condition).select(records.columns)
 
 
 class Run:
@@ -226,52 +299,80 @@ class Run:
     def write(self, resource: Resource, rows: DataFrame, formats: Sequence[FileFormat]) -> None:
         """Write rows by account, watermark and `row_id`, each in the format of its `PLACEMENT`.
 
-        The rows are range-partitioned once for all formats, so a large account is spread over many
-        files that cover consecutive periods. Rows that come with a `first_row_id` get new ids,
-        which rise from there in stored order.
+        The rows are range-partitioned once, so a large account is spread over many files that cover
+        consecutive periods. A write has one format, so where there are several, the rows for all
+        but the default one pass through a folder of their own. Rows that come with a
+        `first_row_id` get new ids, which rise from there in stored order.
         """
-        if not formats:
-            return
         by_date = [] if resource.is_snapshot else watermark_order(resource.watermark)
-        arranged = arrange(rows, [*PLACEMENT, "account_id", *by_date, "row_id"])
         row_id = "first_row_id + sequence" if "first_row_id" in rows.columns else "row_id"
-        columns = (f"{row_id} AS row_id", "account_id", *resource.columns)
-        placed = arranged.selectExpr(*columns, *PLACEMENT)
 
-        def write_files(files: FileFormat) -> None:
-            own = (F.col("output_format") == files.name) & (F.col("compression") == files.codec)
-            path = self.warehouse.data_path(self.version, resource, files)
-            files.write(placed.where(own).drop(*PLACEMENT), path)
-
-        concurrently(self.warehouse.spark, write_files, formats)
-
-    def written(self, feeds: DataFrame) -> DataFrame:
-        """Set the `segments` of written feeds to their `kept_segments` plus this run's files."""
-        return feeds.withColumn("segments", extended_segments(self.version))
+        def arranged(placed: DataFrame, *leading: str) -> DataFrame:
+            ordered = sorted_with_sequence(placed, [*leading, "account_id", *by_date, "row_id"])
+            return ordered.selectExpr(*leading, f"{row_id} row_id", "account_id", *resource.columns)
+
+        if len(formats) == 1:
+            self._write_files(resource, arranged(rows), *formats)
+        elif formats:
+            spark, versions, default = self.warehouse.spark, self.warehouse.versions, FileFormat()
+            name, parent = F.concat_ws("-", *PLACEMENT), f"resource={resource.name}"
+            folder = F.when(name == str(default), name).otherwise(F.concat(F.lit("for-"), name))
+            placed = arranged(rows.withColumn("files", folder), "files")
+            default.write(placed, f"{self.folder}/{parent}", "files")
+            versions.make_folder(self.version, f"{parent}/files={default}")
+
+            def convert(files: FileFormat) -> None:
+                path = versions.make_folder(self.version, f"{parent}/files=for-{files}")
+                own = reader(spark, PARQUET, resource.stored_schema).load(path)
+                ordered = own.sortWithinPartitions("account_id", *by_date, "row_id")
+                self._write_files(resource, ordered, files)
+                versions.discard(self.version, f"{parent}/files=for-{files}")
+
+            concurrently(spark, convert, [files for files in formats if files != default])
+
+    def written(self, feeds: DataFrame, renumbered: bool = True) -> DataFrame:
+        """Locate prepared feeds, which have their new `record_count`, at what this run writes.
+
+        Unless their rows are `renumbered`, the feeds come with their `last_row_id`.
+        """
+        segments = written_segments(self.version)
+        location = {"segments": segments, "stored_rows": F.col("record_count")}
+        if renumbered:
+            location["last_row_id"] = F.col("first_row_id") + (ROW_IDS_PER_RUN - 1)
+        return feeds.withColumns(location)
 
     def commit(self, tables: DataFrame) -> None:
-        """Point each of `tables` to its new `segments`, and add the run records, all at once.
+        """Give each of `tables` its new `LOCATION`, and add the run records, all at once.
 
         A row with a `run_mode` is also a run record, and gives `compression`, `record_count`,
-        `most_recent_record_utc`, `filters_hash` and `pull_id`. Run ids rise in row order.
+        `most_recent_record_utc`, `filters_hash` and `pull_id`. Its times and version default to
+        those of this run. Run ids are consecutive in row order.
         """
         blank = empty_table(self.warehouse.spark, _ENTRY_SCHEMA)
         known = tables.select(*(name for name in blank.columns if name in tables.columns))
-        entries = blank.unionByName(known, allowMissingColumns=True)
-        earlier = self.warehouse.run_log().where(F.col("run_id") < _RUN_ID_CEILING)
-        last_run_id = F.coalesce(earlier.agg(F.max("run_id")).scalar(), F.lit(0))
-        run_id = last_run_id + 1 + F.monotonically_increasing_id()
+        entries, count = with_row_number(blank.unionByName(known, allowMissingColumns=True))
+        first_id = first_free_run_id(self.warehouse.all_run_records(), count)
+        defaults = {
+            "engine_version": __version__,
+            "run_started_utc": self.started,
+            "run_completed_utc": max(self.started, datetime.now(UTC)),
+        }
         stamps = {
-            "run_id": F.when(F.isnotnull("run_mode"), run_id),
-            "engine_version": F.lit(__version__),
-            "run_started_utc": F.lit(self.started),
-            "run_completed_utc": F.lit(max(self.started, datetime.now(UTC))),
+            **{name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()},
+            "run_id": F.when(F.isnotnull("run_mode"), first_id + F.col("row_number")),
             "compression": F.nullif("compression", F.lit(NO_CODEC)),
             "commit_number": F.lit(self.version.number).cast("bigint"),
         }
-        entries.withColumns(stamps).write.parquet(f"{self.folder}/entries")
+        entries.withColumns(stamps).drop("row_number").write.parquet(f"{self.folder}/entries")
         self.warehouse.versions.commit(self.version)
 
+    def _write_files(self, resource: Resource, rows: DataFrame, files: FileFormat) -> None:
+        path = self.warehouse.data_path(self.version, resource, files)
+        if files.name == CSV:
+            files.write(rows.drop("row_id"), path, "account_id")
+        else:
+            files.write(rows, path)
+
 
 def can_write() -> Column:
     """Whether Spark has the codec that a feed's `compression` names."""

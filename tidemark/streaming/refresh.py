@@ -1,8 +1,9 @@
 """Refresh tables as pages land, applying a pull only once it is complete.
 
-Decoded pages pile up in a table. After each batch the accounts that it touched walk their pulls
-again, on the narrow columns alone, and each takes its newest usable one. A table thus depends only
-on which pages have landed, not on their order or on the batches they came in.
+Decoded pages pile up in one table, and a second holds a summary of each pull. After each batch the
+pulls that it touched are walked again, on the narrow columns of the batches since their first page,
+and their accounts take the newest usable pull. A table thus depends only on which pages have
+landed, not on their order or on the batches they came in.
 """
 
 import hashlib
@@ -10,8 +11,10 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.functions.records import packed_field
+from tidemark.jobs.convert import republish
 from tidemark.jobs.refresh import decide, draft_tables, origin, plan_run, publish
 from tidemark.layout import compact
 from tidemark.operators.latest import greatest_per_key, least_per_key
@@ -22,7 +25,7 @@ from tidemark.plans.settings import configured_feeds
 from tidemark.plans.windows import can_merge, is_feed_of
 from tidemark.resources import ENGINE_HOURS, PO_LINES
 from tidemark.schema import Resource
-from tidemark.session import checkpoint, stage
+from tidemark.session import stage
 from tidemark.sources.pulls import (
     PAGE_KEY,
     PULL_KEY,
@@ -33,14 +36,21 @@ from tidemark.sources.pulls import (
     walk,
 )
 from tidemark.sources.tables import DataDir, Tables, tables_in
+from tidemark.storage.batches import AppendTable, KeyedTable
 from tidemark.storage.formats import PARQUET
+from tidemark.storage.segments import extended
 from tidemark.storage.versions import Versions
 from tidemark.storage.warehouse import Run, Warehouse, writable
 from tidemark.streaming.runner import StreamJob
-from tidemark.streaming.sinks import AppendTable
 
 # A response that lands again in a later batch is stored again.
 _STORED_PAGE = ["response_id", "batch_id"]
+_FEED = ["account_id", "resource"]
+# `last_batch` is the last one that added a page which counts; like `usable`, null unless accepted.
+_SUMMARY_SCHEMA = """
+    account_id bigint, resource string, pull_id bigint, usable boolean, first_batch bigint,
+    last_batch bigint
+"""
 
 
 class StreamingRefresh:
@@ -53,41 +63,45 @@ class StreamingRefresh:
 
     def __init__(self, feeds: DataFrame, resource: Resource, warehouse: Warehouse, job: StreamJob):
         self.resource, self.warehouse, self.job = resource, warehouse, job
-        plans = Versions(warehouse.spark, job.path("plan"))
+        spark = warehouse.spark
+        plans = Versions(spark, job.path(f"{resource.name}/plan"))
         if not plans.committed():
             version = plans.begin()
             self._new_plan(feeds).write.parquet(plans.path(version))
             plans.commit(version)
-        self.plan = warehouse.spark.read.parquet(plans.path(plans.committed()[0]))
+        self.plan = spark.read.parquet(plans.path(plans.committed()[0]))
+        self._summaries = KeyedTable(
+            spark,
+            job.path(f"{resource.name}/pulls"),
+            StructType.fromDDL(_SUMMARY_SCHEMA),
+            list(PULL_KEY),
+            F.col("account_id"),
+        )
 
     def run(self, responses: DataFrame) -> None:
         """Apply the responses of a stream as they land."""
-        self.job.run(responses, self.apply_batch)
+        self.job.run(self.resource.name, responses, self.apply_batch)
 
     def apply_batch(self, responses: DataFrame, batch_id: int) -> None:
         """Store a batch's pages and publish the tables that they change, in one commit."""
-        job_name = hashlib.sha256(self.job.folder.encode()).hexdigest()[:8]
+        job_name = hashlib.sha256(self.job.path(self.resource.name).encode()).hexdigest()[:8]
         label = f"-stream-{job_name}-batch-{batch_id}"
         if self.warehouse.has_run(label):
             return
         run = self.warehouse.begin(label)
         pages = self._store_pages(responses, batch_id)
-        touched = stage(pages.where(F.col("batch_id") == batch_id).select("account_id").distinct())
-        known = pages.drop("items").join(touched, "account_id", "left_semi")
-        chosen = checkpoint(least_per_key(known, PAGE_KEY, [*response_preference(), "batch_id"]))
-        ends = stage(walk(chosen))
+        accounts = self._summarise(pages, batch_id).select("account_id")
+        usable = self._summaries.lookup(accounts).where("usable")
+        newest = stage(greatest_per_key(usable, _FEED, ["pull_id"]))
 
-        feeds = self._with_applied_pull(self.plan.join(touched, "account_id", "left_semi"))
-        feeds = feeds.join(_newest_usable(Pulls(chosen, ends)), ["account_id", "resource"], "left")
+        feeds = self._with_applied_pull(self.plan.join(accounts, "account_id", "left_semi"))
+        feeds = feeds.join(newest.select(*PULL_KEY, "last_batch"), _FEED, "left")
         another_pull = ~F.col("pull_id").eqNullSafe(F.col("applied_pull_id"))
-        due = stage(feeds.where(another_pull | (F.col("batch_id") == batch_id)))
+        due = stage(feeds.where(another_pull | (F.col("last_batch") == batch_id)))
         if not due.isEmpty():
-            page_ids = stage(chosen.join(due, list(PULL_KEY), "left_semi").select(*_STORED_PAGE))
-            pulls = Pulls(
-                pages.join(page_ids, _STORED_PAGE, "left_semi"),
-                stage(ends.join(due, list(PULL_KEY), "left_semi")),
-            )
-            self._publish(due, pulls, run)
+            stored, walked = _walk_stored(pages, newest.join(due, list(PULL_KEY), "left_semi"))
+            chosen = stored.join(walked.pages, _STORED_PAGE, "left_semi")
+            self._publish(due, Pulls(chosen, walked.ends), run)
 
     def read(self) -> DataFrame:
         """What the covered feeds hold, with each row's `origin` and the applied `pull_id`."""
@@ -104,6 +118,12 @@ class StreamingRefresh:
         resource, date = self.resource, watermark_of(self.resource)
         covered = is_feed_of(resource, PARQUET) & (can_merge() | resource.is_snapshot)
         plan = writable(plan_run(feeds, self.warehouse, covered))
+        if not resource.is_snapshot:
+            # Rows that every pull would have to write again are written once, here.
+            prepared = extended(plan, F.col("window_start"))
+            unsettled = prepared.where(~F.array_size("merged_segments").eqNullSafe(0))
+            republish(unsettled, resource, self.warehouse, renumbered=True)
+            plan = stage(self.warehouse.locate(plan))
         stored = self.warehouse.read_feeds(resource, plan, "window_start")
         originals = stored.groupBy("account_id").agg(
             F.count("*").alias("original_count"),
@@ -112,8 +132,8 @@ class StreamingRefresh:
         )
         return plan.join(originals, "account_id", "left" if resource.is_snapshot else "inner")
 
-    def _store_pages(self, responses: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's decoded pages, marked `usable` if they make a table; returns all so far."""
+    def _store_pages(self, responses: DataFrame, batch_id: int) -> AppendTable:
+        """Add a batch's decoded pages to their table, marked `usable` if they yield rows."""
 
         def is_wanted_item(item: Column) -> Column:
             return is_wanted(self.resource, partial(packed_field, item, self.resource))
@@ -125,9 +145,20 @@ class StreamingRefresh:
             (F.col("keeps_dated_rows") | F.exists("items", is_wanted_item)).alias("usable"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        table = AppendTable(self.warehouse.spark, self.job.path("pages"), pages.schema)
+        folder = self.job.path(f"{self.resource.name}/pages")
+        table = AppendTable(self.warehouse.spark, folder, pages.schema)
         table.write(pages, batch_id)
-        return table.read()
+        return table
+
+    def _summarise(self, pages: AppendTable, batch_id: int) -> DataFrame:
+        """Bring the summaries of the pulls in a batch up to date, and return those pulls."""
+        arrived = stage(pages.read_from(batch_id).select(*PULL_KEY).distinct())
+        known = self._summaries.lookup(arrived, before=batch_id).select(*PULL_KEY, "first_batch")
+        touched = stage(arrived.join(known, list(PULL_KEY), "left").fillna(batch_id, "first_batch"))
+        per_pull = _walk_stored(pages, touched)[1].walked_pages().groupBy(*PULL_KEY)
+        rated = per_pull.agg(F.expr("bool_or(usable) usable"), F.expr("max(batch_id) last_batch"))
+        self._summaries.upsert(touched.join(rated, list(PULL_KEY), "left"), batch_id)
+        return touched
 
     def _with_applied_pull(self, feeds: DataFrame) -> DataFrame:
         """Add `applied_pull_id`, which is null while a feed has the table it was planned with."""
@@ -176,9 +207,10 @@ def _follow(tables: Tables, resource: Resource, job: StreamJob) -> DataFrame:
     return refresh.read()
 
 
-def _newest_usable(pulls: Pulls) -> DataFrame:
-    """Per feed the greatest usable `pull_id`, and the last `batch_id` that added a page to it."""
-    per_pull = pulls.walked_pages().groupBy(*PULL_KEY)
-    rated = per_pull.agg(F.bool_or("usable").alias("usable"), F.max("batch_id").alias("batch_id"))
-    usable = rated.where("usable").drop("usable")
-    return greatest_per_key(usable, ["account_id", "resource"], ["pull_id"])
+def _walk_stored(pages: AppendTable, pulls: DataFrame) -> tuple[DataFrame, Pulls]:
+    """The pages from the `first_batch` of some pulls on, and those pulls walked without items."""
+    first_batch = pulls.agg(F.min("first_batch")).first()[0]
+    stored = pages.read([]) if first_batch is None else pages.read_from(first_batch)
+    own = stored.drop("items").join(pulls, list(PULL_KEY), "left_semi")
+    chosen = stage(least_per_key(own, PAGE_KEY, [*response_preference(), "batch_id"]))
+    return stored, Pulls(chosen, stage(walk(chosen)))

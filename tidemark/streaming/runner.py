@@ -29,12 +29,12 @@ class StreamJob:
         """The folder of one of the job's tables."""
         return f"{self.folder}/{name}"
 
-    def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+    def run(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Call `handle(rows, batch_id)` with the new or updated rows of each micro-batch.
 
-        After a stop the last batch may come again.
+        After a stop the last batch may come again. Streams of different names can share a folder.
         """
         configure(stream.sparkSession)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-        writer.option("checkpointLocation", self.path("progress")).start().awaitTermination()
+        writer.start(checkpointLocation=self.path(f"progress/{name}")).awaitTermination()

@@ -8,10 +8,12 @@ from tidemark.operators.latest import VERSION_ORDER, greatest_per_key
 from tidemark.resources import PO_LINES
 from tidemark.session import checkpoint, stage
 from tidemark.sources.tables import DataDir, tables_in
+from tidemark.storage.batches import KeyedTable
 from tidemark.streaming.runner import StreamJob
-from tidemark.streaming.sinks import KeyedTable
 
 _LINE_KEY, _DAY_KEY = ["account_id", "po_details_id"], ["account_id", "repair_day"]
+# The source numbers lines as they arise, so a batch touches few ranges of ids.
+_ID_RANGE_BITS = 12
 
 
 def stream_daily_spend(
@@ -21,7 +23,8 @@ def stream_daily_spend(
 
     A second table holds the current version of every line. For the lines that a batch touches, what
     the known versions added is withdrawn and what the newest ones add is booked. Both tables are
-    read as they were before the batch, so a batch that comes again yields the same result.
+    read only around the batch's ids and days, and as they were before it, so a batch that comes
+    again yields the same result.
     """
     job = job or StreamJob.trial(spark)
     stream = tables_in(spark, data_dir).stored_stream(PO_LINES, job.files_per_batch)
@@ -31,22 +34,23 @@ def stream_daily_spend(
         F.to_date("repair_date").alias("repair_day"),
         amount(F.col("po_total_line_cost")).alias("amount"),
     )
-    lines = KeyedTable(spark, job.path("current_lines"), versions.schema, _LINE_KEY)
-    totals = KeyedTable(spark, job.path("daily_spend"), _bookings(versions, 1).schema, _DAY_KEY)
+    id_range, day = F.shiftright("po_details_id", _ID_RANGE_BITS), F.unix_date("repair_day")
+    lines = KeyedTable(spark, job.path("current_lines"), versions.schema, _LINE_KEY, id_range)
+    totals = KeyedTable(spark, job.path("daily_spend"), _bookings(versions).schema, _DAY_KEY, day)
 
     def book(batch: DataFrame, batch_id: int) -> None:
         arrived = stage(greatest_per_key(batch, _LINE_KEY, VERSION_ORDER))
-        known = checkpoint(lines.read(before=batch_id).join(arrived, _LINE_KEY, "left_semi"))
+        known = checkpoint(lines.lookup(arrived, before=batch_id))
         newest = checkpoint(greatest_per_key(known.unionByName(arrived), _LINE_KEY, VERSION_ORDER))
-        totals.add(_bookings(newest, 1).unionByName(_bookings(known, -1)), batch_id)
+        totals.add(_bookings(newest).unionByName(_bookings(known, -1)), batch_id)
         lines.upsert(newest, batch_id)
 
-    job.run(versions, book)
+    job.run("daily_spend", versions, book)
     total_amount = F.col("amount").cast("double").alias("total_amount")
     return totals.read().where("line_count > 0").select(*_DAY_KEY, "line_count", total_amount)
 
 
-def _bookings(lines: DataFrame, sign: int) -> DataFrame:
+def _bookings(lines: DataFrame, sign: int = 1) -> DataFrame:
     return lines.select(
         *_DAY_KEY,
         F.lit(sign).cast("bigint").alias("line_count"),

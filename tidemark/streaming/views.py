@@ -9,11 +9,13 @@ from tidemark.operators.latest import greatest_per_key
 from tidemark.resources import CONTACTS, ODOMETER
 from tidemark.schema import Resource
 from tidemark.session import checkpoint
-from tidemark.sources.pages import decode_pages, is_good, is_success, page_records
-from tidemark.sources.tables import DataDir, Tables, of_resources, tables_in
+from tidemark.sources.pages import decode_pages, is_good, is_success, page_records, without_copies
+from tidemark.sources.tables import RESPONSE_SCHEMA, DataDir, Tables, of_resources, tables_in
 from tidemark.sources.transport import TOO_MANY_REQUESTS
+from tidemark.storage.batches import AppendTable, KeyedTable
 from tidemark.streaming.runner import StreamJob
-from tidemark.streaming.sinks import AppendTable, KeyedTable
+
+_SET_ASIDE_SCHEMA = f"{RESPONSE_SCHEMA}, verdict string"
 
 
 def stream_contacts_dedup(
@@ -24,34 +26,37 @@ def stream_contacts_dedup(
     The 2xx responses that are not good are kept, whole, in the job's `set_aside` table.
     """
     job = job or StreamJob.trial(spark)
-    pages = _answered_pages(tables_in(spark, data_dir), CONTACTS, job)
-    response = F.struct("response_id", "pull_id", "page_number", "fetched_at", "verdict", "body")
-    # Records and refused responses share one stream, so that each body is parsed once.
+    tables = tables_in(spark, data_dir)
+    pages = _answered_pages(tables, CONTACTS, job)
+    # Records and the ids of refused responses share one stream, so that each body is parsed once.
     sorted_out = pages.select(
         "account_id",
         F.when(is_good(), F.col("items")).alias("record"),
-        F.when(~is_good(), response).alias("refused"),
-        F.when(~is_good(), F.col("response_id")).alias("refused_id"),
+        F.when(~is_good(), F.struct("response_id", "pull_id", "verdict")).alias("refused"),
     )
     entries = sorted_out.withColumn("record", F.explode_outer("record"))
-    unseen = first_sightings(entries, ["account_id", "record", "refused_id"])
+    unseen = first_sightings(entries, ["account_id", "record", "refused"])
 
     def records(rows: DataFrame) -> DataFrame:
         found = rows.where(F.isnotnull("record"))
         return found.selectExpr("account_id", *unpacked("record", CONTACTS))
 
     def refused(rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnotnull("refused")).select("account_id", "refused.*")
+        """Bodies are looked up in the landed files, so that the stream's state holds none."""
+        ids = rows.where(F.isnotnull("refused")).select("refused.*")
+        since = F.col("pull_id") >= ids.agg(F.min("pull_id")).first()[0]
+        landed = Tables(spark, tables.folder).responses.where(since)
+        return without_copies(landed.join(ids, ["response_id", "pull_id"]))
 
     archive = AppendTable(spark, job.path("archive"), records(unseen).schema)
-    set_aside = AppendTable(spark, job.path("set_aside"), refused(unseen).schema)
+    set_aside = AppendTable(spark, job.path("set_aside"), _SET_ASIDE_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = checkpoint(batch)
         archive.write(records(rows), batch_id)
         set_aside.write(refused(rows), batch_id)
 
-    job.run(unseen, write)
+    job.run("contacts_archive", unseen, write)
     return archive.read()
 
 
@@ -69,8 +74,9 @@ def stream_latest_odometer(
         .select(*vehicle, "odometer", *recency, "odometer_source", *arrival)
     )
     latest = greatest_per_key(readings, vehicle, [*recency, *arrival]).drop(*arrival)
-    table = KeyedTable(spark, job.path("latest_odometer"), latest.schema, vehicle)
-    job.run(latest, table.upsert)
+    account = F.col("account_id")
+    table = KeyedTable(spark, job.path("latest_odometer"), latest.schema, vehicle, account)
+    job.run("latest_odometer", latest, table.upsert)
     return table.read()
 
 
@@ -96,8 +102,9 @@ def stream_fetch_health(
         *(condition.cast("bigint").alias(name) for name, condition in counted.items()),
     )
     unseen = first_sightings(tallies, ["response_id"]).drop("response_id")
-    hours = KeyedTable(spark, job.path("fetch_health"), unseen.schema, key)
-    job.run(unseen, hours.add)
+    hour = F.unix_seconds("hour_start")
+    hours = KeyedTable(spark, job.path("fetch_health"), unseen.schema, key, hour)
+    job.run("fetch_health", unseen, hours.add)
     return hours.read()
 
 
