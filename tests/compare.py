@@ -1,6 +1,8 @@
 """Comparing results regardless of row order, with repeats counted."""
 
+import tomllib
 from collections import Counter
+from pathlib import Path
 
 from tidemark.resources import PO_LINES, VEHICLES
 
@@ -9,16 +11,40 @@ INEXACT_COLUMNS = {
     "cost_per_mile",
     "duplicate_rate",
     "estimated_odometer",
+    "hours",
     "median_cost",
+    "miles",
     "spend_share",
 }
 
 
+def declared_columns(job_name):
+    """The names and types that users of a job's result rely on."""
+    declared = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+    listed = declared["results"][job_name].format(**declared["records"])
+    return [tuple(column.split()) for column in listed.split(",")]
+
+
 def rows_of(result):
     """A DataFrame as dicts, with timestamps in UTC."""
     return result.toArrow().to_pylist()
 
 
+def rows_scanned(collected):
+    """How many rows the file scans of a DataFrame yielded when it was collected."""
+
+    def below(node):
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(result, expected, ignore=()):
     """`expected` are dicts that have at least the columns of the DataFrame `result`."""
     columns = [name for name in result.columns if name not in ignore]
@@ -42,4 +68,4 @@ def assert_same_rows(result, expected, ignore=()):
 def _comparable(name, value):
     if isinstance(value, float):
         return f"{value:.11g}" if name in INEXACT_COLUMNS else repr(value + 0.0)
-    return tuple(value) if isinstance(value, list) else value
+    return tuple(_comparable(name, each) for each in value) if isinstance(value, list) else value

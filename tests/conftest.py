@@ -9,6 +9,11 @@ from tests.model.state import State
 from tests.odd_folder import OddFolder
 from tidemark.session import STARTUP_SETTINGS, configure
 
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -47,12 +52,7 @@ def settings(spark):
 @pytest.fixture
 def like_a_cluster(settings):
     """Small inputs are planned like large ones: in several partitions and without broadcasts."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    settings(LIKE_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")

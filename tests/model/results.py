@@ -2,21 +2,24 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from tests.model.parsing import BAD, grouped, raw_value
 from tests.model.state import DATE, before, distinct, latest_of, marked, newest, since, values
 from tidemark.resources import RESOURCES
+from tidemark.statements import statement
 
 LINES = "maintenance_purchase_orders"
+TABLE = ("account_id", "resource", "output_format")
+EPOCH, MICROSECOND = datetime.fromtimestamp(0, UTC), timedelta(microseconds=1)
 
 
 def nulls_lowest(*parts):
     return [(part is not None, part or 0) for part in parts]
 
 
-def refresh_all_resources(state):
-    feeds = grouped(state.feeds(), "account_id")
+def refresh_all_resources(state, planned=None):
+    feeds = grouped(planned or state.feeds(), "account_id")
     stopped = set()
     for entry in state.query("SELECT * FROM resource_configs ORDER BY config_id"):
         row = dict(entry, run_mode=None, record_count=None, most_recent_record_utc=None)
@@ -36,7 +39,91 @@ def refresh_all_resources(state):
                 row["record_count"] = len(table)
                 if not RESOURCES[entry["resource"]].is_snapshot:
                     row["most_recent_record_utc"] = newest(table)
-            yield dict(row, outcome=outcome)
+            yield dict(row, outcome=outcome, table=table)
+
+
+def _refreshed_feeds(state, planned):
+    """Each planned feed with its row of the report and its codec."""
+    report = grouped(refresh_all_resources(state, planned), "account_id", "resource")
+    codecs = {row["account_id"]: row["compression"] for row in state.query("FROM accounts")}
+    for feed in planned:
+        default = "none" if feed["output_format"] == "csv" else "snappy"
+        (row,) = report[feed["account_id"], feed["resource"]]
+        yield dict(feed | row, compression=codecs[feed["account_id"]] or default)
+
+
+def _file_or_table(state, feed):
+    if feed["output_format"] == "parquet":
+        return state.stored(feed)
+    return state.files.get((feed["account_id"], feed["resource"]), [])
+
+
+def refresh_run_records(state):
+    hashes = grouped(state.query(statement("filter_change_guard")), "account_id", "resource")
+    for feed in _refreshed_feeds(state, state.feeds()):
+        if feed["outcome"] == "published":
+            (guard,) = hashes[feed["account_id"], feed["resource"]]
+            codec = None if feed["compression"] == "none" else feed["compression"]
+            yield dict(feed, compression=codec, filters_hash=guard["new_hash"])
+
+
+def recover_stuck_feeds(state):
+    runs = grouped(state.query("FROM run_log"), *TABLE)
+    feeds = marked(state.feeds(), reason=None, archived_rows=0, archived_runs=0)
+    for feed in (feed for feed in feeds if feed["mode"] == "steady"):
+        rows = _file_or_table(state, feed)
+        if feed["blocked"] or state.kept(feed) is None:
+            feed.update(
+                reason=feed["blocked"] or ("corrupt_file" if rows else "data_missing"),
+                archived_rows=len(rows),
+                archived_runs=len(runs[tuple(feed[name] for name in TABLE)]),
+                blocked=None,
+                mode="bootstrap",
+                window_start=latest_of(feed["cursor_date"], feed["floor_utc"]),
+            )
+    accounts = {feed["account_id"] for feed in feeds if feed["reason"]}
+    for feed in _refreshed_feeds(state, [feed for feed in feeds if feed["account_id"] in accounts]):
+        has_started = feed["incremental"] and feed["outcome"] == "published"
+        yield dict(feed, next_mode="steady" if has_started else feed["mode"])
+
+
+def account_table_handover(state):
+    for feed in _refreshed_feeds(state, state.feeds()):
+        rows = feed.get("table") or _file_or_table(state, feed)
+        if feed["compression"] == "brotli" or any(r.get("damage") or r.get("bad") for r in rows):
+            continue
+        for row in rows:
+            record, by_type = row.get("record", row), defaultdict(list)
+            for field in RESOURCES[feed["resource"]].fields:
+                by_type[field.type].append(record[field.name])
+            yield dict(
+                feed,
+                text_values=by_type["string"],
+                integer_values=by_type["bigint"],
+                double_values=by_type["double"],
+                time_values=[t and (t - EPOCH) // MICROSECOND for t in by_type["timestamp"]],
+                cell_accepts_text=record.get("cell_accepts_text"),
+            )
+
+
+def working_folder_import(state):
+    runs = grouped(state.query(statement("prior_run")), *TABLE)
+    tables = {key for key in runs if key[1] in RESOURCES and key[2] in ("parquet", "csv")}
+    tables |= {(*key, "csv") for key in state.files}
+    tables |= {(row["account_id"], r, "parquet") for r in RESOURCES for row in state.table(r)}
+    facts = ["row_count", "latest_change", "most_recent_record_utc", "filters_hash"]
+    for key in tables:
+        table = dict(zip(TABLE, key))
+        rows, (run,) = _file_or_table(state, table), runs[key] or [None]
+        held = dict.fromkeys(facts)
+        if not rows or any(row.get("damage") or row.get("bad") for row in rows):
+            outcome = "corrupt" if rows else "no_data"
+        elif not run or not run["prior_sound"]:
+            outcome = "bad_record" if run else "no_record"
+        else:
+            latest, outcome = newest(row.get("record", row) for row in rows), "imported"
+            held = dict(zip(facts, [len(rows), latest, run["prior_watermark"], run["prior_hash"]]))
+        yield dict(table | held, outcome=outcome)
 
 
 def _held_after_refresh(state, resource, mode):

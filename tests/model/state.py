@@ -113,7 +113,7 @@ class State:
         pull = self.latest_accepted(feed)
         if pull is None:
             return "pull_failed", None
-        kept = self._kept(feed, stored) if feed["mode"] == "steady" else []
+        kept = self.kept(feed, stored) if feed["mode"] == "steady" else []
         if kept is None:
             return "bad_state", None
         start = feed["window_start"] if feed["incremental"] else latest_of(feed["cursor_date"])
@@ -125,7 +125,8 @@ class State:
             return "empty", None
         return "published", marked(table, account_id=feed["account_id"])
 
-    def _kept(self, feed, stored):
+    def kept(self, feed, stored=None):
+        """The rows of a steady feed that stay, or None if its state is missing or corrupt."""
         if feed["output_format"] == "parquet":
             stored = stored or self.stored(feed)
             return before(stored, feed["window_start"]) if stored else None

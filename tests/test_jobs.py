@@ -1,8 +1,11 @@
 """The laws and side effects of the batch jobs other than the plain refresh."""
 
 import random
+from bisect import bisect_left
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.folders import day
 from tests.model import results
-from tests.model.state import State
+from tests.model.state import State, latest_of
 from tidemark import (
     ConfigurationError,
     Tables,
@@ -22,12 +25,15 @@ from tidemark import (
 from tidemark.analytics.repairs import repeat_repairs
 from tidemark.jobs.backlog import refresh_backlog_replay
 from tidemark.jobs.delta import append_changes, record_id_delta
+from tidemark.jobs.load import one_shot_load
 from tidemark.jobs.repair import replace_window_sorted
 from tidemark.jobs.scheduled import plan_selected
 from tidemark.jobs.upsert import vehicles_current_upsert
+from tidemark.operators import replay
 from tidemark.resources import ALL_RESOURCES, ODOMETER, PO_LINES, VEHICLES
 from tidemark.session import shared_folder
 from tidemark.sources.landing import land
+from tidemark.sources.pulls import chosen_pages
 
 
 def load(spark, folder, resource_name):
@@ -71,6 +77,65 @@ def test_pulls_are_loaded_from_a_landing_folder(spark, odd_state, tmp_path):
     assert assert_same_rows(loaded.rejected, [vars(pull) for pull in pulls if not pull.accepted])
 
 
+def test_every_rejected_pull_of_a_load_is_reported(spark, folder, tmp_path, caplog):
+    for account_id in range(30):
+        folder.account(account_id)
+        folder.entry(account_id, PO_LINES.name)
+        folder.page(account_id, PO_LINES, 1, [{}], total_pages=2)
+    one_shot_load(spark, folder.write())
+    assert len(set(caplog.messages)) == 30
+    land(Tables(spark, folder.path).responses, str(tmp_path / "landing"))
+    load_landing_folder(spark, str(tmp_path / "landing"), PO_LINES.name)
+    assert caplog.text.count("Pull rejected") == 60
+
+
+def test_a_load_can_free_its_cache(spark, folder):
+    loaded = load(spark, folder, ODOMETER.name)
+    assert all(rows.storageLevel.useMemory for rows in loaded.cached)
+    loaded.release()
+    assert not any(rows.storageLevel.useMemory for rows in loaded.cached)
+
+
+@pytest.mark.parametrize(
+    ("job", "resource"), [(record_id_delta, ODOMETER), (vehicles_current_upsert, VEHICLES)]
+)
+def test_pulls_are_parsed_once_and_late_ones_still_count(
+    spark, folder, tmp_path, monkeypatch, job, resource
+):
+    def run():
+        parsed.clear()
+        return job(spark, folder.write(), str(tmp_path / "work")).select("vehicle_number").collect()
+
+    def spy(responses, *resources):
+        parsed.extend(sorted(row.pull_id for row in responses.collect()))
+        return chosen_pages(responses, *resources)
+
+    def record(number):
+        return {"vehicle_number": str(number), "last_change_record_id": number}
+
+    parsed = []
+    monkeypatch.setattr("tidemark.sources.pulls.chosen_pages", spy)
+    folder.account(1)
+    folder.entry(1, resource.name)
+    folder.page(1, resource, 3, [record(2)], number=1, total_pages=2)
+    folder.page(1, resource, 5, [record(1)])
+    assert (run(), parsed) == ([("1",)], [3, 5])
+    assert ("2",) not in run() and parsed == []
+    folder.page(1, resource, 3, [record(3)], number=2, total_pages=2)
+    assert {("2",), ("3",)} <= set(run()) and parsed == [3, 3]
+
+
+def test_an_upsert_writes_only_the_vehicles_that_change(spark, folder, tmp_path):
+    def vehicle(number, changed):
+        return {"vehicle_number": str(number), "last_change_date": day(changed)}
+
+    folder.store(1, VEHICLES, [vehicle(number, 5) for number in range(50)])
+    folder.page(1, VEHICLES, 1, [vehicle(1, 4), vehicle(2, 6), vehicle(99, 1)])
+    assert vehicles_current_upsert(spark, folder.write(), str(tmp_path)).count() == 51
+    versions = sorted(tmp_path.glob("current_vehicles/rows/version=*"))
+    assert [pq.read_table(version).num_rows for version in versions] == [50, 2]
+
+
 def test_changes_are_appended_exactly_once(spark, folder, tmp_path):
     def reading(number):
         return {"last_change_record_id": number}
@@ -110,7 +175,7 @@ def test_upserting_the_same_pulls_again_changes_nothing(spark, odd_state, tmp_pa
 def test_a_backfill_is_stored_in_order(spark, odd_state, tmp_path, like_a_cluster):
     returned = replace_window_sorted(spark, odd_state.folder, str(tmp_path))
     columns = ["account_id", "last_change_date", "po_details_id", "vin"]
-    files = sorted(tmp_path.rglob("part-*"))
+    files = sorted(tmp_path.glob(f"*/resource={PO_LINES.name}/*/part-*"))
     stored = [row for file in files for row in pq.ParquetFile(file).read(columns).to_pylist()]
     assert len(files) > 1
     assert stored == rows_of(returned.sort("account_id", "position").select(*columns))
@@ -140,6 +205,27 @@ def test_a_long_backlog_with_receding_watermarks_is_applied_once(spark, folder,
     assert records == [(step["pull_id"], step["record_count"]) for step in steps]
 
 
+@pytest.mark.parametrize("rows_per_day", [4, 300])
+def test_hundreds_of_empty_pulls_take_few_passes(spark, monkeypatch, rows_per_day):
+    draw, passes, replay_once = random.Random(0), [], replay._replay
+    table = sorted(day(draw.uniform(0, 400)) for _ in range(400 * rows_per_day))
+    dates = spark.createDataFrame(pa.table({"date": table}))
+    dates = dates.selectExpr("1L AS account_id", "bigint(NULL) AS pull_id", "date")
+    pulls = spark.range(200).selectExpr(
+        "1L AS account_id",
+        "id AS pull_id",
+        "true AS accepted",
+        f"TIMESTAMP '{table[-1]}' AS prior_watermark",
+        "1 AS lookback_days",
+        "timestamp(NULL) AS earliest_start",
+    )
+    monkeypatch.setattr(replay, "_replay", lambda *both: passes.append(1) or replay_once(*both))
+    for step in rows_of(replay.replay_windows(pulls, dates).sort("pull_id")):
+        del table[bisect_left(table, latest_of(table[-1] - timedelta(days=1))) :]
+        assert (step["record_count"], step["watermark"]) == (len(table), table[-1])
+    assert len(passes) <= 4
+
+
 def test_an_episode_of_repairs_ends_after_thirty_days(spark, folder):
     dates = [day(1), day(31), day(61, microseconds=1), day(61, microseconds=1), day(200), day(201)]
     orders = [1, 2, 3, 4, 5, 5]

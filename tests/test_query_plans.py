@@ -5,14 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark import PO_LINES, Tables, Warehouse
+from tidemark import CONTACTS, PO_LINES, Tables, Warehouse
 from tidemark.analytics.spend import top_vendors
 from tidemark.analytics.vehicles import po_lines_with_vehicle
 from tidemark.jobs.refresh import measure_stored
 from tidemark.jobs.scheduled import plan_selected
 from tidemark.plans.windows import is_feed_of
 from tidemark.session import stage
-from tidemark.sources.pulls import chosen_pages, of_latest_pulls
+from tidemark.sources.pulls import chosen_pages, of_latest_pulls, read_pulls, walk
 
 
 @pytest.fixture
@@ -45,11 +45,17 @@ def test_a_long_pull_is_parsed_by_many_tasks(spark, folder, like_a_cluster):
     assert tasks.agg(F.max("count")).first()[0] < 30
 
 
-def test_stored_rows_are_measured_from_three_columns(tables, executed_plan):
+def test_decoded_pages_are_pruned_by_resource_and_column(tables, executed_plan):
+    pulls = read_pulls(tables.responses, PO_LINES, CONTACTS)
+    assert "items" not in executed_plan(walk(pulls.pages))
+    assert re.search(r"PartitionFilters: [^\]]*= contacts", executed_plan(pulls.records(CONTACTS)))
+
+
+def test_stored_rows_are_measured_from_two_columns(tables, executed_plan):
     warehouse = Warehouse.on_top_of(tables)
     feeds = plan_selected(tables, warehouse, is_feed_of(PO_LINES, "parquet"))
     plan = executed_plan(measure_stored(feeds, PO_LINES, warehouse))
-    assert "struct<row_id:bigint,account_id:bigint,last_change_date:timestamp>" in plan
+    assert "struct<account_id:bigint,last_change_date:timestamp>" in plan
     assert "BroadcastHashJoin" in plan
 
 

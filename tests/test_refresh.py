@@ -1,5 +1,8 @@
 """What a refresh leaves on disk, and how later runs go on from there."""
 
+import inspect
+import re
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,18 +11,26 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.folders import day, hash_of_no_filters
+from tests.model.state import newest
 from tidemark import (
     CurrentTables,
     MissingTableError,
     SchemaMismatchError,
+    StreamJob,
     Tables,
     Warehouse,
     export_state,
     refresh_all,
 )
 from tidemark.audits.runs import state_reconciliation
+from tidemark.catalog import JOBS
 from tidemark.jobs.convert import csv_to_parquet_migration, parquet_republish
-from tidemark.jobs.repair import rebootstrap_after_filter_change
+from tidemark.jobs.repair import (
+    rebootstrap_after_filter_change,
+    recover_stuck_feeds,
+    replace_window_sorted,
+)
+from tidemark.jobs.scheduled import plan_selected, refresh_run_records
 from tidemark.plans.run_records import is_sound
 from tidemark.resources import CONTACTS, ODOMETER, PO_LINES, VEHICLES
 from tidemark.storage import segments
@@ -56,7 +67,7 @@ class Deployment:
 
     def written(self, number, resource):
         """The rows in the Parquet files of one run, in the order of the files."""
-        pattern = f"version={number:08d}-*/{resource.name}/*/part-*"
+        pattern = f"version={number:08d}-*/resource={resource.name}/*/part-*"
         files = sorted(Path(self.work_dir).glob(pattern))
         return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
 
@@ -82,7 +93,7 @@ def test_tables_are_written_in_order_and_recorded(folder, deployment):
     rows = deployment.written(1, VEHICLES)
     assert [row["vin"] for row in rows] == ["a", "b", "c", "e", "d", "f", "undated"]
     assert [row["row_id"] for row in rows] == sorted({row["row_id"] for row in rows})
-    assert list(Path(deployment.work_dir).glob("*/vehicles/parquet-zstd/*.zstd.parquet"))
+    assert list(Path(deployment.work_dir).glob("*/*=vehicles/files=parquet-zstd/*.zstd.parquet"))
     facts = ("run_mode", "record_count", "most_recent_record_utc", "pull_id", "filters_hash")
     records = deployment.new_records()
     assert all(record["sound"] for record in records)
@@ -92,27 +103,51 @@ def test_tables_are_written_in_order_and_recorded(folder, deployment):
     ]
 
 
-def test_later_runs_write_only_their_window_until_the_table_is_compacted(
+def test_later_runs_write_only_their_window_and_merge_only_recent_segments(
     folder, deployment, monkeypatch
 ):
     monkeypatch.setattr(segments, "MAX_SEGMENTS", 3)
     folder.account(1)
     folder.steady_feed(1, VEHICLES, [change("undated", None), change("a", 1), change("x", 10)])
+    # The pull, what is written, what the table holds, and how many versions are no longer needed.
     steps = [
-        ([change("b", 10), change("x", 20)], "a b x undated", "a b undated x"),
-        ([change("c", 15), change("x", 16)], "c x", "a b c undated x"),
-        ([], "", "a undated"),
-        ([change("d", 2)], "d undated", "d undated"),
+        ([change("b", 10), change("x", 20)], "a b x undated", "a b undated x", 0),
+        ([change("c", 15), change("x", 30)], "c x", "a b c undated x", 0),
+        ([change("d", 25), change("x", 40)], "d x", "a b c d undated x", 0),
+        ([change("e", 35)], "c d e", "a b c d e undated", 2),
+        ([], "", "a b c d undated", 2),
+        ([], "", "a b c undated", 3),
+        ([change("f", 9)], "f", "a f undated", 5),
     ]
-    for number, (pull, written, held) in enumerate(steps, 1):
+    for number, (pull, written, held, superseded) in enumerate(steps, 1):
         folder.page(1, VEHICLES, number, pull)
         (feed,) = deployment.refresh()
         assert [row["vin"] for row in deployment.written(number, VEHICLES)] == written.split()
-        rows = deployment.warehouse().read(VEHICLES).collect()
-        assert sorted(row.vin for row in rows) == held.split()
-        assert len({row.row_id for row in rows}) == len(rows) == feed["record_count"]
-        superseded = deployment.warehouse().superseded_folders(VEHICLES)
-        assert len(superseded) == (3 if number == 4 else 0)
+        rows = rows_of(deployment.warehouse().read(VEHICLES))
+        assert sorted(row["vin"] for row in rows) == held.split()
+        assert len({row["row_id"] for row in rows}) == len(rows) == feed["record_count"]
+        assert feed["most_recent_record_utc"] == newest(rows)
+        assert len(deployment.warehouse().superseded_folders(VEHICLES)) == superseded
+
+
+def test_a_later_run_pushes_its_window_to_the_files_and_leaves_old_segments_shut(
+    folder, deployment, capsys
+):
+    folder.account(1)
+    folder.steady_feed(1, VEHICLES, [change("a", 1), change("x", 10)])
+    for number in (20, 30):
+        folder.page(1, VEHICLES, number, [change("x", number)])
+        deployment.refresh()
+    warehouse = deployment.warehouse()
+    plan = plan_selected(warehouse.initial, warehouse, F.lit(True))
+    warehouse.read_windows(VEHICLES, plan).explain("formatted")
+    assert "GreaterThanOrEqual(last_change_date,2025-01-2" in capsys.readouterr().out
+
+    # Damage, made up for the test, that any read of the history would stumble over.
+    for file in Path(deployment.work_dir).glob("version=00000001-*/resource=vehicles/*/part-*"):
+        file.write_bytes(b"unreadable")
+    (feed,) = deployment.refresh()
+    assert (feed["outcome"], feed["record_count"]) == ("published", 2)
 
 
 def test_an_account_stops_at_its_first_failure_and_others_go_on(folder, deployment, caplog):
@@ -183,23 +218,54 @@ def test_a_csv_feed_goes_on_from_the_files_it_wrote(folder, deployment):
 
 
 def test_edits_to_a_published_csv_file_stop_only_the_edited_feeds(folder, deployment):
-    for account_id in (1, 2, 3):
+    # Hand edits, made up for the test, and the fault that each is.
+    edits = {
+        1: (lambda text: text.replace("2025-01-01", "1/1/25"), "bad value in last_change_date"),
+        3: (lambda text: text.replace("vin2", "vin,2"), "ragged"),
+        5: (lambda text: text.replace("vin20", 'vin"20'), "ragged"),
+        7: (lambda text: text.replace("\n", "\n8,8,", 1), "ragged"),
+        9: (lambda text: text.replace("ata_code", "code"), "wrong_columns"),
+        11: (lambda text: re.sub(r".*vin2\n", "", text), "3 rows instead of 4"),
+    }
+    for account_id in range(1, 14):
         folder.account(account_id, output_format="csv")
         folder.entry(account_id, PO_LINES.name, incremental=True)
-        folder.page(account_id, PO_LINES, 1, [change(f"vin{account_id}", account_id)])
+        folder.page(account_id, PO_LINES, 1, [change(f"vin{n}", n) for n in (1, 2, 3, 20)])
     deployment.refresh()
-    # Hand edits, made up for the test. The local file system's checksum would give them away.
-    (file,) = Path(deployment.work_dir).rglob("part-*.csv")
-    file.write_text(file.read_text().replace("2025-01-01", "1/1/25").replace("vin2", "vin,2"))
-    file.with_name(f".{file.name}.crc").unlink()
-
-    assert [(feed["outcome"], feed["fault"]) for feed in deployment.refresh()] == [
-        ("bad_state", "bad value in last_change_date"),
-        ("bad_state", "ragged"),
-        ("published", None),
+    for account_id, (edit, _) in (edits | {13: edits[11]}).items():
+        (file,) = Path(deployment.work_dir).rglob(f"account_id={account_id}/part-*.csv")
+        file.write_text(edit(file.read_text()))
+        # The last edit is given away by the checksum of the local file system.
+        if account_id in edits:
+            file.with_name(f".{file.name}.crc").unlink()
+
+    *report, unreadable = deployment.refresh()
+    assert unreadable["outcome"] == "bad_state"
+    assert [(feed["outcome"], feed["fault"] or feed["record_count"]) for feed in report] == [
+        ("bad_state", edits[n][1]) if n in edits else ("published", 4) for n in range(1, 13)
     ]
 
 
+def test_run_records_are_timed_by_resource_and_numbered_without_gaps(
+    folder, deployment, like_a_cluster, caplog
+):
+    caplog.set_level("INFO", "tidemark")
+    folder.run(99, VEHICLES, day(1), run_id=2**62 + 5)
+    for account_id in range(6):
+        folder.account(account_id, compression="none")
+        for resource in (VEHICLES, ODOMETER):
+            folder.entry(account_id, resource.name)
+            folder.page(account_id, resource, 1, [change("new", 2)])
+    began = datetime.now(UTC)
+    records = rows_of(deployment.run(refresh_run_records).withColumn("sound", is_sound()))
+
+    assert sorted(record["run_id"] - 2**62 for record in records) == list(range(6, 18))
+    assert all(record["sound"] for record in records)
+    periods = {(record["run_started_utc"], record["run_completed_utc"]) for record in records}
+    assert len(periods) == 2 and all(began < start < end for start, end in periods)
+    assert "odometer took" in caplog.text and "The run took" in caplog.text
+
+
 def test_a_stored_table_with_other_columns_is_refused(spark, folder, deployment):
     folder.account(1)
     folder.steady_feed(1, VEHICLES, [change("a", 1)])
@@ -223,6 +289,60 @@ def test_a_new_bootstrap_unblocks_a_feed(folder, deployment):
     assert deployment.vins(VEHICLES) == ["active"]
 
 
+def test_what_is_set_aside_stays_readable_and_is_never_merged(folder, deployment):
+    folder.account(1)
+    folder.steady_feed(1, VEHICLES, [change("old", 1)])
+    folder.run(1, VEHICLES, watermark=None)
+    folder.run(1, VEHICLES, day(1), output_format="csv")
+    (feed,) = deployment.run(recover_stuck_feeds).collect()
+    assert feed[2:] == ("no_watermark", 1, 2, "pull_failed", None, None, "bootstrap")
+    assert deployment.vins(VEHICLES) == []
+
+    folder.page(1, VEHICLES, 1, [change("new", 50)])
+    assert [deployment.refresh()[0]["mode"] for _ in range(2)] == ["bootstrap", "steady"]
+    assert deployment.vins(VEHICLES) == ["new"]
+    warehouse = deployment.warehouse()
+    assert warehouse.read_feeds(VEHICLES, warehouse.archived_tables()).first().vin == "old"
+    assert (warehouse.archived_runs().count(), warehouse.run_log().count()) == (2, 3)
+
+
+def test_a_backfill_shows_in_the_warehouse_and_refreshes_go_on(folder, deployment):
+    folder.account(1, compression="zstd")
+    folder.steady_feed(1, PO_LINES, [change("kept", 1), change("wrong", 5), change("x", 40)])
+    folder.page(1, PO_LINES, 1, [change("corrected", 5), change("y", 41)])
+    deployment.run(replace_window_sorted)
+    assert deployment.vins(PO_LINES) == ["corrected", "kept", "y"]
+    (feed,) = deployment.refresh()
+    assert (feed["prior_watermark"], feed["record_count"]) == (day(41), 3)
+
+
+def test_a_migration_keeps_live_parquet_rows(folder, deployment, caplog):
+    folder.store(1, PO_LINES, [change("live", 30)])
+    folder.store_csv(1, PO_LINES, [change("stale", 1)])
+    assert [row.vin for row in deployment.run(csv_to_parquet_migration).collect()] == ["stale"]
+    assert deployment.vins(PO_LINES) == ["live"]
+    assert "has a Parquet table" in caplog.text
+
+
+def test_all_writing_jobs_can_share_one_work_folder(spark, folder, deployment):
+    folder.account(1)
+    record = {"vehicle_number": "1", "last_change_record_id": 1}
+    for resource in (PO_LINES, VEHICLES):
+        folder.steady_feed(1, resource, [change("history", 1), change("x", 20)])
+    folder.entry(1, ODOMETER.name)
+    folder.store_csv(1, PO_LINES, [change("stale", 1)])
+    for resource in (PO_LINES, VEHICLES, ODOMETER):
+        folder.page(1, resource, 1, [change("new", 21) | record])
+    for job in JOBS.values():
+        takes = inspect.signature(job).parameters
+        if "work_dir" in takes:
+            deployment.run(job).collect()
+        elif "job" in takes:
+            job(spark, folder.path, StreamJob(deployment.work_dir)).collect()
+    assert [feed["outcome"] for feed in deployment.refresh()] == ["published"] * 3
+    assert deployment.vins(PO_LINES) == deployment.vins(VEHICLES) == ["history", "new"]
+
+
 def test_a_migrated_table_is_refreshed_without_a_new_bootstrap(folder, deployment, caplog):
     folder.account(1)
     folder.entry(1, PO_LINES.name, incremental=True)
@@ -234,7 +354,7 @@ def test_a_migrated_table_is_refreshed_without_a_new_bootstrap(folder, deploymen
     assert "account_id=2" in caplog.text
     assert "wrong_columns" in caplog.text
     deployment.refresh()
-    assert deployment.run(csv_to_parquet_migration).isEmpty()
+    assert deployment.run(csv_to_parquet_migration).count() == 2
     assert deployment.vins(PO_LINES) == ["history", "new"]
 
 

@@ -1,13 +1,15 @@
-"""Every job with an exact result, against its SQL statement or the brute-force model."""
+"""Every job's columns, and every exact result against its SQL or the brute-force model."""
 
 from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, declared_columns
+from tests.conftest import LIKE_A_CLUSTER
 from tests.model import results
 from tidemark.catalog import JOBS
+from tidemark.session import configure
 from tidemark.statements import statement
 
 # These are held to their error bounds or purpose in their own test modules.
@@ -20,7 +22,10 @@ TESTED_ELSEWHERE = {
     "stored_field_profile",
     "vehicle_usage_clusters",
 }
-EXACT_JOBS = [name for name in JOBS if name not in TESTED_ELSEWHERE]
+OPEN_COLUMNS = {
+    "bad_value_quarantine": ["raw_value"],
+    "refresh_run_records": ["run_id", "engine_version", "run_started_utc", "run_completed_utc"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -30,21 +35,29 @@ def states(sample_state, odd_state):
 
 @pytest.fixture(scope="module")
 def running(request, spark, states):
-    """The selected jobs, run a few at a time, since one alone leaves most cores idle."""
+    """The selected jobs, run a few at a time, since one alone leaves most cores idle.
+
+    The odd folder is planned like a large one, so that shuffle joins are tested as well.
+    """
+    sessions = {"sample": spark, "odd": configure(spark.newSession())}
+    for key, value in LIKE_A_CLUSTER.items():
+        sessions["odd"].conf.set(key, value)
     selected = (item for item in request.session.items if item.module is request.module)
     cases = (item.callspec.params for item in selected)
     with ThreadPoolExecutor(4) as pool:
         yield {
-            (name, data): pool.submit(JOBS[name], spark, states[data].folder)
+            (name, data): pool.submit(JOBS[name], sessions[data], states[data].folder)
             for name, data in map(itemgetter("name", "data"), cases)
         }
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
+@pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_result(running, states, name, data):
-    model = getattr(results, name, None)
-    expected = model(states[data]) if model else states[data].query(statement(name))
-    rows = assert_same_rows(running[name, data].result(), expected, ignore=["raw_value"])
-    assert rows > 0
+    result = running[name, data].result()
+    assert result.dtypes == declared_columns(name)
+    if name not in TESTED_ELSEWHERE:
+        model = getattr(results, name, None)
+        expected = model(states[data]) if model else states[data].query(statement(name))
+        assert assert_same_rows(result, expected, ignore=OPEN_COLUMNS.get(name, ())) > 0

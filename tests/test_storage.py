@@ -86,3 +86,13 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     with pytest.raises(ConcurrentRunError):
         versions.commit(slow)
     assert versions.committed() == [quick]
+
+
+def test_of_writers_that_check_at_the_same_time_only_one_commits(spark, tmp_path, monkeypatch):
+    first, second = (Versions(spark, tmp_path).begin() for _ in range(2))
+    with monkeypatch.context() as nothing_seen:
+        nothing_seen.setattr(Versions, "_read_markers", lambda versions: {})
+        Versions(spark, tmp_path).commit(first)
+        with pytest.raises(ConcurrentRunError):
+            Versions(spark, tmp_path).commit(second)
+    assert Versions(spark, tmp_path).committed() == [first]
