@@ -49,7 +49,8 @@ def test_suffix_array_and_factors_match_sorting(spark, like_a_cluster):
     spelled = [sequences[row.doc.id][row.line :] for row in array]
     assert [row["index"] for row in array] == list(range(1, len(rows) + 1))
     assert spelled == sorted(spelled)
-    assert [row.lcp for row in array] == [len(commonprefix(p)) for p in zip([[], *spelled], spelled)]
+    neighbours = zip([[], *spelled], spelled)
+    assert [row.lcp for row in array] == [len(commonprefix(pair)) for pair in neighbours]
 
     factors = longest_previous_factors(suffixes, block_size=7).collect()
     assert {(row.doc.id, row.line): row.length for row in factors} == plain_factors(sequences)

@@ -43,7 +43,8 @@ def plain_identifiers(text):
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    mentions = [f"{prose(n, 9)} Zorblat ann@example.com Kalomixx w{n} {prose(n, 9)}" for n in range(9)]
+    mention = "Zorblat ann@example.com Kalomixx"
+    mentions = [f"{prose(n, 9)} {mention} w{n} {prose(n, 9)}" for n in range(9)]
     copies = ["quux bob@example.com frobnitz"] * 9
     others = ["Ask Zorblat, or KALOMIXX.", *(prose(n, 200) for n in range(20))]
     return documents(spark, mentions + copies + others)
@@ -62,7 +63,8 @@ def test_long_runs_take_linear_time():
 
 def test_disclosure_is_mutual_information_over_information_content(corpus):
     terms = by_id(revealing_terms(corpus, POLICY), "term")
-    positions = sum(len(re.findall(r"\w+", re.sub(r"\S+@\S+", "", r.text))) for r in corpus.collect())
+    whole = " ".join(row.text for row in corpus.collect())
+    positions = len(re.findall(r"\w+", re.sub(r"\S+@\S+", "", whole)))
     prior = 9 * 4 / positions
     assert terms["zorblat"].disclosure == pytest.approx(math.log(0.9 / prior) / -math.log(prior))
     # Copies are no evidence. Many words begin with "kal", but no other with "zor".

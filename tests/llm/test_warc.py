@@ -3,7 +3,7 @@ import hashlib
 import io
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,8 +22,8 @@ def member(block, level=0):
 
 def scan(data, split_bytes):
     scanner = ArchiveScanner(io.BytesIO(data), len(data))
-    starts = range(0, len(data), split_bytes)
-    found = (pair for at in starts for pair in scanner.records(at, min(at + split_bytes, len(data))))
+    ranges = pairwise([*range(0, len(data), split_bytes), len(data)])
+    found = (pair for start, end in ranges for pair in scanner.records(start, end))
     return [(offset, record and record.block) for offset, record in found]
 
 

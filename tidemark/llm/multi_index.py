@@ -87,7 +87,8 @@ def nearest_neighbours(
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
 
     sample = queries.orderBy(F.xxhash64("vec_id")).limit(sample_queries).toArrow()
-    wanted = max(_entries_for_recall(entries, sample, codebooks, sizes, k, recall), _MIN_ENTRIES + k)
+    needed = _entries_for_recall(entries, sample, codebooks, sizes, k, recall)
+    wanted = max(needed, _MIN_ENTRIES + k)
     cells = once_per_worker(spark, _Cells, codebooks, sizes, shard_rows)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,7 +230,8 @@ def _rerank(probes: DataFrame, entries: DataFrame, k: int, probes_per_task: int)
 
     copies = F.ceil(F.count("*") / probes_per_task).alias("copies")
     loads = stage(probes.groupBy("shard").agg(copies))
-    probes = probes.join(loads, "shard").withColumn("copy", F.pmod(F.xxhash64("query_id"), "copies"))
+    own_copy = F.pmod(F.xxhash64("query_id"), "copies")
+    probes = probes.join(loads, "shard").withColumn("copy", own_copy)
     entries = entries.join(loads.toDF("shard", "last"), "shard")
     entries = entries.withColumn("copy", F.expr("explode(sequence(0, last - 1))"))
     grouped = probes.groupBy("shard", "copy").cogroup(entries.groupBy("shard", "copy"))

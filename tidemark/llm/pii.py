@@ -163,7 +163,8 @@ def _observe(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         uses = [*near.values(), *anywhere.values()]
         anywhere.clear()
         near.clear()
-        return pa.record_batch([[*entities, *nulls], [*contexts, *nulls], terms, uses], _OBSERVATION)
+        columns = [[*entities, *nulls], [*contexts, *nulls], terms, uses]
+        return pa.record_batch(columns, _OBSERVATION)
 
     for batch in batches:
         for text in batch["text"].to_pylist():
@@ -199,7 +200,8 @@ def _terms_by_document(documents: DataFrame, terms: DataFrame) -> DataFrame:
     texts = documents.select(document_key().alias("key"), "text")
     listed = annotate(texts, [whole_text()], distinct_terms, "terms array<string>")
     used = listed.select("key", F.explode("terms").alias("term")).join(terms, "term")
-    return stage(used.groupBy("key").agg(F.collect_set(F.array("term", "replacement")).alias("own")))
+    entries = F.collect_set(F.array("term", "replacement")).alias("entries")
+    return stage(used.groupBy("key").agg(entries))
 
 
 def _sanitise(text: str, replacements: Mapping[str, str]) -> tuple[str | None, list[Span]]:

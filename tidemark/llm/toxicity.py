@@ -3,8 +3,8 @@
 A *cue* is a word or word stem that is significantly more common in toxic examples. Clean texts come
 upon a cue by chance, the more often the more words they have, while a toxic text adds some whatever
 its length. So each cue in a text adds its log-likelihood ratio to the text's *evidence*: one insult
-is not diluted in a long text, and neither do harmless coincidences pile up there. Isotonic regression
-turns evidence into a score.
+is not diluted in a long text, and neither do harmless coincidences pile up there. Isotonic
+regression turns evidence into a score.
 """
 
 import math

@@ -9,10 +9,9 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
-from urllib.parse import quote, urlparse
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +27,7 @@ from tidemark.llm.warc_format import (
     split_message,
 )
 from tidemark.session import scratch_folder, ship_code, stage
+from tidemark.storage.task_files import locate, write_file
 
 DAMAGED = "damaged"
 RECORD_SCHEMA = """
@@ -59,7 +59,7 @@ def write_archives(
         members = (_page_record(page, export, date, compression_level) for page in rows)
         if first := next(members, None):
             path = f"{folder}/{export.hex}-{TaskContext.get().partitionId():05}.warc.gz"
-            count = _write_file(path, chain([first], members))
+            count = write_file(path, chain([first], members))
             yield pa.record_batch({"path": [path], "records": [count]})
 
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
@@ -158,21 +158,8 @@ def _page_record(page: dict, export: uuid.UUID, date: str, level: int) -> bytes:
     return compressed_record(headers, block, level)
 
 
-def _write_file(path: str, members: Iterator[bytes]) -> int:
-    """Write under a name of this attempt's own and then rename, so a retry leaves one whole file."""
-    file_system, final = _locate(path)
-    file_system.create_dir(final.rpartition("/")[0])
-    draft, count = f"{final}.attempt-{TaskContext.get().taskAttemptId()}", 0
-    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
-        for member in members:
-            file.write(member)
-            count += 1
-    file_system.move(draft, final)
-    return count
-
-
 def _read_range(path: str, size: int, start: int, end: int) -> Iterator[tuple[int, Record | None]]:
-    file_system, location = _locate(path)
+    file_system, location = locate(path)
     with file_system.open_input_file(location) as file:
         yield from ArchiveScanner(file, size).records(start, end)
 
@@ -183,10 +170,3 @@ def _columns(record: Record | None) -> tuple:
     is_http = record.headers.get("content-type", "").startswith("application/http")
     http_headers, payload = split_message(record.block) if is_http else (None, record.block)
     return record.headers["warc-type"], record.headers, http_headers, payload
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Spark's paths look like URIs, but are not percent-encoded."""
-    if not urlparse(path).scheme:
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(quote(path, ":/@=").replace("s3a://", "s3://", 1))
