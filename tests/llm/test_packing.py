@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import DOCUMENT_SCHEMA, documents, odd_documents, odd_rows, prose
-from tidemark.llm.packing import PackingRules, cheapest_cuts, pack, packed_pieces
+from tidemark.llm.packing import PackingRules, cheapest_cuts, pack, packed_pieces, padded_sequences
 from tidemark.llm.vocabulary import read_definition
 
 
@@ -78,6 +78,15 @@ def test_cuts_prefer_documents_then_sentences(spark, definition):
     assert sum(piece.doc_id == 3 for piece in pieces) == 3
 
 
+def test_sequences_are_padded_except_at_a_power_of_two(spark, definition):
+    pieces = pack(documents(spark, ["!", "! !", "! ! !"]), definition, PackingRules(window=6))
+    sequences = padded_sequences(pieces, 6, padding_id=9).orderBy("sequence_id").collect()
+    assert [(row.length, np.frombuffer(row.token_ids, "<u4").tolist()) for row in sequences] == [
+        (5, [0, 1, 0, 5145, 1, 9]),
+        (4, [0, 5145, 5145, 1]),
+    ]
+
+
 def test_shards_keep_the_order_whatever_the_partitioning(spark, definition, like_a_cluster):
     rows = [(n * n, prose(n, 40)) for n in range(60)] + [(None, prose(n, 40)) for n in range(60)]
     table = spark.createDataFrame(rows, DOCUMENT_SCHEMA)

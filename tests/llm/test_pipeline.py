@@ -6,11 +6,13 @@ SCHEMA = "doc_id bigint, text string, lang string"
 
 def run(spark, folder, rows):
     table = spark.createDataFrame([(*row, row[0] and "aa") for row in rows], SCHEMA)
-    table = with_clashing_columns(table, "score", "spans", "key")
+    table = with_clashing_columns(table.selectExpr("*", "length(text) n_chars"), "score", "spans")
     table.write.parquet(str(folder / "documents.parquet"))
     corpus_pipeline.run(spark, str(folder), str(folder / "work"))
     outputs = {n: spark.read.parquet(str(folder / "work" / n)) for n, _ in corpus_pipeline.STAGES}
-    assert all(output.columns == table.columns for output in list(outputs.values())[:-1])
+    for output in list(outputs.values())[:-1]:
+        assert output.dtypes == table.dtypes
+        assert output.where("n_chars != length(text)").isEmpty()
     return outputs
 
 

@@ -99,18 +99,33 @@ def cheapest_cuts(positions: Sequence[int], penalties: Sequence[int], window: in
     return [positions[index] for index in reversed(chosen)]
 
 
-def piece_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
+def padded_sequences(pieces: DataFrame, window: int = 2048, padding_id: int = 0) -> DataFrame:
+    """Join pieces into one row per `sequence_id`, with its `token_ids` and their true `length`.
+
+    A sequence is padded to the window, unless its length is a power of two.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))["token_ids"]
+    joined = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("length"),
+        F.aggregate(in_order, F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("token_ids"),
+    )
+    size = F.when(F.bit_count("length") == 1, F.col("length")).otherwise(window)
+    padding = np.array(padding_id, ID_TYPE).tobytes()
+    padded = F.rpad("token_ids", (size * len(padding)).cast("int"), F.lit(padding))
+    return joined.withColumn("token_ids", padded)
+
+
+def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of documents in sequences of 2048 tokens, each with the CRC-32 of its ids."""
     pieces = pack(documents, read_definition("byte_bpe_50k.json", tokenizer_dir))
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
-    )
+    return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The `piece_manifest` of all documents."""
-    return piece_manifest(read_table(spark, folder, "documents"), tokenizer_dir)
+    """Where each piece of each document lies in the training sequences, without the ids."""
+    documents = read_table(spark, folder, "documents")
+    return checksummed_pieces(documents, tokenizer_dir).drop("token_ids")
 
 
 def _with_shards(documents: DataFrame, shard_bytes: int) -> DataFrame:
