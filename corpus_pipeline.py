@@ -12,7 +12,7 @@ from tidemark.llm.corpus import configure_for_corpus, read_table, unused_name
 from tidemark.llm.jaccard_join import drop_near_duplicates
 from tidemark.llm.language import fit_languages, identify_languages
 from tidemark.llm.line_dedup import remove_repeated_lines
-from tidemark.llm.packing import piece_manifest
+from tidemark.llm.packing import checksummed_pieces
 from tidemark.llm.pii import revealing_terms, sanitise
 from tidemark.session import stage
 
@@ -34,7 +34,8 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     configure_for_corpus(spark)
     removed = unused_name()
     shortened = remove_repeated_lines(docs, counter=removed)
-    return shortened.where((F.col(removed) == 0) | F.col("text").rlike(r"\S")).drop(removed)
+    kept = shortened.where((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
+    return _recounted(kept.drop(removed))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,13 +48,20 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Replace personal identifiers and the terms that reveal them. No document goes."""
     configure_for_corpus(spark)
     spans = unused_name()
-    return sanitise(docs, revealing_terms(docs), spans).drop(spans)
+    return _recounted(sanitise(docs, revealing_terms(docs), spans).drop(spans))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens of all documents in sequences of 2048; one row per piece."""
+    """Place all tokens of all documents in sequences of 2048; one row per piece, with its ids."""
     configure_for_corpus(spark)
-    return piece_manifest(docs)
+    return checksummed_pieces(docs)
+
+
+def _recounted(docs: DataFrame) -> DataFrame:
+    """Keep `n_chars`, where there is such a column, true to the changed texts."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 STAGES = [
