@@ -44,7 +44,7 @@ def conflict_message(location: Column) -> Column:
     """What to tell the owner of a planned feed whose filters changed since its prior run."""
     return F.format_string(
         "The filters of %s changed from %s to %s, so new rows would not match the table at %s. "
-        "Restore the old filters, or bootstrap the feed again.",
+        "Restore the old filters, or bootstrap the feed again with recover_stuck_feeds.",
         "resource",
         F.substring("prior_hash", 1, SHOWN_HASH_DIGITS),
         F.substring("filters_hash", 1, SHOWN_HASH_DIGITS),
