@@ -30,7 +30,7 @@ def model(spark):
 @pytest.mark.parametrize(
     ("disguised", "plain"),
     [
-        ("1d10t", "idiot"),
+        ("1d10t l053r 57up1d", "idiot loser stupid"),
         ("$TUP!D!!", "stupid"),
         ("l o s e r, hello", "loser hello"),
         ("a f 0 0 l!", "a fool"),
@@ -49,7 +49,7 @@ def test_restored_text(model, disguised, plain):
 def test_viterbi_finds_the_cheapest_of_all_readings(model):
     def cost(reading):
         total = deobfuscation._SUBSTITUTION_COST * sum(map(str.isupper, reading))
-        total += deobfuscation._STRAY_DIGIT_COST * reading.count(" ")
+        total += deobfuscation._STRAY_SIGN_COST * reading.count(" ")
         for word in reading.lower().split():
             symbols = [0, 0, 0, *(ord(letter) - 96 for letter in word), 0]
             grams = zip(symbols, symbols[1:], symbols[2:], symbols[3:])

@@ -36,13 +36,15 @@ LOOK_ALIKES = {
 }
 
 _SUBSTITUTION_COST = 3.0
-# Plain text rarely has a digit stuck to a word either. Still a number is never read as letters.
-_STRAY_DIGIT_COST = 2.9
+# These are no punctuation, so plain text rarely has them stuck to a word, and they are no filler.
+_LETTER_SIGNS = "0123456789@$€"
+_STRAY_SIGN_COST = 6.0
 # Dropping one letter of a pair must cost more than a letter does, or honest pairs would be undone.
 _DOUBLED_COST = 6.0
 _STRETCHED_COST = 1.0
 _JOINED_COST = 4.0
-_SPACED_OUT_COST = 0.5
+# Relative to reading it as a gap: between two single letters, filler is the likelier.
+_SPACED_OUT_COST = -3.0
 # Punctuation around a segment that is never part of a disguise.
 _TRIMMED = ".,;:?\"')[]{}"
 # Longer segments are decoded in parts of this many characters, which bounds the number of steps.
@@ -122,12 +124,14 @@ def _decode(points: np.ndarray, bounds: np.ndarray, character_costs: np.ndarray)
     """What each character is read as on the cheapest path through its segment."""
     alphabet, indices = _alphabet(points)
     readings, symbols, costs = _readings(alphabet)
-    drop_costs = _drop_costs(points, bounds, symbols[indices, 1] > 0)
+    stands_for_letter = (symbols[:, 1] > 0) | (costs[:, 1] > 0)
+    drop_costs = _drop_costs(points, bounds, stands_for_letter[indices])
     has_choice = np.isfinite(drop_costs) | np.isfinite(costs[indices, 2])
     starts = np.flatnonzero(places(bounds) % _LATTICE_LENGTH == 0)
     ends = np.append(starts[1:], len(points))
-    choices_before = bounds_of(has_choice)
-    is_open = choices_before[ends] > choices_before[starts]
+    choices, letters = bounds_of(has_choice), bounds_of(symbols[indices, 1] > 0)
+    # What has no letter at all, such as a number, is no disguised word.
+    is_open = (choices[ends] > choices[starts]) & (letters[ends] > letters[starts])
 
     # One entry per path: its next position, the end of its lattice, its last symbols and its cost.
     at, end = starts[is_open], ends[: len(starts)][is_open]
@@ -179,7 +183,7 @@ def _readings(alphabet: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         for arc, reading in enumerate(plain + LOOK_ALIKES.get(character, ""), 1):
             readings[row, arc], symbols[row, arc] = ord(reading), _symbol(reading)
             costs[row, arc] = _SUBSTITUTION_COST
-        costs[row, 1] = _STRAY_DIGIT_COST * character.isdigit()
+        costs[row, 1] = _STRAY_SIGN_COST * (character in _LETTER_SIGNS)
     return readings, symbols, costs
 
 
@@ -189,7 +193,7 @@ def _drop_costs(points: np.ndarray, bounds: np.ndarray, is_letter: np.ndarray) -
     sizes = np.diff(kinds)
     is_edge = np.zeros(len(points) + 1, bool)
     is_edge[bounds] = True
-    is_spaced_out = (np.roll(sizes, 1) == 1) | (np.roll(sizes, -1) == 1)
+    is_spaced_out = (np.roll(sizes, 1) == 1) & (sizes == 1) & (np.roll(sizes, -1) == 1)
     filler_costs = np.repeat(np.where(is_spaced_out, _SPACED_OUT_COST, _JOINED_COST), sizes)
     is_filler = ~is_letter & ~is_edge[:-1] & ~is_edge[1:]
 
