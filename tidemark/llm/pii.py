@@ -66,7 +66,8 @@ def revealing_terms(
 ) -> DataFrame:
     """Each `term` whose `disclosure` of some entity is too high, by counts over all documents.
 
-    Its `replacement` is its broader form if that is safe in turn, and otherwise empty.
+    Uses near an entity count once per context, so that copies do not tie their rare words to it.
+    The `replacement` is the term's broader form if that is safe in turn, and otherwise empty.
     """
     ship_code()
     texts = documents.select(whole_text().alias("text"))
@@ -87,7 +88,7 @@ def revealing_terms(
     positions = observed.where(~is_near).agg(uses).first()[0] or 1
     candidates = forms.where(~is_near).join(pairs.select("form").distinct(), "form", "semi")
     entities = observed.where(is_near).groupBy("entity").agg((uses / positions).alias("prior"))
-    revealed = F.log(F.col("together") / F.col("anywhere") / F.col("prior"))
+    revealed = F.expr("ln(contexts / (contexts + anywhere - together) / prior)")
     unsafe = stage(
         pairs.join(stage(candidates.groupBy("form").agg(uses.alias("anywhere"))), "form")
         .join(stage(entities), "entity")
