@@ -42,7 +42,7 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     return _with_common_prefixes(ordered, names)
 
 
-def longest_previous_factors(suffixes: DataFrame, block_size: int = 1 << 16) -> DataFrame:
+def longest_previous_factors(suffixes: DataFrame, block_size: int = 4096) -> DataFrame:
     """For each `doc` and `line` of a `suffix_array`, the most symbols from there that also occur
     from an earlier place on, as `length`. Places without any are left out.
 
