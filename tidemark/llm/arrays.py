@@ -76,6 +76,7 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def flat_values(items: pa.Array, dtype: str = "u1") -> tuple[np.ndarray, np.ndarray]:
     """The bytes of string or binary items as numbers of `dtype`, and their bounds."""
+    items = items.cast(pa.binary())
     _, offsets, data = items.buffers()
     if not len(items) or data is None:
         return np.empty(0, dtype), np.zeros(len(items) + 1, np.int64)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.llm.arrays import (
     Words,
+    binary_array,
     bounds_of,
     code_points,
     join_words,
@@ -22,6 +23,7 @@ from tidemark.llm.arrays import (
     list_array,
     places,
     run_bounds,
+    slices,
     split_words,
 )
 from tidemark.llm.corpus import sum_counters, whole_text
@@ -49,6 +51,8 @@ _SPACED_OUT_COST = -3.0
 _TRIMMED = ".,;:?\"')[]{}"
 # Longer segments are decoded in parts of this many characters, which bounds the number of steps.
 _LATTICE_LENGTH = 128
+# Characters; each takes up to 200 bytes while its paths are kept.
+_DECODED_AT_ONCE = 1 << 18
 
 # The model has 32 symbols: a gap, a to z, and five classes for all other letters.
 _SYMBOL_BITS = 5
@@ -97,7 +101,7 @@ def restore(texts: pa.Array, character_costs: np.ndarray) -> pa.Array:
     segments = _segments(texts)
     points, bounds = code_points(segments.distinct)
     read = np.insert(_decode(points, bounds, character_costs), bounds[1:], ord("\n"))
-    lines = read[read != _NOTHING].astype("<u4").tobytes().decode("utf-32-le").split("\n")
+    lines = read[read != _NOTHING].tobytes().decode("utf-32-le").split("\n")
     restored = join_words(split_words(pa.array(lines[:-1], pa.string())))
     has_words = pc.binary_length(restored).to_numpy() > 0
     return join_words(keep_words(segments._replace(distinct=restored), has_words[segments.indices]))
@@ -122,19 +126,26 @@ def _segments(texts: pa.Array) -> Words:
 
 def _decode(points: np.ndarray, bounds: np.ndarray, character_costs: np.ndarray) -> np.ndarray:
     """What each character is read as on the cheapest path through its segment."""
+    lattices = np.append(np.flatnonzero(places(bounds) % _LATTICE_LENGTH == 0), len(points))
+    read = np.empty_like(points)
+    for part in slices(binary_array(points, lattices), _DECODED_AT_ONCE * points.itemsize):
+        start, end = lattices[part.start], lattices[part.stop]
+        own_bounds = lattices[part.start : part.stop + 1] - start
+        read[start:end] = _viterbi(points[start:end], own_bounds, character_costs)
+    return read
+
+
+def _viterbi(points: np.ndarray, bounds: np.ndarray, character_costs: np.ndarray) -> np.ndarray:
     alphabet, indices = _alphabet(points)
     readings, symbols, costs = _readings(alphabet)
     stands_for_letter = (symbols[:, 1] > 0) | (costs[:, 1] > 0)
     drop_costs = _drop_costs(points, bounds, stands_for_letter[indices])
     has_choice = np.isfinite(drop_costs) | np.isfinite(costs[indices, 2])
-    starts = np.flatnonzero(places(bounds) % _LATTICE_LENGTH == 0)
-    ends = np.append(starts[1:], len(points))
-    choices, letters = bounds_of(has_choice), bounds_of(symbols[indices, 1] > 0)
     # What has no letter at all, such as a number, is no disguised word.
-    is_open = (choices[ends] > choices[starts]) & (letters[ends] > letters[starts])
+    is_open = np.logical_or.reduceat([has_choice, symbols[indices, 1] > 0], bounds[:-1], 1).all(0)
 
     # One entry per path: its next position, the end of its lattice, its last symbols and its cost.
-    at, end = starts[is_open], ends[: len(starts)][is_open]
+    at, end = bounds[:-1][is_open], bounds[1:][is_open]
     state, cost = np.zeros(len(at), np.int64), np.zeros(len(at))
     alive, steps = np.arange(len(at)), []
     while len(at):
