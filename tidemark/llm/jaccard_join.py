@@ -49,7 +49,7 @@ class Similarity:
     width: int = 5
     percent: int = 80
     # About the most that one trie holds. They affect cost and memory, never the result.
-    block_sets: int = 512
+    block_sets: int = 64
     block_tokens: int = 1_000_000
 
     def __post_init__(self):
