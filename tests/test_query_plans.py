@@ -54,7 +54,7 @@ def test_decoded_pages_are_pruned_by_resource_and_column(tables, executed_plan):
 def test_stored_rows_are_measured_from_two_columns(tables, executed_plan):
     warehouse = Warehouse.on_top_of(tables)
     feeds = plan_selected(tables, warehouse, is_feed_of(PO_LINES, "parquet"))
-    plan = executed_plan(measure_stored(feeds, PO_LINES, warehouse))
+    plan = executed_plan(measure_stored(feeds, [PO_LINES], warehouse))
     assert "struct<account_id:bigint,last_change_date:timestamp>" in plan
     assert "BroadcastHashJoin" in plan
 

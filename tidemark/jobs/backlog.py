@@ -29,8 +29,8 @@ def replay_backlog(
     window, its outcome and the table's size and watermark after it.
     """
     merging = writable(plan.where(can_merge()))
-    intact = measure_stored(merging, resource, run.warehouse).where(F.isnull("fault"))
-    feeds = stage(merging.join(intact, "account_id").drop("window_start"))
+    intact = measure_stored(merging, [resource], run.warehouse).where(F.isnull("fault"))
+    feeds = stage(merging.join(intact, "account_id", "left_semi").drop("window_start"))
     stored = run.warehouse.read_feeds(resource, feeds)
 
     pulls = read_pulls(of_unapplied_pulls(responses, feeds), resource)

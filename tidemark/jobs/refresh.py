@@ -20,7 +20,7 @@ from tidemark.plans.filters import wanted_records
 from tidemark.plans.run_records import TABLE_KEY
 from tidemark.plans.settings import configured_feeds, feeds_of_account
 from tidemark.plans.windows import STEADY, can_merge, in_mode, is_feed_of, plan_feeds
-from tidemark.resources import ALL_RESOURCES
+from tidemark.resources import ALL_RESOURCES, SNAPSHOT_NAMES
 from tidemark.schema import Resource
 from tidemark.session import checkpoint, concurrently, empty_table, stage
 from tidemark.sources.pulls import Pulls, of_latest_pulls, read_pulls
@@ -28,7 +28,10 @@ from tidemark.storage.formats import FileFormat
 from tidemark.storage.segments import extended, is_published_parquet, located_at_merged
 from tidemark.storage.warehouse import PLACEMENT, Run, Warehouse, can_write
 
-_MEASURES = "account_id bigint, kept_rows bigint, kept_watermark timestamp, fault string"
+_FEED = ["account_id", "resource"]
+_MEASURES = """
+    account_id bigint, resource string, kept_rows bigint, kept_watermark timestamp, fault string
+"""
 
 
 @dataclass(frozen=True)
@@ -89,37 +92,44 @@ def draft_all(
     """Draft the planned feeds of some resources from their latest pulls."""
     # The pages of refused accounts are not even parsed.
     latest = of_latest_pulls(responses, resources, plan.where(~F.col("refused")))
-    pulls = read_pulls(latest, *resources)
+    return draft_tables(plan, resources, read_pulls(latest, *resources), warehouse)
 
-    def draft(resource: Resource) -> Draft:
-        return draft_tables(plan.where(is_feed_of(resource)), resource, pulls, warehouse)
 
-    return concurrently(plan.sparkSession, draft, resources)
+def draft_tables(
+    plan: DataFrame, resources: Sequence[Resource], pulls: Pulls, warehouse: Warehouse
+) -> list[Draft]:
+    """Work out what `pulls`, at most one per feed, would make of some resources' planned tables.
 
+    Only the records differ in their columns. The counting is done once for all resources.
+    """
 
-def draft_tables(plan: DataFrame, resource: Resource, pulls: Pulls, warehouse: Warehouse) -> Draft:
-    """Work out what `pulls`, at most one per feed, would make of one resource's planned tables."""
-    started = datetime.now(UTC)
-    wanted = wanted_records(pulls.records(resource), resource, plan)
-    fresh = checkpoint(distinct_records(wanted, resource, ["account_id"]))
-    pulled = fresh.groupBy("account_id").agg(
-        *repeat_counts(), F.max(watermark_of(resource)).alias("fresh_watermark")
-    )
-    feeds = plan.join(pulls.ends, ["account_id", "resource"], "left")
-    feeds = feeds.join(pulled, "account_id", "left")
-    if resource.is_snapshot or not warehouse.versions.committed():
-        measures = measure_stored(plan, resource, warehouse)
-    else:
+    def fresh_rows(resource: Resource) -> tuple[Resource, DataFrame, datetime]:
+        started = datetime.now(UTC)
+        wanted = wanted_records(pulls.records(resource), resource, plan.where(is_feed_of(resource)))
+        return resource, checkpoint(distinct_records(wanted, resource, ["account_id"])), started
+
+    pulled = concurrently(plan.sparkSession, fresh_rows, resources)
+    dates = reduce(DataFrame.union, (_dated(rows, each, "copies") for each, rows, _ in pulled))
+    counts = dates.groupBy(*_FEED).agg(*repeat_counts(), F.max("date").alias("fresh_watermark"))
+    feeds = plan.join(pulls.ends, _FEED, "left").join(counts, _FEED, "left")
+    if warehouse.versions.committed():
         feeds = stage(feeds)
-        measures = _measure_windows(feeds, resource, warehouse)
-    feeds = feeds.join(measures, "account_id", "left")
+        measures = _measure_windows(feeds, resources, warehouse)
+    else:
+        measures = measure_stored(plan, resources, warehouse)
+    feeds = checkpoint(_with_results(feeds.join(measures, _FEED, "left")))
+    return [Draft(each, feeds.where(is_feed_of(each)), *rest) for each, *rest in pulled]
+
+
+def _with_results(feeds: DataFrame) -> DataFrame:
     record_count = F.col("output_rows") + F.coalesce("kept_rows", F.lit(0))
     watermark = F.greatest("kept_watermark", "fresh_watermark")
+    is_snapshot = F.col("resource").isin(*SNAPSHOT_NAMES)
     failure = first_that_applies(
         {
             "pull_failed": ~F.col("accepted").eqNullSafe(True),
             "bad_state": in_mode(STEADY) & (F.isnull("kept_rows") | F.isnotnull("fault")),
-            "empty": record_count == 0 if resource.is_snapshot else watermark.isNull(),
+            "empty": F.when(is_snapshot, record_count == 0).otherwise(watermark.isNull()),
             "unsupported_codec": ~can_write(),
         }
     )
@@ -129,23 +139,31 @@ def draft_tables(plan: DataFrame, resource: Resource, pulls: Pulls, warehouse: W
         "failure": failure,
     }
     prepared = extended(with_repeat_rate(feeds), F.col("window_start"), keeps_rows=in_mode(STEADY))
-    return Draft(resource, checkpoint(prepared.withColumns(results)), fresh, started)
+    return prepared.withColumns(results)
 
 
-def measure_stored(plan: DataFrame, resource: Resource, warehouse: Warehouse) -> DataFrame:
+def measure_stored(
+    plan: DataFrame, resources: Sequence[Resource], warehouse: Warehouse
+) -> DataFrame:
     """Per merging feed with stored rows: what would stay of them, and a `fault` if it is corrupt.
 
     Of Parquet state this reads two narrow columns. A bad CSV cell inside the window does no harm,
     as its row is about to be replaced; a row whose date cannot be read would stay for ever.
     """
-    if resource.is_snapshot:
+
+    def inspect(resource: Resource) -> DataFrame:
+        merging = plan.where(can_merge() & is_feed_of(resource))
+        rows = warehouse.inspect_feeds(resource, merging, "window_start", "stored_rows")
+        return _dated(rows, resource, "window_start", "stored_rows", "fault")
+
+    parts = concurrently(plan.sparkSession, inspect, _with_windows(resources))
+    if not parts:
         return empty_table(plan.sparkSession, _MEASURES)
-    merging, date = plan.where(can_merge()), F.col(resource.watermark)
-    stored = warehouse.inspect_feeds(resource, merging, "window_start", "stored_rows")
-    stays = outside_window(date, F.col("window_start"))
-    return stored.groupBy("account_id").agg(
+    stays = outside_window(F.col("date"), F.col("window_start"))
+    per_feed = reduce(DataFrame.union, parts).groupBy(*_FEED)
+    return per_feed.agg(
         F.count_if(stays).alias("kept_rows"),
-        F.max(F.when(stays, date)).alias("kept_watermark"),
+        F.max(F.when(stays, F.col("date"))).alias("kept_watermark"),
         table_fault(stays).alias("fault"),
     )
 
@@ -157,7 +175,9 @@ def table_fault(matters: Column) -> Column:
     return F.coalesce(F.min(F.when(matters, F.col("fault"))), F.when(found != published, miscount))
 
 
-def _measure_windows(feeds: DataFrame, resource: Resource, warehouse: Warehouse) -> DataFrame:
+def _measure_windows(
+    feeds: DataFrame, resources: Sequence[Resource], warehouse: Warehouse
+) -> DataFrame:
     """Like `measure_stored` for feeds with their pulls, but without reading old Parquet rows.
 
     What stays of a published table is its known size less the rows in the window. Its older rows
@@ -166,11 +186,26 @@ def _measure_windows(feeds: DataFrame, resource: Resource, warehouse: Warehouse)
     needs_watermark = F.col("accepted").eqNullSafe(True) & F.isnull("fresh_watermark")
     is_enough = can_merge() & is_published_parquet() & ~needs_watermark
     known = feeds.where(is_enough)
-    replaced = warehouse.read_windows(resource, known).groupBy("account_id").count()
-    kept_rows = F.col("stored_rows") - F.coalesce("count", F.lit(0))
-    counted = known.join(replaced, "account_id", "left").withColumn("kept_rows", kept_rows)
-    others = measure_stored(feeds.where(~is_enough), resource, warehouse)
-    return others.unionByName(counted.select("account_id", "kept_rows"), allowMissingColumns=True)
+
+    def replaced(resource: Resource) -> DataFrame:
+        rows = warehouse.read_windows(resource, known.where(is_feed_of(resource)))
+        return rows.select("account_id", F.lit(resource.name), F.lit(-1))
+
+    losses = concurrently(feeds.sparkSession, replaced, _with_windows(resources))
+    sizes = reduce(DataFrame.union, losses, known.select(*_FEED, "stored_rows"))
+    counted = sizes.groupBy(*_FEED).agg(F.sum("stored_rows").alias("kept_rows"))
+    others = measure_stored(feeds.where(~is_enough), resources, warehouse)
+    return others.unionByName(counted, allowMissingColumns=True)
+
+
+def _with_windows(resources: Sequence[Resource]) -> list[Resource]:
+    return [resource for resource in resources if not resource.is_snapshot]
+
+
+def _dated(rows: DataFrame, resource: Resource, *columns: str) -> DataFrame:
+    """A few columns of a resource's rows, in a form that all resources share."""
+    name, date = F.lit(resource.name).alias("resource"), watermark_of(resource).alias("date")
+    return rows.select("account_id", name, date, *columns)
 
 
 def decide(drafts: Sequence[Draft], warehouse: Warehouse) -> DataFrame:

@@ -101,7 +101,8 @@ def recover_stuck_feeds(
     plan = plan_selected(tables, warehouse, in_mode(STEADY) & F.col("resource").isin(*resources))
     runs = warehouse.run_log().groupBy(*TABLE_KEY).agg(F.count("*").alias("archived_runs"))
     stuck = stage(stuck_feeds(plan, chosen, warehouse).join(runs, list(TABLE_KEY)))
-    warehouse.set_aside(stuck, run)
+    if not stuck.isEmpty():
+        warehouse.set_aside(stuck, run)
 
     accounts, entries = (
         settings.join(stuck, "account_id", "left_semi")

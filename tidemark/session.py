@@ -1,5 +1,6 @@
 """Session settings that the jobs rely on, and scratch space that survives the loss of executors."""
 
+import atexit
 import sys
 import tempfile
 import uuid
@@ -70,7 +71,7 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that all executors can reach, named by `spark.checkpoint.dir`.
 
-    Only a local session may go without the setting; it gets a temporary folder.
+    Only a local session may go without the setting; it gets a folder until Python exits.
     """
     context = spark.sparkContext
     configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -81,7 +82,9 @@ def shared_folder(spark: SparkSession) -> str:
             raise ConfigurationError(
                 "Set spark.checkpoint.dir to a folder that every executor can reach."
             )
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        own = tempfile.TemporaryDirectory(prefix="tidemark-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        context.setCheckpointDir(own.name)
     return configured or context.getCheckpointDir()
 
 

@@ -136,7 +136,9 @@ class Warehouse:
 
     def inspect(self, resource: Resource, output_format: str) -> DataFrame:
         """Like `read`, but CSV rows have a column `fault`, and corrupt ones are returned."""
-        published = stage(self.published(resource, output_format))
+        published = self.published(resource, output_format)
+        if self.versions.committed():
+            published = stage(published)
         parts = [self.inspect_feeds(resource, published)]
         if self.initial is not None:
             initial = self._initial_rows(resource, output_format)

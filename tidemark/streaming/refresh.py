@@ -179,7 +179,7 @@ class StreamingRefresh:
             "pull_id": F.col("prior_pull_id"),
         }
         restored = due.where(F.isnull("pull_id")).withColumns(original)
-        drafts = [draft_tables(plan, self.resource, pulls, self.warehouse)]
+        drafts = draft_tables(plan, [self.resource], pulls, self.warehouse)
         publish(drafts, decide(drafts, self.warehouse), run, restored)
 
 
