@@ -44,19 +44,20 @@ class MultiIndex(NamedTuple):
 def build_index(vectors: DataFrame, sample_values: int = 2_000_000) -> MultiIndex:
     """Index every usable row of `vec_id` and `embedding`.
 
-    The codebooks are fitted on the rows with the lowest id hashes, `sample_values` numbers in all.
+    The codebooks are fitted on the rows with the lowest hashes, `sample_values` numbers in all.
     A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite
     number, or is not of the most common length. Rows with one id count once, by the least vector.
     Other columns are ignored.
     """
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
     length, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = stage(_one_per_id(vectors, length))
-    sampled = usable.orderBy(F.xxhash64("vec_id")).limit(max(sample_values // length, 1)).toArrow()
+    usable = _usable(vectors).where(F.size("embedding") == length)
+    shuffled = usable.orderBy(F.xxhash64("vec_id", "embedding"))
+    sampled = shuffled.limit(max(sample_values // length, 1)).toArrow()
     sample = sampled["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, length)
     size = min(math.ceil(math.sqrt(rows / _ROWS_PER_CELL)), MAX_CENTROIDS)
     codebooks = tuple(_k_means(half, size) for half in _halves(sample))
-    return MultiIndex(codebooks, stage(_quantised(usable, codebooks)))
+    return MultiIndex(codebooks, stage(_quantised(_one_per_id(vectors, length), codebooks)))
 
 
 def nearest_neighbours(
