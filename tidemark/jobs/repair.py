@@ -126,8 +126,8 @@ def backfill(resource: Resource, responses: DataFrame, warehouse: Warehouse) ->
     """Replace all Parquet history that each account's latest pull covers, and publish the tables.
 
     The window starts at the pull's earliest change. Tables are written whole, in stable watermark
-    order and in the codec that they have. One with a sound run record gets a new one, so that its
-    refreshes go on. Returns the rows with their `origin` and their `position` in the account.
+    order and in the codec that they have. A changed table with a sound run record gets a new one,
+    so that its refreshes go on. Returns the rows with their `origin` and `position` in the account.
     """
     run, date = warehouse.begin(), F.col(resource.watermark)
     pulls = read_pulls(of_latest_pulls(responses, [resource]), resource)
@@ -142,8 +142,9 @@ def backfill(resource: Resource, responses: DataFrame, warehouse: Warehouse) ->
     names = {"resource": F.lit(resource.name), "output_format": F.lit(PARQUET)}
     tables = warehouse.locate(measure_tables(merged, resource).withColumns(names))
     codec = F.coalesce(F.get("segments", 0)["codec"], F.lit(DEFAULT_CODEC))
-    tables = tables.withColumn("compression", codec).join(own_runs, "account_id", "left")
-    tables = stage(run.written(replaced_whole(tables)).join(windows, "account_id", "left"))
+    changed = windows.join(own_runs, "account_id", "left")
+    tables = tables.withColumn("compression", codec).join(changed, "account_id", "left")
+    tables = stage(run.written(replaced_whole(tables)))
     placed = merged.join(tables.select("account_id", *PLACEMENT), "account_id")
     run.write(resource, placed.withColumn("first_row_id", F.lit(1)), formats_of(tables))
     run.commit(tables)
