@@ -96,3 +96,12 @@ def test_of_writers_that_check_at_the_same_time_only_one_commits(spark, tmp_path
         with pytest.raises(ConcurrentRunError):
             Versions(spark, tmp_path).commit(second)
     assert Versions(spark, tmp_path).committed() == [first]
+
+
+def test_versions_are_committed_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.test.link./work", tmp_path.as_uri())
+    table = VersionedTable(session, "viewfs://test/work/table", session.range(1).schema)
+    for rows in (3, 5):
+        table.publish(session.range(rows))
+    assert table.read().count() == 5

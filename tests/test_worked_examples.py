@@ -1,4 +1,4 @@
-"""Small cases of the analyses and audits whose results were worked out by hand."""
+"""Small made-up cases of the analyses and audits, whose results were worked out by hand."""
 
 from pyspark.sql import functions as F
 

@@ -54,6 +54,10 @@ class Versions:
         visible = [Version(*marker) for marker in sorted(self._read_markers().items())]
         return [v for v in visible if not having or self._exists(f"{self.path(v)}/{having}")]
 
+    def folder_exists(self) -> bool:
+        """Whether anything has ever been written to the folder."""
+        return self._exists(self.folder)
+
     def begin(self, number: int | None = None, label: str = "") -> Version:
         """Name a new version, by default the next one. Its token ends with the `label`."""
         if number is None:
