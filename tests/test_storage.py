@@ -1,4 +1,5 @@
 import csv
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,8 @@ from tests.folders import day
 from tests.odd_folder import TEXTS
 from tidemark import ConcurrentRunError, ConfigurationError, EmptyTableError, MissingTableError
 from tidemark.storage.formats import FileFormat
-from tidemark.storage.versions import VersionedTable, Versions
+from tidemark.storage.segments import MAX_SEGMENTS, SEGMENTS_TYPE, extended, written_segments
+from tidemark.storage.versions import Version, VersionedTable, Versions
 
 SCHEMA = "id bigint, number double, flag boolean, instant timestamp, text string"
 PLAIN_CSV = FileFormat("csv", "none")
@@ -105,3 +107,16 @@ def test_versions_are_committed_on_a_file_system_that_only_hadoop_knows(spark, t
     for rows in (3, 5):
         table.publish(session.range(rows))
     assert table.read().count() == 5
+
+
+def test_a_hundred_runs_keep_few_segments_and_never_copy_the_first(spark):
+    table = spark.sql("SELECT 'parquet' AS output_format, 'none' AS compression, 0L AS last_row_id")
+    segments, rewritten = [{"version": "base", "codec": "none", "runs": 1}], 0
+    for number in range(1, 101):
+        feed = table.withColumn("segments", F.from_json(F.lit(json.dumps(segments)), SEGMENTS_TYPE))
+        written = F.to_json(written_segments(Version(number, "run")))
+        segments = json.loads(extended(feed, F.lit(day(number))).select(written).first()[0])
+        assert len(segments) <= MAX_SEGMENTS and segments[0]["version"] == "base"
+        assert sum(segment["runs"] for segment in segments) == number + 1
+        rewritten += segments[-1]["runs"] - 1
+    assert rewritten < 300
