@@ -238,6 +238,8 @@ def test_edits_to_a_published_csv_file_stop_only_the_edited_feeds(folder, deploy
         # The last edit is given away by the checksum of the local file system.
         if account_id in edits:
             file.with_name(f".{file.name}.crc").unlink()
+    (untouched,) = Path(deployment.work_dir).rglob("account_id=2/part-*.csv")
+    untouched.with_suffix(".bak").write_text("an editor's backup")
 
     *report, unreadable = deployment.refresh()
     assert unreadable["outcome"] == "bad_state"

@@ -246,10 +246,11 @@ class Warehouse:
     def _published_csv(self, resource: Resource, paths: list[str], own: DataFrame) -> DataFrame:
         """The account comes from the path. A file that cannot be read shows in the row count."""
         files = self.spark.read.schema("value string, version string, account_id bigint").options(
-            basePath=self.versions.folder, lineSep="\n", ignoreCorruptFiles=True
+            basePath=self.versions.folder, pathGlobFilter="*.csv", ignoreCorruptFiles=True
         )
-        lines = file_lines(files.text(paths)).join(own, ["account_id", "version"], "left_semi")
-        return typed_csv_rows(csv_records(lines), resource).join(own, "account_id")
+        lines = file_lines(files.text(paths, lineSep="\n"))
+        records = csv_records(lines.join(own, ["account_id", "version"], "left_semi"))
+        return typed_csv_rows(records, resource).join(own, "account_id")
 
     def _initial_rows(self, resource: Resource, format_name: str) -> DataFrame:
         if format_name == PARQUET:
