@@ -5,6 +5,8 @@ but the last return the columns that they were given. Rows may have nulls or rep
 that is given no rows returns none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tidemark.llm.language import fit_languages, identify_languages
 from tidemark.llm.line_dedup import remove_repeated_lines
 from tidemark.llm.packing import checksummed_pieces
 from tidemark.llm.pii import revealing_terms, sanitise
-from tidemark.session import stage
+from tidemark.session import STARTUP_SETTINGS, stage
 
 # Below one half, so that a text in two known languages stays.
 MIN_LANGUAGE_SCORE = 0.4
@@ -82,3 +84,12 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), work_dir and f"{work_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet")
+    parser.add_argument("work_dir", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config(map=STARTUP_SETTINGS)
+    run(builder.getOrCreate(), arguments.data_dir, arguments.work_dir)
