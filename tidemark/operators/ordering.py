@@ -112,7 +112,10 @@ def with_streak(
 def _with_slices(arranged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `slice`, and the keys as the struct `group`, in which nulls match in a join."""
     slice_number = F.shiftright("sequence", _ROW_BITS)
-    return arranged.withColumns({"group": F.struct(*keys), "slice": slice_number})
+    # Without keys all rows are one group. As a literal, it would make Spark warn of a window
+    # without partitions, though that one only sees a row per slice.
+    group = F.struct(*keys) if keys else F.col("sequence") >= 0
+    return arranged.withColumns({"group": group, "slice": slice_number})
 
 
 def _along_slices(sliced: DataFrame, running: Values, before: Values, after: Values) -> DataFrame:
