@@ -33,8 +33,8 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     """
     ranked, names = _rank_by_doubling(symbols)
     ordered = along_groups(
-        ranked.withColumn("all", F.lit(0)),
-        ["all"],
+        ranked,
+        [],
         ["ranks", "doc", "line"],
         running={"index": F.lit(1)},
         before={"previous": F.col("ranks")},
