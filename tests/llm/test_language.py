@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import by_id, documents, odd_documents, odd_rows, prose
+from tidemark.llm import language
 from tidemark.llm.arrays import bounds_of
 from tidemark.llm.language import (
     best_labels,
@@ -29,7 +30,9 @@ def model(spark):
     return fit_languages(spark.createDataFrame(rows, "text string, lang string"))
 
 
-def test_viterbi_finds_the_best_of_all_labellings():
+@pytest.mark.parametrize("stretch_words", [1, 2, 256])
+def test_viterbi_finds_the_best_of_all_labellings(monkeypatch, stretch_words):
+    monkeypatch.setattr(language, "_STRETCH_WORDS", stretch_words)
     rng = np.random.default_rng(0)
     bounds = bounds_of(rng.integers(0, 7, 40))
     scores, indices = rng.normal(size=(20, 3)), rng.integers(0, 20, bounds[-1])
@@ -45,6 +48,14 @@ def test_viterbi_finds_the_best_of_all_labellings():
         assert total(words, labels[start:end]) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("place", [0, 1500, 2999])
+def test_one_telling_word_labels_all_stretches_of_a_long_text(place):
+    indices = np.zeros(3001, np.int64)
+    indices[place] = 1
+    labels = best_labels(np.array([[0.0, 0.0], [-1.0, 0.0]]), indices, bounds_of([3000, 1]), 15)
+    assert labels.tolist() == [1] * 3000 + [0]
+
+
 def test_labels_without_letters_are_not_learned(model):
     assert model.languages == ["aa", "bb", "cc"]
 

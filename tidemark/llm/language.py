@@ -72,6 +72,9 @@ _SMOOTHING = 0.01
 # In nats: the most that one name or loan word can count against a candidate.
 _MAX_WORD_EVIDENCE = 10.0
 _NOT_A_CANDIDATE = -1e4
+# How a long text is cut up to be labelled in fewer steps. These affect cost, never the result.
+_STRETCH_WORDS = 256
+_MAX_STRETCHES = 64
 
 
 class LanguageModel(NamedTuple):
@@ -138,26 +141,18 @@ def best_labels(
 ) -> np.ndarray:
     """Viterbi: the labels that maximise each text's `scores[indices, label]` less its penalties.
 
-    All texts advance together. They are ordered by length, so the unfinished ones come first.
+    A word takes the label of the next one if that is within the penalty of its own best, and
+    otherwise its best. So only words with a close second need to be traced back.
     """
-    lengths = np.diff(bounds)
-    by_length = np.argsort(-lengths)
-    firsts = bounds[by_length]
-    unfinished = np.searchsorted(-lengths[by_length], -np.arange(lengths.max(initial=0))).tolist()
-    own_labels = np.arange(scores.shape[1])
-    totals = np.zeros((len(lengths), len(own_labels)))
-    came_from = np.empty((len(indices), len(own_labels)), np.uint8)
-    for step, count in enumerate(unfinished):
-        at, current = firsts[:count] + step, totals[:count]
-        switched = current.max(axis=1, keepdims=True) - switch_penalty
-        came_from[at] = np.where(current >= switched, own_labels, current.argmax(axis=1)[:, None])
-        totals[:count] = np.maximum(current, switched) + scores[indices[at]]
-
-    labels, states = np.empty(len(indices), np.uint8), totals.argmax(axis=1)
-    for step in reversed(range(len(unfinished))):
-        at, current = firsts[: unfinished[step]] + step, states[: unfinished[step]]
-        labels[at] = current
-        current[:] = came_from[at, current]
+    totals = _path_totals(scores, indices, bounds, switch_penalty)
+    labels, may_stay = totals.argmax(axis=1).astype(np.uint8), totals >= -switch_penalty
+    is_open = may_stay.sum(axis=1) > 1
+    is_open[bounds[bounds > 0] - 1] = False
+    at = np.flatnonzero(is_open[:-1] & ~is_open[1:])
+    while len(at):
+        following = labels[at + 1]
+        labels[at] = np.where(may_stay[at, following], following, labels[at])
+        at = at[is_open[at - 1]] - 1
     return labels
 
 
@@ -171,6 +166,30 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _path_totals(
+    scores: np.ndarray, indices: np.ndarray, bounds: np.ndarray, switch_penalty: float
+) -> np.ndarray:
+    """By word and label, the total of the best path that ends there, less the word's highest.
+
+    Texts are cut into stretches, which all advance together as if each began a text. Each then runs
+    on into the next and corrects it until their totals agree. That is exact, and it happens soon,
+    as the penalty limits how much of the past a total can remember.
+    """
+    lengths = np.diff(bounds)
+    counts = np.minimum(-(-lengths // _STRETCH_WORDS), _MAX_STRETCHES)
+    text, number = owners(bounds_of(counts)), places(bounds_of(counts))
+    at, end = bounds[text] + lengths[text] * number // counts[text], bounds[text + 1]
+    totals = np.full((len(indices), scores.shape[1]), np.nan, scores.dtype)
+    current = np.zeros((len(at), scores.shape[1]), scores.dtype)
+    while len(at):
+        current = np.maximum(current, -switch_penalty) + scores.take(indices[at], axis=0)
+        current -= current.max(axis=1, keepdims=True)
+        goes_on = (totals.take(at, axis=0) != current).any(axis=1) & (at + 1 < end)
+        totals[at] = current
+        at, end, current = at[goes_on] + 1, end[goes_on], current.compress(goes_on, axis=0)
+    return totals
+
+
 class _LetterRuns:
     """The words of a batch of texts, with the script and the n-grams of each distinct one."""
 
