@@ -69,6 +69,14 @@ def test_spans_of_mixed_text(spark, model):
     assert row.lang_pred == "bb" and 0.6 < row.score < 0.9
 
 
+def test_combining_marks_belong_to_the_letter_before_them(spark, model):
+    texts = ["kalo\u0301\u0323", "\u0301\u0301", "\u0301 \u0301да\u0301", "1\u20e3", "नमस्ते!"]
+    rows = by_id(identify_languages(documents(spark, texts).coalesce(1).sort("doc_id"), model))
+    spans = [[span[:2] for span in rows[number].spans] for number in range(len(texts))]
+    assert spans == [[(0, 6)], [], [(3, 6)], [], [(0, 6)]]
+    assert rows[1].lang_pred == rows[3].lang_pred == "und"
+
+
 def test_a_loan_word_switches_only_without_a_penalty(spark, model):
     texts = documents(spark, [f"{prose(1, 20)} scheinung {prose(2, 20)}"])
     assert len(identify_languages(texts, model).first().spans) == 1

@@ -1,10 +1,11 @@
 """Language identification that labels the spans of mixed-language text.
 
-A word is a run of letters of one script. The script narrows the candidate languages, the word's
-character n-grams score those that remain, and the Viterbi algorithm labels all words of a text at
-once, paying a penalty wherever the language switches.
+A word is a run of letters of one script, with their accents and vowel signs. The script narrows the
+candidate languages, the word's character n-grams score those that remain, and the Viterbi algorithm
+labels all words of a text at once, paying a penalty wherever the language switches.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -60,6 +61,7 @@ SCRIPT_RANGES = {
 }
 
 _OTHER_SCRIPT = len(SCRIPT_RANGES) + 1
+_COMBINING_MARK = _OTHER_SCRIPT + 1
 _ORDERS = 4
 _BUCKET_BITS = 17
 _BUCKETS = 1 << _BUCKET_BITS
@@ -194,9 +196,10 @@ class _LetterRuns:
     """The words of a batch of texts, with the script and the n-grams of each distinct one."""
 
     def __init__(self, texts: pa.Array):
-        script_of = _script_table()
         points, text_bounds = code_points(texts)
+        script_of = _script_table(points)
         scripts = script_of[points]
+        _attach_marks(scripts, text_bounds)
         edges = run_bounds(scripts, text_bounds)
         is_word = scripts[edges[:-1]] > 0
         starts = edges[:-1][is_word]
@@ -221,13 +224,26 @@ class _LetterRuns:
             yield (hashes >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
 
 
-def _script_table() -> np.ndarray:
-    """The script number of every code point; 0 for all that are not letters."""
-    table = np.full(0x110000, _OTHER_SCRIPT, np.uint8)
+def _script_table(points: np.ndarray) -> np.ndarray:
+    """By code point, the script of those given: `_COMBINING_MARK` or 0 for all but letters."""
+    counts = np.bincount(points)
+    table, used = np.zeros(len(counts), np.uint8), np.flatnonzero(counts)
+    scripts = np.full(len(used), _OTHER_SCRIPT)
     for number, ranges in enumerate(SCRIPT_RANGES.values(), 1):
         for first, last in ranges:
-            table[first : last + 1] = number
-    return table * np.strings.isalpha(np.arange(len(table), dtype="<u4").view("<U1"))
+            scripts[(first <= used) & (used <= last)] = number
+    kinds = np.array([unicodedata.category(chr(point))[0] for point in used], str)
+    table[used] = np.select([kinds == "L", kinds == "M"], [scripts, _COMBINING_MARK])
+    return table
+
+
+def _attach_marks(scripts: np.ndarray, text_bounds: np.ndarray) -> None:
+    """Give each combining mark the script of the character that it follows in its text."""
+    marks = np.flatnonzero(scripts == _COMBINING_MARK)
+    scripts[np.intersect1d(marks, text_bounds)] = 0
+    marks = marks[scripts[marks] > 0]
+    bases = np.where(scripts[marks - 1] == _COMBINING_MARK, 0, marks - 1)
+    scripts[marks] = scripts[np.maximum.accumulate(bases)]
 
 
 def _lower_case(letters: np.ndarray) -> np.ndarray:
