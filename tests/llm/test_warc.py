@@ -2,6 +2,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate, pairwise
 
@@ -57,6 +58,30 @@ def test_damage_is_reported_once_and_the_rest_is_read(split_bytes):
     assert scan(b"".join(members), split_bytes) == list(zip(offsets, blocks))
 
 
+@pytest.mark.parametrize(
+    "headers",
+    [
+        b"WARC-Type: resource\r\nContent-Length: 5\r\n\r\n",
+        b"WARC-Type: resource\r\nContent-Length: many\r\n\r\n",
+        b"Content-Length: 134217728\r\n\r\n",
+        b"WARC-Type: never ends",
+    ],
+)
+def test_a_member_is_not_inflated_beyond_what_its_headers_say(headers):
+    """The oversized member is made up for the test."""
+    first, size = member(b"first"), 128 << 20
+    data = first + gzip.compress(b"WARC/1.1\r\n" + headers + bytes(size), 1)
+    tracemalloc.start()
+    found, (_, peak) = scan(data, len(data)), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [(0, b"first"), (len(first), None)] and peak < size / 3
+
+
+def test_lengths_may_have_leading_zeros():
+    record = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 0002\r\n\r\nhi\r\n\r\n"
+    assert scan(gzip.compress(record), 10) == [(0, b"hi")]
+
+
 def test_odd_pages_come_back(spark, tmp_path, like_a_cluster):
     pages = [
         *((page_id, "http://example.com/", "é" * 500) for page_id in (1, 7, 7, 3, None)),

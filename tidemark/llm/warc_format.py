@@ -1,5 +1,6 @@
 """WARC records (ISO 28500) as gzip members, and finding those members from any byte offset."""
 
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
@@ -11,6 +12,7 @@ _VERSION_PREFIX = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
 # The most that a deflate stream copies from its input without a block header in between.
 _STORED_BLOCK_BYTES = 65_535
+_MAX_HEADER_BYTES = 16 << 20
 _BUFFER_BYTES = 1 << 20
 _STEP_BYTES = 16 << 10
 
@@ -84,8 +86,12 @@ class ArchiveScanner:
         return offset >= goal
 
     def _record_at(self, offset: int) -> Record | None:
-        """The record in the member at `offset`, if its checksum, headers and length are right."""
+        """The record in the member at `offset`, if its checksum, headers and length are right.
+
+        The headers are judged first, and a member is given up as soon as it outgrows what they say.
+        """
         inflater, data = zlib.decompressobj(_GZIP_FORMAT), bytearray()
+        headers, block_start, length = None, _MAX_HEADER_BYTES, 0
         while not inflater.eof:
             step = self._read(offset, _STEP_BYTES)
             try:
@@ -94,12 +100,15 @@ class ArchiveScanner:
                 return None
             if not step or not _VERSION_PREFIX.startswith(data[: len(_VERSION_PREFIX)]):
                 return None
+            if headers is None and (blank := data.find(_BLANK_LINE, 0, _MAX_HEADER_BYTES)) >= 0:
+                headers, _ = split_message(data[:blank])
+                block_start, length = blank + len(_BLANK_LINE), _block_length(headers)
+            if length is None or len(data) > block_start + length + len(_BLANK_LINE):
+                return None
             offset += len(step) - len(inflater.unused_data)
-        headers, rest = split_message(bytes(data))
-        block = rest.removesuffix(_BLANK_LINE)
-        if "warc-type" not in headers or headers.get("content-length") != str(len(block)):
-            return None
-        return Record(headers, block, offset)
+        block = bytes(memoryview(data)[block_start : block_start + length])
+        is_whole = len(block) == length and data[block_start + length :] in (_BLANK_LINE, b"")
+        return Record(headers, block, offset) if headers and is_whole else None
 
     def _read(self, offset: int, length: int) -> bytes:
         length = max(min(length, self._size - offset), 0)
@@ -107,3 +116,9 @@ class ArchiveScanner:
             self._file.seek(offset)
             self._buffer, self._buffer_start = self._file.read(_BUFFER_BYTES), offset
         return self._buffer[offset - self._buffer_start : offset - self._buffer_start + length]
+
+
+def _block_length(headers: Mapping[str, str]) -> int | None:
+    """The length that a record's headers state, or None if they are not those of a record."""
+    stated = re.fullmatch("[0-9]{1,20}", headers.get("content-length", ""))
+    return int(stated[0]) if stated and "warc-type" in headers else None
