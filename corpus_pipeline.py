@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. Rows may have nulls or repeat, and a stage
-that is given no rows returns none.
+but the last return the columns that they were given, whatever their names. Texts of any length are
+read whole, and a stage that is given no rows returns none.
 """
 
 import argparse
@@ -23,16 +23,26 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that are in none of the languages named in `lang`."""
+    """Drop null texts, those without letters and those in none of the languages named in `lang`.
+
+    A row is judged by its text alone, so one with a null `lang` can stay, and repeated rows share
+    their fate. If no row names a language there is nothing to judge by, and all with letters stay.
+    """
     configure_for_corpus(spark)
-    prefix = unused_name()
-    identified = identify_languages(docs, fit_languages(docs), prefix=prefix)
+    prefix, model = unused_name(), fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(docs, model, prefix=prefix)
     kept = identified.where(F.col(f"{prefix}score") >= MIN_LANGUAGE_SCORE)
     return kept.drop(*(name for name in kept.columns if name.startswith(prefix)))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of line runs, and the documents of which that leaves nothing."""
+    """Delete later copies of line runs, and the documents of which that leaves nothing.
+
+    Null, empty and unchanged blank texts stay. Rows with the same id and text are one document, so
+    neither is a later copy of the other.
+    """
     configure_for_corpus(spark)
     removed = unused_name()
     shortened = remove_repeated_lines(docs, counter=removed)
@@ -41,20 +51,31 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates keep the document with the least id."""
+    """Of each class of near duplicates keep the document with the least id.
+
+    A null id comes last, ties go by a hash of the text, and of repeated rows one stays. Null, empty
+    and blank texts are like no other, and all stay.
+    """
     configure_for_corpus(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal identifiers and the terms that reveal them. No document goes."""
+    """Replace personal identifiers and the terms that reveal them.
+
+    No row goes, repeated or not. Null, empty and clean texts stay as they are.
+    """
     configure_for_corpus(spark)
     spans = unused_name()
     return _recounted(sanitise(docs, revealing_terms(docs), spans).drop(spans))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens of all documents in sequences of 2048; one row per piece, with its ids."""
+    """Place all tokens of all documents in sequences of 2048; one row per piece, with its ids.
+
+    A null or empty text is just the end id. Null ids come first, ties go by a hash of the text, and
+    repeated rows are each packed.
+    """
     configure_for_corpus(spark)
     return checksummed_pieces(docs)
 
