@@ -1,12 +1,20 @@
+from collections import Counter
+
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import by_id, odd_rows, prose, with_clashing_columns
 
 SCHEMA = "doc_id bigint, text string, lang string"
 
 
+def table_of(spark, rows, lang="aa"):
+    table = spark.createDataFrame([(*row, row[0] and lang) for row in rows], SCHEMA)
+    return with_clashing_columns(table.selectExpr("*", "length(text) n_chars"), "score", "spans")
+
+
 def run(spark, folder, rows):
-    table = spark.createDataFrame([(*row, row[0] and "aa") for row in rows], SCHEMA)
-    table = with_clashing_columns(table.selectExpr("*", "length(text) n_chars"), "score", "spans")
+    table = table_of(spark, rows)
     table.write.parquet(str(folder / "documents.parquet"))
     corpus_pipeline.run(spark, str(folder), str(folder / "work"))
     outputs = {n: spark.read.parquet(str(folder / "work" / n)) for n, _ in corpus_pipeline.STAGES}
@@ -39,5 +47,27 @@ def test_odd_rows(spark, tmp_path):
     assert [row.doc_id for row in firsts.collect()] == [None, 4, 5, 5, 2**63 - 1]
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("language_id", [1, 2, 3, None, -(2**63)]),
+        ("line_dedup", []),
+        ("near_duplicates", [4]),
+        ("pii", []),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, name, dropped):
+    table = table_of(spark, odd_rows(long_words=3000))
+    result = dict(corpus_pipeline.STAGES)[name](spark, table, "")
+    given, kept = Counter(table.collect()), Counter(result.collect())
+    assert kept <= given
+    assert Counter(row.doc_id for row in (given - kept).elements()) == Counter(dropped)
+
+
+def test_a_corpus_without_language_labels_is_not_emptied(spark):
+    table = table_of(spark, [(1, "kalo"), (2, "да"), (3, "12 !"), (4, None)], lang=None)
+    assert sorted(by_id(corpus_pipeline.keep_known_languages(spark, table, ""))) == [1, 2]
+
+
 def test_empty_table(spark, tmp_path):
     assert run(spark, tmp_path, [])["packing"].count() == 0
