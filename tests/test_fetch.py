@@ -102,6 +102,19 @@ def test_a_feed_stops_soon_after_a_failed_or_empty_page(spark, folder, tmp_path)
     assert dict(requests.collect()) == {1: 6, 2: 3}
 
 
+def test_landed_files_keep_resources_apart(spark, folder, tmp_path):
+    for account_id in range(1, 7):
+        folder.account(account_id)
+        for resource in ("contacts", "odometer"):
+            folder.entry(account_id, resource)
+    tables, landing = Tables(spark, folder.write()), str(tmp_path / "landing.parquet")
+    feeds = configured_feeds(tables.accounts, tables.resource_configs)
+    plan = plan_run(feeds, Warehouse.on_top_of(tables))
+    fetch_pulls(plan, lambda *_: Reply(404), landing, connections=2)
+    files = read_landing(spark, landing).groupBy("_metadata.file_name", "resource").count()
+    assert sorted(row[1:] for row in files.collect()) == [("contacts", 6), ("odometer", 6)]
+
+
 @pytest.mark.parametrize(("status", "reply"), [(201, Reply(200, "page")), (400, Reply(400))])
 def test_nothing_from_the_token_endpoint_is_passed_on(monkeypatch, status, reply):
     grant = json.dumps({"access_token": "made-up-token", "expires_in": 3600}).encode()

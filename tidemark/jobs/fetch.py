@@ -78,8 +78,10 @@ def fetch_pulls(
     last_pull_id, last_response_id = last_landed_ids(plan.sparkSession, landing_folder)
     wave, pages = requests.withColumn("page_number", F.lit(1)), None
     while not wave.isEmpty():
+        # Nearly every landed file then holds one resource, so readers of the others can skip it.
+        by_resource = wave.repartitionByRange(connections, "resource", "account_id", "page_number")
         # An account's requests follow each other in a task, so that they can share a token.
-        spread = wave.repartition(connections, *_REQUEST_KEY).sortWithinPartitions(*_REQUEST_KEY)
+        spread = by_resource.sortWithinPartitions(*_REQUEST_KEY)
         ids = {
             "pull_id": F.lit(last_pull_id + 1).cast("bigint"),
             "response_id": last_response_id + 1 + F.monotonically_increasing_id(),
