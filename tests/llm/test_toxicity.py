@@ -35,6 +35,8 @@ def model(spark):
         ("l o s e r, hello", "loser hello"),
         ("a f 0 0 l!", "a fool"),
         ("s.t.u.p.i.d i-d-i-o-t", "stupid idiot"),
+        ("hello id iot, stu pid", "hello idiot stupid"),
+        ("kalo miten id. Iot", "kalo miten id iot"),
         ("loooooser foooool", "loser fool"),
         ("idi​ot іdіоt st*pid", "idiot idiot stupid"),
         ("Good, hello... 2024 (kalo)", "good hello kalo"),
@@ -46,6 +48,11 @@ def test_restored_text(model, disguised, plain):
     assert restore(pa.array([disguised]), model.character_costs).to_pylist() == [plain]
 
 
+def test_no_word_is_joined_across_texts(model):
+    texts = ["", "id", "iot", "", "a", "b"]
+    assert restore(pa.array(texts), model.character_costs).to_pylist() == texts
+
+
 def test_viterbi_finds_the_cheapest_of_all_readings(model):
     def cost(reading):
         total = deobfuscation._SUBSTITUTION_COST * sum(map(str.isupper, reading))

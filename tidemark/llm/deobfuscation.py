@@ -1,4 +1,4 @@
-"""Restore disguised words (`1d10t`, `s t u p i d`, `looooser`) as a noisy channel.
+"""Restore disguised words (`1d10t`, `s t u p i d`, `id iot`, `looooser`) as a noisy channel.
 
 Each character of a segment can be read in several ways: as itself, as a letter that it resembles,
 as a gap between words, or as nothing. The Viterbi algorithm finds the path through this lattice
@@ -47,6 +47,8 @@ _STRETCHED_COST = 1.0
 _JOINED_COST = 4.0
 # Relative to reading it as a gap: between two single letters, filler is the likelier.
 _SPACED_OUT_COST = -3.0
+# A cheaper space between longer words is taken as meant, as in `may be`, and enters no lattice.
+_DOUBTFUL_GAP_COST = 10.0
 # Punctuation around a segment that is never part of a disguise.
 _TRIMMED = ".,;:?\"')[]{}"
 # Longer segments are decoded in parts of this many characters, which bounds the number of steps.
@@ -69,17 +71,9 @@ def fit_character_model(documents: DataFrame) -> np.ndarray:
 
     def count(batch: pa.RecordBatch, counters: np.ndarray) -> None:
         words = split_words(batch["text"])
-        points, bounds = code_points(pc.utf8_lower(words.distinct))
-        alphabet, indices = _alphabet(points)
-        symbols = np.array([_symbol(character) for character in alphabet], np.int64)[indices]
-        symbols = np.insert(symbols, bounds[1:], 0)
+        grams, bounds = _grams(words.distinct)
         uses = np.bincount(words.indices, minlength=len(words.distinct))
-        grams, in_word = symbols.copy(), np.ones(len(symbols), bool)
-        for back in range(1, _ORDER):
-            earlier = np.roll(symbols, back)
-            in_word &= earlier > 0
-            grams += (earlier * in_word) << (_SYMBOL_BITS * back)
-        counters += np.bincount(grams, np.repeat(uses, np.diff(bounds) + 1), len(counters))
+        counters += np.bincount(grams, np.repeat(uses, np.diff(bounds)), len(counters))
 
     texts = documents.select(whole_text().alias("text"))
     counts = sum_counters(texts, 1 << (_SYMBOL_BITS * _ORDER), count)
@@ -98,7 +92,7 @@ def fit_character_model(documents: DataFrame) -> np.ndarray:
 
 def restore(texts: pa.Array, character_costs: np.ndarray) -> pa.Array:
     """The likeliest plain words of each non-null text, in lower case and between single spaces."""
-    segments = _segments(texts)
+    segments = _segments(texts, character_costs)
     points, bounds = code_points(segments.distinct)
     read = np.insert(_decode(points, bounds, character_costs), bounds[1:], ord("\n"))
     lines = read[read != _NOTHING].tobytes().decode("utf-32-le").split("\n")
@@ -107,15 +101,56 @@ def restore(texts: pa.Array, character_costs: np.ndarray) -> pa.Array:
     return join_words(keep_words(segments._replace(distinct=restored), has_words[segments.indices]))
 
 
-def _segments(texts: pa.Array) -> Words:
-    """The words of the texts, where a run of single characters is one segment with its spaces."""
+def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at each character of each word and at the gap after it, and bounds."""
+    points, bounds = code_points(pc.utf8_lower(words))
+    alphabet, indices = _alphabet(points)
+    symbols = np.array([_symbol(character) for character in alphabet], np.int32)[indices]
+    symbols = np.insert(symbols, bounds[1:], 0)
+    grams, in_word = symbols.copy(), np.ones(len(symbols), bool)
+    for back in range(1, _ORDER):
+        earlier = np.roll(symbols, back)
+        in_word &= earlier > 0
+        grams += (earlier * in_word) << (_SYMBOL_BITS * back)
+    return grams, bounds + np.arange(len(bounds))
+
+
+def _gap_costs(words: Words, character_costs: np.ndarray) -> np.ndarray:
+    """How much more the model charges for each word by itself than as the end of the one before."""
+    grams, bounds = _grams(words.distinct)
+    gaps = bounds[1:] - 1
+
+    def opening_cost(state: np.ndarray | int, word: np.ndarray | slice) -> np.ndarray:
+        cost = 0
+        for place in range(_ORDER - 1):
+            symbol = (grams[np.minimum(bounds[:-1] + place, gaps)] % (1 << _SYMBOL_BITS))[word]
+            gram = state << _SYMBOL_BITS | symbol
+            cost, state = cost + character_costs[gram], gram % (1 << _STATE_BITS) * (symbol > 0)
+        return cost
+
+    gap_before = np.roll(grams[gaps][words.indices], 1)
+    apart = character_costs[gap_before] + opening_cost(0, slice(None))[words.indices]
+    return apart - opening_cost(gap_before >> _SYMBOL_BITS, words.indices)
+
+
+def _segments(texts: pa.Array, character_costs: np.ndarray) -> Words:
+    """The words of the texts, where those that may be parts of one are a segment with its spaces.
+
+    Such are runs of single characters, and plain words between which the model expects no gap.
+    """
     words = split_words(texts)
     plain = pc.utf8_lower(pc.utf8_trim(words.distinct, _TRIMMED)).dictionary_encode()
     distinct, indices = plain.dictionary, plain.indices.to_numpy()[words.indices]
-    is_single = pc.match_substring_regex(distinct, "^.!*$").to_numpy(zero_copy_only=False)[indices]
-    edges = run_bounds(is_single, words.bounds)
+    is_single, is_plain = (
+        pc.match_substring_regex(distinct, pattern).to_numpy(zero_copy_only=False)[indices]
+        for pattern in ("^.!*$", r"^\pL+!*$")
+    )
+    is_doubtful = _gap_costs(words, character_costs) > _DOUBTFUL_GAP_COST
+    is_split = is_doubtful & is_plain & np.roll(is_plain, 1)
+    continues = is_split | (is_single & np.roll(is_single, 1))
+    edges = run_bounds(np.cumsum(~continues), words.bounds)
     lengths = np.diff(edges)
-    is_run = is_single[edges[:-1]] & (lengths > 1)
+    is_run = lengths > 1
     in_run = np.repeat(is_run, lengths)
     runs = list_array(distinct.take(indices[in_run]), bounds_of(lengths[is_run]))
     firsts = edges[:-1][is_run]
