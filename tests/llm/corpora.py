@@ -2,6 +2,10 @@
 
 import random
 
+import duckdb
+
+from tidemark.statements import statement
+
 DOCUMENT_SCHEMA = "doc_id bigint, text string"
 
 
@@ -50,6 +54,13 @@ def by_id(result, key="doc_id"):
     return {row[key]: row for row in result.collect()}
 
 
+def stated_rows(job_name, folder, table):
+    """The rows that a job's plain SQL gives over one table of a data folder."""
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return database.sql(statement(job_name)).fetchall()
+
+
 def components(count, links):
     """The least node that each of `count` nodes can reach."""
     least = list(range(count))

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.llm.corpora import prose, with_clashing_columns
+from tests.llm.corpora import prose, stated_rows, with_clashing_columns
 from tidemark.llm.warc import archived_pages, page_inventory, read_archives, write_archives
 from tidemark.llm.warc_format import GZIP_MAGIC, ArchiveScanner, compressed_record
 
@@ -113,3 +113,4 @@ def test_sample_pages(spark, samples):
     pages = [tuple(r.values()) for r in pq.read_table(samples / "sf0.01/pages.parquet").to_pylist()]
     result = archived_pages(spark, samples / "sf0.01").collect()
     assert Counter(map(tuple, result)) == Counter(plain_inventory(pages))
+    assert sorted(result) == sorted(stated_rows("archived_pages", samples / "sf0.01", "pages"))
