@@ -62,7 +62,7 @@ def test_long_runs_take_linear_time():
 
 
 def test_disclosure_is_mutual_information_over_information_content(corpus):
-    terms = by_id(revealing_terms(corpus, POLICY), "term")
+    terms = by_id(revealing_terms(corpus, POLICY).where("entity IS NULL"), "term")
     whole = " ".join(row.text for row in corpus.collect())
     positions = len(re.findall(r"\w+", re.sub(r"\S+@\S+", "", whole)))
     prior = 9 * 4 / positions
@@ -76,12 +76,40 @@ def test_disclosure_is_mutual_information_over_information_content(corpus):
 def test_revealing_terms_go_wherever_they_stand(corpus, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(pii, "MAX_BROADCAST_BYTES", broadcast_bytes)
     result = by_id(sanitise(corpus, revealing_terms(corpus, POLICY)))
-    assert result[0].text == f"{prose(0, 9)}  [EMAIL] kal* w0 {prose(0, 9)}"
-    assert result[9].text == "quux [EMAIL] frobnitz"
+    assert result[0].text == f"{prose(0, 9)}  [EMAIL] kal*  {prose(0, 9)}"
+    assert result[9].text == " [EMAIL] "
     assert result[18][1:] == ("Ask , or kal*.", [("term", 4, 11), ("term", 16, 24)])
     assert all(result[19 + n][1:] == (prose(n, 200), []) for n in range(20))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_terms_of_a_rare_entity_go_only_where_it_stands(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(pii, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    texts = [
+        "ka Quilby cy@example.com lo mi",
+        "ka Wexford +1 555 010 9999 lo mi ten Wexford",
+        "ka Jorvik 10.0.0.1 lo mi",
+        "Jorvik ka lo 10.0.0.2 lo mi",
+        "Jorvik",
+    ]
+    rows = documents(spark, [*texts, prose(0, 4000)])
+    terms = revealing_terms(rows, DisclosurePolicy(max_disclosure=0.8, window=2))
+    result = by_id(sanitise(rows, terms))
+    expected = ["ka  [EMAIL] lo mi", "ka  [PHONE] lo mi ten ", "ka  [IP] lo mi"]
+    assert [result[n].text for n in range(5)] == [*expected, "Jorvik ka lo [IP] lo mi", "Jorvik"]
+
+
+def test_rare_entities_are_smoothed_by_their_kind(spark):
+    texts = ["Quilby a@example.com b@example.com", "c@example.com Quilby ka", "Quilby 10.0.0.1"]
+    rows = documents(spark, [*texts, prose(0, 996)])
+    terms = revealing_terms(rows, DisclosurePolicy(max_disclosure=0)).where("term = 'quilby'")
+    found = by_id(terms, "entity")
+    assert len(found) == 4
+    for entity, pooled in [("email:a@example.com", 2 / 3), ("ip:10.0.0.1", 1 / 3)]:
+        share = (1 + pooled) / (3 + 1)
+        assert found[entity].disclosure == pytest.approx(math.log(share * 1000, 1000))
+
+
 def test_overlapping_identifiers_leave_nothing_behind(spark):
     texts = documents(spark, [f"😀 x@10.0.0.1 +1 (555) 010-9999@example.com, {CARD}!"])
     (row,) = sanitise(texts, revealing_terms(texts)).collect()

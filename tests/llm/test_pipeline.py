@@ -39,7 +39,9 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     kept = {name: sorted(by_id(output)) for name, output in outputs.items()}
     assert list(kept.values()) == [[1, 4, 5, 6], [1, 5, 6], [1, 6], [1, 6], [1, 6]]
     final = {doc_id: row.text for doc_id, row in by_id(outputs["pii"]).items()}
-    assert final == {1: texts[0], 6: f"{prose(3, 50)} [EMAIL]"}
+    # Seven of the ten words before the address occur nowhere else, so they give it away.
+    far, near = prose(3, 40), "ten* lour. sap* sad*. lom* . ka sami kap* dik*"
+    assert final == {1: texts[0], 6: f"{far} {near} [EMAIL]"}
 
 
 def test_odd_rows(spark, tmp_path):

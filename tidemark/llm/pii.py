@@ -10,7 +10,7 @@ model for document redaction and sanitization" (2016).
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -33,11 +33,17 @@ TERM = "term"
 # The table of revealing terms is broadcast up to this size in memory, and joined beyond it.
 MAX_BROADCAST_BYTES = 32 << 20
 
-_BYTES_PER_ENTRY = 150
+_BYTES_PER_ENTRY = 400
 _TERMS = re.compile(r"[^\W_]+")
 _COUNTS_PER_TASK = 500_000
 _OBSERVATION = pa.schema(
-    {"entity": pa.string(), "context": pa.int64(), "term": pa.string(), "uses": pa.int64()}
+    {
+        "entity": pa.string(),
+        "kind": pa.string(),
+        "context": pa.int64(),
+        "term": pa.string(),
+        "uses": pa.int64(),
+    }
 )
 
 
@@ -54,8 +60,8 @@ class DisclosurePolicy:
     max_disclosure: float = 0.95
     # So many terms on each side of a mention are near it.
     window: int = 10
-    # Evidence must come from so many different surroundings. Any rare word is near something once,
-    # and copies of a text say nothing new.
+    # With evidence from so many different surroundings a term goes from all documents. Any rare
+    # word is near something once, so with less it goes only from those that hold the entity.
     min_contexts: int = 3
     # A broader form of a lower-case term, or null if there is none.
     generalise: Callable[[Column], Column] = first_letters
@@ -67,11 +73,14 @@ def revealing_terms(
     """Each `term` whose `disclosure` of some entity is too high, by counts over all documents.
 
     Uses near an entity count once per context, so that copies do not tie their rare words to it.
+    Every pair of entity and term is judged. One with fewer than `min_contexts` is smoothed by one
+    further use, which is as near as the term is to any identifier of that kind, and its row names
+    the `entity`. A null `entity` means that the term is revealing wherever it stands.
     The `replacement` is the term's broader form if that is safe in turn, and otherwise empty.
     """
     ship_code()
     texts = documents.select(whole_text().alias("text"))
-    schema = "entity string, context bigint, term string, uses bigint"
+    schema = "entity string, kind string, context bigint, term string, uses bigint"
     window = policy.window
     observed = stage(texts.mapInArrow(lambda batches: _observe(batches, window), schema))
     uses = F.sum("uses")
@@ -79,28 +88,35 @@ def revealing_terms(
     forms = observed.withColumn("form", F.explode(F.array_distinct(F.array("term", broader))))
     is_near = F.isnotnull("entity")
 
-    pairs = stage(
-        forms.where(is_near & F.isnotnull("form"))
-        .groupBy("entity", "form")
-        .agg(uses.alias("together"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
-    )
+    def counts_by(owner: str) -> DataFrame:
+        near = forms.dropna(subset=[owner, "form"]).groupBy(owner, "form")
+        contexts = F.count_distinct("context").alias("contexts")
+        return stage(near.agg(uses.alias("together"), contexts))
+
+    pairs, kinds = counts_by("entity"), counts_by("kind")
     positions = observed.where(~is_near).agg(uses).first()[0] or 1
-    candidates = forms.where(~is_near).join(pairs.select("form").distinct(), "form", "semi")
+    candidates = forms.where(~is_near).join(kinds.select("form").distinct(), "form", "semi")
+    totals = stage(candidates.groupBy("form").agg(uses.alias("anywhere")))
     entities = observed.where(is_near).groupBy("entity").agg((uses / positions).alias("prior"))
-    revealed = F.expr("ln(contexts / (contexts + anywhere - together) / prior)")
+
+    contexts, trials = F.col("contexts"), F.expr("contexts + anywhere - together")
+    pooled = kinds.join(totals, "form").withColumn("pooled", contexts / trials)
+    is_weak = contexts < policy.min_contexts
+    smoothed = (contexts + F.col("pooled")) / (trials + 1)
+    share = F.when(is_weak, smoothed).otherwise(contexts / trials)
     unsafe = stage(
-        pairs.join(stage(candidates.groupBy("form").agg(uses.alias("anywhere"))), "form")
+        pairs.withColumn("kind", F.substring_index("entity", ":", 1))
+        .join(stage(pooled.select("kind", "form", "anywhere", "pooled")), ["kind", "form"])
         .join(stage(entities), "entity")
-        .groupBy(F.col("form").alias("term"))
-        .agg(F.max(F.try_divide(revealed, -F.log("prior"))).alias("disclosure"))
+        .withColumn("disclosure", F.try_divide(F.log(share / F.col("prior")), -F.log("prior")))
         .where(F.col("disclosure") > policy.max_disclosure)
+        .groupBy(F.col("form").alias("term"), F.when(is_weak, F.col("entity")).alias("entity"))
+        .agg(F.max("disclosure").alias("disclosure"))
     )
-    checked = unsafe.withColumn("broader", broader).join(
-        unsafe.selectExpr("term AS broader", "true AS is_unsafe"), "broader", "left"
-    )
+    unsafe_forms = stage(unsafe.selectExpr("term AS broader", "true AS is_unsafe").distinct())
+    checked = unsafe.withColumn("broader", broader).join(unsafe_forms, "broader", "left")
     replacement = F.coalesce(F.when(F.isnull("is_unsafe"), F.col("broader")), F.lit(""))
-    return checked.select("term", "disclosure", replacement.alias("replacement"))
+    return checked.select("term", "entity", "disclosure", replacement.alias("replacement"))
 
 
 def sanitise(documents: DataFrame, terms: DataFrame, spans: str = "spans") -> DataFrame:
@@ -109,14 +125,15 @@ def sanitise(documents: DataFrame, terms: DataFrame, spans: str = "spans") -> Da
     The column named by `spans` is added or replaced. It lists `kind`, `start` and `end` in the
     original text, by kind and then by start, with `term` as the last kind. Overlapping identifiers
     are replaced together. Null, empty and clean texts stay as they are and have no spans. Texts are
-    read whole, and every row is kept with its other columns.
+    read whole, and every row is kept with its other columns. A term that names an `entity` is
+    replaced only in the texts that hold this identifier, however it is spelled.
     """
     clean, key, found = unused_name(), unused_name(), unused_name()
     schema = f"{clean} string, {spans} array<struct<kind: string, start: bigint, end: bigint>>"
-    terms = stage(terms.select("term", "replacement"))
-    size = F.sum(F.octet_length("term") + F.octet_length("replacement") + _BYTES_PER_ENTRY)
+    terms = stage(terms.select("term", "entity", "replacement"))
+    size = F.sum(F.octet_length(F.concat_ws("", *terms.columns)) + _BYTES_PER_ENTRY)
     if (terms.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        table = once_per_worker(documents.sparkSession, dict, list(map(tuple, terms.collect())))
+        table = once_per_worker(documents.sparkSession, _by_term, list(map(tuple, terms.collect())))
 
         def by_table(texts: pa.Array) -> list:
             return list(zip(*(_sanitise(text, table()) for text in texts.to_pylist())))
@@ -126,7 +143,7 @@ def sanitise(documents: DataFrame, terms: DataFrame, spans: str = "spans") -> Da
 
         def by_own_terms(texts: pa.Array, entries: pa.Array) -> list:
             pairs = zip(texts.to_pylist(), entries.to_pylist())
-            return list(zip(*(_sanitise(text, dict(own or ())) for text, own in pairs)))
+            return list(zip(*(_sanitise(text, _by_term(own or ())) for text, own in pairs)))
 
         keyed = documents.withColumn(key, document_key())
         joined = keyed.join(_terms_by_document(documents, terms).toDF(key, found), key, "left")
@@ -159,12 +176,12 @@ def _observe(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 
     def drained() -> pa.RecordBatch:
         nulls = [None] * len(anywhere)
-        entities, contexts, terms = zip(*near) if near else ((), (), ())
+        entities, kinds, contexts, terms = zip(*near) if near else ((), (), (), ())
         terms = [*terms, *map(str.lower, anywhere)]
         uses = [*near.values(), *anywhere.values()]
         anywhere.clear()
         near.clear()
-        columns = [[*entities, *nulls], [*contexts, *nulls], terms, uses]
+        columns = [[*entities, *nulls], [*kinds, *nulls], [*contexts, *nulls], terms, uses]
         return pa.record_batch(columns, _OBSERVATION)
 
     for batch in batches:
@@ -177,8 +194,11 @@ def _observe(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
     yield drained()
 
 
-def _terms_near(text: str, identifiers: list[Span], window: int) -> Iterator[tuple[str, int, str]]:
-    """Entity, context and term for each word near an entity; once even if near several mentions."""
+def _terms_near(text: str, identifiers: list[Span], window: int) -> Iterator[tuple]:
+    """Entity, kind, context and term for each word near an entity; once for all its mentions.
+
+    The kind is None if the word has been given for another entity of that kind.
+    """
     words = list(_TERMS.finditer(_blanked(text, identifiers)))
     counted_until = defaultdict(int)
     for kind, start, end in identifiers:
@@ -187,13 +207,14 @@ def _terms_near(text: str, identifiers: list[Span], window: int) -> Iterator[tup
         first = max(middle - window, 0)
         terms = [word[0].lower() for word in words[first : middle + window]]
         context = xxhash.xxh32_intdigest(" ".join(terms).encode())
-        for term in terms[max(counted_until[entity] - first, 0) :]:
-            yield entity, context, term
-        counted_until[entity] = middle + window
+        for place, term in enumerate(terms, first):
+            if place >= counted_until[entity]:
+                yield entity, kind if place >= counted_until[kind] else None, context, term
+        counted_until[entity] = counted_until[kind] = middle + window
 
 
 def _terms_by_document(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each document's key, and the pairs of term and replacement that it needs."""
+    """Each document's key, and the term, entity and replacement of the terms that it uses."""
 
     def distinct_terms(texts: pa.Array) -> list:
         return [[list(set(map(str.lower, _TERMS.findall(text)))) for text in texts.to_pylist()]]
@@ -201,15 +222,26 @@ def _terms_by_document(documents: DataFrame, terms: DataFrame) -> DataFrame:
     texts = documents.select(document_key().alias("key"), "text")
     listed = annotate(texts, [whole_text()], distinct_terms, "terms array<string>")
     used = listed.select("key", F.explode("terms").alias("term")).join(terms, "term")
-    entries = F.collect_set(F.array("term", "replacement")).alias("entries")
+    entries = F.collect_set(F.array("term", "entity", "replacement")).alias("entries")
     return stage(used.groupBy("key").agg(entries))
 
 
-def _sanitise(text: str, replacements: Mapping[str, str]) -> tuple[str | None, list[Span]]:
+def _by_term(entries: Iterable[Sequence]) -> dict[str, dict[str | None, str]]:
+    """The replacements by term and then by entity."""
+    table = {}
+    for term, entity, replacement in entries:
+        table.setdefault(term, {})[entity] = replacement
+    return table
+
+
+def _sanitise(text: str, table: dict[str, dict[str | None, str]]) -> tuple[str | None, list[Span]]:
     """The sanitised text, or None if it is clean, and its spans."""
     spans = find_identifiers(text)
     rest = _blanked(text, spans)
-    if replacements and not replacements.keys().isdisjoint(map(str.lower, _TERMS.findall(rest))):
+    held = {None, *(canonical(kind, text[start:end]) for kind, start, end in spans)}
+    used = table.keys() & map(str.lower, _TERMS.findall(rest)) if table else ()
+    replacements = {term: table[term][own] for term in used for own in table[term].keys() & held}
+    if replacements:
         words = _TERMS.finditer(rest)
         spans += [Span(TERM, *word.span()) for word in words if word[0].lower() in replacements]
 
