@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from os.path import commonprefix
 
@@ -25,9 +26,13 @@ def plain_factors(sequences):
 
 def plain_dedup(texts, min_chars):
     sequences, gone = [text.split("\n") for text in texts], set()
+    holders = Counter(content for lines in sequences for content in set(lines))
     for (number, line), length in plain_factors(sequences).items():
-        if sum(map(len, sequences[number][line : line + length])) >= min_chars:
+        run = sequences[number][line : line + length]
+        if sum(map(len, run)) >= min_chars or "\n".join(run).strip() == texts[number].strip() != "":
             gone |= {(number, place) for place in range(line, line + length)}
+        if holders[run[0]] >= 3 and re.search(r"[^\W_].*\s.*[^\W_]", run[0]):
+            gone.add((number, line))
     return [
         "\n".join(content for line, content in enumerate(lines) if (number, line) not in gone)
         for number, lines in enumerate(sequences)
@@ -68,6 +73,22 @@ def test_short_lines_go_only_as_part_of_a_long_run(spark):
     ]
 
 
+def test_short_copies_and_stock_phrases_go(spark, like_a_cluster):
+    notice, long_line = "All rights reserved.", "x" * 30
+    cases = [
+        (f"{long_line}\n{notice}\nAnd.", f"{long_line}\n{notice}\nAnd."),
+        (f"{notice}\none\nAnd.\nby chance", "one\nAnd.\nby chance"),
+        (f"by chance\nAnd.\ntwo\n{notice}", "by chance\nAnd.\ntwo"),
+        (f"{long_line}\n{notice}\nAnd.\nthree", "three"),
+        ("Hello.\n", "Hello.\n"),
+        ("Hello.\n", ""),
+        (" \n", " \n"),
+        (" \n", " \n"),
+    ]
+    given, expected = map(list, zip(*cases))
+    assert texts_of(remove_repeated_lines(documents(spark, given))) == expected
+
+
 def test_odd_rows_are_left_alone(spark):
     rows = odd_documents(spark, "doc", "line", "content", "n_removed_lines")
     expected = rows.withColumn("n_removed_lines", F.lit(0))

@@ -15,6 +15,9 @@ from tidemark.llm.corpus import annotate, document_key, read_table, unused_name,
 from tidemark.llm.suffix_array import longest_previous_factors, suffix_array
 from tidemark.session import stage
 
+# Two words, with white space and perhaps signs between them.
+_PHRASE = r"[\p{L}\p{N}][^\p{L}\p{N}\h]*+\h[^\p{L}\p{N}]*+[\p{L}\p{N}]"
+
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
     """The maximal runs of lines that also occur from an earlier line on, in any document.
@@ -22,29 +25,36 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     Gives `doc` (a `document_key`), `start` and `end`, which count lines from 0, the end excluded.
     Runs that repeat different sources may overlap.
     """
-    factors = longest_previous_factors(suffix_array(_repeated_lines(documents)))
-    end = (F.col("line") + F.col("length")).alias("end")
-    return factors.groupBy("doc", end).agg(F.min("line").alias("start"))
+    return _maximal_runs(_hashed_lines(documents))
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_chars: int = 30, counter: str = "n_removed_lines"
+    documents: DataFrame,
+    min_chars: int = 30,
+    counter: str = "n_removed_lines",
+    min_documents: int = 3,
 ) -> DataFrame:
-    """Delete from `text` the `repeated_runs` of at least `min_chars` characters, and count lines.
+    """Delete from `text` the `repeated_runs` that are no chance repeats, and count their lines.
+
+    Those are runs of at least `min_chars` characters and, however short, runs that hold all of a
+    document's non-blank lines and lines of several words that stand in `min_documents` or more.
 
-    So blank and short lines go only as part of a longer repeat, and the first occurrence of a line
-    always stays. Every row is kept with its other columns; a later copy of a document is left
-    empty. Null and empty texts stay as they are. Rows with the same id and text are one document,
-    and get the same result. The count replaces any column named `counter`.
+    So blank lines go only as part of a longer repeat, and the first occurrence of a line always
+    stays. Every row is kept with its other columns; a later copy of a document is left empty. Null
+    and empty texts stay as they are. Rows with the same id and text are one document, and get the
+    same result. The count replaces any column named `counter`.
     """
     key, runs, rest = unused_name(), unused_name(), unused_name()
-    listed = repeated_runs(documents).groupBy(F.col("doc").alias(key))
-    listed = stage(listed.agg(F.collect_list(F.array("start", "end")).alias(runs)))
+    lines = _hashed_lines(documents, min_chars)
+    maximal = _maximal_runs(lines).withColumn("min_chars", F.lit(min_chars))
+    phrases = _stock_phrases(lines, min_documents).withColumn("min_chars", F.lit(0))
+    listed = maximal.unionByName(phrases).groupBy(F.col("doc").alias(key))
+    listed = stage(listed.agg(F.collect_list(F.array("start", "end", "min_chars")).alias(runs)))
     joined = documents.withColumn(key, document_key()).join(listed, key, "left")
 
     def delete(texts: pa.Array, their_runs: pa.Array) -> list:
         pairs = zip(texts.to_pylist(), their_runs.to_pylist())
-        return list(zip(*(_delete_runs(text, found or [], min_chars) for text, found in pairs)))
+        return list(zip(*(_delete_runs(text, found or []) for text, found in pairs)))
 
     affected = F.when(F.isnotnull(runs), whole_text()).otherwise("")
     cut = annotate(joined, [affected, F.col(runs)], delete, f"{rest} string, {counter} bigint")
@@ -57,25 +67,49 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_lines(documents.select("doc_id", "text"))
 
 
-def _repeated_lines(documents: DataFrame) -> DataFrame:
-    """The `doc`, `line` number and id, as `symbol`, of each line that occurs more than once."""
+def _hashed_lines(documents: DataFrame, min_chars: int = 0) -> DataFrame:
+    """Each line's `doc`, `line` number and hash, and whether it is a phrase below `min_chars`."""
     numbered = F.posexplode(F.split(whole_text(), "\n")).alias("line", "content")
     halves = [F.xxhash64(F.lit(half), "content").alias(half) for half in ("high", "low")]
+    is_short_phrase = (F.length("content") < min_chars) & F.col("content").rlike(_PHRASE)
     lines = documents.select(document_key().alias("doc"), numbered)
-    lines = stage(lines.select("doc", "line", *halves))
+    return stage(lines.select("doc", "line", *halves, is_short_phrase.alias("is_short_phrase")))
+
+
+def _maximal_runs(lines: DataFrame) -> DataFrame:
+    factors = longest_previous_factors(suffix_array(_repeated_lines(lines)))
+    end = (F.col("line") + F.col("length")).alias("end")
+    return factors.groupBy("doc", end).agg(F.min("line").alias("start"))
+
+
+def _stock_phrases(lines: DataFrame, min_documents: int) -> DataFrame:
+    """As runs of one line, the later copies of short phrases that so many documents share."""
+    phrases, place = lines.where("is_short_phrase"), F.struct("doc", "line")
+    counted = phrases.groupBy("high", "low").agg(
+        F.count_distinct("doc").alias("documents"), F.min(place).alias("first")
+    )
+    shared = stage(counted.where(F.col("documents") >= min_documents))
+    copies = phrases.join(shared, ["high", "low"]).where(place != F.col("first"))
+    return copies.selectExpr("doc", "line AS start", "line + 1 AS end")
+
+
+def _repeated_lines(lines: DataFrame) -> DataFrame:
+    """The `doc`, `line` number and id, as `symbol`, of each line that occurs more than once."""
     repeated = lines.groupBy("high", "low").count().where(F.col("count") > 1)
     ids = stage(repeated.withColumn("symbol", F.monotonically_increasing_id()))
     symbols = lines.join(ids, ["high", "low"]).select("doc", "line", "symbol")
     return symbols.repartition("doc").distinct()
 
 
-def _delete_runs(text: str, runs: list[list[int]], min_chars: int) -> tuple[str | None, int]:
+def _delete_runs(text: str, runs: list[list[int]]) -> tuple[str | None, int]:
     """The remaining text, or None if it is unchanged, and the number of deleted lines."""
     lines = text.split("\n")
     chars_before = [0, *accumulate(map(len, lines))]
     stays, done = [True] * len(lines), 0
-    for start, end in sorted(runs):
-        if chars_before[end] - chars_before[start] >= min_chars:
+    filled = [number for number, line in enumerate(lines) if line.strip()]
+    for start, end, min_chars in sorted(runs):
+        is_whole = bool(filled) and start <= filled[0] and filled[-1] < end
+        if end > done and (is_whole or chars_before[end] - chars_before[start] >= min_chars):
             start, done = max(start, done), end
             stays[start:end] = [False] * (end - start)
     removed = stays.count(False)
