@@ -1,10 +1,13 @@
 import itertools
+import random
+import string
 import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from tests.llm.corpora import by_id, documents, odd_documents, odd_rows, prose
 from tidemark.llm import language
 from tidemark.llm.arrays import bounds_of
@@ -88,6 +91,20 @@ def test_unknown_script_gets_the_commonest_language_without_confidence(spark, mo
     assert (row.lang_pred, row.score) == ("aa", 0.0)
 
 
+@pytest.mark.parametrize("known", [["aa"], ["aa", "bb"]])
+def test_gibberish_and_unknown_languages_in_a_known_script_are_dropped(spark, known):
+    # The gibberish and the unknown language are made up for the test.
+    rng = random.Random(0)
+    gibberish = " ".join("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(40))
+    shuffled = " ".join("".join(rng.sample(word, len(word))) for word in prose(60, 80).split())
+    unknown = prose(61, 60, ("wy", "cz", "prze", "nie", "go", "dla", "ski"))
+    texts = [gibberish, shuffled, unknown, prose(62, 40), "kalo", f"{prose(63, 60)} {gibberish}"]
+    rows = [(-1, prose(n, 200, SYLLABLES[lang]), lang) for lang in known for n in range(8)]
+    rows += [(number, text, None) for number, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(by_id(keep_known_languages(spark, table, ""))) == [-1, 3, 4, 5]
+
+
 def test_odd_rows(spark, model):
     result = identify_languages(odd_documents(spark, "score", "spans"), model).collect()
     assert len(result) == len(odd_rows())

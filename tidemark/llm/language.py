@@ -2,7 +2,8 @@
 
 A word is a run of letters of one script, with their accents and vowel signs. The script narrows the
 candidate languages, the word's character n-grams score those that remain, and the Viterbi algorithm
-labels all words of a text at once, paying a penalty wherever the language switches.
+labels all words of a text at once, paying a penalty wherever the language switches. The best of
+the known languages may still be a bad one, so it must also beat a background of unordered letters.
 """
 
 import unicodedata
@@ -74,6 +75,10 @@ _SMOOTHING = 0.01
 # In nats: the most that one name or loan word can count against a candidate.
 _MAX_WORD_EVIDENCE = 10.0
 _NOT_A_CANDIDATE = -1e4
+# How a letter's probability is mixed from those after no, one and two letters.
+_CONTEXT_WEIGHTS = (0.1, 0.3, 0.6)
+# In nats: the odds of a known language before any evidence, which keep one odd word from deciding.
+_KNOWN_LANGUAGE_ODDS = 5.0
 # How a long text is cut up to be labelled in fewer steps. These affect cost, never the result.
 _STRETCH_WORDS = 256
 _MAX_STRETCHES = 64
@@ -121,7 +126,8 @@ def identify_languages(
     """Add `lang_pred`, `score` and `spans` (`start`, `end`, `lang`; in code points) to each row.
 
     `lang_pred` is the language of most letters, and `score` the share of letters in it, weighted
-    by how sure its spans are. Ties go to the more common language, and so does text in a script
+    by how sure its spans are and by how well they fit it at all, so that gibberish and unknown
+    languages score near 0. Ties go to the more common language, and so does text in a script
     that no language uses, with score 0. Null text, text without letters and all texts under an
     empty model are `und`, with score 0 and no spans. Texts are read whole and every row is kept.
     The new names start with `prefix`, and replace columns of the same name.
@@ -277,6 +283,43 @@ def _word_scores(words: _LetterRuns, model: LanguageModel) -> np.ndarray:
     return scores * is_candidate.any(axis=1, keepdims=True)
 
 
+def _word_fits(words: _LetterRuns, model: LanguageModel) -> np.ndarray:
+    """Log-likelihoods by distinct word and language, relative to the background.
+
+    A language predicts each letter from those before it. The background draws letters one by one,
+    as often as all languages together use them.
+    """
+    floor = np.float32(_SMOOTHING / _BUCKETS)
+    orders = (
+        np.maximum(np.exp(model.ngram_log_probabilities.take(buckets, axis=0)) - floor, 0) * _ORDERS
+        for buckets in words.ngram_buckets()
+    )
+    shares = next(orders)
+    background = shares.mean(axis=1, keepdims=True) + 1 / _BUCKETS
+    predicted = _CONTEXT_WEIGHTS[0] * shares + floor
+    firsts, word_ends = words.ngram_bounds[:-1], shares[-1]
+    for weight, longer in zip(_CONTEXT_WEIGHTS[1:], orders):
+        contexts = np.roll(shares, 1, axis=0)
+        contexts[firsts] = word_ends
+        # An n-gram is no commoner than its parts, whatever else shares its bucket.
+        shares = np.minimum(longer, np.minimum(shares, contexts))
+        predicted += weight * shares / (contexts + floor)
+    fits = np.add.reduceat(np.log(predicted / background), firsts)
+    return np.maximum(fits, -_MAX_WORD_EVIDENCE)
+
+
+def _plausibility(
+    words: _LetterRuns, labels: np.ndarray, model: LanguageModel, switch_penalty: float
+) -> np.ndarray:
+    """For each word, the probability that its passage is as labelled and not of the background."""
+    fits = _word_fits(words, model).ravel()
+    indices = words.indices.astype(np.int64) * len(model.languages) + labels
+    choices = np.column_stack([fits, np.zeros_like(fits)])
+    passages = run_bounds(best_labels(choices, indices, words.bounds, switch_penalty), words.bounds)
+    log_odds = np.add.reduceat(fits[indices], passages[:-1], dtype=float) + _KNOWN_LANGUAGE_ODDS
+    return np.repeat((1 + np.tanh(log_odds / 2)) / 2, np.diff(passages))
+
+
 def _identify(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> tuple:
     words = _LetterRuns(texts)
     if not model.languages or not len(words.indices):
@@ -291,10 +334,16 @@ def _identify(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> t
     odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
     certainty = odds[np.arange(len(firsts)), span_labels] / odds.sum(axis=1)
     is_known = model.writes_script.any(axis=1)[words.scripts][words.indices]
-    sure_letters = certainty * np.add.reduceat(words.lengths * is_known, firsts)
+    known_letters = words.lengths * is_known
+    plausible_letters = known_letters * _plausibility(words, labels, model, switch_penalty)
+
+    def votes(weights: np.ndarray) -> np.ndarray:
+        totals = np.zeros((len(texts), len(model.languages)))
+        np.add.at(totals, (span_texts, span_labels), certainty * np.add.reduceat(weights, firsts))
+        return totals
 
-    votes = np.zeros((len(texts), len(model.languages)))
-    np.add.at(votes, (span_texts, span_labels), sure_letters)
+    winners = votes(known_letters).argmax(axis=1)
+    sure_letters = votes(plausible_letters)[np.arange(len(texts)), winners]
     letters = np.bincount(span_texts, np.add.reduceat(words.lengths, firsts), len(texts))
     names = pa.array([*model.languages, UNDETERMINED])
     spans = pa.StructArray.from_arrays(
@@ -302,7 +351,7 @@ def _identify(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> t
         ["start", "end", "lang"],
     )
     return (
-        names.take(np.where(letters > 0, votes.argmax(axis=1), len(model.languages))),
-        np.minimum(votes.max(axis=1) / np.maximum(letters, 1), 1.0),
+        names.take(np.where(letters > 0, winners, len(model.languages))),
+        np.minimum(sure_letters / np.maximum(letters, 1), 1.0),
         list_array(spans, span_bounds),
     )
