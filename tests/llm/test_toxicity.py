@@ -53,6 +53,25 @@ def test_no_word_is_joined_across_texts(model):
     assert restore(pa.array(texts), model.character_costs).to_pylist() == texts
 
 
+def test_an_insult_stays_whole_anywhere_in_long_spaced_out_text(model):
+    texts = [" ".join(("kalo" * 40)[:length] + "stupid") for length in range(56, 136)]
+    restored = restore(pa.array(texts), model.character_costs).to_pylist()
+    assert [text[-6:] for text in restored] == ["stupid"] * len(texts)
+
+
+@pytest.mark.parametrize("length", [1, 7, 128])
+def test_parts_are_read_as_the_whole_segment_is(model, monkeypatch, length):
+    rng = random.Random(0)
+    texts = [" ".join(prose(n, 60).replace(" ", "")) for n in range(5)]
+    texts += ["".join(rng.choices("idotl10*-.", k=400)) for _ in range(5)]
+    texts += ["l" + "o" * 700 + "ser", "1" * 300 + "d10t", "", "f00l"]
+    monkeypatch.setattr(deobfuscation, "_LATTICE_LENGTH", 10_000)
+    whole = restore(pa.array(texts), model.character_costs)
+    monkeypatch.setattr(deobfuscation, "_LATTICE_LENGTH", length)
+    monkeypatch.setattr(deobfuscation, "_DECODED_AT_ONCE", 300)
+    assert restore(pa.array(texts), model.character_costs) == whole
+
+
 def test_viterbi_finds_the_cheapest_of_all_readings(model):
     def cost(reading):
         total = deobfuscation._SUBSTITUTION_COST * sum(map(str.isupper, reading))

@@ -7,6 +7,8 @@ are in nats. The distinct segments of a batch are decoded together, one position
 """
 
 import unicodedata
+from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +53,7 @@ _SPACED_OUT_COST = -3.0
 _DOUBTFUL_GAP_COST = 10.0
 # Punctuation around a segment that is never part of a disguise.
 _TRIMMED = ".,;:?\"')[]{}"
-# Longer segments are decoded in parts of this many characters, which bounds the number of steps.
+# Longer segments advance in parts of this many characters. That affects cost, never the result.
 _LATTICE_LENGTH = 128
 # Characters; each takes up to 200 bytes while its paths are kept.
 _DECODED_AT_ONCE = 1 << 18
@@ -161,11 +163,10 @@ def _segments(texts: pa.Array, character_costs: np.ndarray) -> Words:
 
 def _decode(points: np.ndarray, bounds: np.ndarray, character_costs: np.ndarray) -> np.ndarray:
     """What each character is read as on the cheapest path through its segment."""
-    lattices = np.append(np.flatnonzero(places(bounds) % _LATTICE_LENGTH == 0), len(points))
-    read = np.empty_like(points)
-    for part in slices(binary_array(points, lattices), _DECODED_AT_ONCE * points.itemsize):
-        start, end = lattices[part.start], lattices[part.stop]
-        own_bounds = lattices[part.start : part.stop + 1] - start
+    read, bounds = np.empty_like(points), bounds[np.append(True, np.diff(bounds) > 0)]
+    for part in slices(binary_array(points, bounds), _DECODED_AT_ONCE * points.itemsize):
+        start, end = bounds[part.start], bounds[part.stop]
+        own_bounds = bounds[part.start : part.stop + 1] - start
         read[start:end] = _viterbi(points[start:end], own_bounds, character_costs)
     return read
 
@@ -179,34 +180,95 @@ def _viterbi(points: np.ndarray, bounds: np.ndarray, character_costs: np.ndarray
     # What has no letter at all, such as a number, is no disguised word.
     is_open = np.logical_or.reduceat([has_choice, symbols[indices, 1] > 0], bounds[:-1], 1).all(0)
 
-    # One entry per path: its next position, the end of its lattice, its last symbols and its cost.
-    at, end = bounds[:-1][is_open], bounds[1:][is_open]
-    state, cost = np.zeros(len(at), np.int64), np.zeros(len(at))
-    alive, steps = np.arange(len(at)), []
-    while len(at):
-        arc_costs = costs[indices[at]]
-        arc_costs[:, 0] = drop_costs[at]
-        path, arc = np.nonzero(np.isfinite(arc_costs))
-        at, end, state = at[path], end[path], state[path]
-        symbol = symbols[indices[at], arc]
-        gram = state << _SYMBOL_BITS | symbol
-        cost = cost[path] + arc_costs[path, arc] + character_costs[gram] * (arc > 0)
-        state = np.where(arc > 0, gram % (1 << _STATE_BITS) * (symbol > 0), state)
-        is_last = at + 1 == end
-        cost += character_costs[state << _SYMBOL_BITS] * is_last
-        best = _cheapest_by_key(at << _STATE_BITS | state * ~is_last, cost)
-        steps.append((at[best], arc[best], alive[path[best]], np.flatnonzero(is_last[best])))
-        alive = np.flatnonzero(~is_last[best])
-        at, end, state, cost = (values[best[alive]] for values in (at + 1, end, state, cost))
-
-    chosen, followed = np.ones(len(points), np.int64), np.empty(0, np.int64)
-    for at, arc, came_from, finished in reversed(steps):
-        followed = np.concatenate([followed, finished])
-        chosen[at[followed]] = arc[followed]
-        followed = came_from[followed]
+    def advance(at: np.ndarray, state: np.ndarray, cost: np.ndarray) -> tuple:
+        """The steps of paths through their parts, and the paths that go on into a next part."""
+        # One entry per path: its next position, the end of its segment, its last symbols, its cost.
+        end = bounds[np.searchsorted(bounds, at, "right")]
+        alive, steps = np.arange(len(at)), []
+        while len(at) and len(steps) < _LATTICE_LENGTH:
+            arc_costs = costs[indices[at]]
+            arc_costs[:, 0] = drop_costs[at]
+            path, arc = np.nonzero(np.isfinite(arc_costs))
+            at, end, state = at[path], end[path], state[path]
+            symbol = symbols[indices[at], arc]
+            gram = state << _SYMBOL_BITS | symbol
+            cost = cost[path] + arc_costs[path, arc] + character_costs[gram] * (arc > 0)
+            state = np.where(arc > 0, gram % (1 << _STATE_BITS) * (symbol > 0), state)
+            is_last = at + 1 == end
+            cost += character_costs[state << _SYMBOL_BITS] * is_last
+            best = _cheapest_by_key(at << _STATE_BITS | state * ~is_last, cost)
+            steps.append((at[best], arc[best], alive[path[best]], np.flatnonzero(is_last[best])))
+            alive = np.flatnonzero(~is_last[best])
+            at, end, state, cost = (values[best[alive]] for values in (at + 1, end, state, cost))
+        return steps, alive, at, state, cost
+
+    place = places(bounds)
+    starts = np.flatnonzero((place % _LATTICE_LENGTH == 0) & np.repeat(is_open, np.diff(bounds)))
+    entering = _entering_paths(starts, place[starts] > 0, advance, character_costs)
+
+    # From the back, since the state in which a part is entered picks the path of the one before.
+    chosen, entered_in = np.ones(len(points), np.int8), np.zeros(len(points), np.int32)
+    batches = run_bounds(entering[0] // _DECODED_AT_ONCE, np.array([0]))
+    for first, last in reversed(list(pairwise(batches))):
+        at, origin, cost = (values[first:last] for values in entering)
+        steps, *leaving, _ = advance(at, origin, cost)
+        for number, (at, _, came_from, finished) in enumerate(steps):
+            origin = origin[came_from]
+            entered_in[at[finished] - number] = origin[finished]
+        continued = []
+        for path, cut, state in zip(*(values[::-1].tolist() for values in leaving)):
+            if entered_in[cut] == state:
+                entered_in[cut - _LATTICE_LENGTH] = origin[path]
+                continued.append(path)
+        followed = np.array(continued, np.int64)
+        for at, arc, came_from, finished in reversed(steps):
+            followed = np.concatenate([followed, finished])
+            chosen[at[followed]] = arc[followed]
+            followed = came_from[followed]
     return readings[indices, chosen]
 
 
+def _entering_paths(
+    starts: np.ndarray, is_cut: np.ndarray, advance: Callable, character_costs: np.ndarray
+) -> list[np.ndarray]:
+    """Position, state and cost of the paths that reach each part from the start of its segment.
+
+    All parts first advance as if each began a segment. Each hands its paths to the next, which runs
+    again if they are not those that it had. That is exact, and soon over, as states forget.
+    """
+    fresh = [(0, 0.0)]
+    entering = dict.fromkeys(starts[is_cut].tolist(), fresh)
+    # A state bears on the next few symbols only, so a path that lags by more cannot catch up.
+    max_lag = (_ORDER - 1) * float(character_costs.max())
+
+    def paths_into(parts: list[int]) -> list[np.ndarray]:
+        paths = [(start, *path) for start in parts for path in entering.get(start, fresh)]
+        table = np.array(paths, "i8, i8, f8")
+        return [table[name] for name in table.dtype.names]
+
+    pending = [cut - _LATTICE_LENGTH for cut in entering]
+    at_once = _DECODED_AT_ONCE // _LATTICE_LENGTH
+    for first in range(0, len(pending), at_once):
+        parts = pending[first : first + at_once]
+        own = set(parts)
+        while parts:
+            *_, at, state, cost = advance(*paths_into(parts))
+            parts = []
+            for start, end in pairwise(run_bounds(at, np.array([0]))):
+                cut, lags = int(at[start]), cost[start:end] - cost[start:end].min()
+                arrived = zip(state[start:end].tolist(), lags.tolist())
+                paths = [path for path in arrived if path[1] <= max_lag]
+                if paths != entering[cut] and cut in own:
+                    parts.append(cut)
+                entering[cut] = paths
+
+    openings = starts[~is_cut]
+    opening = openings, np.zeros_like(openings), np.zeros(len(openings))
+    columns = [np.concatenate(pair) for pair in zip(opening, paths_into(list(entering)))]
+    order = np.argsort(columns[0], kind="stable")
+    return [column[order] for column in columns]
+
+
 def _cheapest_by_key(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """For each distinct key, the place of its first cheapest entry."""
     order = np.argsort(keys, kind="stable")
