@@ -1,6 +1,7 @@
 """Comparing results regardless of row order, with repeats counted."""
 
 import tomllib
+import uuid
 from collections import Counter
 from pathlib import Path
 
@@ -45,6 +46,20 @@ def rows_scanned(collected):
     return below(collected._jdf.queryExecution().executedPlan())
 
 
+def tasks_run(spark, work):
+    """How many tasks the Spark jobs of `work()` had."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(stage.numTasks for stage in stages if stage)
+
+
 def assert_same_rows(result, expected, ignore=()):
     """`expected` are dicts that have at least the columns of the DataFrame `result`."""
     columns = [name for name in result.columns if name not in ignore]
