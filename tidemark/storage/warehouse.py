@@ -327,6 +327,8 @@ class Run:
             def convert(files: FileFormat) -> None:
                 path = versions.make_folder(self.version, f"{parent}/files=for-{files}")
                 own = reader(spark, PARQUET, resource.stored_schema).load(path)
+                if files.name == CSV:
+                    own = _spread_accounts(own)
                 ordered = own.sortWithinPartitions("account_id", *by_date, "row_id")
                 self._write_files(resource, ordered, files)
                 versions.discard(self.version, f"{parent}/files=for-{files}")
@@ -394,6 +396,17 @@ def formats_of(feeds: DataFrame) -> list[FileFormat]:
     return [FileFormat(*pair) for pair in feeds.select(*PLACEMENT).distinct().collect()]
 
 
+def _spread_accounts(rows: DataFrame) -> DataFrame:
+    """Share the accounts in range-partitioned files out over all cores, keeping their order.
+
+    Creating an account's own folder and file takes far longer than writing a few rows to it, so a
+    task's share cannot go by bytes. An account is split only where it already was.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    sourced = rows.withColumn("source", F.col("_metadata.file_name"))
+    return sourced.repartitionByRange(tasks, "account_id", "source").drop("source")
+
+
 def _faultless(rows: DataFrame) -> DataFrame:
     """Drop the `fault` column, if there is one, failing the job on a row in which it is set."""
     if "fault" not in rows.columns:
