@@ -5,14 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.folders import day
 from tidemark import CONTACTS, PO_LINES, Tables, Warehouse
 from tidemark.analytics.spend import top_vendors
 from tidemark.analytics.vehicles import po_lines_with_vehicle
 from tidemark.jobs.refresh import measure_stored
+from tidemark.jobs.repair import replace_window_sorted
 from tidemark.jobs.scheduled import plan_selected
 from tidemark.plans.windows import is_feed_of
 from tidemark.session import stage
 from tidemark.sources.pulls import chosen_pages, of_latest_pulls, read_pulls, walk
+from tidemark.storage.warehouse import Run
 
 
 @pytest.fixture
@@ -59,6 +62,22 @@ def test_stored_rows_are_measured_from_two_columns(tables, executed_plan):
     assert "BroadcastHashJoin" in plan
 
 
+def test_a_backfill_is_not_joined_again_once_it_is_merged(
+    spark, folder, monkeypatch, like_a_cluster, executed_plan
+):
+    def spy(run, resource, rows, formats):
+        plans.append(executed_plan(rows))
+        write(run, resource, rows, formats)
+
+    plans, write = [], Run.write
+    monkeypatch.setattr(Run, "write", spy)
+    folder.store(1, PO_LINES, [{"vin": f"old{n}", "last_change_date": day(n)} for n in (1, 3)])
+    folder.page(1, PO_LINES, 1, [{"vin": "new", "last_change_date": day(2)}])
+    rows = replace_window_sorted(spark, folder.write()).select("position", "vin").collect()
+    assert sorted(rows) == [(1, "old1"), (2, "new")]
+    assert "Union" in plans[0] and "Join" not in plans[0].split("Union")[0]
+
+
 def test_lines_are_not_shuffled_to_meet_a_small_vehicle_table(spark, tables, executed_plan):
     plan = executed_plan(po_lines_with_vehicle(spark, tables.folder))
     assert "hashpartitioning" not in plan

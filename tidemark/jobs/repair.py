@@ -135,17 +135,23 @@ def backfill(resource: Resource, responses: DataFrame, warehouse: Warehouse) ->
     distinct = distinct_records(dated, resource, ["account_id"])
     fresh = checkpoint(distinct.withColumnRenamed("first_seen", "row_id").drop("copies"))
     windows = stage(fresh.groupBy("account_id").agg(F.min(date).alias("window_start")))
-    windowed = warehouse.read(resource).join(windows, "account_id", "left")
-    merged = replace_window(windowed, fresh, resource.watermark, "window_start")
+    stored = warehouse.read(resource)
+
+    def merged(facts: DataFrame, *carried: str) -> DataFrame:
+        """The new tables. Stored rows are joined once, as each join may have to shuffle them."""
+        known = facts.select("account_id", "window_start", *carried)
+        new = fresh.join(known.drop("window_start"), "account_id") if carried else fresh
+        windowed = stored.join(known, "account_id", "left")
+        return replace_window(windowed, new, resource.watermark, "window_start")
 
     own_runs = inherited_runs(resource, warehouse, PARQUET).where(F.col("prior_format") == PARQUET)
     names = {"resource": F.lit(resource.name), "output_format": F.lit(PARQUET)}
-    tables = warehouse.locate(measure_tables(merged, resource).withColumns(names))
+    tables = warehouse.locate(measure_tables(merged(windows), resource).withColumns(names))
     codec = F.coalesce(F.get("segments", 0)["codec"], F.lit(DEFAULT_CODEC))
     changed = windows.join(own_runs, "account_id", "left")
     tables = tables.withColumn("compression", codec).join(changed, "account_id", "left")
     tables = stage(run.written(replaced_whole(tables)))
-    placed = merged.join(tables.select("account_id", *PLACEMENT), "account_id")
+    placed = merged(tables, *PLACEMENT)
     run.write(resource, placed.withColumn("first_row_id", F.lit(1)), formats_of(tables))
     run.commit(tables)
 
