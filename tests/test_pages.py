@@ -3,6 +3,7 @@
 import json
 import sys
 from datetime import UTC, datetime
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -11,10 +12,12 @@ from tests.folders import page_body
 from tests.odd_folder import BAD_VALUES, BROKEN_BODIES, ODD_GOOD_BODIES
 from tidemark import Tables
 from tidemark.audits.landing import bad_value_quarantine, page_envelope_scan, pull_completeness
+from tidemark.functions.records import pack
+from tidemark.functions.strict import JSON_TYPING
 from tidemark.functions.text import WHITE_SPACE
 from tidemark.resources import ODOMETER, PO_LINES
 from tidemark.schema import Field, Resource
-from tidemark.sources.pages import decode_pages, page_records
+from tidemark.sources.pages import decode_pages, open_envelopes, page_records, untyped_items
 
 THINGS = Resource(
     "things",
@@ -77,6 +80,33 @@ def test_each_bad_value_spoils_its_page_and_is_named(spark):
     assert found == [("bad_value", [[], [field]]) for field, _ in cases]
 
 
+def test_a_usual_page_is_typed_without_taking_its_variant_apart(spark, monkeypatch):
+    def without_document(responses):
+        return open_envelopes(responses).withColumn("document", F.parse_json(F.lit("[]")))
+
+    monkeypatch.setattr("tidemark.sources.pages.open_envelopes", without_document)
+    item = {"aString": " 007 ", "aBigint": 7, "aDouble": "1.5", "aTimestamp": "2024-02-29"}
+    (record,) = rows_of(page_records(decode(spark, [page_body([item])]), THINGS))
+    typed = [record[f"a_{name}"] for name in ("string", "bigint", "double", "timestamp")]
+    assert typed == ["007", 7, 1.5, datetime(2024, 2, 29, tzinfo=UTC)]
+
+
+def test_items_are_the_same_from_the_text_as_from_the_variant(spark):
+    texts = ["".join(some) for some in product(':"\\ ~5\xa0', repeat=3)]
+    odd = [value for values in BAD_VALUES.values() for value in values]
+    odd += [value for item, _ in GOOD_ITEMS for value in item.values()]
+    spelled = [*map(json.dumps, odd), "-0", "-0.0", "-0e0", "1e400", "1.10", r'"\ud800"', '"é"']
+    keys = [*THINGS.columns, *map(THINGS.wire_name, THINGS.columns), r"\u0061String", "a:"]
+    members = [f'"{key}":\n{value}' for key, value in product(keys, spelled)]
+    members += [f'"aString":{json.dumps(text)},"aBigint":1' for text in texts]
+    twice = product(keys, *[["null", "5", '"5"']] * 2)
+    members += [f'"{key}":{first},"{key}" : {last}' for key, first, last in twice]
+    pages = decode(spark, [page_body(["@"]).replace('"@"', f"{{{each}}}") for each in members])
+    from_variant = pack(untyped_items([THINGS]), [THINGS], JSON_TYPING)
+    for body, *both in pages.select("body", F.to_json("items"), F.to_json(from_variant)).collect():
+        assert both[0] is not None and both[0] == both[1], body
+
+
 def test_envelopes(spark):
     pages = decode(spark, BROKEN_BODIES + ODD_GOOD_BODIES).sort("id")
     verdicts = [row.verdict for row in pages.select("verdict").collect()]

@@ -62,6 +62,19 @@ def test_stored_rows_are_measured_from_two_columns(tables, executed_plan):
     assert "BroadcastHashJoin" in plan
 
 
+def test_stored_rows_are_counted_before_anything_is_sorted(tables, executed_plan):
+    warehouse = Warehouse.on_top_of(tables)
+    feeds = plan_selected(tables, warehouse, is_feed_of(PO_LINES, "parquet"))
+    plan = executed_plan(measure_stored(feeds, [PO_LINES], warehouse))
+    assert re.findall(r"\w+Aggregate", plan.split("Join")[0])[-1] == "HashAggregate"
+
+
+def test_only_narrow_rows_are_handled_in_one_generated_method(tables, executed_plan):
+    rows = tables.stored(PO_LINES).where("cost > 0")
+    assert "*(1) Filter" not in executed_plan(rows)
+    assert "*(1) Filter" in executed_plan(rows.select("account_id", "cost"))
+
+
 def test_a_backfill_is_not_joined_again_once_it_is_merged(
     spark, folder, monkeypatch, like_a_cluster, executed_plan
 ):

@@ -14,7 +14,7 @@ from collections.abc import Callable, Collection, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.functions.strict import CSV_TYPING, Typing
+from tidemark.functions.strict import CSV_TYPING, PLAIN_TYPES, Typing, with_texts_padded
 from tidemark.schema import Field, Resource
 
 type Resources = Collection[Resource]
@@ -51,11 +51,40 @@ def raw_items(document: str, path: str, resources: Resources) -> Column:
         def lookup(field: Field) -> str:
             return f"coalesce({', '.join(f'item.`{key}`' for key in keys[field.name])})"
 
-        return f"transform({objects}, item -> {_by_rule(resource, resources, lookup, 'variant')})"
+        raw = _by_rule(resource, resources, lookup, lambda _: "variant")
+        return f"transform({objects}, item -> {raw})"
 
     return by_resource(resources, items)
 
 
+def plain_items(body: str, resources: Resources) -> Column:
+    """Like `raw_items` for `PLAIN_TYPING`, read straight from a column of valid JSON texts.
+
+    Null if an integer is not given as one, or if a field comes by its declared name, for here a
+    wire name that is null cannot be told from one that is absent.
+    """
+
+    def items(resource: Resource) -> str:
+        keys = {field: resource.wire_name(field.name) for field in resource.fields}
+        declared = [field.name for field, key in keys.items() if key != field.name]
+        types = dict.fromkeys(declared, "string")
+        types |= {key: raw_type(field.rule) for field, key in keys.items()}
+        members = ", ".join(f"`{key}`: {type_name}" for key, type_name in types.items())
+        schema = f"items array<struct<{members}>>, _refused string"
+        page = f"from_json({padded}, '{schema}', map('columnNameOfCorruptRecord', '_refused'))"
+        by_declared_name = ", ".join(["NULL", *(f"item.`{name}`" for name in declared)])
+        by_wire_names = f"forall(page.items, item -> coalesce({by_declared_name}) IS NULL)"
+        plain = f"filter(array({page}), page -> page._refused IS NULL AND {by_wire_names})"
+        raw = _by_rule(resource, resources, lambda field: f"item.`{keys[field]}`", raw_type)
+        return f"transform(get({plain}, 0).items, item -> {raw})"
+
+    def raw_type(rule: str) -> str:
+        return PLAIN_TYPES.get(rule, "variant")
+
+    padded = with_texts_padded(body)
+    return by_resource(resources, items)
+
+
 def pack(raw_records: Column, resources: Resources, typing: Typing) -> Column:
     """Type an array of raw records, such as `raw_items`, into an array of packed ones."""
     rules = _rules(resources)
@@ -74,8 +103,8 @@ def pack(raw_records: Column, resources: Resources, typing: Typing) -> Column:
         return F.filter(field_names(resources, rule), is_bad)
 
     def packed(record: Column) -> Column:
-        bad_fields = F.concat(*(bad_names(record, rule) for rule in rules)).alias("bad_fields")
-        return F.struct(*(record[rule].alias(rule) for rule in rules), bad_fields)
+        names = F.flatten(F.array(*(bad_names(record, rule) for rule in rules)))
+        return F.struct(*(record[rule].alias(rule) for rule in rules), names.alias("bad_fields"))
 
     return F.transform(F.transform(raw_records, typed), packed)
 
@@ -87,7 +116,7 @@ def pack_csv_record(texts: str, resources: Resources) -> Column:
         def cell(field: Field) -> str:
             return f"get({texts}, {resource.fields.index(field)})"
 
-        return _by_rule(resource, resources, cell, "string")
+        return _by_rule(resource, resources, cell, lambda _: "string")
 
     return pack(F.array(by_resource(resources, record)), resources, CSV_TYPING)[0]
 
@@ -110,10 +139,13 @@ def _rules(resources: Resources) -> dict[str, Field]:
 
 
 def _by_rule(
-    resource: Resource, resources: Resources, value: Callable[[Field], str], value_type: str
+    resource: Resource,
+    resources: Resources,
+    value: Callable[[Field], str],
+    value_type: Callable[[str], str],
 ) -> str:
     arrays = (
-        f"{_array(map(value, resource.fields_with(rule)), value_type)} AS {rule}"
+        f"{_array(map(value, resource.fields_with(rule)), value_type(rule))} AS {rule}"
         for rule in _rules(resources)
     )
     return f"struct({', '.join(arrays)})"

@@ -21,6 +21,9 @@ TEXT_FORMS = {
     "timestamp": r"(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)?)?",
 }
 
+# By typing rule, the JSON type in which its values usually arrive. The other rules have several.
+PLAIN_TYPES = {"strings": "string", "timestamps": "string", "bigints": "bigint"}
+
 
 class Typing(NamedTuple):
     """How the raw values of one format are read for a field, and which of them count as given."""
@@ -76,6 +79,35 @@ def _json_is_given(raw: Column, field: Field) -> Column:
     return given & (strip(raw.cast("string")) != "") if field.blank_is_null else given
 
 
+def with_texts_padded(json_text: str) -> str:
+    """SQL that begins each string value with a space, which tells it from any other value's text.
+
+    A quote after a colon is not escaped. It either opens a value, which typing strips again, or
+    closes a string, after which white space means nothing.
+    """
+    return rf"""regexp_replace({json_text}, r':\s*+"', '$0 ')"""
+
+
+def _plain_value(raw: Column, field: Field) -> Column:
+    match field.rule:
+        case "strings":
+            # Most texts begin with a visible ASCII character, and so cannot be blank.
+            visible = F.when(raw.between(" !", " ~"), F.rtrim(F.ltrim(raw), F.lit(WHITE_SPACE)))
+            return visible.when(raw.startswith(" "), blank_to_null(raw))
+        case "timestamps":
+            return F.when(raw.isNotNull(), parse_text(raw, field.type, WHITE_SPACE))
+        case "bigints":
+            return raw
+        case _:
+            return _json_value(raw, field)
+
+
+def _plain_is_given(raw: Column, field: Field) -> Column:
+    if field.rule not in PLAIN_TYPES:
+        return _json_is_given(raw, field)
+    return ~raw.startswith(" ") if field.type == "string" else raw.isNotNull()
+
+
 def _csv_value(text: Column, field: Field) -> Column:
     match field.type:
         case "string":
@@ -94,5 +126,7 @@ def _flag(text: Column, yes: str, no: str) -> Column:
 JSON_TYPING = Typing(_json_value, _json_is_given)
 # Finds the same bad values, but saves the work of extracting text by leaving it empty.
 JSON_CHECKING = Typing(_json_value_without_text, _json_is_given)
+# Like `JSON_TYPING` for JSON `with_texts_padded`, but raw values have their `PLAIN_TYPES`, if any.
+PLAIN_TYPING = Typing(_plain_value, _plain_is_given)
 # Raw values are cells. An empty one is null, and text is taken as it stands.
 CSV_TYPING = Typing(_csv_value, lambda text, _: text != "")

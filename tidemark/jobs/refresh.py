@@ -160,17 +160,26 @@ def measure_stored(
     if not parts:
         return empty_table(plan.sparkSession, _MEASURES)
     stays = outside_window(F.col("date"), F.col("window_start"))
-    per_feed = reduce(DataFrame.union, parts).groupBy(*_FEED)
-    return per_feed.agg(
-        F.count_if(stays).alias("kept_rows"),
+    # Spark sorts all rows to aggregate a text, but not to group by one.
+    alike = (
+        reduce(DataFrame.union, parts)
+        .groupBy(*_FEED, "stored_rows", "fault", stays.alias("stays"))
+        .agg(F.count("*").alias("rows"), F.max("date").alias("date"))
+    )
+    stays = F.col("stays")
+    return alike.groupBy(*_FEED).agg(
+        F.sum(F.when(stays, F.col("rows")).otherwise(0)).alias("kept_rows"),
         F.max(F.when(stays, F.col("date"))).alias("kept_watermark"),
-        table_fault(stays).alias("fault"),
+        table_fault(stays, F.sum("rows")).alias("fault"),
     )
 
 
-def table_fault(matters: Column) -> Column:
-    """Aggregates a table's inspected rows: the fault of one that `matters`, or a wrong count."""
-    found, published = F.count("*"), F.max("stored_rows")
+def table_fault(matters: Column, row_count: Column | None = None) -> Column:
+    """Aggregates a table's inspected rows: the fault of one that `matters`, or a wrong count.
+
+    Rows that each stand for several come with the aggregate that gives their `row_count`.
+    """
+    found, published = F.count("*") if row_count is None else row_count, F.max("stored_rows")
     miscount = F.format_string("%d rows instead of %d", found, published)
     return F.coalesce(F.min(F.when(matters, F.col("fault"))), F.when(found != published, miscount))
 

@@ -38,6 +38,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Pages compress so well that the usual minimum of 1 MB is about a second of parsing.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
+    # For wider rows Spark would fuse a stage into one method so large that it runs many times
+    # slower until the JVM has compiled it, which takes about as long as the stage itself.
+    "spark.sql.codegen.maxFields": "50",
     # CSV tables have a folder per account, and each would be listed by a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # No row is too late for the streams, so their state is never evicted. Keep it off the heap,
