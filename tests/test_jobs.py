@@ -226,6 +226,26 @@ def test_hundreds_of_empty_pulls_take_few_passes(spark, monkeypatch, rows_per_da
     assert len(passes) <= 4
 
 
+def test_every_pass_of_a_replay_reads_its_dates_by_column(spark, monkeypatch):
+    def spy(pulls, pieces):
+        files = pieces.select("account_id", "date").inputFiles()
+        passes.append(any("date" in spark.read.parquet(file).columns for file in files))
+        return replay_once(pulls, pieces)
+
+    passes, replay_once = [], replay._replay
+    table = [day(1, hours=hours) for hours in (1, 23, 36)]
+    dates = spark.createDataFrame(pa.table({"date": table}))
+    dates = dates.selectExpr("1L AS account_id", "bigint(NULL) AS pull_id", "date")
+    pulls = spark.sql(
+        f"SELECT 1L account_id, 1L pull_id, true accepted, TIMESTAMP '{table[-1]}' prior_watermark,"
+        " 1 lookback_days, timestamp(NULL) earliest_start"
+    )
+    monkeypatch.setattr(replay, "_replay", spy)
+    (step,) = rows_of(replay.replay_windows(pulls, dates))
+    assert (step["record_count"], step["watermark"]) == (1, table[0])
+    assert passes == [True, True]
+
+
 def test_an_episode_of_repairs_ends_after_thirty_days(spark, folder):
     dates = [day(1), day(31), day(61, microseconds=1), day(61, microseconds=1), day(200), day(201)]
     orders = [1, 2, 3, 4, 5, 5]

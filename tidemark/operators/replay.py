@@ -66,7 +66,8 @@ def replay_windows(pulls: DataFrame, dates: DataFrame) -> DataFrame:
     instants = ("prior_watermark", "earliest_start")
     pulls = pulls.withColumns({name: F.unix_micros(name) for name in instants})
     day, date = F.to_date("date").alias("day"), F.unix_micros("date").alias("date")
-    dates = checkpoint(dates.select("account_id", "pull_id", day, date))
+    # A checkpoint serialises row by row, which costs several times as much for rows this narrow.
+    dates = stage(dates.select("account_id", "pull_id", day, date))
     pieces = dates.withColumn("piece", F.lit(0))
     settled = []
     while True:
@@ -76,7 +77,7 @@ def replay_windows(pulls: DataFrame, dates: DataFrame) -> DataFrame:
         if unsettled.isEmpty():
             return reduce(DataFrame.union, settled).drop("exact")
         pulls = checkpoint(pulls.join(unsettled, "account_id", "left_semi"))
-        dates = checkpoint(dates.join(pulls, "account_id", "left_semi"))
+        dates = stage(dates.join(pulls, "account_id", "left_semi"))
         pieces = _cut_around_window_starts(dates, unsettled)
 
 
