@@ -1,12 +1,15 @@
 """How the CSV files of many accounts are shared out among tasks."""
 
 import csv
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from tidemark import Warehouse
 from tidemark.resources import ODOMETER
+from tidemark.schema import SCALAR_TYPES, Field, Resource
 from tidemark.storage.formats import CSV, NO_CODEC, FileFormat
+from tidemark.storage.versions import Versions
 
 
 def test_small_csv_tables_are_written_by_many_tasks_but_stay_in_one_file_each(spark, tmp_path):
@@ -23,3 +26,30 @@ def test_small_csv_tables_are_written_by_many_tasks_but_stay_in_one_file_each(sp
         assert found == list(range(account_id, 123, 41))
         tasks.add(file.name.split("-")[1])
     assert len(tasks) >= min(4, spark.sparkContext.defaultParallelism)
+
+
+def test_tasks_write_the_same_files_and_checksums_as_sparks_writer(spark, tmp_path, monkeypatch):
+    def written(name):
+        Warehouse(spark, tmp_path / name).begin().write(things, rows, [FileFormat(CSV, NO_CODEC)])
+        files = (tmp_path / name).rglob("account_id=*/*")
+        return sorted((file.parent.name, file.suffix, file.read_bytes()) for file in files)
+
+    fields = (*(Field(f"a_{name}", name) for name in SCALAR_TYPES), Field("last"))
+    things = Resource("things", "things", fields)
+    # Troublesome texts, made up for the test.
+    texts = [None, "", *map("".join, product('",\\\n\r\t é#\x00', repeat=3))]
+    rows = spark.createDataFrame(enumerate(texts), "row_id bigint, a_string string").selectExpr(
+        "*",
+        "row_id % 2 AS account_id",
+        "nullif(row_id, 3) AS a_bigint",
+        "pow(-3, row_id - 9) AS a_double",
+        "row_id % 3 = 0 AS a_boolean",
+        "timestamp_micros(row_id * -50000000000001) AS a_timestamp",
+        "a_string AS last",
+    )
+    with monkeypatch.context() as patch:
+        patch.delattr(FileFormat, "writer")
+        by_tasks = written("by tasks")
+    monkeypatch.setattr(Versions, "is_mounted", False)
+    assert [suffix for _, suffix, _ in by_tasks] == [".crc", ".csv"] * 2
+    assert by_tasks == written("by spark")

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tidemark.schema import Resource
 from tidemark.session import ship_code
 from tidemark.storage.formats import CODEC_SUFFIXES, CSV, CSV_ROWS_PER_FILE, csv_line
-from tidemark.storage.task_files import locate, new_file, write_file
+from tidemark.storage.task_files import locate, new_file, write_checksum, write_file
 
 # A `type` statement would not travel with the task functions to executors that lack the library.
 Batches = Iterator[pa.RecordBatch]
@@ -48,7 +48,9 @@ _READABLE_AS = {
 }
 
 
-def write_table_files(rows: DataFrame, resource: Resource, folder: Column) -> None:
+def write_table_files(
+    rows: DataFrame, resource: Resource, folder: Column, csv_checksums: bool = False
+) -> None:
     """Write the fields of each row to its `folder`, in its `output_format` and `compression`.
 
     Within a partition a folder's rows must be adjacent. Files are named after their partition, so
@@ -58,7 +60,8 @@ def write_table_files(rows: DataFrame, resource: Resource, folder: Column) -> No
     line = F.when(F.col("output_format") == CSV, csv_line(resource)).cast("binary")
     place = (folder.alias("folder"), "output_format", "compression", line.alias("line"))
     placed = rows.select(*place, F.expr(f"struct({', '.join(resource.columns)}) AS fields"))
-    placed.mapInArrow(_write_tables, "unused int").write.format("noop").mode("append").save()
+    write = partial(_write_tables, csv_checksums)
+    placed.mapInArrow(write, "unused int").write.format("noop").mode("append").save()
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -102,10 +105,10 @@ def read_texts(files: DataFrame) -> DataFrame:
     return texts.withColumn("value", F.col("value").cast("string"))
 
 
-def _write_tables(batches: Batches) -> Batches:
-    task = TaskContext.get().partitionId()
+def _write_tables(csv_checksums: bool, batches: Batches) -> Batches:
+    task, write_csv = TaskContext.get().partitionId(), partial(_write_csv, csv_checksums)
     for (folder, output_format, codec), own in groupby(_table_parts(batches), itemgetter(0)):
-        write = _write_csv if output_format == CSV else partial(_write_parquet, codec)
+        write = write_csv if output_format == CSV else partial(_write_parquet, codec)
         write(f"{folder}/part-{task:05d}", map(itemgetter(1), own))
     return iter(())
 
@@ -137,13 +140,16 @@ def _write_parquet(codec: str, stem: str, parts: Batches) -> None:
             writer.write_table(group)
 
 
-def _write_csv(stem: str, parts: Batches) -> None:
+def _write_csv(checksums: bool, stem: str, parts: Batches) -> None:
     first = next(parts)
     header = ",".join(field.name for field in first["fields"].type).encode()
     lines = (line for part in chain([first], parts) for line in part["line"].to_pylist())
     for number, line in enumerate(lines):
         own = chain([header, line], islice(lines, CSV_ROWS_PER_FILE - 1))
-        write_file(f"{stem}-c{number:03d}.csv", (each + b"\n" for each in own))
+        path = f"{stem}-c{number:03d}.csv"
+        write_file(path, (each + b"\n" for each in own))
+        if checksums:
+            write_checksum(path)
 
 
 def _list_folders(recursive: bool, batches: Batches) -> Batches:

@@ -1,5 +1,6 @@
 """Files that tasks must open or name themselves, on any file system that `pyarrow.fs` knows."""
 
+import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote, urlparse
@@ -7,6 +8,8 @@ from urllib.parse import quote, urlparse
 from pyarrow import NativeFile, fs
 from pyspark import TaskContext
 
+_BYTES_PER_CHECKSUM = 512
+
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and its own form of a path, which may look like a URI but is not encoded."""
@@ -38,3 +41,16 @@ def write_file(path: str, parts: Iterable[bytes]) -> int:
             file.write(part)
             count += 1
     return count
+
+
+def write_checksum(path: str) -> None:
+    """Give a file the `.crc` by which Spark notices later changes on a mounted file system."""
+    file_system, location = locate(path)
+    folder, _, name = path.rpartition("/")
+    with (
+        file_system.open_input_stream(location, compression=None, buffer_size=1 << 16) as file,
+        new_file(f"{folder}/.{name}.crc") as sums,
+    ):
+        sums.write(b"crc\0" + _BYTES_PER_CHECKSUM.to_bytes(4))
+        while chunk := file.read(_BYTES_PER_CHECKSUM):
+            sums.write(zlib.crc32(chunk).to_bytes(4))

@@ -54,6 +54,11 @@ class Versions:
         """The folder with its scheme and whole path, so that it means the same in every task."""
         return self._files.makeQualified(self._hadoop_path(self.folder)).toString()
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the folder is on a mounted file system, which tasks can use without Hadoop."""
+        return self.address.startswith("file:")
+
     def committed(self, having: str | None = None) -> list[Version]:
         """The visible versions, oldest first; optionally only those with the named sub-folder."""
         visible = [Version(*marker) for marker in sorted(self._read_markers().items())]

@@ -49,6 +49,7 @@ from tidemark.storage.segments import (
     segments_reaching,
     written_segments,
 )
+from tidemark.storage.table_files import write_table_files
 from tidemark.storage.versions import Version, Versions
 from tidemark.version import __version__
 
@@ -373,7 +374,14 @@ class Run:
 
     def _write_files(self, resource: Resource, rows: DataFrame, files: FileFormat) -> None:
         path = self.warehouse.data_path(self.version, resource, files)
-        if files.name == CSV:
+        versions = self.warehouse.versions
+        if files.name == CSV and versions.is_mounted:
+            # Spark's writer would start processes for each account, and then move its folder.
+            versions.make_folder(self.version, path.removeprefix(f"{self.folder}/"))
+            address = versions.address + path.removeprefix(versions.folder)
+            folder = F.concat(F.lit(f"{address}/account_id="), "account_id")
+            write_table_files(files.place(rows), resource, folder, csv_checksums=True)
+        elif files.name == CSV:
             files.write(rows.drop("row_id"), path, "account_id")
         else:
             files.write(rows, path)
